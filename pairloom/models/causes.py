@@ -5,39 +5,39 @@ from typing import Self
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.arithmetic import calendar_day
-from pairloom.models.payload_features import payload_tokens, token_hasher
+from pairloom.models.payload_features import payload_tokens
 from pairloom.operators.dead_letters import distinct_letters
 from pairloom.session import cached
 from pairloom.sources.folders import write_new
 
 HELD_OUT_DAYS = 3
+HASHED_FEATURES = 2**12
 
 
 @dataclass(frozen=True)
 class CauseModel:
-    """A naive Bayes classifier over payload tokens. It trains in one pass and tolerates bad labels."""
+    """Naive Bayes over payload tokens, which trains in one pass and tolerates wrong labels."""
 
     pipeline: PipelineModel
 
     @classmethod
     def train(cls, letters: DataFrame) -> Self:
         """Fit on the letters that have a ``cause``. Without any, the model predicts null."""
-        examples = letters.where(F.col("cause").isNotNull()).groupBy("payload", "cause").count()
-        with cached(_with_tokens(examples)) as examples:
+        hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES)
+        counted = letters.where(F.col("cause").isNotNull()).groupBy("payload", "cause").count()
+        with cached(_with_tokens(counted)) as examples:
             if examples.isEmpty():
-                return cls(PipelineModel([token_hasher()]))
-            causes = StringIndexer(inputCol="cause", outputCol="label").fit(examples)
-            stages = [
-                token_hasher(),
-                NaiveBayes(weightCol="count", smoothing=0.1),
-                IndexToString(inputCol="prediction", outputCol="predicted_cause", labels=causes.labels),
-            ]
-            return cls(Pipeline(stages=stages).fit(causes.transform(examples)))
+                return cls(PipelineModel([hasher]))
+            indexer = StringIndexer(inputCol="cause", outputCol="label").fit(examples)
+            namer = IndexToString(inputCol="prediction", outputCol="predicted_cause")
+            classifier = NaiveBayes(weightCol="count", smoothing=0.1)
+            pipeline = Pipeline(stages=[hasher, classifier, namer.setLabels(indexer.labels)])
+            return cls(pipeline.fit(indexer.transform(examples)))
 
     @classmethod
     def load(cls, path: str) -> Self:

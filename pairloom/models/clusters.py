@@ -1,45 +1,33 @@
 """Group dead letters by the similarity of their bytes, without labels."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.payloads import outline
-from pairloom.models.payload_features import shape_tokens, token_hasher
+from pairloom.models.payload_features import byte_profile
 from pairloom.operators.dead_letters import distinct_letters
-from pairloom.session import cached, no_rows
+from pairloom.operators.fanout import repeat_rows
+from pairloom.session import cached
 from pairloom.sources.folders import materialize
 
-_RESULT = (
-    "letter_id BIGINT, pattern STRING, cluster_id BIGINT, cluster_letters BIGINT,"
-    " typical_pattern STRING, cluster_first_seen TIMESTAMP_NTZ"
-)
-
 
 def cluster_letters(backlog: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Assign each letter to one of at most ``clusters`` groups of similar outlines.
+    """Assign each letter to one of at most ``clusters`` groups of similar payloads.
 
     Beside its cluster, a letter gets that cluster's size, commonest outline and first appearance;
-    a cluster that appeared lately is a new kind of fault. K-means runs on the distinct outlines,
-    weighted by the logarithm of their counts so that masses of junk do not crowd out rare faults.
+    a cluster that appeared lately is a new kind of fault.
     """
-    letters = distinct_letters(backlog, "payload", "appended_at").select(
-        "letter_id", outline(F.col("payload")).alias("pattern"), "appended_at"
-    )
-    patterns = materialize(
-        letters.groupBy("pattern").agg(
-            F.count("*").alias("letters"), F.min("appended_at").alias("first_seen")
-        ),
-        "patterns",
+    payload = F.col("payload")
+    described = distinct_letters(backlog, "payload", "appended_at").withColumns(
+        {"pattern": outline(payload), "profile": byte_profile(payload)}
     )
-    if patterns.isEmpty():
-        return no_rows(backlog.sparkSession, _RESULT)
-    kmeans = KMeans(k=clusters, seed=seed, weightCol="weight", predictionCol="cluster_id")
-    with cached(_with_features(patterns).withColumn("weight", F.log1p("letters"))) as examples:
-        model = kmeans.fit(examples)
+    letters = materialize(described.drop("payload"), "profiles")
+    assigned = _assign_clusters(letters, clusters, seed)
     summaries = (
-        model.transform(_with_features(patterns))
+        assigned.groupBy("cluster_id", "pattern")
+        .agg(F.count("*").alias("letters"), F.min("appended_at").alias("first_seen"))
         .groupBy("cluster_id")
         .agg(
             F.sum("letters").alias("cluster_letters"),
@@ -47,15 +35,26 @@ def cluster_letters(backlog: DataFrame, clusters: int, seed: int) -> DataFrame:
             F.min("first_seen").alias("cluster_first_seen"),
         )
     )
-    assigned = model.transform(_with_features(letters)).select("letter_id", "pattern", "cluster_id")
     # There is one summary per cluster, whatever the size of the backlog.
     return assigned.join(F.broadcast(summaries), "cluster_id", "left").select(
         "letter_id", "pattern", F.col("cluster_id").cast("long"), *summaries.columns[1:]
     )
 
 
+def _assign_clusters(letters: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Add the ``cluster_id`` that k-means finds for each letter's profile.
+
+    A profile weighs the square root of its count, so masses of junk do not crowd out rare faults.
+    It is repeated that often, because Spark ignores a weight column when it picks the first centres.
+    """
+    counted = letters.groupBy("profile").agg(F.floor(F.sqrt(F.count("*"))).alias("weight"))
+    with cached(counted) as profiles:
+        if profiles.count() < 2:
+            return letters.withColumn("cluster_id", F.lit(0))
+        kmeans = KMeans(k=clusters, seed=seed, predictionCol="cluster_id")
+        model = kmeans.fit(_with_features(repeat_rows(profiles, "weight")))
+    return model.transform(_with_features(letters))
+
+
 def _with_features(rows: DataFrame) -> DataFrame:
-    hashed = token_hasher("hashed").transform(
-        rows.withColumn("tokens", shape_tokens(F.col("pattern")))
-    )
-    return Normalizer(inputCol="hashed", outputCol="features").transform(hashed)
+    return rows.withColumn("features", array_to_vector(F.col("profile")))

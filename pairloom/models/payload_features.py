@@ -1,33 +1,47 @@
-"""Describe a payload by the shape of its bytes, for models of dead letters."""
+"""Describe a whole payload by the shape of its bytes, for models of dead letters."""
 
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pairloom.functions.json_values import root_type
 from pairloom.functions.payloads import byte_text, outline
 
-HASHED_FEATURES = 2**12
-
-
-def shape_tokens(shape: Column) -> Column:
-    """The runs of two and three characters in an outline, whose two ends are marked."""
-    # An outline has no capital letters, so S, E and N cannot be mistaken for content.
-    marked = F.concat(F.lit("S"), F.coalesce(shape, F.lit("N")), F.lit("E"))
-    runs = (F.regexp_extract_all(marked, F.lit(f"(?=(.{{{size}}}))")) for size in (2, 3))
-    return F.array_distinct(F.concat(*runs))
+# Every byte belongs to exactly one of these classes.
+BYTE_CLASSES = {
+    "digit": "0-9",
+    "upper": "A-Z",
+    "lower": "a-z",
+    "blank": r" \t\r\n",
+    "structure": r'{}\[\]":',
+    "numeric_mark": r"+,.\-",
+    "other_mark": r"!#-*/;-@\\^_`|~",
+    "unprintable": r"\x00-\x08\x0B\x0C\x0E-\x1F\x7F-\xFF",
+}
 
 
 def payload_tokens(payload: Column) -> Column:
-    """The tokens of a payload's outline, with what that leaves out: words, length, byte classes."""
+    """A bag of tokens: runs of the outline, words, the rough length and the byte classes used."""
     text = F.coalesce(byte_text(payload), F.lit(""))
+    # An outline has no capital letters, so the marks S, E and N cannot be mistaken for content.
+    marked = F.concat(F.lit("S"), F.coalesce(outline(payload), F.lit("N")), F.lit("E"))
+    runs = (F.regexp_extract_all(marked, F.lit(f"(?=(.{{{size}}}))")) for size in (2, 3))
     words = F.regexp_extract_all(text, F.lit(r"\b([A-Za-z]++)\b"))
     magnitude = F.concat(F.lit("length "), F.floor(2 * F.log2(F.length(text) + 1)).cast("string"))
-    classes = ("[A-Z]", "[a-z]", "[0-9]", " ", r"[\t\r\n]", r"[\x00-\x08]", r"[\x80-\xFF]")
-    flags = (text.rlike(pattern).cast("int").cast("string") for pattern in classes)
-    summary = F.array(magnitude, F.concat(F.lit("classes "), *flags))
-    return F.concat(shape_tokens(outline(payload)), F.array_distinct(words), summary)
+    used = (F.when(text.rlike(f"[{members}]"), name) for name, members in BYTE_CLASSES.items())
+    summary = F.array(magnitude, F.concat_ws(" ", F.lit("classes"), *used))
+    return F.array_distinct(F.concat(*runs, words, summary))
+
 
+def byte_profile(payload: Column) -> Column:
+    """An array of doubles that lie close together for similar payloads.
 
-def token_hasher(output: str = "features") -> HashingTF:
-    """Turns a ``tokens`` column into vectors of fixed width, without building a vocabulary."""
-    return HashingTF(inputCol="tokens", outputCol=output, numFeatures=HASHED_FEATURES, binary=True)
+    It holds the share of each byte class, the rough length, and whether the payload starts like
+    JSON, ends like JSON and is JSON. A root flattens the shares, so that it matters more whether a
+    class occurs than how often. All is rounded, which leaves far fewer profiles than letters.
+    """
+    text = F.coalesce(byte_text(payload), F.lit(""))
+    length = F.length(text)
+    counts = (F.length(F.regexp_replace(text, f"[^{c}]++", "")) for c in BYTE_CLASSES.values())
+    shares = (F.ceil(4 * F.pow(count / (length + 1), 0.25)) / 4 for count in counts)
+    flags = (text.rlike(r"\A[{\[]"), text.rlike(r"[}\]]\z"), root_type(payload) != "invalid")
+    return F.array(*shares, F.floor(F.log2(length + 1)) / 6, *(f.cast("double") for f in flags))

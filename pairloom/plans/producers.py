@@ -90,7 +90,7 @@ WITH {RECORDS}, {RUNS}
 SELECT run_id, count(msg_offset) AS messages, count(msg_offset) - count(num) AS dead_letters,
     count(*) FILTER (num < lower OR num > upper) AS outside_bounds,
     min(num) AS min_num, max(num) AS max_num, CASE
-        WHEN NOT (good_bounds AND p BETWEEN 0 AND 1 AND rate >= 1) THEN 'bad_settings'
+        WHEN isnan(p) OR NOT (good_bounds AND p BETWEEN 0 AND 1 AND rate >= 1) THEN 'bad_settings'
         WHEN messages = 0 THEN 'silent'
         WHEN outside_bounds > 0 THEN 'out_of_bounds'
         WHEN dead_letters - messages * p > 1 + 4 * sqrt(messages * p * (1 - p)) THEN 'excess_junk'

@@ -27,6 +27,7 @@ MESSAGE = "msg_key BINARY, payload BINARY"
 
 # The names that Kafka allows for a topic.
 _TOPIC_NAME = re.compile(r"[A-Za-z0-9._-]{1,249}")
+_KAFKA_SERVER = re.compile(r"(\w+://)?[^/]+:\d+")
 
 
 class Topic(Protocol):
@@ -139,10 +140,11 @@ class KafkaTopic:
 
 def open_broker(address: str, **options: str) -> FolderBroker | KafkaBroker:
     """Kafka for a list such as ``host1:9092,host2:9092``, folders for a path or file system URI."""
-    if not address:
-        raise ValueError("the broker address is missing")
-    is_kafka = all(re.fullmatch(r"(\w+://)?[^/]+:\d+", part.strip()) for part in address.split(","))
-    return KafkaBroker(address, options) if is_kafka else FolderBroker(address, options)
+    if address and all(_KAFKA_SERVER.fullmatch(part.strip()) for part in address.split(",")):
+        return KafkaBroker(address, options)
+    if address and "/" in address:
+        return FolderBroker(address, options)
+    raise ValueError(f"the broker address {address!r} is neither host:port nor a path")
 
 
 def _check_topic_name(name: str) -> str:

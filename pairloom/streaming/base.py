@@ -24,7 +24,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str, **settings: object):
         self.spark = spark
         self.folder = folder
-        self.state_id = pin_settings(spark, folder, **settings)
+        self._state_id = pin_settings(spark, folder, **settings)
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -34,6 +34,10 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Write the outputs and the state for one micro-batch of the prepared stream."""
 
+    def label(self, batch_id: int) -> str:
+        """The name under which a batch is published; it differs between jobs that share a topic."""
+        return f"{self._state_id}-{batch_id}"
+
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start the job, with the arguments of ``DataStreamWriter.trigger`` if any are given."""
         writer = (

@@ -44,8 +44,7 @@ class ValidateAndPair(StreamJob):
         return stream.select("payload")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # The state's id keeps the batches of jobs apart that share an output.
-        label = f"{self.state_id}-{batch_id}"
+        label = self.label(batch_id)
         with cached(tally_payloads(batch)) as tally:
             numbers, rejected = split_dead_letters(tally)
             taken = take_events(numbers, self.pair_sum)
