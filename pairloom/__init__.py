@@ -1,5 +1,6 @@
 """Validate numeric messages and pair them one to one into a chosen sum, on Apache Spark."""
 
+from pairloom.jobs.outputs import Outputs
 from pairloom.jobs.replay import replay
 from pairloom.operators.generation import generate_messages, inject_corruption
 from pairloom.operators.ingest import decode_events, split_dead_letters
@@ -13,6 +14,7 @@ __all__ = [
     "FolderBroker",
     "FolderTopic",
     "KafkaBroker",
+    "Outputs",
     "decode_events",
     "decode_records",
     "encode_records",

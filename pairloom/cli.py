@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pairloom.jobs.daily import DailyPairing
+from pairloom.jobs.outputs import Outputs
 from pairloom.jobs.replay import replay
 from pairloom.plans.catalog import QUERIES
 from pairloom.settings import DEFAULT_SEED, PRODUCER_DEFAULTS
@@ -49,7 +50,8 @@ def _produce(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Reprocess a stored topic in one batch run."""
-    replay(spark, args.pair_sum, *map(FolderTopic, (args.source, args.pairs, args.dead_letters)))
+    outputs = Outputs(FolderTopic(args.pairs), FolderTopic(args.dead_letters))
+    replay(spark, args.pair_sum, FolderTopic(args.source), outputs)
 
 
 def _day(spark: SparkSession, args: argparse.Namespace) -> None:

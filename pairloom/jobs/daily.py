@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 from pairloom.functions.arithmetic import calendar_day
 from pairloom.jobs.matcher import Matcher
-from pairloom.operators.fanout import repeat_for_writing
+from pairloom.jobs.outputs import Outputs
 from pairloom.operators.ingest import split_dead_letters, tally_payloads
-from pairloom.operators.matching import pair_messages, take_events, with_every_key
-from pairloom.session import cached
+from pairloom.operators.matching import take_events, with_every_key
+from pairloom.session import cached, concurrently
 from pairloom.settings import check_pair_sum
 from pairloom.sources.folders import new_work_folder, pin_settings, write_new
 from pairloom.sources.stores import AppendLog
-from pairloom.sources.topics import FolderTopic
-
-DAY = "archive_day"
+from pairloom.sources.tables import DAY
 
 
 class DailyPairing:
@@ -29,8 +27,7 @@ class DailyPairing:
         pin_settings(spark, folder, pair_sum=check_pair_sum(pair_sum))
         self.spark = spark
         self.pair_sum = pair_sum
-        self.pairs = FolderTopic(f"{folder}/pairs")
-        self.dead_letters = FolderTopic(f"{folder}/dead_letters")
+        self.outputs = Outputs.in_folder(folder)
         self.matcher = Matcher(spark, f"{folder}/balances")
         self.activity = AppendLog(
             spark, f"{folder}/activity", "pair_key LONG, arrivals LONG, pairs LONG, balance LONG"
@@ -86,10 +83,11 @@ class DailyPairing:
         arrivals = (F.col("lows") + F.col("highs")).alias("arrivals")
         taken = take_events(numbers, self.pair_sum)
         with self.matcher.step(taken, day.toordinal(), "copies") as settled:
-            self.dead_letters.publish(repeat_for_writing(rejected, "copies"), day.isoformat())
-            self.pairs.publish(pair_messages(settled), day.isoformat())
-            self.activity.append(
-                settled.select("pair_key", arrivals, "pairs", "balance"), day.toordinal()
+            activity = settled.select("pair_key", arrivals, "pairs", "balance")
+            concurrently(
+                self.spark,
+                lambda: self.outputs.publish(settled, rejected, day.isoformat()),
+                lambda: self.activity.append(activity.hint("rebalance"), day.toordinal()),
             )
 
 

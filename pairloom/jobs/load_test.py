@@ -33,7 +33,7 @@ def run_load_test(runs: DataFrame, folder: str, pair_sum: int, seed: int) -> Dat
     """Generate messages, pair them as a stream and account for every one, or raise."""
     spark = runs.sparkSession
     messages = generate_topic(runs, folder, seed)
-    job = ValidateAndPair.in_folder(spark, folder, pair_sum)
+    job = ValidateAndPair(spark, folder, pair_sum)
     job.catch_up(FolderTopic(f"{folder}/messages").subscribe(spark, "load-test"))
     published = with_pair_sum(tally_payloads(messages), pair_sum).agg(
         F.sum("copies").alias("messages"), sum_if(~in_range(), F.col("copies")).alias("out_of_range")
@@ -41,8 +41,8 @@ def run_load_test(runs: DataFrame, folder: str, pair_sum: int, seed: int) -> Dat
     counts = add_up(
         [],
         published,
-        job.dead_letters.published(spark).select(F.lit(1).alias("dead_letters")),
-        job.pairs.published(spark).select(F.lit(1).alias("pairs")),
+        job.outputs.dead_letters.published(spark).select(F.lit(1).alias("dead_letters")),
+        job.outputs.pairs.published(spark).select(F.lit(1).alias("pairs")),
         job.matcher.waiting_numbers().select("waiting"),
     ).select("messages", "dead_letters", "out_of_range", "pairs", "waiting")
     account = write_new(counts, f"{folder}/account")

@@ -4,34 +4,27 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
-from pairloom.operators.fanout import repeat_for_writing
+from pairloom.jobs.outputs import Outputs
 from pairloom.operators.ingest import split_dead_letters, tally_payloads
-from pairloom.operators.matching import count_sides, pair_messages, settle, take_events
+from pairloom.operators.matching import count_sides, settle, take_events
 from pairloom.session import cached
 from pairloom.settings import check_pair_sum
 from pairloom.sources.folders import pin_settings
-from pairloom.sources.topics import FolderTopic, Topic
+from pairloom.sources.topics import Topic
 
-_LABEL = "replay"
 
-
-def replay(
-    spark: SparkSession, pair_sum: int, source: Topic, pairs: FolderTopic, dead_letters: FolderTopic
-) -> None:
-    """Write the pairs and the dead letters of everything in ``source``, which is read once.
+def replay(spark: SparkSession, pair_sum: int, source: Topic, outputs: Outputs) -> None:
+    """Read all of ``source`` once, and write its pairs and dead letters to two folder topics.
 
     Running the same replay again only completes what is missing. Outputs that were written under
     another sum or from other files are refused instead of being mixed up or overwritten.
     """
     check_pair_sum(pair_sum)
-    if pairs == dead_letters:
-        raise ValueError("pairs and dead letters need separate outputs")
     messages = source.read(spark)
     files = hashlib.sha256("\n".join(sorted(messages.inputFiles())).encode()).hexdigest()
-    for output in (pairs, dead_letters):
+    for output in (outputs.pairs, outputs.dead_letters):
         pin_settings(spark, output.path, pair_sum=pair_sum, source_files=files)
     with cached(tally_payloads(messages)) as tally:
         numbers, rejected = split_dead_letters(tally)
-        dead_letters.publish(repeat_for_writing(rejected, "copies"), _LABEL)
         counts = count_sides(take_events(numbers, pair_sum), copies="copies")
-        pairs.publish(pair_messages(settle(counts)), _LABEL)
+        outputs.publish(settle(counts), rejected, "replay")

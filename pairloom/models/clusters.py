@@ -49,9 +49,10 @@ def _assign_clusters(letters: DataFrame, clusters: int, seed: int) -> DataFrame:
     """
     counted = letters.groupBy("profile").agg(F.floor(F.sqrt(F.count("*"))).alias("weight"))
     with cached(counted) as profiles:
-        if profiles.count() < 2:
+        clusters = min(clusters, profiles.count())
+        if clusters < 2:
             return letters.withColumn("cluster_id", F.lit(0))
-        kmeans = KMeans(k=clusters, seed=seed, predictionCol="cluster_id")
+        kmeans = KMeans(k=clusters, seed=seed, predictionCol="cluster_id", solver="row")
         model = kmeans.fit(_with_features(repeat_rows(profiles, "weight")))
     return model.transform(_with_features(letters))
 

@@ -9,6 +9,7 @@ needs arrival times that never go back; a hot key whose times do is followed lik
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,28 +19,34 @@ from pairloom.functions.pairing import is_low, is_midpoint
 from pairloom.operators import waiting_line
 from pairloom.operators.lineage import trace
 from pairloom.operators.matching import JOB_KEY
-from pairloom.operators.scans import preceding_max, running_sums, with_blocks
+from pairloom.operators.scans import preceding_flag, preceding_max, running_sums, with_blocks
 from pairloom.session import shuffle_width
 from pairloom.sources.folders import materialize
 
-EVENT_COLUMNS = list(waiting_line.Event._fields)
+EVENT_COLUMNS = [*JOB_KEY, "seq", "num", "at"]
 OUTCOME = ", ".join(f"{name} BIGINT" for name in EVENT_COLUMNS) + ", partner_seq BIGINT"
-HOT_KEY_EVENTS = 2_000_000
+# Spreading a key costs several times the work, which pays off only for a very large one.
+MIN_HOT_KEY_EVENTS = 10_000_000
 
 
 def expiring_outcomes(
-    taken: DataFrame, patience: timedelta, hot_key_events: int = HOT_KEY_EVENTS
+    taken: DataFrame, patience: timedelta, hot_key_events: int | None = None
 ) -> DataFrame:
     """Add each event's ``partner_seq`` and ``outcome``: 'paired', 'expired' or 'waiting'.
 
-    ``taken`` has the :data:`EVENT_COLUMNS`, of which ``at`` is the arrival in microseconds.
+    ``taken`` has the :data:`EVENT_COLUMNS`, of which ``at`` is the arrival in microseconds. A key
+    is hot above ``hot_key_events``; by default, if it is very large and twice a task's fair share.
     """
     micros = patience // MICROSECOND
     taken = taken.select(*EVENT_COLUMNS)
-    hot_keys = taken.groupBy(*JOB_KEY).count().where(F.col("count") > hot_key_events)
-    if hot_keys.isEmpty():
+    sizes = taken.groupBy(*JOB_KEY).count()
+    largest, total = sizes.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
+    if hot_key_events is None:
+        hot_key_events = max(MIN_HOT_KEY_EVENTS, 2 * total // shuffle_width(taken.sparkSession))
+    if largest <= hot_key_events:
         return _follow_each_key(taken, micros)
-    steady_keys = materialize(_with_steady_clock(hot_keys, taken), "hot_keys")
+    hot_keys = materialize(sizes.where(F.col("count") > hot_key_events), "hot_keys")
+    steady_keys = materialize(_with_steady_clock(hot_keys, taken), "steady_keys")
     ordinary = _follow_each_key(taken.join(steady_keys, JOB_KEY, "left_anti"), micros)
     hot = _spread_over_cluster(taken.join(steady_keys, JOB_KEY, "left_semi"), micros)
     return ordinary.unionByName(hot)
@@ -47,10 +54,11 @@ def expiring_outcomes(
 
 def _follow_each_key(taken: DataFrame, patience: int) -> DataFrame:
     """Stream each key's sorted events through a queue that holds only those that wait."""
+    follow = partial(waiting_line.follow_keys, patience=patience)
     return (
         taken.repartition(shuffle_width(taken.sparkSession), *JOB_KEY)
         .sortWithinPartitions(*JOB_KEY, "seq")
-        .mapInArrow(waiting_line.outcomes_within(patience), f"{OUTCOME}, outcome STRING")
+        .mapInArrow(follow, f"{OUTCOME}, outcome STRING")
     )
 
 
@@ -118,9 +126,8 @@ def _mark_expired(deadlines: DataFrame) -> DataFrame:
     )
     upward = F.when(~is_midpoint(), ~is_low()).when(F.col("highs") == due_highs, due_highs % 2 == 1)
     pushes = with_blocks(deadlines, "seq").withColumns({"level": level, "upward": upward})
-    push = F.when(F.col("upward").isNotNull(), F.struct("seq", "upward"))
-    compared = preceding_max(pushes, [*JOB_KEY, "level"], ["seq"], {"previous": push})
-    crosses = F.col("upward") != F.coalesce("previous.upward", F.col("level") <= 0)
+    compared = preceding_flag(pushes, [*JOB_KEY, "level"], "seq", "upward")
+    crosses = F.col("upward") != F.coalesce("previous", F.col("level") <= 0)
     overtaken = F.col("lows") + F.col("highs") < F.col("total_lows") + F.col("total_highs")
     expired = F.coalesce(crosses & overtaken, F.lit(False))
     return compared.select(*EVENT_COLUMNS, "block", expired.alias("expired"))

@@ -1,42 +1,72 @@
 """Find what is missing from a topic: holes in its offsets and sends that never arrived."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.payloads import key_counter
 from pairloom.operators.fanout import computed_once
 from pairloom.operators.ingest import POSITION
 from pairloom.operators.scans import preceding_max, with_blocks
+from pairloom.sources.folders import materialize
 
+_GAP = ["first_missing", "last_missing", "missing"]
+_LAST_BIT = 63
 
-def missing_stretches(rows: DataFrame, key: str, value: str, *details: str) -> DataFrame:
-    """One row per stretch of integers that is absent between two values of a key.
 
-    Beside ``first_missing``, ``last_missing`` and ``missing``, the structs ``before`` and
-    ``after`` hold the rows that border the stretch. Equal values need equal ``details``.
+def missing_stretches(present: DataFrame, key: str, start: int | None = None) -> DataFrame:
+    """The stretches of integers that are absent between a key's :func:`present_stretches`.
+
+    A key's values are expected from ``start`` on or, without that, from its smallest.
     """
-    present = with_blocks(rows.select(key, value, *details), value).distinct()
-    row = F.struct(value, *details)
-    below, above = F.col("before")[value], F.col(value)
+    expected = F.coalesce(F.col("reached") + 1, F.lit(start))
     return (
-        preceding_max(present, [key], [value], {"before": row})
-        .where(below + 1 < above)
-        .select(
-            key,
-            (below + 1).alias("first_missing"),
-            (above - 1).alias("last_missing"),
-            (above - 1 - below).alias("missing"),
-            "before",
-            row.alias("after"),
-        )
+        preceding_max(with_blocks(present, "first"), [key], ["first"], {"reached": F.col("last")})
+        .where(expected < F.col("first"))
+        .select(key, expected, F.col("first") - 1, F.col("first") - expected)
+        .toDF(key, *_GAP)
     )
 
 
+def present_stretches(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """A stored table with the ``first`` and ``last`` of each run of up to 64 consecutive values.
+
+    Values are folded into the bits of 64-bit words before the shuffle, and copies fold with them.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(value).bitwiseAND(_LAST_BIT))
+    words = rows.groupBy(key, F.col(value).bitwiseAND(~_LAST_BIT).alias("base")).agg(
+        F.bit_or(bit).alias("bits")
+    )
+    edges = F.arrays_zip(
+        _run_edges(F.shiftleft("bits", 1), of_full_word=0).alias("first"),
+        _run_edges(F.shiftrightunsigned("bits", 1), of_full_word=_LAST_BIT).alias("last"),
+    )
+    runs = words.select(key, "base", F.inline(edges))
+    ends = ((F.col("base") + F.col(end)).alias(end) for end in ("first", "last"))
+    return materialize(runs.select(key, *ends), "stretches")
+
+
+def _run_edges(neighbours: Column, of_full_word: int) -> Column:
+    """The places of the set bits whose neighbour on one side is not set."""
+    edges = F.col("bits").bitwiseAND(F.bitwise_not(neighbours))
+    places = F.filter(F.sequence(F.lit(0), F.lit(_LAST_BIT)), lambda n: F.getbit(edges, n) == 1)
+    return F.when(F.col("bits") == -1, F.lit([of_full_word])).otherwise(places)
+
+
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The holes in each partition's offsets, with the times of the records on either side."""
-    gaps = missing_stretches(messages, *POSITION, "appended_at")
-    borders = {f"{side}_at": F.col(side)["appended_at"] for side in ("before", "after")}
-    return gaps.withColumns(borders).drop("before", "after")
+    present = present_stretches(messages, *POSITION)
+    # Stored gaps have a known size. While they are few, their times are fetched without a shuffle.
+    gaps = materialize(missing_stretches(present, "partition_id"), "gaps")
+    borders = F.explode(F.array(F.col("first_missing") - 1, F.col("last_missing") + 1))
+    return (
+        gaps.withColumn("msg_offset", borders)
+        .join(messages, POSITION)
+        .groupBy("partition_id", *_GAP)
+        .agg(
+            F.min_by("appended_at", "msg_offset").alias("before_at"),
+            F.max_by("appended_at", "msg_offset").alias("after_at"),
+        )
+    )
 
 
 def lost_sends(messages: DataFrame, runs: DataFrame) -> DataFrame:
@@ -46,10 +76,12 @@ def lost_sends(messages: DataFrame, runs: DataFrame) -> DataFrame:
         .select("run_id", computed_once(key_counter(F.col("msg_key"))).alias("counter"))
         .where(F.col("counter").isNotNull())
     )
-    # Fence posts just outside the expected counters turn losses at either end into ordinary gaps.
-    ends = runs.where(F.col("message_count") > 0).select(
-        "run_id", F.col("message_count").alias("counter")
+    present = present_stretches(shown, "run_id", "counter")
+    highest = present.groupBy("run_id").agg(F.max("last").alias("highest"))
+    # The counter after a run's last send acts as shown, so that losses at the end become a gap.
+    ends = (
+        runs.join(highest, "run_id", "left")
+        .where(F.col("message_count") > F.zeroifnull("highest"))
+        .selectExpr("run_id", "message_count AS first", "message_count AS last")
     )
-    counters = shown.unionByName(ends)
-    fenced = counters.withColumn("counter", F.explode(F.array(F.lit(-1), "counter")))
-    return missing_stretches(fenced, "run_id", "counter").drop("before", "after")
+    return missing_stretches(present.unionByName(ends), "run_id", start=0)

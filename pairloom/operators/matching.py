@@ -112,11 +112,22 @@ def pair_messages(settled: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return repeat_for_writing(encoded, "pairs")
 
 
+def written_pair() -> list[Column]:
+    """``low`` and ``high`` of a ``payload`` that :func:`pair_messages` wrote.
+
+    Its layout is fixed, so this is several times faster than parsing it as JSON.
+    """
+    text = F.col("payload").cast("string")
+    return [
+        F.regexp_extract(text, f'"{name}":([0-9]+)', 1).cast("long").alias(name)
+        for name in ("low", "high")
+    ]
+
+
 def count_pair_messages(messages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The inverse of :func:`pair_messages`: ``low``, ``high`` and the number of ``pairs``."""
     counted = messages.groupBy(*by, "payload").agg(F.count("*").alias("pairs"))
-    parsed = counted.withColumn("pair", F.from_json(F.col("payload").cast("string"), PAIR))
-    return parsed.select(*by, "pair.low", "pair.high", "pairs")
+    return counted.select(*by, *written_pair(), "pairs")
 
 
 def with_every_key(rows: DataFrame, pair_sum: int) -> DataFrame:

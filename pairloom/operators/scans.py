@@ -1,12 +1,12 @@
 """Running aggregates that stay parallel when one key holds most of the rows.
 
 A plain window sorts all rows of a key in one task. Here the order column is cut into *blocks*. The
-window runs within each block of a key, and a small second table, with one row per key and block,
-carries in what the earlier blocks contribute. Key columns must not be null.
+window runs within each block of a key, headed by an extra row that carries in what the earlier
+blocks contribute. Order columns must not be null.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pairloom.session import shuffle_width
 
-BLOCKS_PER_TASK = 4
+BLOCKS_PER_TASK = 8
 _OPENING_BLOCK = -1
 
 
@@ -57,22 +57,7 @@ def running_sums(
 
     ``opening`` gives the sums that keys start from, in columns of the same names.
     """
-    blocks = _block_summaries(rows, keys, [F.sum(v).alias(n) for n, v in values.items()], opening)
-    by_block = Window.partitionBy(*keys).orderBy("block")
-    whole_key = by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = blocks.select(
-        *keys,
-        "block",
-        *(F.sum(name).over(before_here(by_block)).alias(f"carried_{name}") for name in values),
-        *(F.sum(name).over(whole_key).alias(f"total_{name}") for name in values),
-    )
-    frame = up_to_here(within_block(keys, *order))
-    return (
-        rows.withColumns({name: F.sum(value).over(frame) for name, value in values.items()})
-        .join(carried, [*keys, "block"], "left")
-        .withColumns({name: F.col(name) + F.zeroifnull(f"carried_{name}") for name in values})
-        .drop(*(f"carried_{name}" for name in values))
-    )
+    return _scan(rows, keys, order, values, opening, F.sum, up_to_here)
 
 
 def preceding_max(
@@ -84,23 +69,29 @@ def preceding_max(
 ) -> DataFrame:
     """Add, for each named value, its maximum over the key's earlier rows; null if there is none.
 
-    With a struct that starts with the order column, this fetches the previous row like ``lag``.
     ``opening`` gives the maxima that keys start from, in columns of the same names.
     """
-    blocks = _block_summaries(rows, keys, [F.max(v).alias(n) for n, v in values.items()], opening)
-    earlier_blocks = before_here(Window.partitionBy(*keys).orderBy("block"))
-    carried = blocks.select(
-        *keys,
-        "block",
-        *(F.max(name).over(earlier_blocks).alias(f"carried_{name}") for name in values),
-    )
-    frame = before_here(within_block(keys, *order))
-    return (
-        rows.withColumns({name: F.max(value).over(frame) for name, value in values.items()})
-        .join(carried, [*keys, "block"], "left")
-        .withColumns({name: F.greatest(name, f"carried_{name}") for name in values})
-        .drop(*(f"carried_{name}" for name in values))
-    )
+    scanned = _scan(rows, keys, order, values, opening, F.max, before_here)
+    return scanned.drop(*(f"total_{name}" for name in values))
+
+
+def preceding_flag(
+    rows: DataFrame, keys: Sequence[str], order: str, flag: str, opening: DataFrame | None = None
+) -> DataFrame:
+    """Add ``previous``, the latest non-null value of the boolean ``flag`` in the key's earlier rows.
+
+    ``opening`` holds, for any key, a row with an order value and a flag that comes before all others.
+    """
+    latest = {
+        "last_set": F.when(F.col(flag), F.col(order)),
+        "last_unset": F.when(~F.col(flag), F.col(order)),
+    }
+    if opening is not None:
+        opening = opening.withColumns(latest).select(*keys, *latest)
+    last = F.greatest(*latest)
+    previous = F.when(last.isNotNull(), last.eqNullSafe(F.col("last_set")))
+    compared = preceding_max(rows, keys, [order], latest, opening)
+    return compared.withColumn("previous", previous).drop(*latest)
 
 
 def peak_running_sum(rows: DataFrame, keys: Sequence[str], order: str, step: Column) -> DataFrame:
@@ -122,10 +113,27 @@ def peak_running_sum(rows: DataFrame, keys: Sequence[str], order: str, step: Col
     )
 
 
-def _block_summaries(
-    rows: DataFrame, keys: Sequence[str], aggregates: list[Column], opening: DataFrame | None
+def _scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: dict[str, Column],
+    opening: DataFrame | None,
+    aggregate: Callable[[str], Column],
+    frame: Callable[[WindowSpec], WindowSpec],
 ) -> DataFrame:
-    blocks = rows.groupBy(*keys, "block").agg(*aggregates)
-    if opening is None:
-        return blocks
-    return blocks.unionByName(opening.withColumn("block", F.lit(_OPENING_BLOCK)))
+    rows = rows.withColumns(values)
+    blocks = rows.groupBy(*keys, "block").agg(*(aggregate(name).alias(name) for name in values))
+    if opening is not None:
+        blocks = blocks.unionByName(opening.withColumn("block", F.lit(_OPENING_BLOCK)))
+    by_block = Window.partitionBy(*keys).orderBy("block")
+    whole_key = by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried = {name: aggregate(name).over(before_here(by_block)) for name in values}
+    carried |= {f"total_{name}": aggregate(name).over(whole_key) for name in values}
+    # The extra rows have no order value, so each sorts to the head of its block.
+    window = frame(within_block(keys, *order))
+    return (
+        rows.unionByName(blocks.withColumns(carried), allowMissingColumns=True)
+        .withColumns({name: aggregate(name).over(window) for name in carried})
+        .where(F.col(order[0]).isNotNull())
+    )

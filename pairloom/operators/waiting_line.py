@@ -1,54 +1,62 @@
 """The queue that executors run for :mod:`pairloom.operators.expiry`."""
 
-import heapq
 import sys
-from collections import OrderedDict, namedtuple
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+from collections import deque
+from collections.abc import Iterator
+from heapq import heappop, heappush
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
 # Sent along with each task, so that executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Event = namedtuple("Event", "job_id pair_sum pair_key seq num at")
-Batches = Iterator[pa.RecordBatch]
-
-_BATCH_ROWS = 10_000
-_OUTCOME = pa.schema(
-    [*((name, pa.int64()) for name in (*Event._fields, "partner_seq")), ("outcome", pa.string())]
-)
-
-
-def outcomes_within(patience: int) -> Callable[[Batches], Batches]:
-    """A function for ``mapInArrow`` over events that are sorted by key and ``seq``."""
-
-    def follow_keys(batches: Batches) -> Batches:
-        rows = (row for batch in batches for row in zip(*(c.to_numpy().tolist() for c in batch)))
-        keys = groupby(map(Event._make, rows), itemgetter(0, 1, 2))
-        outcomes = (outcome for _, events in keys for outcome in _follow(events, patience))
-        while chunk := list(islice(outcomes, _BATCH_ROWS)):
-            yield pa.record_batch(list(zip(*chunk)), schema=_OUTCOME)
-
-    return follow_keys
-
-
-def _follow(events: Iterable[Event], patience: int) -> Iterator[tuple]:
-    waiting: OrderedDict[int, Event] = OrderedDict()
-    by_arrival: list[tuple[int, int]] = []
-    for event in events:
-        while by_arrival and by_arrival[0][0] < event.at - patience:
-            if overdue := waiting.pop(heapq.heappop(by_arrival)[1], None):
-                yield *overdue, None, "expired"
-        oldest = next(iter(waiting.values()), None)
-        if oldest and oldest.num + event.num == event.pair_sum:
-            del waiting[oldest.seq]
-            yield *oldest, event.seq, "paired"
-            yield *event, oldest.seq, "paired"
-        else:
-            waiting[event.seq] = event
-            heapq.heappush(by_arrival, (event.at, event.seq))
-    for event in waiting.values():
-        yield *event, None, "waiting"
+_KEY = ("job_id", "pair_sum", "pair_key")
+_WAITING, _EXPIRED = -1, -2
+
+
+def follow_keys(batches: Iterator[pa.RecordBatch], patience: int) -> Iterator[pa.RecordBatch]:
+    """Add ``partner_seq`` and ``outcome`` to events that are sorted by key and ``seq``.
+
+    The last key of a batch may go on in the next, so its waiting events are held back and queue up
+    again there. Taking in at least as many new events as were held keeps the work linear.
+    """
+    pending, held = [], 0
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) > 2 * held:
+            events = pa.Table.from_batches(pending)
+            outcomes, undecided = _follow(events, patience)
+            yield from outcomes.filter(~undecided).to_batches()
+            pending, held = events.filter(undecided).to_batches(), undecided.sum()
+    if sum(map(len, pending)):
+        yield from _follow(pa.Table.from_batches(pending), patience)[0].to_batches()
+
+
+def _follow(events: pa.Table, patience: int) -> tuple[pa.Table, np.ndarray]:
+    """The events with their outcomes, and which of them wait under the last key."""
+    new_key = np.any([np.diff(events[name].to_numpy()) for name in _KEY], axis=0)
+    borders = [0, *(np.flatnonzero(new_key) + 1).tolist(), len(events)]
+    numbers, sums, arrivals = (events[n].to_numpy().tolist() for n in ("num", "pair_sum", "at"))
+    partners = [_WAITING] * len(events)
+    for start, end in pairwise(borders):
+        queue, by_arrival = deque(), []
+        for row in range(start, end):
+            while by_arrival and by_arrival[0][0] < arrivals[row] - patience:
+                _, overdue = heappop(by_arrival)
+                if partners[overdue] == _WAITING:
+                    partners[overdue] = _EXPIRED
+            while queue and partners[queue[0]] != _WAITING:
+                queue.popleft()
+            if queue and numbers[queue[0]] + numbers[row] == sums[row]:
+                partners[row], partners[queue[0]] = queue[0], row
+            else:
+                queue.append(row)
+                heappush(by_arrival, (arrivals[row], row))
+    partner = np.array(partners)
+    names = pa.array(["paired", "waiting", "expired"]).take(-np.minimum(partner, 0))
+    partner_seq = events["seq"].take(pa.array(partner, mask=partner < 0))
+    outcomes = events.append_column("partner_seq", partner_seq).append_column("outcome", names)
+    return outcomes, (partner == _WAITING) & (np.arange(len(events)) >= borders[-2])

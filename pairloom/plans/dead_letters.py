@@ -14,7 +14,7 @@ from pairloom.sources.tables import DLQ_BACKLOG, PAIRING_JOBS
 
 SAMPLE_PER_JOB = 20
 FREQUENT_ONE_IN = 100
-CLUSTERS = 12
+CLUSTERS = 16
 
 
 def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:

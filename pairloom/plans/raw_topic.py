@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.jobs.daily import DailyPairing
+from pairloom.jobs.outputs import Outputs
 from pairloom.jobs.recovery import recover_groups, recovery_report
 from pairloom.jobs.replay import replay
 from pairloom.operators import backlog, matching
 from pairloom.operators.ingest import POSITION, decode_events, tally_payloads
-from pairloom.operators.matching import PAIR, count_pair_messages
+from pairloom.operators.matching import PAIR, count_pair_messages, written_pair
 from pairloom.operators.totals import add_up, stack
 from pairloom.plans.shared_sql import DELIVERIES, RECORDS, S, keyed, settled
 from pairloom.settings import DEFAULT_PAIR_SUM
@@ -46,28 +47,22 @@ def stream_match_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_and_pair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reprocess the raw topic in one batch run; return the pairs that it wrote."""
-    folder = new_work_folder(spark, "replay")
-    pairs, dead_letters = FolderTopic(f"{folder}/pairs"), FolderTopic(f"{folder}/dead_letters")
-    replay(spark, DEFAULT_PAIR_SUM, FolderTopic(RAW_MESSAGES.path(data_dir)), pairs, dead_letters)
-    pair = F.from_json(F.col("payload").cast("string"), PAIR)
-    return pairs.published(spark).select(F.inline(F.array(pair)))
+    outputs = Outputs.in_folder(new_work_folder(spark, "replay"))
+    replay(spark, DEFAULT_PAIR_SUM, FolderTopic(RAW_MESSAGES.path(data_dir)), outputs)
+    return outputs.pairs.published(spark).select(*written_pair())
 
 
 def validate_and_pair_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live job over the raw topic; return every message of both of its outputs."""
     folder = new_work_folder(spark, "live")
-    pairs, dead_letters = FolderTopic(f"{folder}/pairs"), FolderTopic(f"{folder}/dead_letters")
-    source = FolderTopic(RAW_MESSAGES.path(data_dir))
+    source, outputs = FolderTopic(RAW_MESSAGES.path(data_dir)), Outputs.in_folder(folder)
     start_pairing(
-        spark, DEFAULT_PAIR_SUM, source, "pairing", pairs, dead_letters, folder, availableNow=True
+        spark, DEFAULT_PAIR_SUM, source, "pairing", outputs, folder, availableNow=True
     ).awaitTermination()
+    pairs, dead_letters = outputs.pairs.published(spark), outputs.dead_letters.published(spark)
     return stack(
-        pairs.published(spark).select(
-            F.lit("pairs").alias("sink"), F.col("payload").cast("string").alias("pair_json")
-        ),
-        dead_letters.published(spark).select(
-            F.lit("dead_letters").alias("sink"), F.hex("payload").alias("payload_hex")
-        ),
+        pairs.selectExpr("'pairs' AS sink", "string(payload) AS pair_json"),
+        dead_letters.selectExpr("'dead_letters' AS sink", "hex(payload) AS payload_hex"),
     )
 
 
@@ -86,14 +81,15 @@ def validate_and_pair_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = RAW_MESSAGES.read(spark, data_dir).select(*POSITION, "payload")
     for number, portion in enumerate(in_portions(messages, RESTART_PORTIONS, POSITION)):
         inbox.publish(portion.select("payload"), str(number))
-        job = ValidateAndPair.in_folder(spark, folder, DEFAULT_PAIR_SUM)
+        job = ValidateAndPair(spark, folder, DEFAULT_PAIR_SUM)
         job.catch_up(inbox.subscribe(spark, "pairing"))
-    pairs = count_pair_messages(job.pairs.published(spark))
+    pairs = count_pair_messages(job.outputs.pairs.published(spark))
+    dead_letters = job.outputs.dead_letters.published(spark)
     return add_up(
         ["kind", "num"],
         pairs.selectExpr("'pair' AS kind", "low AS num", "pairs AS total"),
         job.matcher.waiting_numbers().selectExpr("'waiting' AS kind", "num", "waiting AS total"),
-        job.dead_letters.published(spark).selectExpr("'dead_letter' AS kind", "1 AS total"),
+        dead_letters.selectExpr("'dead_letter' AS kind", "1 AS total"),
     )
 
 
@@ -110,7 +106,7 @@ SELECT 'dead_letter', NULL, count(*) FROM decoded WHERE num IS NULL HAVING count
 def stream_pair_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live job with each message used once; return the totals of each pair key."""
     folder = new_work_folder(spark, "deduplicated")
-    job = PairDistinctMessages.in_folder(spark, folder, DEFAULT_PAIR_SUM)
+    job = PairDistinctMessages(spark, folder, DEFAULT_PAIR_SUM)
     return job.catch_up(RAW_MESSAGES.stream(spark, data_dir)).report()
 
 

@@ -12,19 +12,13 @@ def dump(rows: DataFrame, path: str) -> None:
 
 
 def restore(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Load a dump. A line that does not fit ``schema`` fails the query, which then quotes it."""
-    lines = _decoded_lines(spark, path, schema)
-    complaint = F.format_string("%s in %s: %s", "error", "file", "payload")
-    return lines.where(F.assert_true(F.col("error").isNull(), complaint).isNull()).select("record.*")
+    """Load a dump. A line that does not fit ``schema`` fails the query instead of being dropped."""
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
 
 
 def unfit_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Every line of a dump that :func:`restore` would refuse: ``file``, ``payload``, ``error``."""
-    return split_records(_decoded_lines(spark, path, schema))[1]
-
-
-def _decoded_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Each line that does not fit ``schema`` or has further fields, with its file and error."""
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("payload")
     )
-    return decode_records(lines, schema)
+    return split_records(decode_records(lines, schema))[1]

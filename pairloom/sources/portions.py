@@ -5,11 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.sources.folders import new_work_folder, write_new
-
 
 def in_portions(rows: DataFrame, count: int, by: Sequence[str]) -> list[DataFrame]:
-    """Deal every row to one of ``count`` portions by a hash of the given columns, in one pass."""
-    dealt = rows.withColumn("portion", F.pmod(F.xxhash64(*by), F.lit(count)))
-    stored = write_new(dealt, new_work_folder(rows.sparkSession, "portions"), ["portion"])
-    return [stored.where(F.col("portion") == n).drop("portion") for n in range(count)]
+    """Deal every row to exactly one of ``count`` portions, by a hash of the given columns."""
+    portion = F.pmod(F.xxhash64(*by), F.lit(count))
+    return [rows.where(portion == n) for n in range(count)]

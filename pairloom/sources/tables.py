@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairloom.sources.folders import stream_parquet
 
+# The column by which a topic archive is laid out: the calendar day of appended_at.
+DAY = "archive_day"
+
 
 @dataclass(frozen=True)
 class Table:

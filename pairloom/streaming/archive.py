@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from pairloom.functions.arithmetic import calendar_day
 from pairloom.operators.ingest import POSITION
 from pairloom.sources.stores import AppendLog, column_names
-from pairloom.sources.tables import RAW_MESSAGES
+from pairloom.sources.tables import DAY, RAW_MESSAGES
 from pairloom.streaming.base import StreamJob
 
-DAY = "archive_day"
-
 
 class RecordLog(AppendLog):
     """A log of records, laid out by day, that knows which positions it holds.

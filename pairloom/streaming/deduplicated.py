@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairloom.jobs.outputs import Outputs
 from pairloom.operators.ingest import POSITION, tally_payloads
 from pairloom.operators.matching import count_pair_messages, take_events
 from pairloom.operators.totals import add_up
 from pairloom.sources.stores import AppendLog, column_names
-from pairloom.sources.topics import Topic
 from pairloom.streaming.validate_and_pair import ValidateAndPair
 
 _IDENTITY = "run_id BIGINT, msg_key BINARY, partition_id BIGINT, msg_offset BIGINT, payload BINARY"
@@ -21,9 +21,9 @@ class PairDistinctMessages(ValidateAndPair):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, pair_sum: int, pairs: Topic, dead_letters: Topic
+        self, spark: SparkSession, folder: str, pair_sum: int, outputs: Outputs | None = None
     ):
-        super().__init__(spark, folder, pair_sum, pairs, dead_letters)
+        super().__init__(spark, folder, pair_sum, outputs)
         self.seen = AppendLog(spark, f"{folder}/seen", _IDENTITY)
         self.intake = AppendLog(
             spark, f"{folder}/intake", "pair_key BIGINT, deliveries BIGINT, messages BIGINT"
@@ -50,7 +50,7 @@ class PairDistinctMessages(ValidateAndPair):
     def report(self) -> DataFrame:
         """For each pair key: the messages used, the copies dropped, the pairs and the balance."""
         dropped = (F.col("deliveries") - F.col("messages")).alias("copies_dropped")
-        written = count_pair_messages(self.pairs.published(self.spark))
+        written = count_pair_messages(self.outputs.pairs.published(self.spark))
         return add_up(
             ["pair_key"],
             self.intake.read().select("pair_key", "messages", dropped),

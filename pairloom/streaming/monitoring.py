@@ -11,6 +11,7 @@ from pairloom.operators.ingest import POSITION, decode_events
 from pairloom.operators.matching import with_pair_sum
 from pairloom.operators.scans import before_here, preceding_max, up_to_here, with_blocks
 from pairloom.operators.totals import stack
+from pairloom.session import concurrently
 from pairloom.settings import check_pair_sum
 from pairloom.sources.stores import KeyedTable, RoutedLogs, column_names
 from pairloom.sources.tables import RAW_MESSAGES
@@ -55,9 +56,13 @@ class LateMessages(StreamJob):
             .where(F.col("reached").isNull() | (F.col("msg_offset") > F.col("reached")))
             .select(*self.columns, behind.alias("behind_micros"), output.alias("output"))
         )
-        self.outputs.append(judged, batch_id)
         partitions = stack(saved, batch.withColumns(tracked)).groupBy("partition_id")
-        self.marks.upsert(partitions.agg(*(F.max(name).alias(name) for name in tracked)), batch_id)
+        marks = partitions.agg(*(F.max(name).alias(name) for name in tracked))
+        concurrently(
+            self.spark,
+            lambda: self.outputs.append(judged, batch_id),
+            lambda: self.marks.upsert(marks, batch_id),
+        )
 
 
 class DeadLetterAlerts(LiveTable):

@@ -16,9 +16,9 @@ from pairloom.jobs.matcher import Matcher
 from pairloom.operators.expiry import EVENT_COLUMNS, OUTCOME, expiring_outcomes
 from pairloom.operators.lineage import ordered_job_events, trace
 from pairloom.operators.matching import JOB_KEY, assign_to_jobs
-from pairloom.operators.scans import preceding_max, within_block
+from pairloom.operators.scans import preceding_flag, within_block
 from pairloom.operators.totals import stack
-from pairloom.session import cached
+from pairloom.session import cached, concurrently
 from pairloom.sources.stores import AppendLog, KeyedTable, RoutedLogs
 from pairloom.streaming.base import StreamJob
 
@@ -48,9 +48,13 @@ class OrderedJob(StreamJob):
             starts = batch.groupBy("topic").agg(F.min("seq").alias("first_seq"))
             if stray := starts.join(reached, "topic").where("first_seq <= seq").first():
                 raise ValueError(f"{stray.topic}: seq {stray.first_seq} came after {stray.seq}")
-        self.process_in_order(batch, batch_id)
-        furthest = [F.max(name).alias(name) for name in self.progress.values]
-        self.progress.upsert(stack(reached, batch).groupBy("topic").agg(*furthest), batch_id)
+        topics = stack(reached, batch).groupBy("topic")
+        furthest = topics.agg(*(F.max(name).alias(name) for name in self.progress.values))
+        concurrently(
+            self.spark,
+            lambda: self.process_in_order(batch, batch_id),
+            lambda: self.progress.upsert(furthest, batch_id),
+        )
 
 
 class BacklogAlerts(OrderedJob):
@@ -97,11 +101,10 @@ class BacklogAlerts(OrderedJob):
     @staticmethod
     def _changes(signals: DataFrame, already_open: DataFrame) -> DataFrame:
         """The signals that differ from their key's previous one, in whichever block or batch."""
-        signal, raised, num = F.struct("seq", "raised"), F.col("raised"), F.col("num")
-        opening = already_open.select(*JOB_KEY, signal.alias("previous"))
+        raised, num = F.col("raised"), F.col("num")
         return (
-            preceding_max(signals, JOB_KEY, ["seq"], {"previous": signal}, opening)
-            .where(raised != F.coalesce("previous.raised", F.lit(False)))
+            preceding_flag(signals, JOB_KEY, "seq", "raised", already_open)
+            .where(raised != F.coalesce("previous", F.lit(False)))
             .select(
                 *JOB_KEY,
                 "seq",

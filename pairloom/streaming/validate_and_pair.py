@@ -1,18 +1,17 @@
 """The live job: dead-letter what does not decode, drop what is out of range, pair the rest."""
 
-from typing import Self
-from urllib.parse import quote
+from urllib.parse import quote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pairloom.jobs.matcher import Matcher
-from pairloom.operators.fanout import repeat_for_writing
+from pairloom.jobs.outputs import Outputs
 from pairloom.operators.ingest import split_dead_letters, tally_payloads
-from pairloom.operators.matching import pair_messages, take_events
+from pairloom.operators.matching import take_events
 from pairloom.session import cached
 from pairloom.settings import check_pair_sum
-from pairloom.sources.topics import FolderTopic, Topic, open_broker
+from pairloom.sources.topics import Topic, open_broker
 from pairloom.streaming.base import StreamJob
 
 
@@ -20,37 +19,26 @@ class ValidateAndPair(StreamJob):
     """Publishes each pair in the micro-batch that completes it, and each dead letter unchanged.
 
     A micro-batch is read once and reduced to a tally of its payloads, from which both outputs and
-    the new balances follow.
+    the new balances follow. Unless ``outputs`` are given, they lie in the job's folder.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, pair_sum: int, pairs: Topic, dead_letters: Topic
+        self, spark: SparkSession, folder: str, pair_sum: int, outputs: Outputs | None = None
     ):
-        if pairs == dead_letters:
-            raise ValueError("pairs and dead letters need separate outputs")
         super().__init__(spark, folder, pair_sum=check_pair_sum(pair_sum))
         self.pair_sum = pair_sum
-        self.pairs = pairs
-        self.dead_letters = dead_letters
+        self.outputs = outputs or Outputs.in_folder(folder)
         self.matcher = Matcher(spark, f"{folder}/balances")
 
-    @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str, pair_sum: int) -> Self:
-        """A job that keeps its two outputs beside its state."""
-        outputs = FolderTopic(f"{folder}/pairs"), FolderTopic(f"{folder}/dead_letters")
-        return cls(spark, folder, pair_sum, *outputs)
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("payload")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        label = self.label(batch_id)
         with cached(tally_payloads(batch)) as tally:
             numbers, rejected = split_dead_letters(tally)
             taken = take_events(numbers, self.pair_sum)
             with self.matcher.step(taken, batch_id, "copies") as settled:
-                self.dead_letters.publish(repeat_for_writing(rejected, "copies"), label)
-                self.pairs.publish(pair_messages(settled), label)
+                self.outputs.publish(settled, rejected, self.label(batch_id))
 
 
 def start_pairing(
@@ -58,18 +46,16 @@ def start_pairing(
     pair_sum: int,
     source: Topic,
     group_id: str,
-    pairs: Topic,
-    dead_letters: Topic,
+    outputs: Outputs,
     state_root: str,
     **trigger: object,
 ) -> StreamingQuery:
     """Start or resume the live job. Each consumer group has its own state under ``state_root``."""
     if not group_id:
         raise ValueError("the consumer group is missing")
-    if source in (pairs, dead_letters):
+    if source in (outputs.pairs, outputs.dead_letters):
         raise ValueError("a job cannot write to the topic that it reads")
-    folder = f"{state_root}/group={quote(group_id, safe='')}"
-    job = ValidateAndPair(spark, folder, pair_sum, pairs, dead_letters)
+    job = ValidateAndPair(spark, f"{state_root}/group={quote_plus(group_id)}", pair_sum, outputs)
     return job.start(source.subscribe(spark, group_id), **trigger)
 
 
@@ -88,7 +74,6 @@ def start_on_broker(
 ) -> StreamingQuery:
     """:func:`start_pairing` between three topics of a broker, which may be Kafka or a folder."""
     broker = open_broker(brokers, **(broker_options or {}))
-    source, pairs, dead_letters = map(broker.topic, (raw_topic, pair_topic, dead_letter_topic))
-    return start_pairing(
-        spark, pair_sum, source, group_id, pairs, dead_letters, state_root, **trigger
-    )
+    outputs = Outputs(broker.topic(pair_topic), broker.topic(dead_letter_topic))
+    source = broker.topic(raw_topic)
+    return start_pairing(spark, pair_sum, source, group_id, outputs, state_root, **trigger)

@@ -79,8 +79,8 @@ JOBS = 30
 TABLES = [table for table in vars(tables).values() if isinstance(table, tables.Table)]
 
 
-def build():
-    rng = random.Random(1)
+def build(seed=1):
+    rng = random.Random(seed)
     pick = rng.choice
 
     def moment(minutes=400):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pairloom.jobs import triage
 from pairloom.jobs.balances import BalanceTable, migrate_balances
 from pairloom.jobs.daily import DailyPairing
+from pairloom.jobs.outputs import Outputs
 from pairloom.jobs.recovery import recover_groups
 from pairloom.jobs.redrive import Redrive
 from pairloom.jobs.replay import replay
@@ -33,16 +34,16 @@ JUNK = b"\xff\n"
 def test_a_second_replay_leaves_the_same_outputs(spark, folder):
     feed = Feed(spark, f"{folder}/raw")
     feed.add(raw_rows([b"3", b"9", b"3", b"13", JUNK, JUNK, None]))
-    source, pairs, rejects = (FolderTopic(f"{folder}/{name}") for name in ("raw", "pairs", "dlq"))
+    source, outputs = FolderTopic(f"{folder}/raw"), Outputs.in_folder(folder)
     for _ in range(2):
-        replay(spark, 12, source, pairs, rejects)
-        assert payloads_of(pairs.read(spark)) == {THREE_NINE: 1}
-        assert payloads_of(rejects.read(spark)) == {JUNK: 2, None: 1}
+        replay(spark, 12, source, outputs)
+        assert payloads_of(outputs.pairs.read(spark)) == {THREE_NINE: 1}
+        assert payloads_of(outputs.dead_letters.read(spark)) == {JUNK: 2, None: 1}
     with pytest.raises(ValueError, match="was written with"):
-        replay(spark, 13, source, pairs, rejects)
+        replay(spark, 13, source, outputs)
     feed.add(raw_rows([b"9"]))
     with pytest.raises(ValueError, match="was written with"):
-        replay(spark, 12, source, pairs, rejects)
+        replay(spark, 12, source, outputs)
 
 
 def test_daily_runs_read_only_their_day_and_carry_leftovers(spark, folder):
@@ -55,9 +56,9 @@ def test_daily_runs_read_only_their_day_and_carry_leftovers(spark, folder):
     for day in (11, 11, 9):
         job.run_day(archive.records.read(), date(2025, 3, day))
 
-    assert payloads_of(job.pairs.read(spark)) == {THREE_NINE: 1}
-    assert payloads_of(spark.read.parquet(f"{job.pairs.path}/batch=2025-03-11")) == {THREE_NINE: 1}
-    assert payloads_of(spark.read.parquet(f"{job.dead_letters.path}/batch=2025-03-09")) == {JUNK: 1}
+    assert payloads_of(job.outputs.pairs.read(spark)) == {THREE_NINE: 1}
+    assert payloads_of(spark.read.parquet(f"{folder}/daily/pairs/batch=2025-03-11")) == {THREE_NINE: 1}
+    assert payloads_of(spark.read.parquet(f"{folder}/daily/dead_letters/batch=2025-03-09")) == {JUNK: 1}
     assert_rows(
         job.report().where("pair_key = 3"),
         [(date(2025, 3, 9), 3, 1, 0, -1), (date(2025, 3, 11), 3, 1, 1, 0)],

@@ -13,6 +13,17 @@ from tests.helpers import assert_rows, frame, run_sql
 PATIENCE = 10
 
 
+@pytest.fixture
+def tiny_arrow_batches(spark):
+    """Make keys span many Arrow batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 400)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+
+
+@pytest.mark.usefixtures("tiny_arrow_batches")
 @pytest.mark.parametrize("hot_key_events", [10**6, 5])
 @given(rng=st.randoms(use_true_random=True))
 def test_ordinary_and_hot_keys_match_a_one_by_one_queue(spark, hot_key_events, rng):

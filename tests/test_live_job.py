@@ -1,12 +1,13 @@
 """The validate-and-pair job across batches, restarts and failures."""
 
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pairloom.jobs.outputs import Outputs
 from pairloom.operators.ingest import decode_events
 from pairloom.sources.topics import FolderTopic
 from pairloom.streaming.deduplicated import PairDistinctMessages
@@ -35,19 +36,19 @@ def feed(spark, folder):
 def test_each_restart_carries_on_where_the_last_one_stopped(spark, folder, feed):
     pairs, dead_letters = [], []
     for payloads, new_pairs, new_dead_letters, balances in PORTIONS:
-        job = ValidateAndPair.in_folder(spark, folder, 12).catch_up(feed.add(raw_rows(payloads)))
+        job = ValidateAndPair(spark, folder, 12).catch_up(feed.add(raw_rows(payloads)))
         pairs += new_pairs
         dead_letters += new_dead_letters
-        assert payloads_of(job.pairs.published(spark)) == as_json(pairs)
-        assert payloads_of(job.dead_letters.published(spark)) == Counter(dead_letters)
+        assert payloads_of(job.outputs.pairs.published(spark)) == as_json(pairs)
+        assert payloads_of(job.outputs.dead_letters.published(spark)) == Counter(dead_letters)
         assert_rows(job.matcher.balances.read().drop("pair_sum"), list(balances.items()))
-    assert job.pairs.published(spark).where("msg_key IS NOT NULL").isEmpty()
+    assert job.outputs.pairs.published(spark).where("msg_key IS NOT NULL").isEmpty()
 
     files = set(Path(folder).rglob("*.parquet"))
-    ValidateAndPair.in_folder(spark, folder, 12).catch_up(feed.stream())
+    ValidateAndPair(spark, folder, 12).catch_up(feed.stream())
     assert set(Path(folder).rglob("*.parquet")) == files
     with pytest.raises(ValueError, match="pair_sum"):
-        ValidateAndPair.in_folder(spark, folder, 13)
+        ValidateAndPair(spark, folder, 13)
 
 
 @dataclass(frozen=True)
@@ -58,24 +59,25 @@ class FailsAfterWriting(FolderTopic):
 
 
 def test_a_batch_that_fails_halfway_is_completed_without_duplicates(spark, folder, feed):
-    job = ValidateAndPair.in_folder(spark, folder, 12).catch_up(feed.add(raw_rows([b"3", b"3"])))
-    unlucky = ValidateAndPair(spark, folder, 12, FailsAfterWriting(job.pairs.path), job.dead_letters)
+    job = ValidateAndPair(spark, folder, 12).catch_up(feed.add(raw_rows([b"3", b"3"])))
+    failing = replace(job.outputs, pairs=FailsAfterWriting(job.outputs.pairs.path))
+    unlucky = ValidateAndPair(spark, folder, 12, failing)
     with pytest.raises(StreamingQueryException, match="connection lost"):
         unlucky.catch_up(feed.add(raw_rows([b"9", b"junk"])))
     job.catch_up(feed.add(raw_rows([b"9", b"9"])))
-    assert payloads_of(job.pairs.published(spark)) == as_json([(3, 9), (3, 9)])
-    assert payloads_of(job.dead_letters.published(spark)) == {b"junk": 1}
+    assert payloads_of(job.outputs.pairs.published(spark)) == as_json([(3, 9), (3, 9)])
+    assert payloads_of(job.outputs.dead_letters.published(spark)) == {b"junk": 1}
     assert_rows(job.matcher.waiting_numbers(), [(9, 1)])
 
 
 def test_consumer_groups_are_independent_and_may_share_outputs(spark, folder, feed):
     feed.add(raw_rows([b"6", b"6", b"7"]))
-    source, pairs, rejects = (FolderTopic(f"{folder}/{name}") for name in ("raw", "pairs", "dlq"))
+    source, outputs = FolderTopic(f"{folder}/raw"), Outputs.in_folder(folder)
     for group, pair_sum in [("even", 12), ("odd/new", 13), ("even", 12)]:
         start_pairing(
-            spark, pair_sum, source, group, pairs, rejects, folder, availableNow=True
+            spark, pair_sum, source, group, outputs, folder, availableNow=True
         ).awaitTermination()
-    assert payloads_of(pairs.read(spark)) == as_json([(6, 6), (6, 7)])
+    assert payloads_of(outputs.pairs.read(spark)) == as_json([(6, 6), (6, 7)])
 
 
 @pytest.mark.parametrize(
@@ -91,7 +93,7 @@ def test_consumer_groups_are_independent_and_may_share_outputs(spark, folder, fe
 def test_bad_parameters_are_refused(spark, folder, pair_sum, group, topics, complaint):
     source, pairs, rejects = (FolderTopic(f"{folder}/{name}") for name in topics)
     with pytest.raises(ValueError, match=complaint):
-        start_pairing(spark, pair_sum, source, group, pairs, rejects, folder)
+        start_pairing(spark, pair_sum, source, group, Outputs(pairs, rejects), folder)
     assert not list(Path(folder).iterdir())
 
 
@@ -113,6 +115,6 @@ def test_copies_are_recognised_across_restarts(spark, folder, feed):
     sent_again = raw_rows([b"3", None], 10, **sent)
     others = raw_rows([b"9"], 20, **sent) + raw_rows([b"9", b"9", b"junk"], 21, run_id=1)
     for rows in (first, sent_again, first + others):
-        job = PairDistinctMessages.in_folder(spark, folder, 12).catch_up(feed.add(rows))
+        job = PairDistinctMessages(spark, folder, 12).catch_up(feed.add(rows))
     assert_rows(job.report(), [(3, 5, 3, 2, 1)])
-    assert payloads_of(job.dead_letters.published(spark)) == {None: 1, b"junk": 2}
+    assert payloads_of(job.outputs.dead_letters.published(spark)) == {None: 1, b"junk": 2}

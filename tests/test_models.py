@@ -68,6 +68,12 @@ def test_a_backlog_of_one_payload_is_one_cluster(spark):
     assert_rows(cluster_letters(backlog, 5, 0), [(n, None, 0, 2, None, START) for n in range(2)])
 
 
+def test_there_are_no_more_clusters_than_kinds_of_letter(spark):
+    rows = [(n, 1, payload, START) for n, payload in enumerate([b"007", b"009", b"{", b"\xff"])]
+    clustered = cluster_letters(frame(spark, DLQ_BACKLOG.schema, rows), 16, 0)
+    assert_rows(clustered.select("letter_id", "cluster_letters"), [(0, 2), (1, 2), (2, 1), (3, 1)])
+
+
 def test_the_forecast_beats_the_mean_and_ignores_the_target_day(spark, sample_dir):
     events, jobs = NUMBER_EVENTS.read(spark, sample_dir), PAIRING_JOBS.read(spark, sample_dir)
     result = backtest_last_day(events, jobs)

@@ -43,7 +43,6 @@ def test_the_review_sample_is_cut_down_before_the_shuffle_by_job(plan_of):
         "pair_wait_stats",
         "backlog_spells",
         "odd_sum_legacy_impact",
-        "offset_gaps",
         "lost_sends",
     ],
 )

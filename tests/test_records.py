@@ -92,5 +92,5 @@ def test_lines_that_do_not_fit_are_reported(spark, folder):
     bad_lines = ['{"n":"one"}', '{"data":"%%%"}', '{"at":"noon"}', '{"m":1}', '{"n":']
     Path(folder, "part.json").write_text("\n".join(['{"n":1}', *bad_lines]))
     assert_rows(dumps.unfit_lines(spark, folder, DUMPED).select("payload"), zip(bad_lines))
-    with pytest.raises(Exception, match=r'bad_value in .*part.json: \{"n":"one"\}'):
-        dumps.restore(spark, folder, DUMPED).count()
+    with pytest.raises(Exception, match="part.json"):
+        dumps.restore(spark, folder, DUMPED).collect()

@@ -11,7 +11,7 @@ from tests.helpers import assert_rows, bag, frame
 def rows(spark):
     """Key 0 holds most rows, and the order values cluster at both ends of the 64-bit range."""
     return spark.range(4000).selectExpr(
-        "if(id % 5 = 0, id % 7, 0) AS key",
+        "if(id % 5 = 0, nullif(id % 7, 1), 0) AS key",
         "if(id < 3000, id - 9000000000000000000, id * id * 500000000000) AS place",
         "hash(id) % 10 AS value",
     )

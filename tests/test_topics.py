@@ -2,6 +2,7 @@ from collections import Counter
 
 import pytest
 
+from pairloom.jobs.outputs import Outputs
 from pairloom.operators.generation import keyed_messages
 from pairloom.sources.topics import FolderBroker, KafkaBroker, open_broker
 from pairloom.streaming.validate_and_pair import start_pairing
@@ -48,7 +49,7 @@ def test_the_live_job_speaks_the_kafka_connectors_columns_and_options(spark, fol
     events, _ = events_and_jobs(spark, [(12, [3, None, 9, 13])])
     broker.publish(keyed_messages(events), "first")
     raw, pairs, dead_letters = map(broker.topic, ("t0", "pairs", "dlq"))
-    query = start_pairing(spark, 12, raw, "group", pairs, dead_letters, f"{folder}/state")
+    query = start_pairing(spark, 12, raw, "group", Outputs(pairs, dead_letters), f"{folder}/state")
     query.processAllAvailable()
     query.stop()
 
