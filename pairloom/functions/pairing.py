@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 def in_range() -> Column:
     """Whether ``num`` lies between 0 and the pair sum, both included."""
-    return F.col("num").between(0, F.col("pair_sum"))
+    return F.expr("num >= 0 AND num <= pair_sum")
 
 
 def complement(number: Column) -> Column:
@@ -31,17 +31,17 @@ def complement(number: Column) -> Column:
 
 def pair_key() -> Column:
     """The key of ``num``, which has to be in range."""
-    return F.least(F.col("num"), complement(F.col("num")))
+    return F.expr("least(num, try_subtract(pair_sum, num))")
 
 
 def is_low() -> Column:
     """Whether ``num`` is the smaller of two different partners."""
-    return F.col("num") < complement(F.col("num"))
+    return F.expr("num < try_subtract(pair_sum, num)")
 
 
 def is_midpoint() -> Column:
     """Whether the key's number pairs with itself. An odd sum has no such key."""
-    return F.col("pair_key") == complement(F.col("pair_key"))
+    return F.expr("pair_key = try_subtract(pair_sum, pair_key)")
 
 
 def pairs_formed(lows: Column, highs: Column) -> Column:
@@ -71,4 +71,4 @@ def waiting_number(balance: Column) -> Column:
 
 def pair_columns() -> list[Column]:
     """The columns ``low`` and ``high`` of the pair that a key stands for."""
-    return [F.col("pair_key").alias("low"), complement(F.col("pair_key")).alias("high")]
+    return [F.expr("pair_key AS low"), F.expr("try_subtract(pair_sum, pair_key) AS high")]

@@ -36,7 +36,8 @@ def run_load_test(runs: DataFrame, folder: str, pair_sum: int, seed: int) -> Dat
     job = ValidateAndPair(spark, folder, pair_sum)
     job.catch_up(FolderTopic(f"{folder}/messages").subscribe(spark, "load-test"))
     published = with_pair_sum(tally_payloads(messages), pair_sum).agg(
-        F.sum("copies").alias("messages"), sum_if(~in_range(), F.col("copies")).alias("out_of_range")
+        F.sum("copies").alias("messages"),
+        sum_if(~in_range(), F.col("copies")).alias("out_of_range"),
     )
     counts = add_up(
         [],

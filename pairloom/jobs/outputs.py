@@ -27,7 +27,7 @@ class Outputs:
         return cls(FolderTopic(f"{folder}/pairs"), FolderTopic(f"{folder}/dead_letters"))
 
     def publish(self, settled: DataFrame, rejected: DataFrame, label: str) -> None:
-        """Write one keyless message per pair of the settled keys and per copy of a rejected payload."""
+        """Write a keyless message for each settled pair and each copy of a rejected payload."""
         concurrently(
             settled.sparkSession,
             lambda: self.pairs.publish(pair_messages(settled), label),

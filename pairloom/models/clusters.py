@@ -45,7 +45,7 @@ def _assign_clusters(letters: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Add the ``cluster_id`` that k-means finds for each letter's profile.
 
     A profile weighs the square root of its count, so masses of junk do not crowd out rare faults.
-    It is repeated that often, because Spark ignores a weight column when it picks the first centres.
+    It is repeated that often, because Spark picks the first centres without regard to weights.
     """
     counted = letters.groupBy("profile").agg(F.floor(F.sqrt(F.count("*"))).alias("weight"))
     with cached(counted) as profiles:

@@ -27,7 +27,8 @@ def fit_rhythms(hourly: DataFrame, days: int) -> DataFrame:
     absent hours count as 0.
     """
     profile = hourly.groupBy("job_id", F.hour("hour_start").alias("hour")).agg(
-        (F.sum("pairs") / days).alias("mean"), (F.sum(F.pow("pairs", 2)) / days).alias("mean_square")
+        (F.sum("pairs") / days).alias("mean"),
+        (F.sum(F.pow("pairs", 2)) / days).alias("mean_square"),
     )
     variance_of_mean = (F.col("mean_square") - F.pow("mean", 2)) / max(days - 1, 1)
     spectrum = (
@@ -61,12 +62,13 @@ def backtest_last_day(events: DataFrame, jobs: DataFrame) -> DataFrame:
     arrival_day = calendar_day(F.col("arrived_at"))
     first_day, last_day = events.agg(F.min(arrival_day), F.max(arrival_day)).first()
     days = (last_day - first_day).days if last_day else 0
-    hourly = materialize(hourly_backlog(events, jobs).select("job_id", "hour_start", "pairs"), "hourly")
+    job_hour = ["job_id", "hour_start"]
+    hourly = materialize(hourly_backlog(events, jobs).select(*job_hour, "pairs"), "hourly")
     history = hourly.where(calendar_day(F.col("hour_start")) < last_day)
     return (
         forecast_day(fit_rhythms(history, max(days, 1)), last_day)
-        .join(hourly, ["job_id", "hour_start"], "left")
-        .select("job_id", "hour_start", F.zeroifnull("pairs").alias("actual_pairs"), "forecast_pairs")
+        .join(hourly, job_hour, "left")
+        .select(*job_hour, F.zeroifnull("pairs").alias("actual_pairs"), "forecast_pairs")
     )
 
 

@@ -50,8 +50,8 @@ def frequent_payloads(letters: DataFrame, one_in: int) -> DataFrame:
 
     Removing copies already shuffles every letter, so a sketch would save little.
     """
-    present = letters.where(F.col("payload").isNotNull())
-    counts = distinct_letters(present, "payload").groupBy("payload").agg(F.count("*").alias("letters"))
+    present = distinct_letters(letters.where(F.col("payload").isNotNull()), "payload")
+    counts = present.groupBy("payload").agg(F.count("*").alias("letters"))
     with_total = counts.withColumn("total_letters", counts.agg(F.sum("letters")).scalar())
     return with_total.where(F.col("letters") * one_in >= F.col("total_letters"))
 

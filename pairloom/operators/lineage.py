@@ -45,7 +45,8 @@ def trace(taken: DataFrame, opening: DataFrame | None = None) -> DataFrame:
         )
     sides = {"lows": is_low().cast("long"), "highs": (~is_low()).cast("long")}
     lows, highs = F.col("lows"), F.col("highs")
-    pair_no = F.when(is_midpoint(), F.shiftright(highs + 1, 1)).when(is_low(), lows).otherwise(highs)
+    nth_of_side = F.when(is_low(), lows).otherwise(highs)
+    pair_no = F.when(is_midpoint(), F.shiftright(highs + 1, 1)).otherwise(nth_of_side)
     return running_sums(taken, JOB_KEY, ["seq"], sides, opening).select(
         *taken.columns,
         balance_left(lows, highs).alias("balance"),

@@ -7,7 +7,7 @@ from pairloom.functions.arithmetic import sum_if
 from pairloom.operators.generation import checked_runs
 from pairloom.operators.ingest import decode_events, distinct_records
 
-# A run has too much junk if it lies this many standard deviations, plus one message, over its share.
+# A run may exceed its share of junk by this many standard deviations, plus one message.
 JUNK_DEVIATIONS = 4
 
 
@@ -66,7 +66,8 @@ def draw_uniformity(messages: DataFrame, runs: DataFrame) -> DataFrame:
     )
     # The subtraction is done on decimals, since its two terms are large and nearly equal.
     draws = F.col("draws").cast("decimal(18, 0)")
-    chi_square = (F.col("squares") * F.col("possible_values") - draws * draws).cast("double") / draws
+    excess = F.col("squares") * F.col("possible_values") - draws * draws
+    chi_square = excess.cast("double") / draws
     return drawn.select(
         "run_id", "draws", "possible_values", "seen_values", chi_square.alias("chi_square")
     )

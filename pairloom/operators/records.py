@@ -91,6 +91,6 @@ def json_payload(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), JSON_OUTPUT).cast("binary")
 
 
-def encode_records(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One keyless message per row, with ``columns`` in its ``payload`` and ``keep`` beside it."""
-    return rows.select(*keep, json_payload(*columns).alias("payload"))
+def encode_records(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One keyless message per row, whose ``payload`` holds the given columns in that order."""
+    return rows.select(json_payload(*columns).alias("payload"))

@@ -78,9 +78,9 @@ def preceding_max(
 def preceding_flag(
     rows: DataFrame, keys: Sequence[str], order: str, flag: str, opening: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``previous``, the latest non-null value of the boolean ``flag`` in the key's earlier rows.
+    """Add ``previous``, the latest non-null value of a boolean ``flag`` in the key's earlier rows.
 
-    ``opening`` holds, for any key, a row with an order value and a flag that comes before all others.
+    ``opening`` holds rows with an order value and a flag that come before all others.
     """
     latest = {
         "last_set": F.when(F.col(flag), F.col(order)),

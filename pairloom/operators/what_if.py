@@ -1,133 +1,23 @@
-"""What the same events would yield under other sums or other matching rules."""
+"""Look before leaping: the effect of a legacy matching rule, and a preview of a replay."""
 
-from itertools import count
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.functions.arithmetic import div, sum_if
-from pairloom.functions.pairing import complement, is_low, is_midpoint, pair_columns, pairs_formed
-from pairloom.operators.fanout import for_each_value
+from pairloom.functions.arithmetic import div
+from pairloom.functions.pairing import is_low, pair_columns, pairs_formed
 from pairloom.operators.ingest import tally_payloads
 from pairloom.operators.lineage import ordered_job_events
-from pairloom.operators.matching import (
-    KEY,
-    count_sides,
-    keyed_in_range,
-    settle,
-    take_events,
-    with_every_key,
-)
+from pairloom.operators.matching import KEY, count_sides, take_events, with_every_key
 from pairloom.operators.scans import peak_running_sum
-from pairloom.operators.totals import stack
-from pairloom.session import no_rows
 from pairloom.settings import check_probability
-from pairloom.sources.folders import materialize
-
-
-def candidate_sums(jobs: DataFrame) -> DataFrame:
-    """The distinct configured sums under which numbers can pair."""
-    return jobs.where(F.col("pair_sum") >= 0).select("pair_sum").distinct()
-
-
-def _number_counts(events: DataFrame) -> DataFrame:
-    return events.groupBy("topic", "num").agg(F.count("*").alias("copies"))
-
-
-def _settle_under_each(numbers: DataFrame, sums: DataFrame) -> DataFrame:
-    """Settle each topic under every sum. Only distinct numbers are repeated, never events."""
-    return settle(count_sides(keyed_in_range(for_each_value(numbers, sums)), ["topic"], "copies"))
-
-
-def _yields_most() -> Column:
-    """Whether a row's sum forms the most pairs in its topic; the smallest sum wins a tie."""
-    ranking = Window.partitionBy("topic").orderBy(F.desc("pairs"), "pair_sum")
-    return F.row_number().over(ranking) == 1
-
-
-def pair_sum_sweep(events: DataFrame, sums: DataFrame) -> DataFrame:
-    """Try every sum on every topic, and mark the one that pairs the most."""
-    numbers = _number_counts(events)
-    topics = numbers.groupBy("topic").agg(
-        sum_if(F.col("num").isNotNull(), F.col("copies")).alias("numbers")
-    )
-    yields = (
-        _settle_under_each(numbers, sums)
-        .groupBy("topic", "pair_sum")
-        .agg(F.sum(F.col("lows") + F.col("highs")).alias("in_range"), F.sum("pairs").alias("pairs"))
-    )
-    return (
-        for_each_value(topics, sums)
-        .join(yields, ["topic", "pair_sum"], "left")
-        .withColumns({name: F.zeroifnull(name) for name in ("in_range", "pairs")})
-        .select(
-            "topic",
-            "pair_sum",
-            "in_range",
-            (F.col("numbers") - F.col("in_range")).alias("dropped"),
-            "pairs",
-            (F.col("in_range") - 2 * F.col("pairs")).alias("waiting"),
-            _yields_most().alias("is_best"),
-        )
-    )
-
-
-def drain_greedily(events: DataFrame, sums: DataFrame) -> DataFrame:
-    """Pair each topic's leftovers again and again, under whichever sum now yields the most.
-
-    The loop works on *links*, the keys that can still form a pair under some sum. All topics
-    advance together, and each step uses up one sum per topic, so it ends after at most as many
-    steps as there are sums.
-    """
-    numbers = _number_counts(events.where(F.col("num") >= 0))
-    links = _settle_under_each(numbers, sums)
-    steps = [no_rows(events.sparkSession, "topic STRING, pair_sum LONG, pairs LONG, round_no LONG")]
-    for step in count(1):
-        links = materialize(links.where(F.col("pairs") > 0), "links")
-        if links.isEmpty():
-            break
-        picks = (
-            links.groupBy("topic", "pair_sum")
-            .agg(F.sum("pairs").alias("pairs"))
-            .withColumn("picked", _yields_most())
-            .where("picked")
-            .drop("picked")
-        )
-        steps.append(picks.withColumn("round_no", F.lit(step)))
-        links = _without_numbers_of(links.join(picks, ["topic", "pair_sum"], "left_semi"), links)
-    pools = numbers.groupBy("topic").agg(F.sum("copies").alias("pool"))
-    paired = 2 * F.sum("pairs").over(Window.partitionBy("topic").orderBy("round_no"))
-    return (
-        stack(*steps)
-        .join(pools, "topic")
-        .select("topic", "round_no", "pair_sum", "pairs", (F.col("pool") - paired).alias("remaining"))
-    )
-
-
-def _without_numbers_of(used: DataFrame, links: DataFrame) -> DataFrame:
-    """Settle ``links`` anew after taking out the numbers that the pairs of ``used`` consume."""
-    low, high = F.col("pair_key"), complement(F.col("pair_key"))
-    spent = used.select(
-        "topic",
-        F.explode(F.array_distinct(F.array(low, high))).alias("num"),
-        (F.col("pairs") * F.when(is_midpoint(), 2).otherwise(1)).alias("spent"),
-    )
-    for side, number in (("lows", F.when(~is_midpoint(), low)), ("highs", high)):
-        links = (
-            links.withColumn("num", number)
-            .join(spent, ["topic", "num"], "left")
-            .withColumn(side, F.col(side) - F.zeroifnull("spent"))
-            .drop("num", "spent")
-        )
-    return settle(links)
 
 
 def legacy_odd_sum_impact(events: DataFrame, jobs: DataFrame) -> DataFrame:
     """Compare correct pairing with a legacy rule that treats half an odd sum as a midpoint.
 
-    Under sum 13 that rule counts every 7 up. A 6 counts down and emits the wrong pair (6, 6), unless
-    the counter is 0, from where it bounces up to 1. Each bounce leaves the counter 2 above a
-    freely falling one, so the number of bounces follows from how deep that one would have fallen.
+    Under sum 13 that rule counts every 7 up. A 6 counts down and emits the wrong pair (6, 6),
+    unless the counter is 0, from where it bounces up to 1. Each bounce leaves the counter 2 above
+    a freely falling one, so the number of bounces follows from how deep that one would fall.
     """
     odd_jobs = jobs.where(F.col("pair_sum") % 2 == 1)
     middle = ordered_job_events(events, odd_jobs).where(
@@ -153,7 +43,7 @@ def sampled_pair_yield(messages: DataFrame, pair_sum: int, fraction: float, seed
     sample = tally_payloads(messages.select("payload").sample(float(fraction), seed=seed))
     counts = count_sides(take_events(sample, pair_sum), copies="copies")
     keys = with_every_key(messages.sparkSession.range(1).drop("id"), pair_sum)
-    lows, highs = (F.round(F.zeroifnull(side) / fraction).cast("long") for side in ("lows", "highs"))
+    lows, highs = (F.round(F.zeroifnull(n) / fraction).cast("long") for n in ("lows", "highs"))
     return keys.join(counts, KEY, "left").select(
         *pair_columns(),
         (lows + highs).alias("estimated_events"),

@@ -16,7 +16,16 @@ from pairloom.plans import (
     raw_topic,
 )
 
-_MODULES = (raw_topic, configured_jobs, ingest, pairing, audits, dead_letters, producers, monitoring)
+_MODULES = (
+    raw_topic,
+    configured_jobs,
+    ingest,
+    pairing,
+    audits,
+    dead_letters,
+    producers,
+    monitoring,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: member

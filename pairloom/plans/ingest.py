@@ -71,9 +71,11 @@ FROM ({with_integer_fields("events", "props", "k")})"""
 def export_records_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each application event as one compact JSON message; return the messages."""
     fields = ["event_id", "user_id", "event_type", "props"]
-    messages = encode_records(EVENTS.read(spark, data_dir), fields, keep=["event_id"])
+    messages = encode_records(EVENTS.read(spark, data_dir), fields)
     written = write_new(messages, new_work_folder(spark, "json_export"))
-    return written.select("event_id", F.col("payload").cast("string").alias("json_text"))
+    text = F.col("payload").cast("string")
+    event_id = F.get_json_object(text, "$.event_id").cast("long")
+    return written.select(event_id.alias("event_id"), text.alias("json_text"))
 
 
 EXPORT_RECORDS_JSON_SQL = """

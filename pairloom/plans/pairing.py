@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pairloom.models import forecast
-from pairloom.operators import backlog, lineage, matching, near_sum, sketches, what_if
+from pairloom.operators import backlog, lineage, matching, near_sum, sketches, sum_choice, what_if
 from pairloom.plans.shared_sql import JOB_EVENTS, TRACE, settled
 from pairloom.settings import DEFAULT_PAIR_SUM, DEFAULT_SEED
 from pairloom.sources.tables import NUMBER_EVENTS, PAIRING_JOBS, RAW_MESSAGES
@@ -142,7 +142,7 @@ FROM sizes JOIN peaks USING (job_id) GROUP BY ALL"""
 def pair_sum_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every configured pair sum tried on every topic, with the best one marked."""
     events, jobs = _events_and_jobs(spark, data_dir)
-    return what_if.pair_sum_sweep(events, what_if.candidate_sums(jobs))
+    return sum_choice.pair_sum_sweep(events, sum_choice.candidate_sums(jobs))
 
 
 PAIR_SUM_SWEEP_SQL = f"""
@@ -166,7 +166,7 @@ FROM yields"""
 def greedy_sum_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain each topic step by step, always under the configured sum that pairs the most."""
     events, jobs = _events_and_jobs(spark, data_dir)
-    return what_if.drain_greedily(events, what_if.candidate_sums(jobs))
+    return sum_choice.drain_greedily(events, sum_choice.candidate_sums(jobs))
 
 
 def max_pairs_near_sum(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,16 +61,18 @@ def with_first_value(source: str) -> str:
 def with_integer_fields(source: str, text: str, *names: str) -> str:
     """The rows of ``source`` with ``decoded`` and the named integer fields of the JSON ``text``."""
     member = rf'{_BLANKS}"(?:{"|".join(names)})"{_BLANKS}:{_BLANKS}(?:{_INTEGER}|null){_BLANKS}'
+    pattern = rf"^{_BLANKS}\{{(?:{member}(?:,{member})*|{_BLANKS})\}}"
     fields = ", ".join(
-        f"""CASE WHEN decoded THEN try_cast(regexp_extract_all(
-            object, '"{name}"{_BLANKS}:{_BLANKS}({_INTEGER}|null)', 1)[-1] AS BIGINT) END AS {name}"""
+        f"""if(decoded, try_cast(regexp_extract_all(
+            object, '"{name}"{_BLANKS}:{_BLANKS}({_INTEGER}|null)', 1)[-1] AS BIGINT), NULL)
+            AS {name}"""
         for name in names
     )
     return rf"""
     SELECT * EXCLUDE (object), {fields}
     FROM (
         SELECT *,
-            regexp_extract({text}, '^{_BLANKS}\{{(?:{member}(?:,{member})*|{_BLANKS})\}}') AS object,
+            regexp_extract({text}, '{pattern}') AS object,
             coalesce(object <> '' AND len([
                 n FOR n IN regexp_extract_all(object, '-?[0-9]+') IF try_cast(n AS BIGINT) IS NULL
             ]) = 0, false) AS decoded

@@ -65,10 +65,13 @@ class PairManyJobs(StreamJob):
 
 
 class PublishManyJobs(PairManyJobs):
-    """Keeps the messages apart by pair topic and job, and refuses jobs that lack a parameter."""
+    """Keeps the messages apart by pair topic and job.
+
+    Jobs that lack a parameter are left out. Each start lists them in ``<folder>/refused_jobs``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, jobs: DataFrame):
-        accepted, self.refused = split_refused_jobs(jobs)
+        accepted, refused = split_refused_jobs(jobs)
         super().__init__(spark, folder, accepted)
         self.pairs = AppendLog(
             spark,
@@ -76,8 +79,12 @@ class PublishManyJobs(PairManyJobs):
             "payload BINARY, pair_topic STRING, job_id BIGINT",
             partition_by=["pair_topic", "job_id"],
         )
-        for missing, count in self.refused.groupBy("missing").count().collect():
-            log.warning("refused %d job(s) without %s; see the job's `refused`", count, missing)
+        refusals = AppendLog(spark, f"{folder}/refused_jobs", "job_id BIGINT, missing STRING")
+        start = refusals.next_batch_id()
+        refusals.append(refused.select("job_id", "missing"), start)
+        self.refused = refusals.read([start])
+        if count := self.refused.count():
+            log.warning("refused %d jobs, see %s", count, refusals.folder(start))
 
     def _messages(self, settled: DataFrame) -> DataFrame:
         addressed = settled.join(self.jobs.select("job_id", "pair_topic"), "job_id")

@@ -80,10 +80,9 @@ class BacklogAlerts(OrderedJob):
             already_open = self.open_alerts.read(before=batch_id, matching=keys)
             with cached(self._signals(trace(taken, opening))) as signals:
                 self.changes.append(self._changes(signals, already_open), batch_id)
-        latest = (
-            self.changes.read([batch_id])
-            .groupBy(*JOB_KEY)
-            .agg(F.max("seq").alias("seq"), F.max_by(F.col("kind") == "raised", "seq").alias("raised"))
+        changed_keys = self.changes.read([batch_id]).groupBy(*JOB_KEY)
+        latest = changed_keys.agg(
+            F.max("seq").alias("seq"), F.max_by(F.col("kind") == "raised", "seq").alias("raised")
         )
         self.open_alerts.upsert(latest, batch_id)
 
@@ -133,7 +132,8 @@ class PairingWithExpiry(OrderedJob):
         self.logs = RoutedLogs(spark, f"{folder}/events", OUTCOME)
 
     def process_in_order(self, events: DataFrame, batch_id: int) -> None:
-        taken = assign_to_jobs(events, self.jobs).withColumn("at", epoch_micros(F.col("arrived_at")))
+        timed = events.withColumn("at", epoch_micros(F.col("arrived_at")))
+        taken = assign_to_jobs(timed, self.jobs)
         candidates = stack(self.waiting(before=2 * batch_id), taken)
         outcomes = expiring_outcomes(candidates, self.patience)
         self.logs.append(outcomes.withColumnRenamed("outcome", "output"), 2 * batch_id)

@@ -20,7 +20,9 @@ class TypedIngest(StreamJob):
         self.record_type = record_type
         self.carried = column_names(carried)
         shared = f"{carried}, " if carried else ""
-        self.records = AppendLog(spark, f"{folder}/records", f"{shared}record STRUCT<{record_type}>")
+        self.records = AppendLog(
+            spark, f"{folder}/records", f"{shared}record STRUCT<{record_type}>"
+        )
         self.dead_letters = AppendLog(
             spark, f"{folder}/dead_letters", f"{shared}payload BINARY, error STRING"
         )

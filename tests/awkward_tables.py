@@ -85,7 +85,8 @@ def build(seed=1):
 
     def moment(minutes=400):
         """Times with many ties, around midnight and around the hour that the test zone skips."""
-        return START + timedelta(minutes=5 * rng.randrange(-20, minutes // 5), microseconds=pick([0, 0, 1]))
+        slot = rng.randrange(-20, minutes // 5)
+        return START + timedelta(minutes=5 * slot, microseconds=pick([0, 0, 1]))
 
     def with_copies(rows):
         rows = rows + rng.choices(rows, k=len(rows) // 10) + rows[:1] * (len(rows) // 3)
@@ -96,7 +97,8 @@ def build(seed=1):
 
     keys = [None, b"", b"key 1", b"Key 01", b"Key ", b"Key 1\n", b"\xff", b"Key " + b"1" * 19]
     keys += [b"Key %d" % n for n in range(40)]
-    positions = [(p, start + n) for p, start in enumerate([-50, 0, LONG_MAX - 400]) for n in range(400)]
+    starts = [-50, 0, LONG_MAX - 400]
+    positions = [(p, start + n) for p, start in enumerate(starts) for n in range(400)]
     payloads = ODD_PAYLOADS + [b"%d" % rng.randrange(13) for _ in range(900)]
     clocks = [None, datetime(1970, 1, 1), datetime(1600, 1, 1, microsecond=1)]
     raw = [
@@ -123,6 +125,9 @@ def build(seed=1):
         (2, None, 20, float("nan"), 3),
         (2, 1, None, -0.1, LONG_MIN),
     ]
+    job_topics = [*NAMES[:-1], "a", "idle", None]
+    causes = [None, None, *NAMES]
+    event_types = [None, *NAMES, '"\\\b\t\n\f\r\x01\x7f']
     return {
         "raw_messages": with_copies(raw),
         "producer_runs": [(n + 3, 1, START, *setting) for n, setting in enumerate(settings * 2)],
@@ -137,7 +142,7 @@ def build(seed=1):
             for seq in [LONG_MIN, LONG_MAX, *range(-700, 700), *range(2**60, 2**60 + 200)]
         ],
         "pairing_jobs": [
-            (n, pick([*NAMES[:-1], "a", "idle", None]), SUMS[n % len(SUMS)], "g", pick([*NAMES, None]))
+            (n, pick(job_topics), SUMS[n % len(SUMS)], "g", pick([*NAMES, None]))
             for n in range(JOBS)
         ],
         "balance_log": with_copies(
@@ -158,13 +163,13 @@ def build(seed=1):
         ),
         "dlq_backlog": with_copies(
             [
-                (n, pick([0, 2, 8, 11, 12, JOBS]), payload, moment(9000), pick([None, None, *NAMES]))
+                (n, pick([0, 2, 8, 11, 12, JOBS]), payload, moment(9000), pick(causes))
                 for n, payload in enumerate(ODD_PAYLOADS * 2 + [b"05", b"+6.00\r\n"] * 20)
             ]
         ),
         "events": with_copies(
             [
-                (n, number(), pick([None, *NAMES, '"\\\b\t\n\f\r\x01\x7f']), p and p.decode("latin-1"))
+                (n, number(), pick(event_types), p and p.decode("latin-1"))
                 for n, p in enumerate(p and p.replace(b"low", b"k") for p in PAIR_PAYLOADS)
             ]
         ),

@@ -68,7 +68,8 @@ def events_and_jobs(spark, cases):
 
 def mutations(rng, payloads, count):
     """Made-up corruptions of short payloads: a few pieces are inserted, replaced or removed."""
-    pieces = [*(bytes([byte]) for byte in b'{}[]":,.-+eE019 \t\n\\u\x00\xff'), b"", b"null", b"\\u0030"]
+    pieces = [bytes([byte]) for byte in b'{}[]":,.-+eE019 \t\n\\u\x00\xff']
+    pieces += [b"", b"null", b"\\u0030"]
     short = [payload for payload in payloads if payload and len(payload) < 60]
     mangled = []
     for payload in rng.choices(short, k=count):

@@ -48,7 +48,8 @@ def test_a_second_replay_leaves_the_same_outputs(spark, folder):
 
 def test_daily_runs_read_only_their_day_and_carry_leftovers(spark, folder):
     rows = raw_rows([b"3", JUNK]) + raw_rows([b"9"], 2, appended_at=minute(2 * 24 * 60))
-    archive = TopicArchive(spark, f"{folder}/archive").catch_up(Feed(spark, f"{folder}/raw").add(rows))
+    archive = TopicArchive(spark, f"{folder}/archive")
+    archive.catch_up(Feed(spark, f"{folder}/raw").add(rows))
     job = DailyPairing(spark, f"{folder}/daily", 12)
     job.run_day(archive.records.read(), date(2025, 3, 9))
     for file in Path(archive.records.path).glob("*/archive_day=2025-03-09/*.parquet"):
@@ -57,8 +58,9 @@ def test_daily_runs_read_only_their_day_and_carry_leftovers(spark, folder):
         job.run_day(archive.records.read(), date(2025, 3, day))
 
     assert payloads_of(job.outputs.pairs.read(spark)) == {THREE_NINE: 1}
-    assert payloads_of(spark.read.parquet(f"{folder}/daily/pairs/batch=2025-03-11")) == {THREE_NINE: 1}
-    assert payloads_of(spark.read.parquet(f"{folder}/daily/dead_letters/batch=2025-03-09")) == {JUNK: 1}
+    pairs = spark.read.parquet(f"{folder}/daily/pairs/batch=2025-03-11")
+    dead_letters = spark.read.parquet(f"{folder}/daily/dead_letters/batch=2025-03-09")
+    assert (payloads_of(pairs), payloads_of(dead_letters)) == ({THREE_NINE: 1}, {JUNK: 1})
     assert_rows(
         job.report().where("pair_key = 3"),
         [(date(2025, 3, 9), 3, 1, 0, -1), (date(2025, 3, 11), 3, 1, 1, 0)],
@@ -79,10 +81,12 @@ def test_recovered_groups_write_only_what_they_owe(spark, folder):
 
 def test_an_older_change_never_revives_a_cleared_balance(spark, folder):
     def changes(*rows):
-        return frame(spark, BALANCE_LOG.schema, [(n, 1, 12, key, b, minute(n)) for n, key, b in rows])
+        entries = [(change, 1, 12, key, balance, minute(change)) for change, key, balance in rows]
+        return frame(spark, BALANCE_LOG.schema, entries)
 
     table = BalanceTable(spark, folder)
-    newer, older = changes((5, 1, None), (6, 2, 4), (7, 3, 0)), changes((1, 1, 9), (2, 2, 9), (3, 4, 9))
+    newer = changes((5, 1, None), (6, 2, 4), (7, 3, 0))
+    older = changes((1, 1, 9), (2, 2, 9), (3, 4, 9))
     for batch in (newer, older, older):
         table.merge(batch)
     with pytest.raises(Exception, match="stopped midway"):
@@ -102,7 +106,8 @@ def test_a_stream_carries_on_from_migrated_balances(spark, folder):
 
 
 def test_unusable_saved_balances_are_set_aside(spark, folder):
-    saved = [(1, 0, 12, 3, -2), (2, 0, 12, 6, 2), (3, 0, 12, 7, 1), (4, 0, 10, 1, 1), (5, 9, 12, 1, 1)]
+    entries = [(0, 12, 3, -2), (0, 12, 6, 2), (0, 12, 7, 1), (0, 10, 1, 1), (9, 12, 1, 1)]
+    saved = [(change, *entry) for change, entry in enumerate(entries)]
     run = PairManyJobs(spark, folder, job_frame(spark, [12]))
     run.restore(frame(spark, BALANCE_LOG.schema, saved))
     assert_rows(run.matcher.waiting_numbers(), [(0, 3, 2)])
@@ -120,7 +125,8 @@ def test_a_second_redrive_publishes_only_new_letters(spark, folder):
 
 
 def test_sorting_by_range_sends_each_message_to_one_output(spark, folder):
-    routed = triage.sort_by_range(raw_frame(spark, [b"12", b"13", b"-1", JUNK]), 12, f"{folder}/out")
+    messages = raw_frame(spark, [b"12", b"13", b"-1", JUNK])
+    routed = triage.sort_by_range(messages, 12, f"{folder}/out")
     assert_rows(
         routed.select("output", "num", "pair_key", "side", "payload"),
         [

@@ -21,7 +21,8 @@ def written(spark, path):
 def test_pair(spark, folder, raw_path):
     main(
         f"pair --pair-sum 12 --brokers {folder} --state {folder}/state --group-id g --raw-topic raw"
-        " --pair-topic out --dead-letter-topic dlq --option maxFilesPerTrigger 1 --until-idle".split()
+        " --pair-topic out --dead-letter-topic dlq --option maxFilesPerTrigger 1"
+        " --until-idle".split()
     )
     assert written(spark, f"{folder}/topic=out") == PAIRS
     assert written(spark, f"{folder}/topic=dlq") == {b"junk": 1}

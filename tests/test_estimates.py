@@ -18,7 +18,8 @@ from tests.helpers import bag, frame, job_frame, run_sql
 def test_key_estimates_are_close_to_exact_counts(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     days = f"WITH {JOB_EVENTS} SELECT job_id, arrived_at::DATE, list(pair_key) FROM taken"
-    estimates = {(job, day): rest for job, day, *rest in pairing.approx_state_keys(spark, data_dir).collect()}
+    result = pairing.approx_state_keys(spark, data_dir)
+    estimates = {(job, day): rest for job, day, *rest in result.collect()}
     seen = {}
     for row in run_sql(data_dir, f"{days} GROUP BY ALL ORDER BY 1, 2").to_pylist():
         job, day, keys = row.values()
@@ -31,7 +32,9 @@ def test_key_estimates_are_close_to_exact_counts(spark, request, tables):
 
 def test_key_estimates_hold_for_a_million_keys(spark):
     events = spark.range(10**6).selectExpr(
-        "'t0' AS topic", "id * 4096 AS num", "make_timestamp_ntz(2025, 3, 1 + id % 2, 0, 0, 0) AS arrived_at"
+        "'t0' AS topic",
+        "id * 4096 AS num",
+        "make_timestamp_ntz(2025, 3, 1 + id % 2, 0, 0, 0) AS arrived_at",
     )
     first, second = sorted(state_key_estimates(events, job_frame(spark, [2**62])).collect())
     assert (first.day_keys, second.total_keys) == pytest.approx((500_000, 10**6), rel=0.03)
@@ -42,10 +45,12 @@ def test_delay_percentiles_are_real_delays_of_the_right_rank(spark, request, tab
     data_dir = request.getfixturevalue(tables)
     exact = run_sql(
         data_dir,
-        """SELECT producer_id, list_sort(list(epoch_us(appended_at) - epoch_us(created_at))) AS delays
+        """SELECT producer_id,
+            list_sort(list(epoch_us(appended_at) - epoch_us(created_at))) AS delays
         FROM (SELECT DISTINCT * FROM raw_messages WHERE created_at IS NOT NULL) GROUP BY ALL""",
     )
-    estimates = {row.producer_id: row for row in monitoring.approx_delivery_delay(spark, data_dir).collect()}
+    result = monitoring.approx_delivery_delay(spark, data_dir)
+    estimates = {row.producer_id: row for row in result.collect()}
     assert len(estimates) == exact.num_rows
     for producer in exact.to_pylist():
         delays, row = producer["delays"], estimates[producer["producer_id"]]
@@ -69,7 +74,7 @@ def test_delay_percentiles_hold_for_a_million_records(spark):
 
 
 def test_the_review_sample_takes_twenty_unlabelled_letters_per_job(spark, sample_dir):
-    unlabelled = "SELECT DISTINCT letter_id, job_id, hex(payload) FROM dlq_backlog WHERE cause IS NULL"
+    unlabelled = "SELECT letter_id, job_id, hex(payload) FROM dlq_backlog WHERE cause IS NULL"
     candidates = bag(run_sql(sample_dir, unlabelled))
     sizes = Counter(job for _, job, _ in candidates)
     sample = dead_letters.dead_letter_review_sample(spark, sample_dir).collect()
@@ -81,9 +86,11 @@ def test_the_review_sample_takes_twenty_unlabelled_letters_per_job(spark, sample
 def test_the_review_sample_is_fair_and_repeatable(spark):
     jobs, per_job, drawn, seeds = 100, 10, 3, 8
     # The first letter of each job is delivered many times, which must not improve its chances.
-    rows = [(n, n // per_job) for n in range(jobs * per_job) for _ in range(1 if n % per_job else 30)]
+    rows = [(n, n // per_job) for n in range(jobs * per_job)]
+    rows += rows[::per_job] * 29
     letters = frame(spark, "letter_id BIGINT, job_id BIGINT, payload BINARY, cause STRING", rows)
-    assert bag(review_sample(letters, drawn, 0)) == bag(review_sample(letters.repartition(5), drawn, 0))
+    first = review_sample(letters, drawn, seed=0)
+    assert bag(first) == bag(review_sample(letters.repartition(5), drawn, seed=0))
     samples = stack(*(review_sample(letters, drawn, seed) for seed in range(seeds)))
     draws = Counter(row.letter_id % per_job for row in samples.collect())
     expected = jobs * seeds * drawn / per_job

@@ -10,7 +10,8 @@ def test_offset_gaps_within_and_between_words(spark):
         3: range(1000, 1300),
     }
     rows = [(p, offset, minute(offset % 100)) for p in offsets for offset in offsets[p]]
-    messages = frame(spark, "partition_id BIGINT, msg_offset BIGINT, appended_at TIMESTAMP_NTZ", rows)
+    schema = "partition_id BIGINT, msg_offset BIGINT, appended_at TIMESTAMP_NTZ"
+    messages = frame(spark, schema, rows)
     gaps = [
         (0, 63, 64),
         (0, 200, 200),

@@ -5,6 +5,7 @@ import time
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from pairloom.jobs.load_test import check_account, run_load_test
 from pairloom.operators.generation import generate_messages, inject_corruption, split_refused_runs
@@ -21,7 +22,8 @@ RUN = (
 
 
 def assert_plausible(count, trials, probability):
-    assert abs(count - trials * probability) <= 5 * math.sqrt(trials * probability * (1 - probability))
+    deviation = math.sqrt(trials * probability * (1 - probability))
+    assert abs(count - trials * probability) <= 5 * deviation
 
 
 def test_messages_are_numbered_and_paced(spark):
@@ -33,7 +35,7 @@ def test_messages_are_numbered_and_paced(spark):
 
 
 def test_impossible_settings_are_refused_with_a_reason(spark):
-    settings = [(0, 0, 12, 0.0), (1, 5, 4, 0.0), (1, -1, 4, 0.0), (1, 0, 2**32, 0.0), (1, 0, 1, math.nan)]
+    settings = [(0, 0, 12), (1, 5, 4), (1, -1, 4), (1, 0, 2**32), (1, 0, 1, math.nan)]
     runs = frame(spark, RUN, [(n, 9, *setting) for n, setting in enumerate(settings)])
     reasons = ["bad_rate", "bad_bounds", "bad_bounds", "bad_bounds", "bad_probability"]
     assert_rows(split_refused_runs(runs)[1].select("run_id", "refusal"), enumerate(reasons))
@@ -67,16 +69,18 @@ def test_only_the_seed_decides_the_draws(spark):
 def test_corruption_at_the_ends_of_its_range(spark):
     feed = frame(spark, "seq BIGINT, payload BINARY", [(1, b"7"), (2, None)])
     assert_rows(inject_corruption(feed, 0, ["seq"], 0), [(1, b"7", False), (2, None, False)])
-    assert_rows(inject_corruption(feed, 1, ["seq"], 0).selectExpr("length(payload)"), [(20,), (20,)])
+    all_junk = inject_corruption(feed, 1, ["seq"], 0)
+    assert_rows(all_junk.selectExpr("length(payload)"), [(20,), (20,)])
     for probability in (-0.1, 1.1, math.nan):
         with pytest.raises(ValueError, match="probability"):
             inject_corruption(feed, probability, ["seq"], 0)
 
 
 def test_every_topic_gets_its_share_of_corruption(spark, sample_dir):
-    spoiled = producers.inject_corruption(spark, sample_dir).selectExpr("topic", "int(corrupted) AS hit")
-    for row in spoiled.rollup("topic").agg({"hit": "sum", "*": "count"}).collect():
-        assert_plausible(row["sum(hit)"], row["count(1)"], 0.01)
+    spoiled = producers.inject_corruption(spark, sample_dir)
+    counts = spoiled.rollup("topic").agg(F.count_if("corrupted"), F.count("*"))
+    for _, corrupted, events in counts.collect():
+        assert_plausible(corrupted, events, 0.01)
 
 
 def test_the_load_test_accounts_for_every_message(spark, folder):

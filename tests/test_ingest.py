@@ -107,5 +107,6 @@ def test_misformatted_numbers(spark):
 
 def test_only_exact_keys_show_a_counter(spark):
     good = {key: key for key in (b"Key 0", b"Key 10", b"Key " + b"9" * 18)}
-    bad = dict.fromkeys([b"Key 01", b"key 1", b"Key  1", b"Key 1\n", b"Key " + b"1" * 19, b"Key \xff"])
+    near_misses = [b"Key 01", b"key 1", b"Key  1", b"Key 1\n", b"Key " + b"1" * 19, b"Key \xff"]
+    bad = dict.fromkeys(near_misses)
     check_function(spark, lambda key: numbered_key(key_counter(key)), good | bad)

@@ -19,7 +19,12 @@ from tests.helpers import Feed, assert_rows, payloads_of, raw_rows
 # its dead letters and the balances that it leaves.
 PORTIONS = [
     ([b"3", b"3", b"6", b"junk", b"13"], [], [b"junk"], {3: -2, 6: 1}),
-    ([b"9", b'{"num":6}', b"12", b"\xff\xfe", None], [(3, 9), (6, 6)], [b"\xff\xfe", None], {0: 1, 3: -1}),
+    (
+        [b"9", b'{"num":6}', b"12", b"\xff\xfe", None],
+        [(3, 9), (6, 6)],
+        [b"\xff\xfe", None],
+        {0: 1, 3: -1},
+    ),
     ([b"9", b"9", b"0", b"6"], [(0, 12), (3, 9)], [], {3: 1, 6: 1}),
 ]
 

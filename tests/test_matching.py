@@ -67,7 +67,8 @@ def test_counts_lineage_and_queues_agree_with_a_one_by_one_matcher(spark, rng):
             queued.append((1000 * job + position, places[numbers[position]]))
 
     tables = events_and_jobs(spark, cases)
-    assert_rows(lineage.linked_pairs(*tables).select("first_seq", "second_seq", "low", "high"), linked)
+    links = lineage.linked_pairs(*tables)
+    assert_rows(links.select("first_seq", "second_seq", "low", "high"), linked)
     assert_rows(lineage.waiting_events(*tables).select("seq", "queue_position"), queued)
     counts = pair_counts(*tables)
     assert_rows(

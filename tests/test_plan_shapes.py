@@ -53,7 +53,13 @@ def test_windows_run_within_blocks_or_over_them(plan_of, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["decode_pair_records", "pair_sum_sweep", "max_pairs_near_sum", "consumer_lag", "inject_corruption"],
+    [
+        "decode_pair_records",
+        "pair_sum_sweep",
+        "max_pairs_near_sum",
+        "consumer_lag",
+        "inject_corruption",
+    ],
 )
 def test_no_python_and_no_product_of_two_tables(plan_of, name):
     assert not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoop", plan_of(name))

@@ -1,4 +1,4 @@
-"""Run every ready-made query on realistic, awkward and empty tables, and compare it with its SQL."""
+"""Compare every ready-made query with its SQL, on realistic, awkward and empty tables."""
 
 import sys
 from concurrent.futures import ThreadPoolExecutor
@@ -27,7 +27,8 @@ def results(spark, request):
         return QUERIES[name](spark, data_dir).toArrow()
 
     pool = ThreadPoolExecutor(max_workers=5)
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    own_tests = (item for item in request.session.items if item.module is request.module)
+    selected = [item.callspec.params for item in own_tests]
     yield {
         (case["name"], case["tables"]): pool.submit(
             run, case["name"], request.getfixturevalue(case["tables"])

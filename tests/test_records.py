@@ -41,7 +41,9 @@ def test_pair_messages_keep_their_bytes_and_explain_failures(spark, sample_dir):
 
 
 def test_errors_name_the_fault_at_any_depth(spark):
-    record_type = "id INT, at STRUCT<x: DOUBLE>, tags ARRAY<STRUCT<t: STRING>>, m MAP<STRING, STRUCT<y: INT>>"
+    record_type = (
+        "id INT, at STRUCT<x: DOUBLE>, tags ARRAY<STRUCT<t: STRING>>, m MAP<STRING, STRUCT<y: INT>>"
+    )
     errors = {
         b'{"id":1,"at":{"x":1.5},"tags":[{"t":"a"},null],"m":{"any":{"y":2}}}': None,
         b'{"at":null,"tags":[]}': None,
@@ -61,7 +63,8 @@ def test_errors_name_the_fault_at_any_depth(spark):
 
 
 def test_encoding_is_compact_and_keeps_nulls(spark):
-    rows = frame(spark, "n BIGINT, text STRING", [(None, '"\\/\b\t\n\f\r\x1f\N{SNOWMAN}'), (-1, None)])
+    text = '"\\/\b\t\n\f\r\x1f\N{SNOWMAN}'
+    rows = frame(spark, "n BIGINT, text STRING", [(None, text), (-1, None)])
     assert_rows(
         encode_records(rows, ["text", "n"]),
         [

@@ -44,7 +44,12 @@ def test_peak_equals_the_maximum_of_a_plain_window(rows):
 
 @pytest.mark.parametrize(
     "place",
-    ["id", "id * id * id", "if(id % 1000 = 0, id * 90000000000000, id)", "id + 9000000000000000000"],
+    [
+        "id",
+        "id * id * id",
+        "if(id % 1000 = 0, id * 90000000000000, id)",
+        "id + 9000000000000000000",
+    ],
 )
 def test_blocks_are_even_for_any_spread_of_values(spark, place):
     blocks = with_blocks(spark.range(100_000).selectExpr(f"{place} AS place"), "place")
@@ -52,7 +57,8 @@ def test_blocks_are_even_for_any_spread_of_values(spark, place):
 
 
 def test_a_large_count_is_expanded_by_many_tasks(spark):
-    counts = frame(spark, "name STRING, times BIGINT", [("a", 1001), ("b", 0), ("c", None), ("d", -1)])
+    times = {"a": 1001, "b": 0, "c": None, "d": -1}
+    counts = frame(spark, "name STRING, times BIGINT", times.items())
     repeated = repeat_rows(counts, "times", tasks=8, chunk_rows=10)
     assert_rows(repeated, [("a", n) for n in range(1001)])
     assert repeated.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 130

@@ -26,7 +26,11 @@ def swept(job):
 CASES = {
     PublishManyJobs: (NUMBER_EVENTS, None, lambda job: job.pairs.read()),
     PairTotals: (NUMBER_EVENTS, None, lambda job: job.table.read()),
-    WindowedPairing: (NUMBER_EVENTS, None, lambda job: stack(job.windows.read(), job.late_events.read())),
+    WindowedPairing: (
+        NUMBER_EVENTS,
+        None,
+        lambda job: stack(job.windows.read(), job.late_events.read()),
+    ),
     BacklogAlerts: (NUMBER_EVENTS, "seq", lambda job: job.changes.read()),
     PairingWithExpiry: (NUMBER_EVENTS, "seq", swept),
     TopicArchive: (RAW_MESSAGES, None, lambda job: job.records.read()),
@@ -37,7 +41,11 @@ CASES = {
         "msg_offset",
         lambda job: stack(job.outputs["late"].read(), job.outputs["on_time"].read()),
     ),
-    TypedIngest: (PAIR_MESSAGES, None, lambda job: stack(job.records.read(), job.dead_letters.read())),
+    TypedIngest: (
+        PAIR_MESSAGES,
+        None,
+        lambda job: stack(job.records.read(), job.dead_letters.read()),
+    ),
 }
 ARGUMENTS = {DeadLetterAlerts: [12], TypedIngest: ["low BIGINT, high BIGINT", "record_id BIGINT"]}
 
@@ -100,7 +108,8 @@ def test_an_open_alert_is_not_raised_again_after_a_restart(spark, folder, event_
 
 def test_expired_events_leave_the_state_and_stray_batches_stop_the_job(spark, folder, event_feed):
     job = PairingWithExpiry(spark, folder, job_frame(spark, [12]))
-    job.catch_up(event_feed.add(event_rows([3, 4, 5]) + event_rows([9], 3, at=60) + event_rows([8], 4, at=61)))
+    events = event_rows([3, 4, 5]) + event_rows([9], 3, at=60) + event_rows([8], 4, at=61)
+    job.catch_up(event_feed.add(events))
     assert_rows(job.waiting().select("num"), [(5,), (8,)])
     job.sweep()
     job.sweep()
@@ -112,7 +121,8 @@ def test_expired_events_leave_the_state_and_stray_batches_stop_the_job(spark, fo
 
 def test_a_late_record_joins_two_sessions(spark, folder):
     feed = Feed(spark, f"{folder}/feed")
-    for minutes, sessions in [([0, 10, 30], [(0, 0), (10, 10), (30, 30)]), ([5, 25], [(0, 10), (25, 30)])]:
+    steps = [([0, 10, 30], [(0, 0), (10, 10), (30, 30)]), ([5, 25], [(0, 10), (25, 30)])]
+    for minutes, sessions in steps:
         rows = [raw_rows([b"1"], n, producer_id=1, appended_at=minute(n))[0] for n in minutes]
         job = ProducerSessions(spark, folder).catch_up(feed.add(rows))
         expected = [(minute(first), minute(last)) for first, last in sessions]
@@ -120,10 +130,15 @@ def test_a_late_record_joins_two_sessions(spark, folder):
 
 
 def test_jobs_without_a_parameter_are_reported(spark, folder, caplog):
-    rows = [(1, "t", 12, None, "p"), (2, None, 12, "g", "p"), (3, "t", None, "g", None), (4, "t", -1, "g", "p")]
+    rows = [
+        (1, "t", 12, None, "p"),
+        (2, None, 12, "g", "p"),
+        (3, "t", None, "g", None),
+        (4, "t", -1, "g", "p"),
+    ]
     job = PublishManyJobs(spark, folder, frame(spark, PAIRING_JOBS.schema, rows))
-    assert_rows(job.refused.select("job_id", "missing"), [(2, "topic"), (3, "pair_sum, pair_topic")])
-    assert "refused 1 job(s) without topic" in caplog.text
+    assert_rows(job.refused.drop("batch"), [(2, "topic"), (3, "pair_sum, pair_topic")])
+    assert "refused 2 jobs" in caplog.text
 
 
 def test_a_running_job_cannot_be_backfilled(spark, folder, event_feed):

@@ -5,9 +5,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from pairloom.operators.near_sum import max_pairs_near_sum
-from pairloom.operators.what_if import candidate_sums, drain_greedily, legacy_odd_sum_impact
+from pairloom.operators.sum_choice import MAX_TASK_LINKS, candidate_sums, drain_greedily
+from pairloom.operators.what_if import legacy_odd_sum_impact
 from pairloom.plans import pairing
 from pairloom.plans.shared_sql import DELIVERIES, settled
+from pairloom.sources.tables import NUMBER_EVENTS, PAIRING_JOBS
 from tests import brute_force
 from tests.helpers import LONG_MAX, assert_rows, bag, events_and_jobs, run_sql
 
@@ -45,18 +47,23 @@ def test_near_sum_matching_breaks_up_a_long_chain_of_exact_pairs(spark):
     assert_rows(result.select("exact_pairs", "max_pairs"), [(399, 400)])
 
 
-def test_greedy_draining_prefers_the_smallest_sum_on_a_tie(spark):
-    events, jobs = events_and_jobs(spark, [(4, [1, 2, 2, 2, 3, 9, -1, None]), (3, [7]), (5, [])])
-    assert_rows(drain_greedily(events, candidate_sums(jobs)), [("t0", 1, 4, 2, 2)])
+@pytest.mark.parametrize("max_task_links", [0, MAX_TASK_LINKS])
+def test_greedy_draining_prefers_the_smallest_sum_on_a_tie(spark, max_task_links):
+    events, jobs = events_and_jobs(spark, [(5, [2, 2, 3, 9, -1, None]), (4, [7]), (12, [])])
+    steps = drain_greedily(events, candidate_sums(jobs), max_task_links)
+    assert_rows(steps, [("t0", 1, 4, 1, 2), ("t0", 2, 12, 1, 0)])
 
 
+@pytest.mark.parametrize("max_task_links", [0, 12, MAX_TASK_LINKS])
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_greedy_draining_equals_a_step_by_step_version(spark, request, tables):
+def test_greedy_draining_equals_a_step_by_step_version(spark, request, tables, max_task_links):
     data_dir = request.getfixturevalue(tables)
-    sums = {s for (s,) in bag(run_sql(data_dir, "SELECT pair_sum FROM pairing_jobs WHERE pair_sum >= 0"))}
+    configured = run_sql(data_dir, "SELECT pair_sum FROM pairing_jobs WHERE pair_sum >= 0")
+    sums = set(configured["pair_sum"].to_pylist())
     topics = run_sql(data_dir, "SELECT topic, list(num) AS nums FROM number_events GROUP BY ALL")
+    events, jobs = NUMBER_EVENTS.read(spark, data_dir), PAIRING_JOBS.read(spark, data_dir)
     assert_rows(
-        pairing.greedy_sum_rounds(spark, data_dir),
+        drain_greedily(events, candidate_sums(jobs), max_task_links),
         [
             (topic["topic"], *step)
             for topic in topics.to_pylist()
