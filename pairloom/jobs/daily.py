@@ -12,7 +12,13 @@ from pairloom.operators.ingest import split_dead_letters, tally_payloads
 from pairloom.operators.matching import take_events, with_every_key
 from pairloom.session import cached, concurrently
 from pairloom.settings import check_pair_sum
-from pairloom.sources.folders import new_work_folder, pin_settings, write_new
+from pairloom.sources.folders import (
+    child_names,
+    new_work_folder,
+    pin_settings,
+    write_new,
+    write_text,
+)
 from pairloom.sources.stores import AppendLog
 from pairloom.sources.tables import DAY
 
@@ -26,6 +32,7 @@ class DailyPairing:
     def __init__(self, spark: SparkSession, folder: str, pair_sum: int):
         pin_settings(spark, folder, pair_sum=check_pair_sum(pair_sum))
         self.spark = spark
+        self.folder = folder
         self.pair_sum = pair_sum
         self.outputs = Outputs.in_folder(folder)
         self.matcher = Matcher(spark, f"{folder}/balances")
@@ -53,7 +60,8 @@ class DailyPairing:
                 self._close(day, tallies.where(F.col(DAY) == day).drop(DAY))
 
     def finished_days(self) -> list[date]:
-        return [date.fromordinal(n) for n in self.matcher.balances.changes.batch_ids()]
+        markers = child_names(self.spark, f"{self.folder}/finished", "day=")
+        return sorted(date.fromisoformat(name.removeprefix("day=")) for name in markers)
 
     def report(self) -> DataFrame:
         """The arrivals, pairs and closing balance of every pair key on every finished day."""
@@ -73,10 +81,12 @@ class DailyPairing:
         )
 
     def _is_open(self, day: date) -> bool:
-        finished = self.finished_days()
-        if day not in finished and finished and day < finished[-1]:
-            raise ValueError(f"{day} cannot be processed after {finished[-1]}")
-        return day not in finished
+        if day in self.finished_days():
+            return False
+        settled = self.matcher.balances.changes.batch_ids()
+        if day.toordinal() not in settled and day.toordinal() < max(settled, default=0):
+            raise ValueError(f"{day} cannot be processed after {date.fromordinal(settled[-1])}")
+        return True
 
     def _close(self, day: date, tally: DataFrame) -> None:
         numbers, rejected = split_dead_letters(tally)
@@ -89,6 +99,7 @@ class DailyPairing:
                 lambda: self.outputs.publish(settled, rejected, day.isoformat()),
                 lambda: self.activity.append(activity.hint("rebalance"), day.toordinal()),
             )
+        write_text(self.spark, f"{self.folder}/finished/day={day}", "")
 
 
 def _with_day(messages: DataFrame) -> DataFrame:

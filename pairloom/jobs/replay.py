@@ -10,10 +10,10 @@ from pairloom.operators.matching import count_sides, settle, take_events
 from pairloom.session import cached
 from pairloom.settings import check_pair_sum
 from pairloom.sources.folders import pin_settings
-from pairloom.sources.topics import Topic
+from pairloom.sources.topics import FolderTopic
 
 
-def replay(spark: SparkSession, pair_sum: int, source: Topic, outputs: Outputs) -> None:
+def replay(spark: SparkSession, pair_sum: int, source: FolderTopic, outputs: Outputs) -> None:
     """Read all of ``source`` once, and write its pairs and dead letters to two folder topics.
 
     Running the same replay again only completes what is missing. Outputs that were written under

@@ -29,7 +29,7 @@ def judge_pair_messages(messages: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
-def _tally(messages: DataFrame) -> DataFrame:
+def tally_pair_messages(messages: DataFrame) -> DataFrame:
     """Count each job's records by payload, so that equal pairs are parsed only once."""
     return (
         messages.select("record_id", "job_id", "payload")
@@ -39,12 +39,10 @@ def _tally(messages: DataFrame) -> DataFrame:
     )
 
 
-def verdict_summary(messages: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The number of records, and the first of them, for each job and verdict."""
-    return (
-        judge_pair_messages(_tally(messages), jobs)
-        .groupBy("job_id", "verdict")
-        .agg(F.sum("messages").alias("messages"), F.min("first_record_id").alias("first_record_id"))
+def verdict_summary(judged: DataFrame) -> DataFrame:
+    """The number of records, and the first of them, for each job and verdict of a judged tally."""
+    return judged.groupBy("job_id", "verdict").agg(
+        F.sum("messages").alias("messages"), F.min("first_record_id").alias("first_record_id")
     )
 
 
@@ -61,7 +59,7 @@ def twin_jobs(jobs: DataFrame) -> DataFrame:
 def reconcile_twins(messages: DataFrame, jobs: DataFrame) -> DataFrame:
     """The pairs that a job wrote more or less often than its baseline."""
     written = (
-        decode_records(_tally(messages), PAIR)
+        decode_records(tally_pair_messages(messages), PAIR)
         .select(F.col("job_id").alias("writer"), "record.low", "record.high", "messages")
         .dropna(subset=["low", "high"])
     )

@@ -38,12 +38,15 @@ def decode_records(
         record_type = StructType.fromDDL(record_type)
     text = F.col(payload).cast("string")
     parse_type = StructType([*record_type, StructField(_UNPARSED, StringType())])
-    parsed = F.col("record")
+    parsed, names = F.col("record"), record_type.names
+    # Each member has a colon. If the parsed fields explain them all, a second parse is needless.
+    colons = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(":")))
+    filled = F.array_size(F.array_remove(F.array(*(parsed[n].isNull() for n in names)), True))
     error = (
         F.when(text.isNull() | (text == ""), "no_payload")
         .when(~F.is_valid_utf8(text), "malformed")
         .when(~text.rlike(opens_with("{")), "not_an_object")
-        .when(_has_unknown_field(text, record_type), "unknown_field")
+        .when((colons > filled) & _has_unknown_field(text, record_type), "unknown_field")
         .when(parsed[_UNPARSED].isNull(), None)
         .when(F.json_object_keys(text).isNull(), "malformed")
         .otherwise("bad_value")

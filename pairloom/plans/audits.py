@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pairloom.jobs.balances import BalanceTable, migrate_balances
-from pairloom.jobs.triage import quarantine_bad_pairs
+from pairloom.jobs.triage import audit_pair_topics
 from pairloom.operators import pair_topics
 from pairloom.operators.saved_state import checked_balances, split_faulty
 from pairloom.plans.shared_sql import SAVED_BALANCES, with_integer_fields
@@ -66,8 +66,7 @@ FROM pooled a LEFT JOIN pooled b ON b.job_id = a.job_id AND b.num = a.pair_sum::
 def pair_topic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the pair messages that fail their job's sum; return the counts per verdict."""
     messages, jobs = PAIR_MESSAGES.read(spark, data_dir), PAIRING_JOBS.read(spark, data_dir)
-    quarantine_bad_pairs(messages, jobs, new_work_folder(spark, "pair_quarantine"))
-    return pair_topics.verdict_summary(messages, jobs)
+    return audit_pair_topics(messages, jobs, new_work_folder(spark, "pair_quarantine"))
 
 
 _PAIR_RECORDS = with_integer_fields(

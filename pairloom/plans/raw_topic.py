@@ -1,7 +1,6 @@
 """Queries that run the validate-and-pair job over the raw topic, in each of its modes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pairloom.jobs.daily import DailyPairing
 from pairloom.jobs.outputs import Outputs

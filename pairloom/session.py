@@ -30,8 +30,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent actions side by side. All have ended before a failure of one is raised."""
+
+    def run(action: Callable[[], object]) -> None:
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        action()
+
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+        running = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
+    for future in running:
+        future.result()

@@ -4,33 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.functions.arithmetic import calendar_day
-from pairloom.operators.ingest import POSITION
-from pairloom.sources.stores import AppendLog, column_names
+from pairloom.sources.stores import column_names
 from pairloom.sources.tables import DAY, RAW_MESSAGES
 from pairloom.streaming.base import StreamJob
-
-
-class RecordLog(AppendLog):
-    """A log of records, laid out by day, that knows which positions it holds.
-
-    A copy has the same ``appended_at`` as its original, so a batch is only compared with the days
-    that it touches. Unlike a streaming ``dropDuplicates``, this keeps no ever-growing state on the
-    executors, and it folds the copies within each task before the shuffle.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, f"{schema}, {DAY} DATE", partition_by=[DAY])
-
-    def admit(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """Append the records that are not stored yet, and return them."""
-        if not self.has(batch_id):
-            dated = records.withColumn(DAY, calendar_day(F.col("appended_at")))
-            fresh = dated.distinct()
-            if self.batch_ids():
-                days = [day for (day,) in dated.select(DAY).distinct().collect()]
-                fresh = fresh.join(self.read().where(F.col(DAY).isin(days)), POSITION, "left_anti")
-            self.append(fresh, batch_id)
-        return self.read([batch_id])
+from pairloom.streaming.unique_log import UniqueLog
 
 
 class TopicArchive(StreamJob):
@@ -39,13 +16,14 @@ class TopicArchive(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, schema: str = RAW_MESSAGES.schema):
         super().__init__(spark, folder, schema=schema)
         self.columns = column_names(schema)
-        self.records = RecordLog(spark, f"{folder}/records", schema)
+        self.log = UniqueLog(spark, folder, f"{schema}, {DAY} DATE", partition_by=[DAY])
+        self.records = self.log.rows
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*self.columns)
+        return stream.select(*self.columns, calendar_day(F.col("appended_at")).alias(DAY))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.records.admit(batch, batch_id)
+        self.log.admit(batch, batch_id)
 
     def inventory(self) -> DataFrame:
         """What the archive holds for each partition and day."""

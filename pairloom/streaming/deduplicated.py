@@ -1,13 +1,18 @@
 """The live job for topics on which records are redelivered and sends are repeated."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairloom.functions.payloads import key_counter
 from pairloom.jobs.outputs import Outputs
 from pairloom.operators.ingest import POSITION, tally_payloads
 from pairloom.operators.matching import count_pair_messages, take_events
 from pairloom.operators.totals import add_up
+from pairloom.session import concurrently
 from pairloom.sources.stores import AppendLog, column_names
+from pairloom.streaming.unique_log import UniqueLog, page_of
 from pairloom.streaming.validate_and_pair import ValidateAndPair
 
 _IDENTITY = "run_id BIGINT, msg_key BINARY, partition_id BIGINT, msg_offset BIGINT, payload BINARY"
@@ -24,7 +29,13 @@ class PairDistinctMessages(ValidateAndPair):
         self, spark: SparkSession, folder: str, pair_sum: int, outputs: Outputs | None = None
     ):
         super().__init__(spark, folder, pair_sum, outputs)
-        self.seen = AppendLog(spark, f"{folder}/seen", _IDENTITY)
+        page = F.xxhash64(
+            page_of("run_id", key_counter(F.col("msg_key"))),
+            page_of("partition_id", F.col("msg_offset")),
+        )
+        self.seen = UniqueLog(
+            spark, f"{folder}/seen", _IDENTITY, identity=column_names(_IDENTITY), page=page
+        )
         self.intake = AppendLog(
             spark, f"{folder}/intake", "pair_key BIGINT, deliveries BIGINT, messages BIGINT"
         )
@@ -38,14 +49,15 @@ class PairDistinctMessages(ValidateAndPair):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.seen.has(batch_id):
-            self.seen.append(self._unseen(batch), batch_id)
-        fresh = self.seen.read([batch_id])
+        fresh = self.seen.admit(batch, batch_id)
         intake = add_up(
             ["pair_key"], self._per_key(batch, "deliveries"), self._per_key(fresh, "messages")
         )
-        self.intake.append(intake, batch_id)
-        super().process(fresh, batch_id)
+        concurrently(
+            self.spark,
+            partial(super().process, fresh, batch_id),
+            partial(self.intake.append, intake, batch_id),
+        )
 
     def report(self) -> DataFrame:
         """For each pair key: the messages used, the copies dropped, the pairs and the balance."""
@@ -58,21 +70,6 @@ class PairDistinctMessages(ValidateAndPair):
             self.matcher.balances.read().select("pair_key", "balance"),
         )
 
-    def _unseen(self, batch: DataFrame) -> DataFrame:
-        fresh = batch.distinct()
-        if not self.seen.batch_ids():
-            return fresh
-        # The batch's ranges of runs and offsets let the scan skip most of the older files.
-        first_run, last_run, first_offset, last_offset = batch.agg(
-            F.min("run_id"), F.max("run_id"), F.min("msg_offset"), F.max("msg_offset")
-        ).first()
-        seen = self.seen.read().where(
-            F.col("run_id").between(first_run, last_run)
-            | F.col("msg_offset").between(first_offset, last_offset)
-        )
-        same = [fresh[name].eqNullSafe(seen[name]) for name in column_names(_IDENTITY)]
-        return fresh.join(seen, same, "left_anti")
-
     def _per_key(self, messages: DataFrame, name: str) -> DataFrame:
         taken = take_events(tally_payloads(messages), self.pair_sum)
         return taken.select("pair_key", F.col("copies").alias(name))

@@ -15,8 +15,8 @@ from pairloom.session import concurrently
 from pairloom.settings import check_pair_sum
 from pairloom.sources.stores import KeyedTable, RoutedLogs, column_names
 from pairloom.sources.tables import RAW_MESSAGES
-from pairloom.streaming.archive import RecordLog
 from pairloom.streaming.base import LiveTable, StreamJob
+from pairloom.streaming.unique_log import UniqueLog
 
 
 class LateMessages(StreamJob):
@@ -120,7 +120,7 @@ class ProducerSessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=5)):
         super().__init__(spark, folder, gap_seconds=gap.total_seconds())
         self.gap = gap
-        self.seen = RecordLog(
+        self.seen = UniqueLog(
             spark,
             f"{folder}/seen",
             "partition_id LONG, msg_offset LONG, producer_id LONG, appended_at TIMESTAMP_NTZ,"

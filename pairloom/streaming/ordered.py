@@ -116,6 +116,10 @@ class BacklogAlerts(OrderedJob):
 class PairingWithExpiry(OrderedJob):
     """Lets a number wait for at most ``patience``, which bounds the state.
 
+    An event expires when a later one comes to its key, or in a :meth:`sweep`. If arrival times are
+    known never to go back by more than ``clock_slack``, every micro-batch also clears the idle
+    keys, with the same result in the end.
+
     Paired and expired events are appended to a log each. A third log holds the waiting events, and
     only its latest step counts. Micro-batch n is step 2n; a sweep after it is step 2n + 1.
     """
@@ -126,31 +130,36 @@ class PairingWithExpiry(OrderedJob):
         folder: str,
         jobs: DataFrame,
         patience: timedelta = timedelta(hours=1),
+        clock_slack: timedelta | None = None,
     ):
         super().__init__(spark, folder, jobs, patience_seconds=patience.total_seconds())
         self.patience = patience
+        self.clock_slack = clock_slack
         self.logs = RoutedLogs(spark, f"{folder}/events", OUTCOME)
 
     def process_in_order(self, events: DataFrame, batch_id: int) -> None:
         timed = events.withColumn("at", epoch_micros(F.col("arrived_at")))
-        taken = assign_to_jobs(timed, self.jobs)
-        candidates = stack(self.waiting(before=2 * batch_id), taken)
-        outcomes = expiring_outcomes(candidates, self.patience)
-        self.logs.append(outcomes.withColumnRenamed("outcome", "output"), 2 * batch_id)
+        candidates = stack(self.waiting(before=2 * batch_id), assign_to_jobs(timed, self.jobs))
+        routed = expiring_outcomes(candidates, self.patience).withColumnRenamed("outcome", "output")
+        if self.clock_slack is not None:
+            routed = self._expire_idle(routed, events, self.patience + self.clock_slack)
+        self.logs.append(routed, 2 * batch_id)
 
     def sweep(self) -> None:
-        """Expire what has waited too long by the latest arrival of any topic.
-
-        Without a sweep, an event only expires when another one comes to its key. Call this while
-        the stream is stopped.
-        """
+        """Expire what has waited too long by the latest arrival. The stream has to be stopped."""
         last_step = self.logs.last_batch_id()
-        if last_step is None or last_step % 2:
-            return
-        (latest,) = self.progress.read().agg(F.max(epoch_micros(F.col("arrived_at")))).first()
-        overdue = F.lit(latest) - F.col("at") > self.patience // MICROSECOND
-        output = F.when(overdue, "expired").otherwise("waiting")
-        self.logs.append(self.waiting().withColumn("output", output), last_step + 1)
+        if last_step is not None and last_step % 2 == 0:
+            waiting = self.waiting().withColumn("output", F.lit("waiting"))
+            swept = self._expire_idle(waiting, self.progress.read(), self.patience)
+            self.logs.append(swept, last_step + 1)
+
+    @staticmethod
+    def _expire_idle(routed: DataFrame, arrivals: DataFrame, age: timedelta) -> DataFrame:
+        """Reroute waiting events that are over ``age`` older than the latest of ``arrivals``."""
+        (latest,) = arrivals.agg(epoch_micros(F.max("arrived_at"))).first()
+        output = F.col("output")
+        overdue = (output == "waiting") & (F.lit(latest) - F.col("at") > age // MICROSECOND)
+        return routed.withColumn("output", F.when(overdue, "expired").otherwise(output))
 
     def waiting(self, before: int | None = None) -> DataFrame:
         """The saved state: the events that wait now, or that waited ``before`` a step."""

@@ -6,7 +6,13 @@ from pyspark.sql import SparkSession
 
 from tests import awkward_tables
 
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Settings that cut the time spent on compiling, which dominates on tiny inputs.
+MANY_SMALL_QUERIES = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
 
 # Every example runs Spark jobs, so there are few of them and each holds many cases.
 settings.register_profile(
@@ -28,8 +34,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=MANY_SMALL_QUERIES)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -11,7 +11,7 @@ from pairloom.jobs.outputs import Outputs
 from pairloom.jobs.recovery import recover_groups
 from pairloom.jobs.redrive import Redrive
 from pairloom.jobs.replay import replay
-from pairloom.sources.tables import BALANCE_LOG, NUMBER_EVENTS, OFFSET_COMMITS, RAW_MESSAGES
+from pairloom.sources.tables import BALANCE_LOG, NUMBER_EVENTS, OFFSET_COMMITS
 from pairloom.sources.topics import FolderTopic
 from pairloom.streaming.archive import TopicArchive
 from pairloom.streaming.many_jobs import PairManyJobs
@@ -142,5 +142,6 @@ def test_bad_pair_messages_are_quarantined_once_and_unchanged(spark, folder):
     defect = b'{"low":6,"high":6}'
     rows = [(1, 0, defect), (2, 1, defect), (2, 1, defect), (3, 0, JUNK)]
     messages = frame(spark, "record_id BIGINT, job_id BIGINT, payload BINARY", rows)
-    quarantine = triage.quarantine_bad_pairs(messages, job_frame(spark, [12, 13]), f"{folder}/out")
+    triage.audit_pair_topics(messages, job_frame(spark, [12, 13]), f"{folder}/out")
+    quarantine = spark.read.parquet(f"{folder}/out")
     assert_rows(quarantine, [(2, 1, defect, "odd_sum_defect"), (3, 0, JUNK, "undecodable")])

@@ -63,12 +63,12 @@ def test_errors_name_the_fault_at_any_depth(spark):
 
 
 def test_encoding_is_compact_and_keeps_nulls(spark):
-    text = '"\\/\b\t\n\f\r\x1f\N{SNOWMAN}'
+    text = '"\\/\b\t\n\f\r\x1f\N{ROCKET}'
     rows = frame(spark, "n BIGINT, text STRING", [(None, text), (-1, None)])
     assert_rows(
         encode_records(rows, ["text", "n"]),
         [
-            ('{"text":"\\"\\\\/\\b\\t\\n\\f\\r\\u001F\N{SNOWMAN}","n":null}'.encode(),),
+            ('{"text":"\\"\\\\/\\b\\t\\n\\f\\r\\u001F\N{ROCKET}","n":null}'.encode(),),
             (b'{"text":null,"n":-1}',),
         ],
     )

@@ -2,6 +2,8 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -119,6 +121,23 @@ def test_expired_events_leave_the_state_and_stray_batches_stop_the_job(spark, fo
         job.catch_up(event_feed.add(event_rows([7], 2)))
 
 
+def test_with_a_trusted_clock_idle_keys_expire_while_the_job_runs(spark, folder, event_feed):
+    job = PairingWithExpiry(spark, folder, job_frame(spark, [12]), clock_slack=timedelta(minutes=5))
+    events = event_rows([1]) + event_rows([2], 1, at=1) + event_rows([3], 2, at=66)
+    job.catch_up(event_feed.add(events))
+    assert_rows(job.waiting().select("num"), [(2,), (3,)])
+
+
+def test_the_archive_compares_a_batch_only_with_those_that_it_overlaps(spark, folder):
+    feed, archive = Feed(spark, f"{folder}/feed"), TopicArchive(spark, folder)
+    archive.catch_up(feed.add(raw_rows([b"1", b"2"])))
+    archive.catch_up(feed.add(raw_rows([b"3"], first_offset=10**6)))
+    for file in Path(archive.records.folder(1)).rglob("*.parquet"):
+        file.write_bytes(b"unreadable")
+    archive.catch_up(feed.add(raw_rows([b"1", b"2", b"2"])))
+    assert_rows(archive.records.read([2]).select("msg_offset"), [(2,)])
+
+
 def test_a_late_record_joins_two_sessions(spark, folder):
     feed = Feed(spark, f"{folder}/feed")
     steps = [([0, 10, 30], [(0, 0), (10, 10), (30, 30)]), ([5, 25], [(0, 10), (25, 30)])]

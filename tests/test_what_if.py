@@ -11,7 +11,7 @@ from pairloom.plans import pairing
 from pairloom.plans.shared_sql import DELIVERIES, settled
 from pairloom.sources.tables import NUMBER_EVENTS, PAIRING_JOBS
 from tests import brute_force
-from tests.helpers import LONG_MAX, assert_rows, bag, events_and_jobs, run_sql
+from tests.helpers import LONG_MAX, assert_rows, events_and_jobs, run_sql
 
 
 def test_the_legacy_rule_depends_on_the_order(spark):
