@@ -75,23 +75,15 @@ def preceding_max(
     return scanned.drop(*(f"total_{name}" for name in values))
 
 
-def preceding_flag(
-    rows: DataFrame, keys: Sequence[str], order: str, flag: str, opening: DataFrame | None = None
-) -> DataFrame:
-    """Add ``previous``, the latest non-null value of a boolean ``flag`` in the key's earlier rows.
-
-    ``opening`` holds rows with an order value and a flag that come before all others.
-    """
+def preceding_flag(rows: DataFrame, keys: Sequence[str], order: str, flag: str) -> DataFrame:
+    """Add ``previous``, the last non-null value of a boolean column in the key's earlier rows."""
     latest = {
         "last_set": F.when(F.col(flag), F.col(order)),
         "last_unset": F.when(~F.col(flag), F.col(order)),
     }
-    if opening is not None:
-        opening = opening.withColumns(latest).select(*keys, *latest)
     last = F.greatest(*latest)
     previous = F.when(last.isNotNull(), last.eqNullSafe(F.col("last_set")))
-    compared = preceding_max(rows, keys, [order], latest, opening)
-    return compared.withColumn("previous", previous).drop(*latest)
+    return preceding_max(rows, keys, [order], latest).withColumn("previous", previous).drop(*latest)
 
 
 def peak_running_sum(rows: DataFrame, keys: Sequence[str], order: str, step: Column) -> DataFrame:

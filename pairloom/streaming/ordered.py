@@ -11,18 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.functions.arithmetic import MICROSECOND, epoch_micros
-from pairloom.functions.pairing import complement
-from pairloom.jobs.matcher import Matcher
+from pairloom.operators.alerts import track_alerts
 from pairloom.operators.expiry import EVENT_COLUMNS, OUTCOME, expiring_outcomes
-from pairloom.operators.lineage import ordered_job_events, trace
+from pairloom.operators.lineage import ordered_job_events
 from pairloom.operators.matching import JOB_KEY, assign_to_jobs
-from pairloom.operators.scans import preceding_flag, within_block
 from pairloom.operators.totals import stack
 from pairloom.session import cached, concurrently
-from pairloom.sources.stores import AppendLog, KeyedTable, RoutedLogs
+from pairloom.sources.stores import AppendLog, KeyedTable, RoutedLogs, column_names
 from pairloom.streaming.base import StreamJob
 
 _JOB_KEY = "job_id BIGINT, pair_sum BIGINT, pair_key BIGINT"
+_ALERT_CHANGE = f"{_JOB_KEY}, seq BIGINT, kind STRING, waiting_num BIGINT"
 
 
 class OrderedJob(StreamJob):
@@ -65,52 +64,22 @@ class BacklogAlerts(OrderedJob):
             raise ValueError(f"the threshold must be at least 1, not {threshold}")
         super().__init__(spark, folder, jobs, threshold=threshold)
         self.threshold = threshold
-        self.matcher = Matcher(spark, f"{folder}/balances", "job_id BIGINT")
-        self.changes = AppendLog(
-            spark, f"{folder}/alerts", f"{_JOB_KEY}, seq BIGINT, kind STRING, waiting_num BIGINT"
-        )
-        self.open_alerts = KeyedTable(
-            spark, f"{folder}/open_alerts", _JOB_KEY, "seq BIGINT, raised BOOLEAN", present="raised"
+        self.changes = AppendLog(spark, f"{folder}/alerts", _ALERT_CHANGE)
+        self.backlogs = KeyedTable(
+            spark,
+            f"{folder}/backlogs",
+            _JOB_KEY,
+            "seq BIGINT, balance BIGINT, raised BOOLEAN",
+            present="balance != 0",
         )
 
     def process_in_order(self, events: DataFrame, batch_id: int) -> None:
         taken = ordered_job_events(events, self.jobs)
-        with self.matcher.step(taken, batch_id) as keys:
-            opening = self.matcher.balances.read(before=batch_id, matching=keys)
-            already_open = self.open_alerts.read(before=batch_id, matching=keys)
-            with cached(self._signals(trace(taken, opening))) as signals:
-                self.changes.append(self._changes(signals, already_open), batch_id)
-        changed_keys = self.changes.read([batch_id]).groupBy(*JOB_KEY)
-        latest = changed_keys.agg(
-            F.max("seq").alias("seq"), F.max_by(F.col("kind") == "raised", "seq").alias("raised")
-        )
-        self.open_alerts.upsert(latest, batch_id)
-
-    def _signals(self, traced: DataFrame) -> DataFrame:
-        """The events that reach the threshold or drain a key, without repeats within a block."""
-        previous = F.lag("raised").over(within_block(JOB_KEY, "seq"))
-        return (
-            traced.where(F.abs("balance").isin(0, self.threshold))
-            .withColumn("raised", F.col("balance") != 0)
-            .withColumn("repeats", previous.eqNullSafe(F.col("raised")))
-            .where(~F.col("repeats"))
-            .select(*JOB_KEY, "block", "seq", "num", "raised")
-        )
-
-    @staticmethod
-    def _changes(signals: DataFrame, already_open: DataFrame) -> DataFrame:
-        """The signals that differ from their key's previous one, in whichever block or batch."""
-        raised, num = F.col("raised"), F.col("num")
-        return (
-            preceding_flag(signals, JOB_KEY, "seq", "raised", already_open)
-            .where(raised != F.coalesce("previous", F.lit(False)))
-            .select(
-                *JOB_KEY,
-                "seq",
-                F.when(raised, "raised").otherwise("cleared").alias("kind"),
-                F.when(raised, num).otherwise(complement(num)).alias("waiting_num"),
-            )
-        )
+        opening = self.backlogs.read(before=batch_id, matching=taken.select(*JOB_KEY).distinct())
+        with cached(track_alerts(taken, opening, self.threshold)) as tracked:
+            changes = tracked.where(F.col("kind").isNotNull()).select(column_names(_ALERT_CHANGE))
+            self.changes.append(changes.hint("rebalance"), batch_id)
+            self.backlogs.upsert(tracked.where("closing"), batch_id)
 
 
 class PairingWithExpiry(OrderedJob):

@@ -5,6 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from pairloom.operators import lineage
+from pairloom.operators.alerts import track_alerts
 from pairloom.operators.matching import match_pairs, pair_counts, settle
 from tests import brute_force
 from tests.helpers import LONG_MAX, LONG_MIN, assert_rows, events_and_jobs, frame
@@ -76,3 +77,26 @@ def test_counts_lineage_and_queues_agree_with_a_one_by_one_matcher(spark, rng):
         [(*key, pairs) for key, pairs in counted.items()],
     )
     assert counts.where("event_count <> 2 * pairs + abs(balance)").isEmpty()
+
+
+@given(st.randoms(use_true_random=True))
+def test_alerts_agree_with_a_one_by_one_counter(spark, rng):
+    threshold = 3
+    cases = [(12, rng.choices([3, 9], k=rng.choice([1, 5, 900]))) for _ in range(20)]
+    opening, changes, closing = [], [], []
+    for job, (_, numbers) in enumerate(cases):
+        balance = rng.randint(-5, 5)
+        raised = abs(balance) >= rng.randint(1, threshold)
+        opening.append((job, 12, 3, -1, balance, raised))
+        for seq, num in enumerate(numbers, 1000 * job):
+            balance += 1 if num == 9 else -1
+            if abs(balance) == (0 if raised else threshold):
+                raised = not raised
+                changes.append((seq, "raised", num) if raised else (seq, "cleared", 12 - num))
+        closing.append((seq, balance, raised))
+
+    state = "job_id LONG, pair_sum LONG, pair_key LONG, seq LONG, balance LONG, raised BOOLEAN"
+    taken = lineage.ordered_job_events(*events_and_jobs(spark, cases))
+    tracked = track_alerts(taken, spark.createDataFrame(opening, state), threshold)
+    assert_rows(tracked.where("kind IS NOT NULL").select("seq", "kind", "waiting_num"), changes)
+    assert_rows(tracked.where("closing").select("seq", "balance", "raised"), closing)
