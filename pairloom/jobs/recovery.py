@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pairloom.functions.arithmetic import sum_if
 from pairloom.functions.pairing import balance_left, pairs_formed
-from pairloom.operators.consumers import consumer_groups, positions_in, with_segments
+from pairloom.operators.consumers import committed_positions, positions_in, with_segments
 from pairloom.operators.fanout import repeat_for_writing
 from pairloom.operators.ingest import decode_events, distinct_records, split_dead_letters
 from pairloom.operators.matching import KEY, count_sides, pair_messages, take_events, with_every_key
@@ -32,16 +32,15 @@ def recover_groups(messages: DataFrame, commits: DataFrame, pair_sum: int, folde
     What a group had consumed tells what was waiting; the pairs of those records are not written
     again. ``folder`` must be new. Positions are stored last, so they exist only if all else does.
     """
-    tally = materialize(
-        decode_events(
-            with_segments(distinct_records(messages, "payload"), commits)
-            .groupBy(*_SEGMENT, "payload")
-            .agg(F.count("*").alias("copies"), F.max("msg_offset").alias("last_offset"))
-        ),
-        "segments",
+    committed = committed_positions(commits)
+    payloads = (
+        with_segments(distinct_records(messages, "payload"), committed)
+        .groupBy(*_SEGMENT, "payload")
+        .agg(F.count("*").alias("copies"), F.max("msg_offset").alias("last_offset"))
     )
+    tally = materialize(decode_events(payloads), "segments")
     numbers, rejected = split_dead_letters(tally)
-    positions = materialize(positions_in(tally, commits), "positions")
+    positions = materialize(positions_in(tally, committed), "positions")
     unread = F.col("segment") >= F.col("unread_from")
 
     def write(name: str, rows: DataFrame) -> DataFrame:
@@ -79,7 +78,7 @@ def recover_groups(messages: DataFrame, commits: DataFrame, pair_sum: int, folde
 def recovery_report(recovery: Recovery, commits: DataFrame, pair_sum: int) -> DataFrame:
     """The pairs that each group had formed and those that it owed, for every possible pair."""
     return (
-        with_every_key(consumer_groups(commits), pair_sum)
+        with_every_key(commits.select("group_id").distinct(), pair_sum)
         .join(recovery.balances, ["group_id", *KEY], "left")
         .select(
             "group_id",

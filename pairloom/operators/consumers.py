@@ -9,39 +9,36 @@ from pyspark.sql import functions as F
 
 from pairloom.operators.fanout import for_each_value
 from pairloom.operators.ingest import distinct_records
+from pairloom.sources.folders import materialize
 
 _BEGINNING = -(2**63)
 
 
-def consumer_groups(commits: DataFrame) -> DataFrame:
-    return commits.select("group_id").distinct()
-
-
 def committed_positions(commits: DataFrame) -> DataFrame:
-    """The ``next_offset`` of each group's latest commit per partition, even if it rewinds."""
+    """The ``next_offset`` of each group's latest commit per partition, even if it rewinds.
+
+    The result is stored, so that Spark knows its size when it plans joins with the records.
+    """
     latest = F.max_by("next_offset", "commit_id").alias("next_offset")
-    return commits.groupBy("group_id", "partition_id").agg(latest)
+    return materialize(commits.groupBy("group_id", "partition_id").agg(latest), "committed")
 
 
-def positions_in(partitions: DataFrame, commits: DataFrame) -> DataFrame:
+def positions_in(partitions: DataFrame, committed: DataFrame) -> DataFrame:
     """Every group's position in each of the given partitions, whether or not it has committed one.
 
     ``unread_from`` is the first segment that the group has not read.
     """
+    groups = committed.select("group_id").distinct()
     return (
-        for_each_value(partitions.select("partition_id").distinct(), consumer_groups(commits))
-        .join(committed_positions(commits), ["group_id", "partition_id"], "left")
+        for_each_value(partitions.select("partition_id").distinct(), groups)
+        .join(committed, ["group_id", "partition_id"], "left")
         .withColumn("unread_from", _or_beginning(F.col("next_offset")))
     )
 
 
-def with_segments(records: DataFrame, commits: DataFrame) -> DataFrame:
+def with_segments(records: DataFrame, committed: DataFrame) -> DataFrame:
     """Add ``segment``: the greatest position in the record's partition that is not past it."""
-    cuts = (
-        committed_positions(commits)
-        .groupBy("partition_id")
-        .agg(F.collect_set("next_offset").alias("cuts"))
-    )
+    cuts = committed.groupBy("partition_id").agg(F.collect_set("next_offset").alias("cuts"))
     reached = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("msg_offset")))
     joined = records.join(cuts, "partition_id", "left")
     return joined.withColumn("segment", _or_beginning(reached)).drop("cuts")
@@ -53,9 +50,10 @@ def _or_beginning(offset: Column) -> Column:
 
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """The records and bytes that each group has yet to read in each partition, and the oldest."""
+    committed = committed_positions(commits)
     size = F.zeroifnull(F.octet_length("payload")).alias("size")
     segments = (
-        with_segments(distinct_records(messages, size, "appended_at"), commits)
+        with_segments(distinct_records(messages, size, "appended_at"), committed)
         .groupBy("partition_id", "segment")
         .agg(
             F.count("*").alias("records"),
@@ -63,7 +61,7 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
             F.min("appended_at").alias("oldest"),
         )
     )
-    positions = positions_in(messages, commits).withColumnRenamed("unread_from", "segment")
+    positions = positions_in(messages, committed).withColumnRenamed("unread_from", "segment")
     from_here_on = Window.partitionBy("partition_id").orderBy(F.desc("segment"))
     return (
         segments.unionByName(positions, allowMissingColumns=True)

@@ -22,6 +22,7 @@ from pairloom.functions.pairing import (
 )
 from pairloom.operators.fanout import repeat_for_writing, repeat_rows
 from pairloom.operators.records import json_payload
+from pairloom.session import broadcast_if_small
 from pairloom.settings import check_pair_sum
 
 PAIR = "low BIGINT, high BIGINT"
@@ -45,13 +46,9 @@ def take_events(events: DataFrame, pair_sum: int) -> DataFrame:
 
 
 def assign_to_jobs(events: DataFrame, jobs: DataFrame) -> DataFrame:
-    """One keyed row for each job and each event of its topic that the job takes.
-
-    Spark broadcasts the job table while it is under the broadcast threshold. Beyond that it
-    shuffles, and adaptive execution splits the busy topics.
-    """
+    """One keyed row for each job and each event of its topic that the job takes."""
     readers = jobs.where(F.col("pair_sum") >= 0).select("job_id", "topic", "pair_sum")
-    return keyed_in_range(events.join(readers, "topic").drop("topic"))
+    return keyed_in_range(events.join(broadcast_if_small(readers), "topic").drop("topic"))
 
 
 def side_counts(copies: str | None = None) -> list[Column]:

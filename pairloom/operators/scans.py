@@ -15,18 +15,23 @@ from pyspark.sql import functions as F
 from pairloom.session import shuffle_width
 
 BLOCKS_PER_TASK = 8
+MAX_BLOCKS = 2**14
+_PROBES_PER_BLOCK = 100
 _OPENING_BLOCK = -1
 
 
 def with_blocks(rows: DataFrame, order: str) -> DataFrame:
     """Add a ``block`` number that never falls as the numeric column ``order`` rises.
 
-    The cuts are quantiles, so blocks are even however sparse or clustered the values are. Finding
-    them reads the column once, right away. They affect only how the work is spread.
+    The cuts are quantiles, so blocks are even however sparse or clustered the values are. As in
+    Spark's own sort, they are estimated from a sample, right away. They decide only how the work
+    is spread: every row is kept, and results do not depend on them.
     """
-    blocks = BLOCKS_PER_TASK * shuffle_width(rows.sparkSession)
+    blocks = min(BLOCKS_PER_TASK * shuffle_width(rows.sparkSession), MAX_BLOCKS)
+    share = min(1.0, _PROBES_PER_BLOCK * blocks / max(rows.count(), 1))
+    probes = rows.select(order).sample(share, seed=0)
     quantiles = [n / blocks for n in range(1, blocks)]
-    cuts = sorted(set(rows.approxQuantile(order, quantiles, 0.25 / blocks))) or [0.0]
+    cuts = sorted(set(probes.approxQuantile(order, quantiles, 0.25 / blocks))) or [0.0]
     cutter = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol="block")
     return cutter.transform(rows).withColumn("block", F.col("block").cast("long"))
 

@@ -81,7 +81,7 @@ def drain_greedily(
         if links.groupBy("topic").count().where(F.col("count") > max_task_links).isEmpty():
             break
         yields = links.groupBy("topic", "pair_sum").agg(F.sum("pairs").alias("pairs"))
-        picks = yields.withColumn("picked", _yields_most()).where("picked")
+        picks = materialize(yields.withColumn("picked", _yields_most()).where("picked"), "picks")
         steps.append(picks.withColumn("round_no", F.lit(step)))
         links = _without_numbers_of(links.join(picks, ["topic", "pair_sum"], "left_semi"), links)
     pools = numbers.groupBy("topic").agg(F.sum("copies").alias("pool"))

@@ -6,8 +6,11 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which the cluster is set up to spread a shuffle."""
@@ -20,6 +23,14 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a narrow side of a join and mark it for broadcast if it has at most ``max_rows``.
+
+    A larger side is joined by a shuffle, whose skewed partitions adaptive execution splits.
+    """
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are recomputed from lineage."""

@@ -5,10 +5,11 @@ Each store has one writer at a time and any number of readers.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pairloom.session import no_rows
+from pairloom.session import broadcast_if_small, no_rows
 from pairloom.sources.folders import (
     child_names,
     exists,
@@ -115,9 +116,9 @@ class KeyedTable:
         rows = self.changes.read(changes)
         if snapshot:
             rows = rows.unionByName(self.snapshots.read(snapshot))
-        if matching is not None:
+        if matching is not None and (snapshot or changes):
             shared = [key for key in self.keys if key in matching.columns]
-            rows = rows.join(matching.select(*shared), shared, "left_semi")
+            rows = rows.join(broadcast_if_small(matching.select(*shared)), shared, "left_semi")
         if len(snapshot) + len(changes) > 1:
             latest = [F.max_by(name, "batch").alias(name) for name in self.values]
             rows = rows.groupBy(*self.keys).agg(*latest)
@@ -127,7 +128,11 @@ class KeyedTable:
         """Insert, replace or delete one row per key. Batch ids have to rise."""
         self.changes.append(rows.select(*self.keys, *self.values).hint("rebalance"), batch_id)
         if len(self._layers(batch_id + 1)[1]) >= self.snapshot_every:
-            self.snapshots.append(self.read(before=batch_id + 1), batch_id)
+            self.compact(batch_id)
+
+    def compact(self, batch_id: int, keep: Column | str = "true") -> None:
+        """Write the snapshot after a batch. Rows that fail ``keep`` are gone from then on."""
+        self.snapshots.append(self.read(before=batch_id + 1).where(keep), batch_id)
 
     def add(self, increments: DataFrame, batch_id: int) -> None:
         """Add ``increments`` to the values of their keys, which start at 0."""
@@ -158,5 +163,5 @@ def _batch_ids(spark: SparkSession, folder: str, before: int | None) -> list[int
 
 
 def column_names(schema: str) -> list[str]:
-    """The names in a flat schema such as ``"job_id BIGINT, topic STRING"``."""
-    return [field.split()[0] for field in schema.split(",") if field.strip()]
+    """The names in a schema such as ``"job_id BIGINT, topic STRING"``."""
+    return StructType.fromDDL(schema).names if schema else []

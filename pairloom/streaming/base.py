@@ -43,7 +43,7 @@ class StreamJob(ABC):
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", self._checkpoint())
             .foreachBatch(self.process)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
@@ -53,6 +53,19 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self
 
+    def _checkpoint(self) -> str:
+        """Spark's checkpoint, which has to be the one that the rest of the folder belongs to.
+
+        A fresh one would number its batches from 0 again, and they would be taken for repeats.
+        """
+        path = f"{self.folder}/checkpoint"
+        checkpoint_id = pin_settings(self.spark, path)
+        try:
+            pin_settings(self.spark, f"{self.folder}/_owner", checkpoint=checkpoint_id)
+        except ValueError as mismatch:
+            raise ValueError(f"{path} was replaced; start over in a new folder") from mismatch
+        return path
+
 
 class LiveTable(StreamJob):
     """A streaming aggregation whose changed rows are upserted into a table that others can read."""

@@ -22,6 +22,9 @@ class WindowedPairing(StreamJob):
     An event is late if it arrives more than ``grace`` after the end of its window. That is decided
     from its own two times, not by a watermark, so the result does not depend on batch boundaries
     and a replay gives the same answer as the live run.
+
+    If arrival times are known never to go back by more than ``clock_slack``, the leftovers of
+    windows that nothing can reach in time any more are dropped from the state.
     """
 
     def __init__(
@@ -30,10 +33,12 @@ class WindowedPairing(StreamJob):
         folder: str,
         jobs: DataFrame,
         grace: timedelta = timedelta(minutes=10),
+        clock_slack: timedelta | None = None,
     ):
         super().__init__(spark, folder, grace_seconds=grace.total_seconds())
         self.jobs = jobs
-        self.grace = grace
+        self.open_for = timedelta(hours=1) + grace
+        self.clock_slack = clock_slack
         self.matcher = Matcher(spark, f"{folder}/balances", _WINDOW)
         self.late_events = AppendLog(spark, f"{folder}/late_events", _LATE_EVENT)
         self.windows = KeyedTable(
@@ -50,7 +55,7 @@ class WindowedPairing(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         window = column_names(_WINDOW)
         taken = assign_to_jobs(batch, self.jobs)
-        is_late = F.col("arrived_at") - F.col("window_start") > timedelta(hours=1) + self.grace
+        is_late = F.col("arrived_at") - F.col("window_start") > self.open_for
         self.late_events.append(taken.where(is_late).select(column_names(_LATE_EVENT)), batch_id)
         late = self.late_events.read([batch_id]).select(*window, F.lit(1).alias("late"))
         with self.matcher.step(taken.where(~is_late), batch_id) as settled:
@@ -62,3 +67,7 @@ class WindowedPairing(StreamJob):
                 (arrivals - 2 * F.col("pairs")).alias("unmatched"),
             )
             self.windows.add(add_up(window, on_time, late), batch_id)
+        if self.clock_slack is not None:
+            age = batch.agg(F.max("arrived_at")).scalar() - F.col("window_start")
+            still_open = age.isNull() | (age <= self.open_for + self.clock_slack)
+            self.matcher.balances.compact(batch_id, keep=still_open)

@@ -1,5 +1,6 @@
 """The validate-and-pair job across batches, restarts and failures."""
 
+import shutil
 from collections import Counter
 from dataclasses import dataclass, replace
 from pathlib import Path
@@ -56,6 +57,13 @@ def test_each_restart_carries_on_where_the_last_one_stopped(spark, folder, feed)
         ValidateAndPair(spark, folder, 13)
 
 
+def test_state_that_has_lost_its_checkpoint_is_refused(spark, folder, feed):
+    job = ValidateAndPair(spark, folder, 12).catch_up(feed.stream())
+    shutil.rmtree(f"{folder}/checkpoint")
+    with pytest.raises(ValueError, match="was replaced"):
+        job.catch_up(feed.stream())
+
+
 @dataclass(frozen=True)
 class FailsAfterWriting(FolderTopic):
     def publish(self, messages, label):

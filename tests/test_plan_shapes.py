@@ -5,6 +5,7 @@ import re
 import pytest
 
 from pairloom.plans.catalog import QUERIES
+from pairloom.session import broadcast_if_small
 from tests.helpers import physical_plan
 
 
@@ -30,6 +31,13 @@ def test_the_range_filter_reaches_the_scan(plan_of):
     assert "GreaterThanOrEqual(num,0)" in plan_of("pair_counts")
 
 
+def test_a_side_is_broadcast_only_within_its_bound(spark):
+    side = spark.createDataFrame([(1,), (2,)], "id BIGINT")
+    for max_rows, strategy in [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")]:
+        joined = spark.range(10**9).join(broadcast_if_small(side, max_rows), "id")
+        assert strategy in physical_plan(joined)
+
+
 def test_the_review_sample_is_cut_down_before_the_shuffle_by_job(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("dead_letter_review_sample"))
 

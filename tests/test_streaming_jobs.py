@@ -128,6 +128,14 @@ def test_with_a_trusted_clock_idle_keys_expire_while_the_job_runs(spark, folder,
     assert_rows(job.waiting().select("num"), [(2,), (3,)])
 
 
+def test_with_a_trusted_clock_closed_windows_leave_the_state(spark, folder, event_feed):
+    job = WindowedPairing(spark, folder, job_frame(spark, [12]), clock_slack=timedelta(0))
+    for num, sent, arrived, waiting in [(3, 0, 70, [3]), (4, 60, 71, [4])]:
+        job.catch_up(event_feed.add([(num, "t0", num, minute(sent), minute(arrived))]))
+        assert_rows(job.matcher.waiting_numbers().select("num"), zip(waiting))
+    assert_rows(job.windows.read(), [(0, minute(start), 1, 0, 0, 1) for start in (0, 60)])
+
+
 def test_the_archive_compares_a_batch_only_with_those_that_it_overlaps(spark, folder):
     feed, archive = Feed(spark, f"{folder}/feed"), TopicArchive(spark, folder)
     archive.catch_up(feed.add(raw_rows([b"1", b"2"])))
