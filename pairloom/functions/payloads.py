@@ -54,7 +54,7 @@ def _is_plain_decimal(text: Column) -> Column:
     """Whether ``text`` is 1 to 18 digits without padding, which nearly every payload is."""
     return (
         F.octet_length(text).between(1, _LONG_DIGITS - 1)
-        & (F.ltrim(text, F.lit("0123456789")) == "")
+        & (F.btrim(text, F.lit("0123456789")) == "")
         & (~text.startswith("0") | (text == "0"))
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pairloom.operators.fanout import for_each_value
 from pairloom.operators.ingest import distinct_records
+from pairloom.operators.scans import preceding_max, with_blocks
 from pairloom.sources.folders import materialize
 
 _BEGINNING = -(2**63)
@@ -75,3 +76,22 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
         )
         .where(F.col("group_id").isNotNull())
     )
+
+
+def consumer_rewinds(commits: DataFrame) -> DataFrame:
+    """The commits that move a group back or withdraw its position, so that it reads again."""
+    previous = {"previous": F.struct("commit_id", "next_offset")}
+    in_order = with_blocks(commits, "commit_id").distinct()
+    before, after = F.col("previous.next_offset"), F.col("next_offset")
+    return (
+        preceding_max(in_order, ["group_id", "partition_id"], ["commit_id"], previous)
+        .where(before.isNotNull() & (after.isNull() | (after < before)))
+        .select(
+            "group_id",
+            "partition_id",
+            "commit_id",
+            "committed_at",
+            before.alias("from_offset"),
+            after.alias("to_offset"),
+        )
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.functions.arithmetic import sum_if
+from pairloom.functions.arithmetic import micros_between, sum_if
 from pairloom.operators.generation import checked_runs
 from pairloom.operators.ingest import decode_events, distinct_records
 
@@ -73,5 +73,24 @@ def draw_uniformity(messages: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def repeated_sends(messages: DataFrame) -> DataFrame:
+    """The sends that a producer's retries stored at several positions, and how far apart in time.
+
+    Each further record is an extra number for the matcher, unless the job removes copies.
+    """
+    send = ["run_id", "msg_key", "payload"]
+    first, last = F.min("appended_at"), F.max("appended_at")
+    return (
+        distinct_records(messages.dropna(subset=["run_id", "msg_key"]), *send, "appended_at")
+        .groupBy(*send)
+        .agg(
+            F.count("*").alias("records"),
+            first.alias("first_at"),
+            micros_between(first, last).alias("spread_micros"),
+        )
+        .where(F.col("records") > 1)
+    )
+
+
 def _within_bounds() -> Column:
     return F.col("num").between(F.col("lower_bound"), F.col("upper_bound"))

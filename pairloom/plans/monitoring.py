@@ -45,6 +45,19 @@ FROM positions p LEFT JOIN (SELECT DISTINCT * FROM raw_messages) r
 GROUP BY ALL"""
 
 
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When consumer groups went back in the topic, which is where doubled pairs come from."""
+    return consumers.consumer_rewinds(OFFSET_COMMITS.read(spark, data_dir))
+
+
+CONSUMER_REWINDS_SQL = """
+SELECT group_id, partition_id, commit_id, committed_at,
+    lag(next_offset) OVER (PARTITION BY group_id, partition_id ORDER BY commit_id) AS from_offset,
+    next_offset AS to_offset
+FROM (SELECT DISTINCT * FROM offset_commits)
+QUALIFY from_offset IS NOT NULL AND coalesce(to_offset < from_offset, true)"""
+
+
 def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of each producer's delivery delay."""
     return sketches.delivery_delay_percentiles(RAW_MESSAGES.read(spark, data_dir))

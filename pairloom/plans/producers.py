@@ -80,6 +80,21 @@ SELECT run_id, min(counter) AS first_missing, max(counter) AS last_missing, coun
 FROM lost GROUP BY run_id, stretch"""
 
 
+def repeated_sends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sends that reached the topic more than once and would so be paired more than once."""
+    repeats = producers.repeated_sends(RAW_MESSAGES.read(spark, data_dir))
+    readable = F.hex("msg_key").alias("key_hex"), F.hex("payload").alias("payload_hex")
+    return repeats.select("run_id", *readable, "records", "first_at", "spread_micros")
+
+
+REPEATED_SENDS_SQL = """
+SELECT run_id, hex(msg_key) AS key_hex, hex(payload) AS payload_hex,
+    count(DISTINCT (partition_id, msg_offset)) AS records, min(appended_at) AS first_at,
+    epoch_us(max(appended_at)) - epoch_us(first_at) AS spread_micros
+FROM raw_messages WHERE run_id IS NOT NULL AND msg_key IS NOT NULL
+GROUP BY run_id, msg_key, payload HAVING records > 1"""
+
+
 def producer_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each producer run sent, with a verdict on whether that fits its settings."""
     return producers.audit_runs(*_messages_and_runs(spark, data_dir))

@@ -1,3 +1,5 @@
+"""What batch jobs write, also when run twice. Junk and damaged files are made up for the tests."""
+
 from datetime import date
 from pathlib import Path
 

@@ -1,6 +1,9 @@
+from pathlib import Path
+
 import pytest
 
 from pairloom.cli import main
+from pairloom.plans.catalog import QUERIES
 from pairloom.sources.topics import FolderTopic
 from tests.helpers import Feed, payloads_of, raw_rows
 
@@ -52,6 +55,11 @@ def test_query(spark, folder, awkward_dir):
     assert spark.read.parquet(f"{folder}/ledger").count() == 4
 
 
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in QUERIES if f"`{name}`" not in readme] == []
+
+
 @pytest.mark.parametrize("pair_sum", ["", "--pair-sum 12.5"])
 def test_the_pair_sum_is_required_and_has_to_be_an_integer(pair_sum, capsys):
     with pytest.raises(SystemExit):

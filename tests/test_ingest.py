@@ -1,3 +1,5 @@
+"""Decoding of events. The corrupted payloads and keys here are made up for the tests."""
+
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

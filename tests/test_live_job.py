@@ -1,4 +1,4 @@
-"""The validate-and-pair job across batches, restarts and failures."""
+"""The validate-and-pair job across batches, restarts and failures. Its junk input is made up."""
 
 import shutil
 from collections import Counter

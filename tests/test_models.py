@@ -1,3 +1,5 @@
+"""Models are held to their accuracy on held-out data and on faults made up for the tests."""
+
 import math
 import random
 from collections import Counter, defaultdict

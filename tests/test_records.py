@@ -1,3 +1,5 @@
+"""Typed JSON records and dumps. The corrupted payloads and lines are made up for the tests."""
+
 import json
 from datetime import datetime
 from pathlib import Path

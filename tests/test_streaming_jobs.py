@@ -140,6 +140,7 @@ def test_the_archive_compares_a_batch_only_with_those_that_it_overlaps(spark, fo
     feed, archive = Feed(spark, f"{folder}/feed"), TopicArchive(spark, folder)
     archive.catch_up(feed.add(raw_rows([b"1", b"2"])))
     archive.catch_up(feed.add(raw_rows([b"3"], first_offset=10**6)))
+    # The damage is made up for the test: reading this batch would fail the job.
     for file in Path(archive.records.folder(1)).rglob("*.parquet"):
         file.write_bytes(b"unreadable")
     archive.catch_up(feed.add(raw_rows([b"1", b"2", b"2"])))
