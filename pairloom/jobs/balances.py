@@ -1,19 +1,12 @@
-"""Jobs that maintain saved balances."""
+"""Keep a table of saved balances up to date."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairloom.jobs.matcher import OPENING_BATCH, Matcher
-from pairloom.operators.matching import JOB_KEY, count_sides, keyed_in_range, pair_messages, settle
-from pairloom.operators.saved_state import (
-    carried_numbers,
-    checked_balances,
-    fate_of_carried,
-    latest_changes,
-)
+from pairloom.operators.matching import JOB_KEY
+from pairloom.operators.saved_state import latest_changes
 from pairloom.session import cached
-from pairloom.sources.folders import write_new
-from pairloom.sources.stores import AppendLog, KeyedTable
+from pairloom.sources.stores import KeyedTable
 
 
 class BalanceTable:
@@ -39,19 +32,3 @@ class BalanceTable:
 
     def read(self) -> DataFrame:
         return self.entries.read().where(F.col("balance") != 0)
-
-
-def migrate_balances(balance_log: DataFrame, jobs: DataFrame, folder: str) -> DataFrame:
-    """Carry waiting numbers over to each job's present sum, and say what became of them.
-
-    The old state is only read. The new balances, and the pairs that now fit together, go to a new
-    ``folder`` from which :class:`~pairloom.streaming.many_jobs.PairManyJobs` can carry on.
-    """
-    spark = balance_log.sparkSession
-    carried = write_new(carried_numbers(checked_balances(balance_log, jobs)), f"{folder}/carried")
-    taken = keyed_in_range(carried)
-    matcher = Matcher(spark, f"{folder}/balances", "job_id BIGINT")
-    pairs = AppendLog(spark, f"{folder}/pairs", "job_id BIGINT, payload BINARY")
-    with matcher.step(taken, OPENING_BATCH, "carried") as settled:
-        pairs.append(pair_messages(settled, ["job_id"]), OPENING_BATCH)
-    return fate_of_carried(carried, settle(count_sides(taken, ["job_id"], "carried")))

@@ -10,7 +10,7 @@ from pairloom.jobs.matcher import Matcher
 from pairloom.jobs.outputs import Outputs
 from pairloom.operators.ingest import split_dead_letters, tally_payloads
 from pairloom.operators.matching import take_events, with_every_key
-from pairloom.session import cached, concurrently
+from pairloom.session import cached
 from pairloom.settings import check_pair_sum
 from pairloom.sources.folders import (
     child_names,
@@ -19,14 +19,14 @@ from pairloom.sources.folders import (
     write_new,
     write_text,
 )
-from pairloom.sources.stores import AppendLog
 from pairloom.sources.tables import DAY
 
 
 class DailyPairing:
     """A daily job whose leftovers wait in a table of balances for the following days.
 
-    Each day's pairs and dead letters lie under ``batch=<day>`` in their output.
+    Each day's pairs and dead letters lie under ``batch=<day>`` in their output. The table's
+    daily changes double as the job's history, so keep them for as long as you want reports.
     """
 
     def __init__(self, spark: SparkSession, folder: str, pair_sum: int):
@@ -36,9 +36,6 @@ class DailyPairing:
         self.pair_sum = pair_sum
         self.outputs = Outputs.in_folder(folder)
         self.matcher = Matcher(spark, f"{folder}/balances")
-        self.activity = AppendLog(
-            spark, f"{folder}/activity", "pair_key LONG, arrivals LONG, pairs LONG, balance LONG"
-        )
 
     def run_day(self, messages: DataFrame, day: date) -> None:
         """Process the messages appended on ``day``. A finished day is left as it is.
@@ -70,7 +67,7 @@ class DailyPairing:
         latest = Window.partitionBy("pair_key").orderBy("batch")
         return (
             with_every_key(days, self.pair_sum)
-            .join(self.activity.read(), ["batch", "pair_key"], "left")
+            .join(self.matcher.table.changes.read(), ["batch", "pair_key"], "left")
             .select(
                 F.date_add(F.lit("0001-01-01"), F.col("batch").cast("int") - 1).alias("run_day"),
                 "pair_key",
@@ -81,24 +78,22 @@ class DailyPairing:
         )
 
     def _is_open(self, day: date) -> bool:
-        if day in self.finished_days():
+        """Whether ``day`` still has to be processed. Raises if it is not that day's turn."""
+        finished = self.finished_days()
+        if day in finished:
             return False
-        settled = self.matcher.balances.changes.batch_ids()
-        if day.toordinal() not in settled and day.toordinal() < max(settled, default=0):
-            raise ValueError(f"{day} cannot be processed after {date.fromordinal(settled[-1])}")
+        for begun in map(date.fromordinal, self.matcher.table.changes.batch_ids()[-1:]):
+            if day < begun:
+                raise ValueError(f"{day} cannot be processed after {begun}")
+            if day > begun and begun not in finished:
+                raise ValueError(f"{begun} was interrupted and has to be run again first")
         return True
 
     def _close(self, day: date, tally: DataFrame) -> None:
         numbers, rejected = split_dead_letters(tally)
-        arrivals = (F.col("lows") + F.col("highs")).alias("arrivals")
         taken = take_events(numbers, self.pair_sum)
-        with self.matcher.step(taken, day.toordinal(), "copies") as settled:
-            activity = settled.select("pair_key", arrivals, "pairs", "balance")
-            concurrently(
-                self.spark,
-                lambda: self.outputs.publish(settled, rejected, day.isoformat()),
-                lambda: self.activity.append(activity.hint("rebalance"), day.toordinal()),
-            )
+        settled = self.matcher.advance(taken, day.toordinal(), "copies")
+        self.outputs.publish(settled, rejected, day.isoformat())
         write_text(self.spark, f"{self.folder}/finished/day={day}", "")
 
 

@@ -1,8 +1,5 @@
 """Pairing that carries on from one batch to the next, shared by batch and streaming jobs."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,26 +21,37 @@ class Matcher:
 
     def __init__(self, spark: SparkSession, path: str, scope: str = ""):
         self.scope = column_names(scope)
-        keys = ", ".join(filter(None, [scope, "pair_sum BIGINT, pair_key BIGINT"]))
-        self.balances = KeyedTable(spark, path, keys, "balance BIGINT", present="balance != 0")
+        self.table = KeyedTable(
+            spark,
+            path,
+            keys=", ".join(filter(None, [scope, "pair_sum BIGINT, pair_key BIGINT"])),
+            values="arrivals BIGINT, pairs BIGINT, balance BIGINT",
+            present="balance != 0",
+        )
 
-    @contextmanager
-    def step(
-        self, taken: DataFrame, batch_id: int, copies: str | None = None
-    ) -> Iterator[DataFrame]:
-        """Yield the batch's settled keys, and save their balances once the block has succeeded.
+    def advance(self, taken: DataFrame, batch_id: int, copies: str | None = None) -> DataFrame:
+        """Store and return the ``arrivals``, new ``pairs`` and ``balance`` of the batch's keys.
 
-        A batch that runs again starts from the same balances and so forms the same pairs.
+        A batch that runs again gets the stored result back, so its outputs come out the same.
         """
-        with cached(count_sides(taken, self.scope, copies)) as counts:
-            opening = self.balances.read(before=batch_id, matching=counts)
-            with cached(settle(counts, opening)) as settled:
-                yield settled
-                self.balances.upsert(settled, batch_id)
+        if not self.table.changes.has(batch_id):
+            with cached(count_sides(taken, self.scope, copies)) as counts:
+                opening = self.balances(before=batch_id, matching=counts)
+                self.table.upsert(settle(counts, opening), batch_id)
+        return self.table.changes.read([batch_id]).drop("batch")
+
+    def open_with(self, balances: DataFrame) -> None:
+        """Start from the given balances instead of from nothing."""
+        nothing = dict.fromkeys(["arrivals", "pairs"], F.lit(0).cast("long"))
+        self.table.upsert(balances.withColumns(nothing), OPENING_BATCH)
+
+    def balances(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The keys whose ``balance`` is not 0. The arguments are those of ``KeyedTable.read``."""
+        return self.table.read(before, matching).drop("arrivals", "pairs")
 
     def waiting_numbers(self) -> DataFrame:
         """How many of each ``num`` are ``waiting`` now."""
         balance = F.col("balance")
-        return self.balances.read().select(
+        return self.balances().select(
             *self.scope, waiting_number(balance).alias("num"), F.abs(balance).alias("waiting")
         )

@@ -5,7 +5,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from pairloom.operators.fanout import repeat_for_writing
+from pairloom.operators.fanout import expand_counts
 from pairloom.operators.matching import pair_messages
 from pairloom.session import concurrently
 from pairloom.sources.topics import FolderTopic, Topic
@@ -31,5 +31,5 @@ class Outputs:
         concurrently(
             settled.sparkSession,
             lambda: self.pairs.publish(pair_messages(settled), label),
-            lambda: self.dead_letters.publish(repeat_for_writing(rejected, "copies"), label),
+            lambda: self.dead_letters.publish(expand_counts(rejected, "copies"), label),
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pairloom.functions.arithmetic import sum_if
 from pairloom.functions.pairing import balance_left, pairs_formed
 from pairloom.operators.consumers import committed_positions, positions_in, with_segments
-from pairloom.operators.fanout import repeat_for_writing
+from pairloom.operators.fanout import expand_counts
 from pairloom.operators.ingest import decode_events, distinct_records, split_dead_letters
 from pairloom.operators.matching import KEY, count_sides, pair_messages, take_events, with_every_key
 from pairloom.sources.folders import materialize, write_new
@@ -69,7 +69,7 @@ def recover_groups(messages: DataFrame, commits: DataFrame, pair_sum: int, folde
         write("pairs", pair_messages(balances, ["group_id"])),
         write(
             "dead_letters",
-            repeat_for_writing(owed_letters.select("group_id", "payload", "copies"), "copies"),
+            expand_counts(owed_letters.select("group_id", "payload", "copies"), "copies"),
         ),
         write("positions", new_positions),
     )

@@ -36,12 +36,12 @@ class Redrive:
         """Each job's recovered and remaining letters, and the pairs among its recovered numbers."""
         numbers = tally_payloads(self.recovered.read(), "job_id")
         taken = keyed_in_range(numbers.join(jobs.select("job_id", "pair_sum"), "job_id"))
-        in_range = (F.col("lows") + F.col("highs")).alias("in_range")
+        settled = settle(count_sides(taken, ["job_id"], "copies"))
         totals = add_up(
             ["job_id"],
             numbers.select("job_id", F.col("copies").alias("recovered")),
             self.still_dead.read().select("job_id", F.lit(1).alias("still_dead")),
-            settle(count_sides(taken, ["job_id"], "copies")).select("job_id", in_range, "pairs"),
+            settled.select("job_id", F.col("arrivals").alias("in_range"), "pairs"),
         )
         letters = (F.col("recovered") + F.col("still_dead")).alias("letters")
         return totals.select("job_id", letters, "recovered", "still_dead", "in_range", "pairs")

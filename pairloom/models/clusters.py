@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pairloom.functions.payloads import outline
 from pairloom.models.payload_features import byte_profile
 from pairloom.operators.dead_letters import distinct_letters
-from pairloom.operators.fanout import repeat_rows
+from pairloom.operators.fanout import expand_counts
 from pairloom.session import cached
 from pairloom.sources.folders import materialize
 
@@ -53,7 +53,7 @@ def _assign_clusters(letters: DataFrame, clusters: int, seed: int) -> DataFrame:
         if clusters < 2:
             return letters.withColumn("cluster_id", F.lit(0))
         kmeans = KMeans(k=clusters, seed=seed, predictionCol="cluster_id", solver="row")
-        model = kmeans.fit(_with_features(repeat_rows(profiles, "weight")))
+        model = kmeans.fit(_with_features(expand_counts(profiles, "weight")))
     return model.transform(_with_features(letters))
 
 

@@ -179,7 +179,7 @@ def producer_imbalance(messages: DataFrame, pair_sum: int) -> DataFrame:
         .select(
             "producer_id",
             "pair_key",
-            (F.col("lows") + F.col("highs")).alias("event_count"),
+            F.col("arrivals").alias("event_count"),
             F.col("pairs").alias("own_pairs"),
             F.col("balance").alias("own_balance"),
             "topic_balance",

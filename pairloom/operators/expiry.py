@@ -56,7 +56,7 @@ def _follow_each_key(taken: DataFrame, patience: int) -> DataFrame:
     """Stream each key's sorted events through a queue that holds only those that wait."""
     follow = partial(waiting_line.follow_keys, patience=patience)
     return (
-        taken.repartition(shuffle_width(taken.sparkSession), *JOB_KEY)
+        taken.repartition(*JOB_KEY)
         .sortWithinPartitions(*JOB_KEY, "seq")
         .mapInArrow(follow, f"{OUTCOME}, outcome STRING")
     )

@@ -37,10 +37,10 @@ def repeat_rows(
     return spread.withColumn("copy_no", F.explode(copies)).drop("chunk", times)
 
 
-def repeat_for_writing(rows: DataFrame, times: str) -> DataFrame:
+def expand_counts(rows: DataFrame, times: str) -> DataFrame:
     """:func:`repeat_rows` on just enough tasks that a small batch does not become many files.
 
-    This reads ``rows`` twice, so they should be cached.
+    This reads ``rows`` twice, so they should be stored or cached.
     """
     total = rows.agg(F.sum(times)).first()[0] or 0
     tasks = min(total // CHUNK_ROWS + 1, shuffle_width(rows.sparkSession))

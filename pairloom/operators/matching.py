@@ -20,7 +20,7 @@ from pairloom.functions.pairing import (
     waiting_highs,
     waiting_lows,
 )
-from pairloom.operators.fanout import repeat_for_writing, repeat_rows
+from pairloom.operators.fanout import expand_counts, repeat_rows
 from pairloom.operators.records import json_payload
 from pairloom.session import broadcast_if_small
 from pairloom.settings import check_pair_sum
@@ -65,11 +65,12 @@ def count_sides(
 
 
 def settle(counts: DataFrame, opening: DataFrame | None = None) -> DataFrame:
-    """Add the ``pairs`` that each key's counts form and the ``balance`` that is left.
+    """Add each key's ``arrivals``, the ``pairs`` that they form and the ``balance`` that is left.
 
     ``opening`` holds the ``balance`` that keys had before, beside the columns that identify them.
     """
     lows, highs = F.col("lows"), F.col("highs")
+    counts = counts.withColumn("arrivals", lows + highs)
     if opening is None:
         return counts.withColumns(
             {"pairs": pairs_formed(lows, highs), "balance": balance_left(lows, highs)}
@@ -77,7 +78,7 @@ def settle(counts: DataFrame, opening: DataFrame | None = None) -> DataFrame:
     keys = [name for name in opening.columns if name != "balance"]
     before = F.zeroifnull("balance")
     # No more of the waiting numbers can be used than have arrived, which rules out overflow.
-    usable = F.greatest(-(lows + highs), F.least(before, lows + highs))
+    usable = F.greatest(-F.col("arrivals"), F.least(before, "arrivals"))
     return counts.join(opening, keys, "left").withColumns(
         {
             "pairs": pairs_formed(lows + waiting_lows(usable), highs + waiting_highs(usable)),
@@ -95,18 +96,14 @@ def match_pairs(events: DataFrame, pair_sum: int, copies: str | None = None) ->
 def pair_counts(events: DataFrame, jobs: DataFrame) -> DataFrame:
     """Each job's events, pairs and final balance per pair key."""
     return settle(count_sides(assign_to_jobs(events, jobs), ["job_id"])).select(
-        "job_id",
-        *pair_columns(),
-        (F.col("lows") + F.col("highs")).alias("event_count"),
-        "pairs",
-        "balance",
+        "job_id", *pair_columns(), F.col("arrivals").alias("event_count"), "pairs", "balance"
     )
 
 
 def pair_messages(settled: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One message such as ``{"low":3,"high":9}`` for each pair of the cached, settled keys."""
+    """One message such as ``{"low":3,"high":9}`` for each pair of the settled keys."""
     encoded = settled.select(*keep, json_payload(*pair_columns()).alias("payload"), "pairs")
-    return repeat_for_writing(encoded, "pairs")
+    return expand_counts(encoded, "pairs")
 
 
 def written_pair() -> list[Column]:

@@ -36,7 +36,7 @@ def max_pairs_near_sum(
         key.alias("node"),
         F.when(~is_midpoint(), one_key).alias("stretch"),
         F.when(is_midpoint(), highs).otherwise(0).alias("midpoints"),
-        (lows + highs).alias("event_count"),
+        F.col("arrivals").alias("event_count"),
         F.col("pairs").alias("exact_pairs"),
     )
     parts = F.col("parts")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairloom.jobs.balances import BalanceTable, migrate_balances
+from pairloom.jobs.balances import BalanceTable
 from pairloom.jobs.triage import audit_pair_topics
 from pairloom.operators import pair_topics
 from pairloom.operators.saved_state import checked_balances, split_faulty
@@ -10,6 +10,7 @@ from pairloom.plans.shared_sql import SAVED_BALANCES, with_integer_fields
 from pairloom.sources.folders import new_work_folder
 from pairloom.sources.portions import in_portions
 from pairloom.sources.tables import BALANCE_LOG, PAIR_MESSAGES, PAIRING_JOBS
+from pairloom.streaming.many_jobs import PairManyJobs
 
 MERGE_BATCHES = 3
 
@@ -47,7 +48,7 @@ FROM saved LEFT JOIN pairing_jobs jobs USING (job_id) WHERE fault IS NOT NULL"""
 def migrate_balances_to_new_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry waiting numbers over to each job's present sum; return what became of each."""
     log, jobs = BALANCE_LOG.read(spark, data_dir), PAIRING_JOBS.read(spark, data_dir)
-    return migrate_balances(log, jobs, new_work_folder(spark, "migration"))
+    return PairManyJobs(spark, new_work_folder(spark, "migration"), jobs).migrate(log)
 
 
 MIGRATE_BALANCES_TO_NEW_SUM_SQL = f"""

@@ -44,7 +44,7 @@ def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(backfilled, F.col("pairs")).alias("backfill_pairs"),
         F.when(~backfilled, F.col("pairs")).alias("live_pairs"),
     )
-    return add_up(["job_id", "pair_key"], written, run.matcher.balances.read().drop("pair_sum"))
+    return add_up(["job_id", "pair_key"], written, run.matcher.balances().drop("pair_sum"))
 
 
 BACKFILL_THEN_STREAM_SQL = f"""
@@ -65,9 +65,9 @@ def resume_from_saved_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     written = count_pair_messages(run.pairs.read(), ["job_id"])
     return add_up(
         key,
-        balances.read(before=0).select(*key, F.col("balance").alias("opening_balance")),
+        balances(before=0).select(*key, F.col("balance").alias("opening_balance")),
         written.select("job_id", F.col("low").alias("pair_key"), "pairs"),
-        balances.read().select(*key, F.col("balance").alias("closing_balance")),
+        balances().select(*key, F.col("balance").alias("closing_balance")),
     )
 
 

@@ -1,5 +1,6 @@
 """Small helpers around the Spark session."""
 
+import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,6 +12,9 @@ from pyspark.sql.types import StructType
 
 MAX_BROADCAST_ROWS = 500_000
 
+_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_CACHE_SETTING_LOCK = threading.Lock()
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which the cluster is set up to spread a shuffle."""
@@ -34,13 +38,25 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are recomputed from lineage."""
-    rows.persist()
+    _persist_coalesced(rows)
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
+def _persist_coalesced(rows: DataFrame) -> None:
+    """Cache in as few partitions as the rows need. By default even empty ones are kept."""
+    conf = rows.sparkSession.conf
+    with _CACHE_SETTING_LOCK:
+        before = conf.get(_COALESCE_CACHES)
+        conf.set(_COALESCE_CACHES, "true")
+        try:
+            rows.persist()
+        finally:
+            conf.set(_COALESCE_CACHES, before)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent actions side by side. All have ended before a failure of one is raised."""
 

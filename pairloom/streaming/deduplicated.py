@@ -67,7 +67,7 @@ class PairDistinctMessages(ValidateAndPair):
             ["pair_key"],
             self.intake.read().select("pair_key", "messages", dropped),
             written.select(F.col("low").alias("pair_key"), "pairs"),
-            self.matcher.balances.read().select("pair_key", "balance"),
+            self.matcher.balances().select("pair_key", "balance"),
         )
 
     def _per_key(self, messages: DataFrame, name: str) -> DataFrame:

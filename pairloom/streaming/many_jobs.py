@@ -9,13 +9,19 @@ from pairloom.jobs.matcher import OPENING_BATCH, Matcher
 from pairloom.operators.matching import (
     JOB_KEY,
     assign_to_jobs,
+    keyed_in_range,
     pair_messages,
     settle,
     side_counts,
 )
-from pairloom.operators.saved_state import checked_balances, split_faulty
+from pairloom.operators.saved_state import (
+    carried_numbers,
+    checked_balances,
+    fate_of_carried,
+    split_faulty,
+)
 from pairloom.session import cached
-from pairloom.sources.folders import write_once
+from pairloom.sources.folders import materialize, pin_settings, write_once
 from pairloom.sources.stores import AppendLog
 from pairloom.streaming.base import LiveTable, StreamJob
 
@@ -38,30 +44,43 @@ class PairManyJobs(StreamJob):
 
     def backfill(self, history: DataFrame) -> None:
         """Pair stored events in batch. The stream then starts from what they leave waiting."""
-        self._check_unopened()
+        self._open_by("backfill")
         self.process(self.prepare(history), OPENING_BATCH)
 
     def restore(self, balance_log: DataFrame) -> None:
         """Start from saved balances. Unusable entries go to ``<folder>/set_aside`` instead."""
-        self._check_unopened()
+        self._open_by("restore")
         with cached(checked_balances(balance_log, self.jobs)) as checked:
             sound, faulty = split_faulty(checked)
             write_once(faulty, f"{self.folder}/set_aside")
-            self.matcher.balances.upsert(sound, OPENING_BATCH)
+            self.matcher.open_with(sound)
+
+    def migrate(self, balance_log: DataFrame) -> DataFrame:
+        """Start from saved numbers whichever sum they waited under, and say what became of each.
+
+        Those that fit together under their job's present sum are paired. The log is only read.
+        """
+        self._open_by("migrate")
+        carried = materialize(carried_numbers(checked_balances(balance_log, self.jobs)), "carried")
+        settled = self.matcher.advance(keyed_in_range(carried), OPENING_BATCH, "carried")
+        self.pairs.append(self._messages(settled), OPENING_BATCH)
+        return fate_of_carried(carried, settled)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("topic", "num")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with self.matcher.step(assign_to_jobs(batch, self.jobs), batch_id) as settled:
-            self.pairs.append(self._messages(settled), batch_id)
+        settled = self.matcher.advance(assign_to_jobs(batch, self.jobs), batch_id)
+        self.pairs.append(self._messages(settled), batch_id)
 
     def _messages(self, settled: DataFrame) -> DataFrame:
         return pair_messages(settled, ["job_id"])
 
-    def _check_unopened(self) -> None:
-        if self.matcher.balances.changes.batch_ids():
-            raise ValueError(f"{self.folder} already holds balances")
+    def _open_by(self, method: str) -> None:
+        """A job is opened in one way, before its stream starts. Repeating that changes nothing."""
+        if self.matcher.table.changes.next_batch_id() > 0:
+            raise ValueError(f"{self.folder} already holds balances of a stream")
+        pin_settings(self.spark, f"{self.folder}/_opening", method=method)
 
 
 class PublishManyJobs(PairManyJobs):

@@ -36,9 +36,8 @@ class ValidateAndPair(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(tally_payloads(batch)) as tally:
             numbers, rejected = split_dead_letters(tally)
-            taken = take_events(numbers, self.pair_sum)
-            with self.matcher.step(taken, batch_id, "copies") as settled:
-                self.outputs.publish(settled, rejected, self.label(batch_id))
+            settled = self.matcher.advance(take_events(numbers, self.pair_sum), batch_id, "copies")
+            self.outputs.publish(settled, rejected, self.label(batch_id))
 
 
 def start_pairing(

@@ -58,16 +58,11 @@ class WindowedPairing(StreamJob):
         is_late = F.col("arrived_at") - F.col("window_start") > self.open_for
         self.late_events.append(taken.where(is_late).select(column_names(_LATE_EVENT)), batch_id)
         late = self.late_events.read([batch_id]).select(*window, F.lit(1).alias("late"))
-        with self.matcher.step(taken.where(~is_late), batch_id) as settled:
-            arrivals = F.col("lows") + F.col("highs")
-            on_time = settled.select(
-                *window,
-                arrivals.alias("on_time"),
-                "pairs",
-                (arrivals - 2 * F.col("pairs")).alias("unmatched"),
-            )
-            self.windows.add(add_up(window, on_time, late), batch_id)
+        on_time = self.matcher.advance(taken.where(~is_late), batch_id).selectExpr(
+            *window, "arrivals AS on_time", "pairs", "arrivals - 2 * pairs AS unmatched"
+        )
+        self.windows.add(add_up(window, on_time, late), batch_id)
         if self.clock_slack is not None:
             age = batch.agg(F.max("arrived_at")).scalar() - F.col("window_start")
             still_open = age.isNull() | (age <= self.open_for + self.clock_slack)
-            self.matcher.balances.compact(batch_id, keep=still_open)
+            self.matcher.table.compact(batch_id, keep=still_open)

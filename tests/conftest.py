@@ -65,6 +65,11 @@ def empty_dir(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, awkward_dir, empty_dir):
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)

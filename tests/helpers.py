@@ -1,6 +1,7 @@
 """Build small inputs and compare results."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -113,6 +114,18 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def started_ahead(request, run):
+    """The body of a fixture that calls ``run`` with the parameters of each test that uses it.
+
+    A small Spark job leaves most cores idle, so the calls run in threads. The fixture's value maps
+    the name of each test to its future.
+    """
+    pool = ThreadPoolExecutor(max_workers=5)
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    yield {item.name: pool.submit(run, **item.callspec.params) for item in users}
+    pool.shutdown(cancel_futures=True)
+
+
 class Feed:
     """A folder that a test fills file by file. Each file becomes one micro-batch."""
 

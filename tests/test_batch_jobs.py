@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairloom.jobs import triage
-from pairloom.jobs.balances import BalanceTable, migrate_balances
+from pairloom.jobs.balances import BalanceTable
 from pairloom.jobs.daily import DailyPairing
 from pairloom.jobs.outputs import Outputs
 from pairloom.jobs.recovery import recover_groups
@@ -71,6 +71,20 @@ def test_daily_runs_read_only_their_day_and_carry_leftovers(spark, folder):
         job.run_day(archive.records.read(), date(2025, 3, 10))
 
 
+def test_an_interrupted_day_has_to_be_completed_before_the_next(spark, folder, monkeypatch):
+    def fail(*arguments):
+        raise OSError("disk full")
+
+    job, messages = DailyPairing(spark, folder, 12), raw_frame(spark, [b"3", b"9"])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(Outputs, "publish", fail)
+        job.run_day(messages, date(2025, 3, 9))
+    with pytest.raises(ValueError, match="was interrupted"):
+        job.run_day(messages, date(2025, 3, 10))
+    job.catch_up(messages)
+    assert payloads_of(job.outputs.pairs.read(spark)) == {THREE_NINE: 1}
+
+
 def test_recovered_groups_write_only_what_they_owe(spark, folder):
     messages = raw_frame(spark, [b"3", b"9", b"3", JUNK, b"9", None, b"6"])
     commits = [(1, "ahead", 0, 99), (2, "halfway", 0, 6), (3, "halfway", 0, 4), (4, "new", 0, None)]
@@ -100,7 +114,7 @@ def test_an_older_change_never_revives_a_cleared_balance(spark, folder):
 def test_a_stream_carries_on_from_migrated_balances(spark, folder):
     saved = [(1, 0, 20, 3, -2), (2, 0, 10, 1, 1), (3, 0, 20, 5, 4)]
     jobs = job_frame(spark, [12])
-    fates = migrate_balances(frame(spark, BALANCE_LOG.schema, saved), jobs, folder)
+    fates = PairManyJobs(spark, folder, jobs).migrate(frame(spark, BALANCE_LOG.schema, saved))
     assert_rows(fates, [(0, 3, 2, 0, 1, 1), (0, 9, 1, 0, 1, 0), (0, 15, 4, 4, 0, 0)])
     stream = Feed(spark, f"{folder}/feed", NUMBER_EVENTS.schema).add([(0, "t0", 9)])
     run = PairManyJobs(spark, folder, jobs).catch_up(stream)

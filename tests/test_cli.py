@@ -33,7 +33,7 @@ def test_pair(spark, folder, raw_path):
 
 def test_produce(spark, folder):
     main(
-        f"produce --brokers {folder} --topic raw --state {folder}/state --seconds 6"
+        f"produce --brokers {folder} --topic raw --state {folder}/state --seconds 10"
         " --lower-bound 5 --upper-bound 5 --corrupt-probability 0".split()
     )
     assert set(written(spark, f"{folder}/topic=raw")) == {b"5"}

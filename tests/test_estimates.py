@@ -14,9 +14,9 @@ from pairloom.plans.shared_sql import JOB_EVENTS
 from tests.helpers import bag, frame, job_frame, run_sql
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_key_estimates_are_close_to_exact_counts(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_key_estimates_are_close_to_exact_counts(spark, data_dirs, tables):
+    data_dir = data_dirs[tables]
     days = f"WITH {JOB_EVENTS} SELECT job_id, arrived_at::DATE, list(pair_key) FROM taken"
     result = pairing.approx_state_keys(spark, data_dir)
     estimates = {(job, day): rest for job, day, *rest in result.collect()}
@@ -40,9 +40,9 @@ def test_key_estimates_hold_for_a_million_keys(spark):
     assert (first.day_keys, second.total_keys) == pytest.approx((500_000, 10**6), rel=0.03)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_delay_percentiles_are_real_delays_of_the_right_rank(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_delay_percentiles_are_real_delays_of_the_right_rank(spark, data_dirs, tables):
+    data_dir = data_dirs[tables]
     exact = run_sql(
         data_dir,
         """SELECT producer_id,

@@ -44,9 +44,9 @@ def test_ordinary_and_hot_keys_match_a_one_by_one_queue(spark, hot_key_events, r
     assert_rows(result.select("job_id", "seq", "outcome", "partner_seq"), expected)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_the_streaming_query_matches_a_one_by_one_queue(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_the_streaming_query_matches_a_one_by_one_queue(spark, data_dirs, tables):
+    data_dir = data_dirs[tables]
     events = run_sql(data_dir, "FROM number_events").to_pylist()
     end = max(event["arrived_at"] for event in events)
     expected = []

@@ -47,7 +47,7 @@ def test_each_restart_carries_on_where_the_last_one_stopped(spark, folder, feed)
         dead_letters += new_dead_letters
         assert payloads_of(job.outputs.pairs.published(spark)) == as_json(pairs)
         assert payloads_of(job.outputs.dead_letters.published(spark)) == Counter(dead_letters)
-        assert_rows(job.matcher.balances.read().drop("pair_sum"), list(balances.items()))
+        assert_rows(job.matcher.balances().drop("pair_sum"), list(balances.items()))
     assert job.outputs.pairs.published(spark).where("msg_key IS NOT NULL").isEmpty()
 
     files = set(Path(folder).rglob("*.parquet"))

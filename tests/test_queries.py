@@ -1,13 +1,12 @@
 """Compare every ready-made query with its SQL, on realistic, awkward and empty tables."""
 
 import sys
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from pairloom.plans import raw_topic
 from pairloom.plans.catalog import QUERIES
-from tests.helpers import bag, run_sql
+from tests.helpers import bag, run_sql, started_ahead
 
 SHARED_SQL = dict.fromkeys(
     ["match_pairs", "stream_match_pairs", "validate_and_pair_replay"], raw_topic.PAIRS_SQL
@@ -20,38 +19,26 @@ def sql_of(name):
 
 
 @pytest.fixture(scope="module")
-def results(spark, request):
-    """Start the selected queries ahead of their tests, since each one leaves most cores idle."""
-
-    def run(name, data_dir):
-        return QUERIES[name](spark, data_dir).toArrow()
-
-    pool = ThreadPoolExecutor(max_workers=5)
-    own_tests = (item for item in request.session.items if item.module is request.module)
-    selected = [item.callspec.params for item in own_tests]
-    yield {
-        (case["name"], case["tables"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["tables"])
-        )
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+def results(spark, request, data_dirs):
+    yield from started_ahead(
+        request, lambda name, tables: QUERIES[name](spark, data_dirs[tables]).toArrow()
+    )
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_equals_its_sql(results, request, name, tables):
-    expected = run_sql(request.getfixturevalue(tables), sql_of(name))
-    actual = results[name, tables].result()
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_query_equals_its_sql(results, request, data_dirs, name, tables):
+    expected = run_sql(data_dirs[tables], sql_of(name))
+    actual = results[request.node.name].result()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert bag(actual) == bag(expected)
-    assert actual.num_rows > 0 or tables == "empty_dir"
+    assert actual.num_rows > 0 or tables == "empty"
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not sql_of(name)])
-@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
-def test_query_without_sql_copes_with_any_input(results, name, tables):
-    rows = results[name, tables].result().num_rows
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+def test_query_without_sql_copes_with_any_input(results, request, name, tables):
+    rows = results[request.node.name].result().num_rows
     rows_without_input = {"generate_and_pair_load_test": 1, "sampled_pair_yield": 7}
-    assert rows > 0 if tables == "awkward_dir" else rows == rows_without_input.get(name, 0)
+    assert rows > 0 if tables == "awkward" else rows == rows_without_input.get(name, 0)

@@ -1,8 +1,8 @@
 """Every streaming job gives the result of one uninterrupted run, wherever it stops or fails."""
 
 import random
-from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -16,7 +16,17 @@ from pairloom.streaming.monitoring import DeadLetterAlerts, LateMessages, Produc
 from pairloom.streaming.ordered import BacklogAlerts, PairingWithExpiry
 from pairloom.streaming.typed_ingest import TypedIngest
 from pairloom.streaming.windowed import WindowedPairing
-from tests.helpers import Feed, assert_rows, bag, frame, job_frame, minute, raw_rows, run_sql
+from tests.helpers import (
+    Feed,
+    assert_rows,
+    bag,
+    frame,
+    job_frame,
+    minute,
+    raw_rows,
+    run_sql,
+    started_ahead,
+)
 
 
 def swept(job):
@@ -64,31 +74,42 @@ def crashing(job):
     return job
 
 
-@pytest.mark.parametrize("job_type", CASES)
-def test_restarts_and_a_repeated_batch_change_nothing(spark, folder, awkward_dir, job_type):
+def run_job(spark, data_dir, folder, job_type, interrupted):
+    """A job's result, either from one batch or from three runs of which the second crashes."""
     table, order, result = CASES[job_type]
-    jobs = [PAIRING_JOBS.read(spark, awkward_dir)] if table is NUMBER_EVENTS else []
-    rows = run_sql(awkward_dir, f"FROM {table.name}").to_pylist()
+    jobs = [PAIRING_JOBS.read(spark, data_dir)] if table is NUMBER_EVENTS else []
+    new_job = partial(job_type, spark, f"{folder}/job", *jobs, *ARGUMENTS.get(job_type, []))
+    feed = Feed(spark, f"{folder}/feed", table.schema)
+    rows = run_sql(data_dir, f"FROM {table.name}").to_pylist()
     random.Random(0).shuffle(rows)
     if order:
         rows.sort(key=lambda row: row[order])
+    if interrupted:
+        third = len(rows) // 3
+        new_job().catch_up(feed.add(rows[:third]))
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            crashing(new_job()).catch_up(feed.add(rows[third : 2 * third]))
+        rows = rows[2 * third :]
+    return bag(result(new_job().catch_up(feed.add(rows))).drop("batch"))
 
-    def new_job(name):
-        return job_type(spark, f"{folder}/{name}", *jobs, *ARGUMENTS.get(job_type, []))
 
-    def uninterrupted():
-        stream = Feed(spark, f"{folder}/whole_feed", table.schema).add(rows)
-        return bag(result(new_job("whole").catch_up(stream)).drop("batch"))
+@pytest.fixture(scope="module")
+def both_runs(spark, request, awkward_dir, tmp_path_factory):
+    root = tmp_path_factory.mktemp("runs")
 
-    with ThreadPoolExecutor() as pool:
-        expected = pool.submit(uninterrupted)
-        feed, third = Feed(spark, f"{folder}/feed", table.schema), len(rows) // 3
-        new_job("parts").catch_up(feed.add(rows[:third]))
-        with pytest.raises(StreamingQueryException, match="power cut"):
-            crashing(new_job("parts")).catch_up(feed.add(rows[third : 2 * third]))
-        job = new_job("parts").catch_up(feed.add(rows[2 * third :]))
-    assert bag(result(job).drop("batch")) == expected.result()
-    assert expected.result()
+    def run_both_ways(job_type):
+        return [
+            run_job(spark, awkward_dir, root / f"{job_type.__name__}-{way}", job_type, way)
+            for way in (False, True)
+        ]
+
+    yield from started_ahead(request, run_both_ways)
+
+
+@pytest.mark.parametrize("job_type", CASES)
+def test_restarts_and_a_repeated_batch_change_nothing(both_runs, request, job_type):
+    uninterrupted, interrupted = both_runs[request.node.name].result()
+    assert uninterrupted and interrupted == uninterrupted
 
 
 def event_rows(numbers, first_seq=0, at=0):

@@ -11,7 +11,7 @@ from pairloom.plans import pairing
 from pairloom.plans.shared_sql import DELIVERIES, settled
 from pairloom.sources.tables import NUMBER_EVENTS, PAIRING_JOBS
 from tests import brute_force
-from tests.helpers import LONG_MAX, assert_rows, events_and_jobs, run_sql
+from tests.helpers import LONG_MAX, assert_rows, events_and_jobs, run_sql, started_ahead
 
 
 def test_the_legacy_rule_depends_on_the_order(spark):
@@ -54,16 +54,26 @@ def test_greedy_draining_prefers_the_smallest_sum_on_a_tie(spark, max_task_links
     assert_rows(steps, [("t0", 1, 4, 1, 2), ("t0", 2, 12, 1, 0)])
 
 
+@pytest.fixture(scope="module")
+def drained(spark, request, data_dirs):
+    def drain(tables, max_task_links):
+        events, jobs = (t.read(spark, data_dirs[tables]) for t in (NUMBER_EVENTS, PAIRING_JOBS))
+        return drain_greedily(events, candidate_sums(jobs), max_task_links).toArrow()
+
+    yield from started_ahead(request, drain)
+
+
 @pytest.mark.parametrize("max_task_links", [0, 12, MAX_TASK_LINKS])
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_greedy_draining_equals_a_step_by_step_version(spark, request, tables, max_task_links):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_greedy_draining_equals_a_step_by_step_version(
+    drained, request, data_dirs, tables, max_task_links
+):
+    data_dir = data_dirs[tables]
     configured = run_sql(data_dir, "SELECT pair_sum FROM pairing_jobs WHERE pair_sum >= 0")
     sums = set(configured["pair_sum"].to_pylist())
     topics = run_sql(data_dir, "SELECT topic, list(num) AS nums FROM number_events GROUP BY ALL")
-    events, jobs = NUMBER_EVENTS.read(spark, data_dir), PAIRING_JOBS.read(spark, data_dir)
     assert_rows(
-        drain_greedily(events, candidate_sums(jobs), max_task_links),
+        drained[request.node.name].result(),
         [
             (topic["topic"], *step)
             for topic in topics.to_pylist()
@@ -72,9 +82,9 @@ def test_greedy_draining_equals_a_step_by_step_version(spark, request, tables, m
     )
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_a_tenth_of_the_topic_previews_the_whole(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_a_tenth_of_the_topic_previews_the_whole(spark, data_dirs, tables):
+    data_dir = data_dirs[tables]
     keys = run_sql(data_dir, f"WITH {DELIVERIES} {settled('taken')}").to_pylist()
     estimates = {row.low: row for row in pairing.sampled_pair_yield(spark, data_dir).collect()}
     assert len(keys) == len(estimates) == 7
