@@ -5,9 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.functions.arithmetic import sum_if
 from pairloom.functions.pairing import balance_left, pairs_formed
-from pairloom.operators.consumers import committed_positions, positions_in, with_segments
+from pairloom.operators.consumers import (
+    committed_positions,
+    positions_in,
+    sum_up_unread,
+    with_segments,
+)
 from pairloom.operators.fanout import expand_counts
 from pairloom.operators.ingest import decode_events, distinct_records, split_dead_letters
 from pairloom.operators.matching import KEY, count_sides, pair_messages, take_events, with_every_key
@@ -41,40 +45,45 @@ def recover_groups(messages: DataFrame, commits: DataFrame, pair_sum: int, folde
     tally = materialize(decode_events(payloads), "segments")
     numbers, rejected = split_dead_letters(tally)
     positions = materialize(positions_in(tally, committed), "positions")
-    unread = F.col("segment") >= F.col("unread_from")
-
-    def write(name: str, rows: DataFrame) -> DataFrame:
-        return write_new(rows, f"{folder}/{name}", ["group_id"])
-
-    everything = F.sum("lows"), F.sum("highs")
-    pairs_before = pairs_formed(sum_if(~unread, F.col("lows")), sum_if(~unread, F.col("highs")))
-    balances = write(
-        "balances",
-        count_sides(take_events(numbers, pair_sum), _SEGMENT, "copies")
-        .join(positions, "partition_id")
-        .groupBy("group_id", *KEY)
-        .agg(
-            pairs_before.alias("pairs_before"),
-            (pairs_formed(*everything) - pairs_before).alias("pairs"),
-            balance_left(*everything).alias("balance"),
-        ),
+    owed_letters = (
+        rejected.join(positions, "partition_id")
+        .where(F.col("segment") >= F.col("unread_from"))
+        .select("group_id", "payload", "copies")
     )
-    owed_letters = rejected.join(positions, "partition_id").where(unread)
     ends = tally.groupBy("partition_id").agg((F.max("last_offset") + 1).alias("end"))
     new_positions = positions.join(ends, "partition_id").select(
         "group_id", "partition_id", F.greatest("next_offset", "end").alias("next_offset")
     )
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        return write_new(rows, f"{folder}/{name}", ["group_id"])
+
+    balances = write("balances", _settle_groups(take_events(numbers, pair_sum), positions))
     return Recovery(
         balances,
         write("pairs", pair_messages(balances, ["group_id"])),
-        write(
-            "dead_letters",
-            expand_counts(owed_letters.select("group_id", "payload", "copies"), "copies"),
-        ),
+        write("dead_letters", expand_counts(owed_letters, "copies")),
         write("positions", new_positions),
     )
 
 
+def _settle_groups(taken: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per group and key: ``pairs_before``, the ``pairs`` still owed and the final ``balance``."""
+    segments = count_sides(taken, _SEGMENT, "copies")
+    partitions = segments.groupBy("partition_id", *KEY).agg(
+        F.sum("lows").alias("all_lows"), F.sum("highs").alias("all_highs")
+    )
+    keys = positions.join(partitions, "partition_id")
+    unread = sum_up_unread(segments, keys, KEY, lows=F.sum("lows"), highs=F.sum("highs"))
+    lows, highs = F.sum("all_lows"), F.sum("all_highs")
+    before = pairs_formed(lows - F.sum(F.zeroifnull("lows")), highs - F.sum(F.zeroifnull("highs")))
+    return unread.groupBy("group_id", *KEY).agg(
+        before.alias("pairs_before"),
+        (pairs_formed(lows, highs) - before).alias("pairs"),
+        balance_left(lows, highs).alias("balance"),
+    )
+
+
 def recovery_report(recovery: Recovery, commits: DataFrame, pair_sum: int) -> DataFrame:
     """The pairs that each group had formed and those that it owed, for every possible pair."""
     return (

@@ -4,12 +4,15 @@ The positions cut each partition into *segments* that every group has read eithe
 all. Records are aggregated per segment first, so they are never repeated for each group.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairloom.operators.fanout import for_each_value
 from pairloom.operators.ingest import distinct_records
 from pairloom.operators.scans import preceding_max, with_blocks
+from pairloom.operators.totals import stack
 from pairloom.sources.folders import materialize
 
 _BEGINNING = -(2**63)
@@ -49,6 +52,21 @@ def _or_beginning(offset: Column) -> Column:
     return F.coalesce(offset, F.lit(_BEGINNING))
 
 
+def sum_up_unread(
+    segments: DataFrame, positions: DataFrame, by: Sequence[str] = (), **aggregates: Column
+) -> DataFrame:
+    """Add to each position the aggregates of the segments from there on.
+
+    ``by`` names further columns of both sides that have to agree.
+    """
+    from_here_on = Window.partitionBy("partition_id", *by).orderBy(F.desc("segment"))
+    return (
+        stack(segments, positions.withColumnRenamed("unread_from", "segment"))
+        .withColumns({name: total.over(from_here_on) for name, total in aggregates.items()})
+        .where(F.col("group_id").isNotNull())
+    )
+
+
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """The records and bytes that each group has yet to read in each partition, and the oldest."""
     committed = committed_positions(commits)
@@ -62,20 +80,13 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
             F.min("appended_at").alias("oldest"),
         )
     )
-    positions = positions_in(messages, committed).withColumnRenamed("unread_from", "segment")
-    from_here_on = Window.partitionBy("partition_id").orderBy(F.desc("segment"))
-    return (
-        segments.unionByName(positions, allowMissingColumns=True)
-        .select(
-            "group_id",
-            "partition_id",
-            "next_offset",
-            F.zeroifnull(F.sum("records").over(from_here_on)).alias("unread"),
-            F.zeroifnull(F.sum("size").over(from_here_on)).alias("unread_bytes"),
-            F.min("oldest").over(from_here_on).alias("oldest_unread_at"),
-        )
-        .where(F.col("group_id").isNotNull())
-    )
+    lag = {
+        "unread": F.sum(F.zeroifnull("records")),
+        "unread_bytes": F.sum(F.zeroifnull("size")),
+        "oldest_unread_at": F.min("oldest"),
+    }
+    positions = sum_up_unread(segments, positions_in(messages, committed), **lag)
+    return positions.select("group_id", "partition_id", "next_offset", *lag)
 
 
 def consumer_rewinds(commits: DataFrame) -> DataFrame:

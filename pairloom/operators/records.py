@@ -24,19 +24,17 @@ JSON_OUTPUT = {
 }
 
 
-def decode_records(
-    messages: DataFrame, record_type: StructType | str, payload: str = "payload"
-) -> DataFrame:
+def decode_records(messages: DataFrame, record_type: StructType | str) -> DataFrame:
     """Add ``record`` and ``error`` to each message; exactly one of the two is null.
 
-    A payload decodes if its first JSON value is an object whose fields all belong to
+    A ``payload`` decodes if its first JSON value is an object whose fields all belong to
     ``record_type``, at any depth, and fit their types. A missing field is null, and of a repeated
     field the last counts. The errors are 'no_payload', 'not_an_object', 'malformed',
     'unknown_field' and 'bad_value'.
     """
     if isinstance(record_type, str):
         record_type = StructType.fromDDL(record_type)
-    text = F.col(payload).cast("string")
+    text = F.col("payload").cast("string")
     parse_type = StructType([*record_type, StructField(_UNPARSED, StringType())])
     parsed, names = F.col("record"), record_type.names
     # Each member has a colon. If the parsed fields explain them all, a second parse is needless.
@@ -83,10 +81,10 @@ def _holds_records(data_type: DataType) -> bool:
     return isinstance(data_type, StructType)
 
 
-def split_records(decoded: DataFrame, payload: str = "payload") -> tuple[DataFrame, DataFrame]:
+def split_records(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Divide the result of :func:`decode_records` into typed records and dead letters."""
     failed = F.col("error").isNotNull()
-    return decoded.where(~failed).drop(payload, "error"), decoded.where(failed).drop("record")
+    return decoded.where(~failed).drop("payload", "error"), decoded.where(failed).drop("record")
 
 
 def json_payload(*columns: Column | str) -> Column:
