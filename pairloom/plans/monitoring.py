@@ -108,7 +108,7 @@ paused AS (
         > INTERVAL 5 MINUTE AS opens
     FROM records WHERE producer_id IS NOT NULL),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY producer_id ORDER BY appended_at) AS nth
+    SELECT *, sum(if(opens, 1, 0)) OVER (PARTITION BY producer_id ORDER BY appended_at) AS nth
     FROM paused)
 SELECT producer_id, min(appended_at) AS first_at, max(appended_at) AS last_at,
     count(*) AS messages, count(*) - count(num) AS dead_letters,

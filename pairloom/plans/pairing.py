@@ -105,7 +105,7 @@ def backlog_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 BACKLOG_SPELLS_SQL = f"""
 WITH {TRACE},
 numbered AS (
-    SELECT *, count(*) FILTER (balance = 0) OVER (
+    SELECT *, sum(if(balance = 0, 1, 0)) OVER (
         PARTITION BY job_id, pair_key ORDER BY seq DESC) AS spell
     FROM traced)
 SELECT job_id, pair_key, min(seq) AS start_seq, max(seq) FILTER (balance = 0) AS end_seq,
