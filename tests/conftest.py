@@ -1,7 +1,7 @@
 import os
+import random
 
 import pytest
-from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from tests import awkward_tables
@@ -14,18 +14,6 @@ MANY_SMALL_QUERIES = {
     "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
-# Every example runs Spark jobs, so there are few of them and each holds many cases.
-settings.register_profile(
-    "spark",
-    max_examples=3,
-    deadline=None,
-    derandomize=True,
-    database=None,
-    phases=[Phase.generate],
-    suppress_health_check=list(HealthCheck),
-)
-settings.load_profile("spark")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -73,3 +61,9 @@ def data_dirs(sample_dir, awkward_dir, empty_dir):
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)
+
+
+@pytest.fixture
+def rng(request):
+    """Seeded by the test's name. A random test puts all its cases through one Spark job."""
+    return random.Random(request.node.name)

@@ -120,7 +120,7 @@ def started_ahead(request, run):
     A small Spark job leaves most cores idle, so the calls run in threads. The fixture's value maps
     the name of each test to its future.
     """
-    pool = ThreadPoolExecutor(max_workers=5)
+    pool = ThreadPoolExecutor(max_workers=8)
     users = (item for item in request.session.items if request.fixturename in item.fixturenames)
     yield {item.name: pool.submit(run, **item.callspec.params) for item in users}
     pool.shutdown(cancel_futures=True)

@@ -2,8 +2,6 @@ from datetime import timedelta
 from itertools import accumulate
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
 from pairloom.operators.expiry import EVENT_COLUMNS, expiring_outcomes
 from pairloom.plans.configured_jobs import stream_pairs_with_expiry
@@ -25,10 +23,9 @@ def tiny_arrow_batches(spark):
 
 @pytest.mark.usefixtures("tiny_arrow_batches")
 @pytest.mark.parametrize("hot_key_events", [10**6, 5])
-@given(rng=st.randoms(use_true_random=True))
 def test_ordinary_and_hot_keys_match_a_one_by_one_queue(spark, hot_key_events, rng):
     rows, expected = [], []
-    for job in range(120):
+    for job in range(360):
         pair_sum, pace, lean = rng.randint(0, 4), rng.choice([1, 3, 8, 14]), rng.uniform(0.3, 3)
         clock = accumulate(rng.randint(0, pace) for _ in range(rng.randrange(150)))
         jitter = rng.choice([0, 0, 0, 25])

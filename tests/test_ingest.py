@@ -1,7 +1,5 @@
 """Decoding of events. The corrupted payloads and keys here are made up for the tests."""
 
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pairloom.functions.json_values import root_type
@@ -34,9 +32,8 @@ def test_events_and_dead_letters_partition_the_input(spark):
     assert_rows(offsets, [(n,) for n in range(len(ODD_PAYLOADS))])
 
 
-@given(st.randoms(use_true_random=True))
 def test_decoding_agrees_with_a_json_parser_on_mangled_payloads(spark, rng):
-    payloads = mutations(rng, ODD_PAYLOADS, 5000)
+    payloads = mutations(rng, ODD_PAYLOADS, 15_000)
     messages = raw_frame(spark, payloads)
     assert_rows(
         decode_events(messages).select("payload", "num", root_type(F.col("payload"))),

@@ -1,12 +1,12 @@
 from collections import Counter
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pairloom.operators import lineage
 from pairloom.operators.alerts import track_alerts
-from pairloom.operators.matching import match_pairs, pair_counts, settle
+from pairloom.operators.matching import count_sides, match_pairs, pair_counts, settle, take_events
 from tests import brute_force
 from tests.helpers import LONG_MAX, LONG_MIN, assert_rows, events_and_jobs, frame
 
@@ -51,9 +51,25 @@ def test_extreme_opening_balances_do_not_overflow(spark):
     assert_rows(settled, [(1, 3, LONG_MIN + 2), (2, 5, LONG_MAX - 3)])
 
 
-@given(st.randoms(use_true_random=True))
+NUMBERS = st.lists(st.integers(-1, 6), max_size=40)
+
+
+@settings(max_examples=6, deadline=None, derandomize=True, database=None)
+@given(pair_sum=st.integers(0, 5), first=NUMBERS, second=NUMBERS)
+def test_a_batch_boundary_changes_neither_pairs_nor_leftovers(spark, pair_sum, first, second):
+    def counts(numbers):
+        return count_sides(take_events(frame(spark, "num BIGINT", zip(numbers)), pair_sum))
+
+    earlier = settle(counts(first))
+    later = settle(counts(second), earlier.select("pair_sum", "pair_key", "balance"))
+    keys = earlier.collect() + later.collect()
+    pairs, waiting = brute_force.pair_up(first + second, pair_sum)
+    assert sum(key.pairs for key in keys) == len(pairs)
+    assert sum({key.pair_key: abs(key.balance) for key in keys}.values()) == len(waiting)
+
+
 def test_counts_lineage_and_queues_agree_with_a_one_by_one_matcher(spark, rng):
-    sums = [rng.randint(-1, 9) for _ in range(30)]
+    sums = [rng.randint(-1, 9) for _ in range(90)]
     cases = [(s, [rng.randint(-1, 10) for _ in range(rng.randrange(120))]) for s in sums]
     linked, queued, counted = [], [], Counter()
     for job, (pair_sum, numbers) in enumerate(cases):
@@ -79,10 +95,9 @@ def test_counts_lineage_and_queues_agree_with_a_one_by_one_matcher(spark, rng):
     assert counts.where("event_count <> 2 * pairs + abs(balance)").isEmpty()
 
 
-@given(st.randoms(use_true_random=True))
 def test_alerts_agree_with_a_one_by_one_counter(spark, rng):
     threshold = 3
-    cases = [(12, rng.choices([3, 9], k=rng.choice([1, 5, 900]))) for _ in range(20)]
+    cases = [(12, rng.choices([3, 9], k=rng.choice([1, 5, 900]))) for _ in range(60)]
     opening, changes, closing = [], [], []
     for job, (_, numbers) in enumerate(cases):
         balance = rng.randint(-5, 5)

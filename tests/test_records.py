@@ -5,8 +5,6 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
 from pairloom.operators.matching import PAIR
 from pairloom.operators.records import decode_records, encode_records
@@ -22,9 +20,8 @@ def expected_pair(payload):
     return (record is not None, *(record or (None, None)))
 
 
-@given(st.randoms(use_true_random=True))
 def test_typed_decoding_agrees_with_a_json_parser(spark, rng):
-    payloads = PAIR_PAYLOADS + mutations(rng, PAIR_PAYLOADS, 5000)
+    payloads = PAIR_PAYLOADS + mutations(rng, PAIR_PAYLOADS, 15_000)
     decoded = decode_records(raw_frame(spark, payloads), PAIR)
     assert_rows(
         decoded.selectExpr("payload", "error IS NULL", "record.*"),

@@ -1,8 +1,6 @@
 import math
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
 from pairloom.operators.near_sum import max_pairs_near_sum
 from pairloom.operators.sum_choice import MAX_TASK_LINKS, candidate_sums, drain_greedily
@@ -23,11 +21,10 @@ def test_the_legacy_rule_depends_on_the_order(spark):
 
 
 @pytest.mark.parametrize("centre", [0, 2**16 - 3, 2**32 - 3])
-@given(rng=st.randoms(use_true_random=True))
 def test_near_sum_matching_is_optimal(spark, centre, rng):
     """The centres put the keys on either side of the borders between groups of the tree."""
     cases = [(LONG_MAX, [0, 1, LONG_MAX, LONG_MAX, 2**62, 2**62])]
-    for _ in range(300):
+    for _ in range(900):
         span = rng.randrange(16)
         numbers = [centre + rng.randint(0, span) for _ in range(rng.randint(1, 16))]
         cases.append((2 * centre + span, numbers))
