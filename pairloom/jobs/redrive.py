@@ -8,7 +8,7 @@ from pairloom.operators.dead_letters import distinct_letters, recover_numbers
 from pairloom.operators.ingest import split_dead_letters, tally_payloads
 from pairloom.operators.matching import count_sides, keyed_in_range, settle
 from pairloom.operators.totals import add_up
-from pairloom.session import cached
+from pairloom.session import cached, in_even_files
 from pairloom.sources.stores import AppendLog
 
 _LETTER = "letter_id BIGINT, job_id BIGINT, payload BINARY"
@@ -29,7 +29,7 @@ class Redrive:
         with cached(recover_numbers(fresh)) as tried:
             numbers, hopeless = split_dead_letters(tried)
             messages = numbers.withColumn("payload", number_payload(F.col("num"))).drop("num")
-            self.recovered.append(messages.hint("rebalance", "job_id"), batch_id)
+            self.recovered.append(in_even_files(messages, "job_id"), batch_id)
             self.still_dead.append(hopeless, batch_id)
 
     def report(self, jobs: DataFrame) -> DataFrame:

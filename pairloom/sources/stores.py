@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pairloom.session import broadcast_if_small, no_rows
+from pairloom.session import broadcast_if_small, in_even_files, no_rows
 from pairloom.sources.folders import (
     child_names,
     exists,
@@ -126,7 +126,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert, replace or delete one row per key. Batch ids have to rise."""
-        self.changes.append(rows.select(*self.keys, *self.values).hint("rebalance"), batch_id)
+        self.changes.append(in_even_files(rows.select(*self.keys, *self.values)), batch_id)
         if len(self._layers(batch_id + 1)[1]) >= self.snapshot_every:
             self.compact(batch_id)
 

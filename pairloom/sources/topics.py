@@ -31,6 +31,8 @@ _KAFKA_SERVER = re.compile(r"(\w+://)?[^/]+:\d+")
 
 
 class Topic(Protocol):
+    """What a job needs from the place that it reads messages from or writes them to."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All the messages that the topic holds now."""
 
@@ -40,6 +42,9 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, label: str) -> None:
         """Append a batch of messages. All of them are stored when the call returns."""
 
+    def published(self, spark: SparkSession) -> DataFrame:
+        """Like :meth:`read` for an output, which may not exist until its first batch."""
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -58,7 +63,6 @@ class FolderTopic:
         write_once(messages, f"{self.path}/batch={label}")
 
     def published(self, spark: SparkSession) -> DataFrame:
-        """Like :meth:`read` for an output, which does not exist until its first batch."""
         return self.read(spark) if exists(spark, self.path) else no_rows(spark, MESSAGE)
 
 
@@ -123,6 +127,9 @@ class KafkaTopic:
     def publish(self, messages: DataFrame, label: str) -> None:
         self.broker.publish(messages.withColumn("topic", F.lit(self.name)), label)
 
+    def published(self, spark: SparkSession) -> DataFrame:
+        return self.read(spark)
+
     def _load(self, reader) -> DataFrame:
         reader = reader.options(subscribe=self.name, startingOffsets="earliest")
         return (

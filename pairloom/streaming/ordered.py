@@ -16,7 +16,7 @@ from pairloom.operators.expiry import EVENT_COLUMNS, OUTCOME, expiring_outcomes
 from pairloom.operators.lineage import ordered_job_events
 from pairloom.operators.matching import JOB_KEY, assign_to_jobs
 from pairloom.operators.totals import stack
-from pairloom.session import cached, concurrently
+from pairloom.session import cached, concurrently, in_even_files
 from pairloom.sources.stores import AppendLog, KeyedTable, RoutedLogs, column_names
 from pairloom.streaming.base import StreamJob
 
@@ -78,7 +78,7 @@ class BacklogAlerts(OrderedJob):
         opening = self.backlogs.read(before=batch_id, matching=taken.select(*JOB_KEY).distinct())
         with cached(track_alerts(taken, opening, self.threshold)) as tracked:
             changes = tracked.where(F.col("kind").isNotNull()).select(column_names(_ALERT_CHANGE))
-            self.changes.append(changes.hint("rebalance"), batch_id)
+            self.changes.append(in_even_files(changes), batch_id)
             self.backlogs.upsert(tracked.where("closing"), batch_id)
 
 
