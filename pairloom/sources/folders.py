@@ -9,7 +9,9 @@ import json
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,11 +56,27 @@ def new_work_folder(spark: SparkSession, name: str) -> str:
     if not root:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="pairloom-")
-        spark.sparkContext.setCheckpointDir(root)
+        root = _local_mode_root()
     return f"{root}/pairloom/{name}-{uuid.uuid4().hex}"
 
 
+@cache
+def _local_mode_root() -> str:
+    return tempfile.mkdtemp(prefix="pairloom-")
+
+
+@contextmanager
+def temporary_work_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """Make a fresh folder in the shared work space, and remove it again after the block."""
+    folder = new_work_folder(spark, name)
+    files, made = _resolve(spark, folder)
+    files.mkdirs(made)
+    try:
+        yield folder
+    finally:
+        files.delete(made, True)
+
+
 def _text_columns(rows: DataFrame, names: Sequence[str]) -> list[str]:
     return [name for name in names if isinstance(rows.schema[name].dataType, StringType)]
 
