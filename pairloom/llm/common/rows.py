@@ -26,9 +26,9 @@ def row_key() -> Column:
     return F.struct(rank.alias("rank"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
+def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
     """The ``key`` and the ``text``, never null, of every row."""
-    return docs.select(row_key().alias("key"), whole_text().alias("text"))
+    return docs.select(row_key().alias("key"), whole_text().alias("text"), *more)
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
