@@ -21,7 +21,9 @@ from pairloom.llm.common.skew import salted_join
 from pairloom.sources.folders import materialize
 
 
-def dedup_lines(docs: DataFrame, window: int = 3, spans_as: str | None = None) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, window: int = 3, drop_emptied: bool = False, spans_as: str | None = None
+) -> DataFrame:
     """Remove every line inside a window of consecutive lines that has occurred earlier.
 
     Lines end at ``\\n`` and are compared without the white space around them. Blank lines do not
@@ -31,10 +33,11 @@ def dedup_lines(docs: DataFrame, window: int = 3, spans_as: str | None = None) -
     Returns every row with all its columns, ``text`` and ``n_chars`` edited. If ``spans_as`` is
     given, the column of that name is set to the removed spans of line numbers.
 
-    Null texts and those with fewer lines than a window stay as they are, and a text that loses
-    every line becomes empty. Texts of any length are read whole. Rows without an id come last,
-    and different texts under one id are ordered by their hash. Rows that repeat both id and text
-    are one document, so each gets the same result. No rows give no rows.
+    Null texts and those with fewer lines than a window stay as they are. A text that loses every
+    line becomes empty, and with ``drop_emptied`` its row goes. Texts of any length are read whole.
+    Rows without an id come last, and different texts under one id are ordered by their hash. Rows
+    that repeat both id and text are one document, so each gets the same result. No rows give no
+    rows.
     """
     if window < 1:
         raise ValueError("a window needs at least one line")
@@ -42,6 +45,8 @@ def dedup_lines(docs: DataFrame, window: int = 3, spans_as: str | None = None) -
     spans = F.col(found)["spans"]
     remaining = F.array_join(without_spans(F.split(whole_text(), "\n"), spans), "\n")
     edited = with_text(joined, spans.isNotNull(), remaining)
+    if drop_emptied:
+        edited = edited.where(spans.isNull() | F.col("text").rlike(r"\S"))
     if spans_as:
         edited = edited.withColumn(spans_as, F.coalesce(spans, F.array()))
     return edited.drop(found)

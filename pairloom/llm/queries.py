@@ -9,9 +9,20 @@ from pyspark.sql import functions as F
 
 from pairloom.llm.common.expressions import covered
 from pairloom.llm.decontamination import find_contamination
+from pairloom.llm.html_text import extract_text
+from pairloom.llm.jaccard_join import find_near_duplicates
+from pairloom.llm.language_model import score_documents, train_language_model
 from pairloom.llm.line_dedup import dedup_lines
+from pairloom.llm.packing import cut_into_pieces, pack
 from pairloom.llm.quality import QualityRules
+from pairloom.llm.substring_dedup import dedup_substrings
+from pairloom.llm.token_counts import count_tokens
+from pairloom.llm.tokenization import Tokenizer
 from pairloom.llm.url_filter import judge_urls, rule_table
+from pairloom.sources.folders import new_work_folder
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKEN_LIMIT = 512
 
 # The verdict, host and path of each URL rule.
 URL_RULES = (
@@ -27,6 +38,39 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability under a model trained on six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = train_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the smallest id among the documents that near copies connect it with."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its text without the paragraphs and passages seen before, and what it lost."""
+    edited = dedup_substrings(read_table(spark, data_dir, "documents"), spans_as="removed_spans")
+    return edited.select(
+        "doc_id",
+        (F.size("removed_spans") > 0).alias("has_repeats"),
+        covered(F.col("removed_spans")).alias("n_removed_bytes"),
+        "removed_spans",
+        "text",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many of its words lie in benchmark passages, and of which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -57,3 +101,29 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = QualityRules().judge(read_table(spark, data_dir, "documents"))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *measures, "base_failed", "kept", "failed_rules")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its visible text, laid out in lines."""
+    return extract_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text")
+
+
+def token_counts(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
+    """Per document: its bytes and tokens, and whether these exceed ``TOKEN_LIMIT``.
+
+    Without a ``cache_dir`` the cache starts empty. Name the same one again to reuse the counts.
+    """
+    docs, tokenizer = read_table(spark, data_dir, "documents"), Tokenizer.named(TOKENIZER_FILE)
+    counts = count_tokens(docs, tokenizer, cache_dir or new_work_folder(spark, "token-cache"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a document: its place in a sequence of 2,048 tokens."""
+    return packing_manifest(read_table(spark, data_dir, "documents"))
+
+
+def packing_manifest(docs: DataFrame) -> DataFrame:
+    """Pack documents, keeping a checksum of each piece's ids in place of the ids."""
+    pieces = cut_into_pieces(docs, Tokenizer.named(TOKENIZER_FILE))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
