@@ -4,18 +4,19 @@ There is no shuffle and no Python on the executors, and the work for a text is l
 length but for one sort of its word windows.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.llm.common.expressions import bind, indices, matches
+from pairloom.llm.common.expressions import bind, matches
 from pairloom.llm.common.rows import unused_name, whole_text
 from pairloom.llm.word_lists import ABUSIVE_WORDS, STOP_WORDS
 
-REPEAT_WINDOW = 8
+_WINDOW_DOUBLINGS = 3
+REPEAT_WINDOW = 2**_WINDOW_DOUBLINGS
 _POSITION_BITS = 31
 
 
@@ -72,7 +73,7 @@ class QualityRules:
 
     - ``n_words``, ``n_lines`` and ``word_chars``, the code points in words;
     - ``n_symbols``, the characters among ``#*$%&|<>``, and ``n_capitals``, the upper-case letters;
-    - ``n_stop_words`` and ``n_abusive_words``, whatever their case or closing punctuation;
+    - ``n_stop_words``, and ``n_abusive_words``, also if capitalised or followed by one of ``.,!``;
     - ``n_dup_lines``, equal to an earlier line, ``n_bullet_lines`` and ``n_ellipsis_lines``;
     - ``n_repeat_words``, the words in any 8-word window that the text has twice or more.
 
@@ -106,7 +107,6 @@ class QualityRules:
             matches(text, r"\S+").alias("words"),
             F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
         )
-        names = list(self._measures(parts))
 
         def measure(bound: Column) -> Column:
             return F.struct(*(v.cast("long").alias(n) for n, v in self._measures(bound).items()))
@@ -114,11 +114,10 @@ class QualityRules:
         def decide(measures: Column) -> Column:
             failed = _broken_rules(self.rules, measures)
             base = _broken_rules([rule for rule in self.rules if rule.base], measures)
-            return F.struct(
-                *(measures[name].alias(name) for name in names),
-                failed.alias("failed_rules"),
-                (F.size(base) > 0).alias("base_failed"),
-                (F.size(failed) == 0).alias("kept"),
+            return (
+                measures.withField("failed_rules", failed)
+                .withField("base_failed", F.size(base) > 0)
+                .withField("kept", F.size(failed) == 0)
             )
 
         return bind(bind(parts, measure), decide)
@@ -127,8 +126,7 @@ class QualityRules:
         text, words, lines = parts["text"], parts["words"], parts["lines"]
 
         def words_among(listed: Collection[str]) -> Column:
-            forms = sorted({f for w in listed for f in (w.lower(), w.capitalize(), w.upper())})
-            return F.size(F.filter(words, lambda word: F.rtrim(word, F.lit(".,;:!?")).isin(forms)))
+            return F.size(F.filter(words, lambda word: word.isin(sorted(listed))))
 
         def lines_like(pattern: str) -> Column:
             return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
@@ -142,12 +140,18 @@ class QualityRules:
             "n_lines": F.size(lines),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_stop_words": words_among(self.stop_words),
-            "n_abusive_words": words_among(self.abusive_words),
+            "n_abusive_words": words_among(_spellings(self.abusive_words)),
             "n_bullet_lines": lines_like(r"^\s*[-*•‣◦]\s"),
             "n_ellipsis_lines": lines_like(r"[.…](?<=\.\.\.|…)\s*$"),
         }
 
 
+def _spellings(words: Collection[str]) -> set[str]:
+    """Listing these is far cheaper than lowering and trimming every word of the corpus."""
+    forms = {form for word in words for form in (word, word.capitalize())}
+    return {form + mark for form in forms for mark in ("", ".", ",", "!")}
+
+
 def _broken_rules(rules: Sequence[Rule], measures: Column) -> Column:
     names = F.array(*(F.when(rule.broken(measures), rule.name) for rule in rules))
     return F.filter(names.cast("array<string>"), lambda name: name.isNotNull())
@@ -159,17 +163,9 @@ def _repeat_words(words: Column) -> Column:
     Sorting the windows' hashes, each packed into one number with its position, finds the few
     windows that may repeat. Sorting the words of those makes the answer exact.
     """
-    position_mask = 2**_POSITION_BITS - 1
-
-    def hashed_windows(hashes: Column) -> Column:
-        def pack(at: Column) -> Column:
-            window = F.xxhash64(F.slice(hashes, at + 1, REPEAT_WINDOW))
-            return F.shiftleft(window, _POSITION_BITS) + at
-
-        return F.transform(indices(F.size(hashes) - REPEAT_WINDOW + 1), pack)
 
     def spell(packed: Column) -> Column:
-        at = packed.bitwiseAND(position_mask).cast("int")
+        at = packed.bitwiseAND(2**_POSITION_BITS - 1).cast("int")
         window = F.concat_ws(" ", F.slice(words, at + 1, REPEAT_WINDOW))
         return F.struct(window.alias("window"), at.alias("at"))
 
@@ -179,20 +175,27 @@ def _repeat_words(words: Column) -> Column:
         )
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    packed = bind(F.transform(words, lambda word: F.xxhash64(word)), hashed_windows)
-    suspects = _with_twin(packed, lambda window: F.shiftright(window, _POSITION_BITS))
-    repeated = _with_twin(F.transform(suspects, spell), lambda suspect: suspect["window"])
+    hashes = words
+    for doubling in range(_WINDOW_DOUBLINGS):
+        hashes = _with_later(hashes, 2**doubling, lambda head, tail: F.xxhash64(head, tail))
+    packed = F.transform(hashes, lambda window, at: F.shiftleft(window, _POSITION_BITS) + at)
+    suspects = _twins(packed, lambda a, b: F.shiftright(a.bitwiseXOR(b), _POSITION_BITS) == 0)
+    spelled = F.transform(F.array_distinct(suspects), spell)
+    repeated = _twins(spelled, lambda a, b: a["window"] == b["window"])
     return bind(F.sort_array(repeated["at"]), count_covered)
 
 
-def _with_twin(items: Column, key) -> Column:
-    """The items whose ``key``, which must lead their sort order, another item has too."""
+def _with_later(items: Column, distance: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each element with the one ``distance`` after it, where there is one."""
+
+    def pairs(bound: Column) -> Column:
+        count = F.greatest(F.size(bound) - distance, F.lit(0))
+        return F.zip_with(F.slice(bound, 1, count), F.slice(bound, distance + 1, count), combine)
 
-    def beside_twin(ordered: Column) -> Column:
-        def has_twin(item: Column, i: Column) -> Column:
-            before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
-            return (key(item) == key(before)) | (key(item) == key(after))
+    return bind(items, pairs)
 
-        return F.filter(ordered, has_twin)
 
-    return bind(F.sort_array(items), beside_twin)
+def _twins(items: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """Both items of every two that are neighbours in sort order and alike."""
+    pairs = _with_later(F.sort_array(items), 1, lambda a, b: F.when(alike(a, b), F.array(a, b)))
+    return F.flatten(F.filter(pairs, lambda pair: pair.isNotNull()))
