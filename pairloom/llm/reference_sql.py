@@ -1,0 +1,65 @@
+"""What the ready-made corpus queries return, in DuckDB's SQL, where SQL can state it."""
+
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL SELECT true, item_id, text FROM benchmark)),
+windows AS (
+    SELECT id AS item_id, least(len(words), 13) AS width,
+        unnest([array_to_string(words[n:n + 12], ' ') FOR n IN range(1, greatest(len(words) - 11, 2))])
+            AS wording
+    FROM texts WHERE is_item AND len(words) > 0),
+runs AS (
+    SELECT id, width, unnest(range(1, len(words) - width + 2)) AS start,
+        unnest([array_to_string(words[n:n + width - 1], ' ')
+            FOR n IN range(1, len(words) - width + 2)]) AS wording
+    FROM texts, (SELECT DISTINCT width FROM windows) WHERE NOT is_item),
+hits AS (
+    SELECT id, count(DISTINCT position) AS n_hit, count(DISTINCT item) AS n_items,
+        string_agg(DISTINCT item, ',' ORDER BY item) AS items
+    FROM (SELECT id, item_id::VARCHAR AS item, unnest(range(start, start + width)) AS position
+        FROM runs JOIN windows USING (width, wording))
+    GROUP BY id)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
+    coalesce(n_items, 0) AS n_items, sha256(coalesce(items, '')) AS items_sha256,
+    coalesce(20 * hits.n_hit >= len(words), false) AS contaminated
+FROM texts LEFT JOIN hits USING (id) WHERE NOT is_item"""
+
+NEAR_DUPLICATE_COMPONENTS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+sets AS MATERIALIZED (
+    SELECT doc_id, list_distinct([array_to_string(words[n + 1:n + 4], ' ')
+        FOR n IN range(greatest(len(words) - 3, least(len(words), 1)))]) AS shingles
+    FROM texts),
+entries AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS MATERIALIZED (
+    SELECT one.doc_id, other.doc_id AS partner
+    FROM entries one JOIN entries other USING (shingle)
+    GROUP BY one.doc_id, other.doc_id, one.size, other.size
+    HAVING 100 * count(*) >= 85 * (one.size + other.size - count(*))),
+reached(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM sets
+    UNION SELECT partner, origin FROM reached JOIN links USING (doc_id))
+SELECT doc_id, len(shingles) AS n_shingles, component_id
+FROM sets JOIN (SELECT doc_id, min(origin) AS component_id FROM reached GROUP BY ALL) USING (doc_id)"""
+
+URL_VERDICTS_SQL = """
+WITH rules(verdict, domain, start) AS (VALUES
+    ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
+    ('allow', 'com', '/fr/'), ('block', 'com', '/de/')),
+parts AS (
+    SELECT page_id,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages)
+SELECT page_id, host, path, domain || start AS rule, coalesce(verdict, 'allow') AS verdict
+FROM parts LEFT JOIN rules ON suffix('.' || host, '.' || domain) AND prefix(path, start)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || start) DESC) = 1"""
