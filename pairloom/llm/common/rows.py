@@ -44,7 +44,8 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]
     key, found = unused_name(docs, "key"), unused_name(docs, "found")
     fields = [name for name in findings.columns if name != "key"]
     packed = findings.select(F.col("key").alias(key), F.struct(*fields).alias(found))
-    return docs.withColumn(key, row_key()).join(packed, key, "left").drop(key), found
+    # Findings grow with the corpus, so they are never broadcast, however few a small one has.
+    return docs.withColumn(key, row_key()).join(packed.hint("merge"), key, "left").drop(key), found
 
 
 def with_text(docs: DataFrame, edited: Column, text: Column) -> DataFrame:

@@ -32,7 +32,7 @@ def salted_join(
     total, largest = counts.agg(F.sum("count"), F.max("count")).first()
     per_salt = max(MIN_ROWS_PER_SALT, (total or 0) // MAX_HOT_KEYS + 1)
     if (largest or 0) <= per_salt:
-        return rows.join(table, list(keys), how)
+        return rows.join(table.hint("merge"), list(keys), how)
 
     needed = F.least(F.ceil(F.col("count") / per_salt), F.lit(shuffle_width(rows.sparkSession)))
     hot = F.broadcast(counts.where(F.col("count") > per_salt).select(*keys, needed.alias("salts")))
@@ -43,4 +43,4 @@ def salted_join(
     copied = table.join(hot, list(keys), "left").withColumn(
         "salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    return dealt.drop("salts").join(copied.drop("salts"), [*keys, "salt"], how).drop("salt")
+    return dealt.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt", "salts")
