@@ -1,12 +1,15 @@
 """What kind of JSON a payload holds.
 
-A payload is strict UTF-8 and only its first JSON value counts. Whatever follows that value is
+Only a payload's first JSON value counts, which has to be strict UTF-8. Whatever bytes follow it are
 ignored, except that a bare number or word has to end at white space or at the payload's end.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pairloom.functions.json_scanner import first_value_shape
+
 # Tokens of the JSON grammar (RFC 8259). Possessive quantifiers keep matching linear in the
 # length of the payload.
 BLANK = r"[ \t\r\n]"
@@ -14,6 +17,24 @@ BLANKS = rf"{BLANK}*+"
 DIGITS = r"(?:0|[1-9][0-9]*+)"
 NUMBER = rf"-?{DIGITS}(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
+# Well-formed UTF-8 (RFC 3629), as a pattern over a text that has one character for each byte.
+_TAIL = r"[\x80-\xBF]"
+_WELL_FORMED = (
+    rf"\A(?:[\x00-\x7F]++|(?:[\xC2-\xDF]|\xE0[\xA0-\xBF]|[\xE1-\xEC\xEE\xEF]{_TAIL}|\xED[\x80-\x9F]"
+    rf"|(?:\xF0[\x90-\xBF]|[\xF1-\xF3]{_TAIL}|\xF4[\x80-\x8F]){_TAIL}){_TAIL})*+"
+)
+
+
+def readable_text(payload: Column) -> Column:
+    """The payload as text, with one replacement character for all from its first invalid byte on.
+
+    A value that ends before that byte is still whole, and any other is cut off.
+    """
+    text = payload.cast("string")
+    start = F.regexp_extract(F.decode(payload.cast("binary"), "ISO-8859-1"), _WELL_FORMED, 0)
+    cut = F.concat(F.encode(start, "ISO-8859-1").cast("string"), F.lit("\N{REPLACEMENT CHARACTER}"))
+    return F.when(F.is_valid_utf8(text), text).otherwise(cut)
+
 
 def bare(token: str) -> str:
     """A pattern for payloads whose first value is the unquoted ``token``."""
@@ -25,28 +46,52 @@ def opens_with(character: str) -> str:
     return rf"\A{BLANKS}\Q{character}\E"
 
 
-def root_type(payload: Column) -> Column:
-    """The JSON type of the first value, or 'invalid' if there is none or it repeats a field."""
-    text = payload.cast("string")
+def json_shape(payload: Column) -> Column:
+    """The ``root_type`` of the first value, and its top-level ``fields`` with ``name`` and ``type``.
 
-    def if_parsed(name: str) -> Column:
-        return F.when(F.try_parse_json(text).isNotNull(), name)
+    The type is 'invalid' if there is no such value or an object in it repeats a field name.
 
-    found = (
-        F.when(~F.is_valid_utf8(text), None)
-        .when(text.rlike(bare(NUMBER)), "number")
-        .when(text.rlike(opens_with("{")), if_parsed("object"))
-        .when(text.rlike(opens_with("[")), if_parsed("array"))
-        .when(text.rlike(opens_with('"')), if_parsed("string"))
+    Spark's parser refuses very long numbers and names and very deep nesting as if they were
+    broken, and cannot say whether invalid UTF-8 lies inside the value or after it. So the
+    containers and strings that it does not accept get a second look without those limits.
+    """
+    text = payload.cast("string")
+    parsed = F.is_valid_utf8(text) & F.try_parse_json(text).isNotNull()
+    doubtful = text.rlike(rf'\A{BLANKS}[{{\["]') & ~parsed
+    kind = (
+        F.when(text.rlike(bare(NUMBER)), "number")
+        .when(text.rlike(opens_with("{")), "object")
+        .when(text.rlike(opens_with("[")), "array")
+        .when(text.rlike(opens_with('"')), "string")
         .when(text.rlike(bare("true|false")), "boolean")
         .when(text.rlike(bare("null")), "null")
+        .otherwise("invalid")
+    )
+    fields = F.transform(
+        F.map_entries(F.from_json(text, "map<string, variant>")),
+        lambda field: F.struct(field["key"].alias("name"), variant_type(field["value"]).alias("type")),
     )
-    return F.coalesce(found, F.lit("invalid"))
+    accepted = F.struct(
+        kind.alias("root_type"), F.when(kind == "object", fields).otherwise(F.array()).alias("fields")
+    )
+    return F.coalesce(_second_look(F.when(doubtful, payload.cast("binary"))), accepted)
+
 
+def _second_look(payload: Column) -> Column:
+    @F.arrow_udf("STRUCT<root_type: STRING, fields: ARRAY<STRUCT<name: STRING, type: STRING>>>")
+    def scan(payloads: pa.Array) -> pa.Array:
+        field = pa.struct({"name": pa.string(), "type": pa.string()})
+        shape = pa.struct({"root_type": pa.string(), "fields": pa.list_(field)})
+        distinct = payloads.dictionary_encode()
+        shapes = [first_value_shape(each.as_py()) for each in distinct.dictionary]
+        return pa.array(shapes, shape).take(distinct.indices)
 
-def object_fields(payload: Column) -> Column:
-    """The top-level fields of a JSON object, as a map from name to variant."""
-    return F.from_json(payload.cast("string"), "map<string, variant>")
+    return scan(payload)
+
+
+def root_type(payload: Column) -> Column:
+    """The JSON type of the first value, or 'invalid'; see :func:`json_shape`."""
+    return json_shape(payload)["root_type"]
 
 
 def variant_type(value: Column) -> Column:

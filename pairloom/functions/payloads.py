@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pairloom.functions.json_values import BLANKS, DIGITS, bare, has_other_fields, root_type
+from pairloom.functions.json_values import BLANKS, DIGITS, bare, json_shape
 
 KEY_PREFIX = "Key "
 
@@ -40,7 +40,6 @@ def event_number(payload: Column) -> Column:
 
     return (
         F.when(_is_plain_decimal(text), text.cast("long"))
-        .when(~F.is_valid_utf8(text), None)
         .when(text.rlike(_FIELD_INTEGER), token(_FIELD_INTEGER).try_cast("long"))
         .when(text.rlike(_BARE_INTEGER), token(_BARE_INTEGER).try_cast("long"))
         .when(text.rlike(_BARE_STRING), _quoted_integer(token(_BARE_STRING)))
@@ -77,10 +76,11 @@ def _truncated_decimal(text: Column) -> Column:
 
 def rejection_reason(payload: Column) -> Column:
     """Why a payload for which :func:`event_number` is null was rejected."""
+    shape = json_shape(payload)
     return (
         F.when(payload.isNull() | (F.octet_length(payload) == 0), "no_payload")
-        .when(root_type(payload) == "invalid", "malformed")
-        .when(has_other_fields(payload.cast("string"), ["num"]), "unknown_field")
+        .when(shape["root_type"] == "invalid", "malformed")
+        .when(F.exists(shape["fields"], lambda field: field["name"] != "num"), "unknown_field")
         .otherwise("bad_value")
     )
 

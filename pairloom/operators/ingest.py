@@ -6,7 +6,7 @@ Everything but :func:`payload_shapes` works on streams as well as on tables.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.functions.json_values import object_fields, root_type, variant_type
+from pairloom.functions.json_values import json_shape
 from pairloom.functions.payloads import event_number, rejection_reason
 from pairloom.operators.fanout import computed_once
 
@@ -53,12 +53,11 @@ def payload_shapes(messages: DataFrame) -> DataFrame:
             F.min("appended_at").alias("first_seen"),
             F.max("appended_at").alias("last_seen"),
         )
-        .withColumn("root_type", root_type(F.col("payload")))
+        .withColumn("shape", json_shape(F.col("payload")))
     )
-    fields = F.when(F.col("root_type") == "object", object_fields(F.col("payload")))
     return (
-        payloads.select("*", F.explode_outer(fields).alias("field_name", "field"))
-        .groupBy("root_type", "field_name", variant_type(F.col("field")).alias("field_type"))
+        payloads.select("*", F.inline_outer("shape.fields").alias("field_name", "field_type"))
+        .groupBy("shape.root_type", "field_name", "field_type")
         .agg(
             F.sum("messages").alias("messages"),
             F.min("first_seen").alias("first_seen"),

@@ -1,12 +1,22 @@
 """JSON messages to and from records of a type that the caller chooses, in tables or streams."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
-
-from pairloom.functions.json_values import has_other_fields, opens_with
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
+
+from pairloom.functions.json_values import has_other_fields, opens_with, readable_text
 from pairloom.operators.fanout import computed_once
 
 _UNPARSED = "_unparsed"
@@ -28,24 +38,24 @@ def decode_records(messages: DataFrame, record_type: StructType | str) -> DataFr
     """Add ``record`` and ``error`` to each message; exactly one of the two is null.
 
     A ``payload`` decodes if its first JSON value is an object whose fields all belong to
-    ``record_type``, at any depth, and fit their types. A missing field is null, and of a repeated
-    field the last counts. The errors are 'no_payload', 'not_an_object', 'malformed',
-    'unknown_field' and 'bad_value'.
+    ``record_type``, at any depth, and fit their types. A string field takes any scalar as its
+    text, but no object or array. A missing field is null, and of a repeated field the last counts.
+    The errors are 'no_payload', 'not_an_object', 'malformed', 'unknown_field' and 'bad_value'.
     """
     if isinstance(record_type, str):
         record_type = StructType.fromDDL(record_type)
-    text = F.col("payload").cast("string")
+    text = readable_text(F.col("payload"))
     parse_type = StructType([*record_type, StructField(_UNPARSED, StringType())])
     parsed, names = F.col("record"), record_type.names
     # Each member has a colon. If the parsed fields explain them all, a second parse is needless.
     colons = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(":")))
     filled = F.array_size(F.array_remove(F.array(*(parsed[n].isNull() for n in names)), True))
+    container_as_text = _has_container_as_text(text, parsed, record_type)
     error = (
         F.when(text.isNull() | (text == ""), "no_payload")
-        .when(~F.is_valid_utf8(text), "malformed")
         .when(~text.rlike(opens_with("{")), "not_an_object")
         .when((colons > filled) & _has_unknown_field(text, record_type), "unknown_field")
-        .when(parsed[_UNPARSED].isNull(), None)
+        .when(parsed[_UNPARSED].isNull(), F.when(container_as_text, "bad_value"))
         .when(F.json_object_keys(text).isNull(), "malformed")
         .otherwise("bad_value")
     )
@@ -73,6 +83,50 @@ def _has_unknown_field(text: Column, data_type: StructType | ArrayType | MapType
     return F.exists(items, lambda item: _has_unknown_field(item, item_type))
 
 
+def _has_container_as_text(text: Column, parsed: Column, record_type: StructType) -> Column:
+    """Whether ``from_json`` has filled a string field with the text of an object or array.
+
+    Only where a string starts like one is the payload parsed again, to see what was really there.
+    """
+
+    def opens_container(value: Column) -> Column:
+        return value.startswith("{") | value.startswith("[")
+
+    as_variants = F.from_json(text, _strings_as_variants(record_type))
+    return _any_string(parsed, record_type, opens_container) & _any_string(
+        as_variants, record_type, lambda value: opens_container(F.to_json(value))
+    )
+
+
+def _any_string(value: Column, data_type: DataType, test: Callable[[Column], Column]) -> Column:
+    """Whether ``test`` holds at any place in ``value`` where ``data_type`` has a string."""
+    match data_type:
+        case StringType():
+            return test(value)
+        case ArrayType():
+            return F.exists(value, lambda item: _any_string(item, data_type.elementType, test))
+        case MapType():
+            return _any_string(F.map_values(value), ArrayType(data_type.valueType), test)
+        case StructType():
+            tests = (_any_string(value[field.name], field.dataType, test) for field in data_type)
+            return reduce(or_, tests, F.lit(False))
+    return F.lit(False)
+
+
+def _strings_as_variants(data_type: DataType) -> DataType:
+    match data_type:
+        case StringType():
+            return VariantType()
+        case ArrayType():
+            return ArrayType(_strings_as_variants(data_type.elementType))
+        case MapType():
+            return MapType(data_type.keyType, _strings_as_variants(data_type.valueType))
+        case StructType():
+            fields = (StructField(f.name, _strings_as_variants(f.dataType)) for f in data_type)
+            return StructType(list(fields))
+    return data_type
+
+
 def _holds_records(data_type: DataType) -> bool:
     if isinstance(data_type, ArrayType):
         return _holds_records(data_type.elementType)

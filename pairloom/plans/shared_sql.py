@@ -21,6 +21,13 @@ def _container(value: str) -> str:
 _NESTED = _container(f"(?:{_SCALAR}|{_container(f'(?:{_SCALAR}|{_container(_SCALAR)})')})")
 
 
+# The payload up to its first byte that is not well-formed UTF-8 (RFC 3629).
+_TAIL = "[89AB][0-9A-F]"
+_READABLE_TEXT = f"""coalesce(try(decode(payload)), decode(unhex(regexp_extract(hex(payload),
+    '^(?:[0-7].|(?:C[2-9A-F]|D.|E0[AB].|E[1-9A-CEF]{_TAIL}|ED[89].'
+    || '|(?:F0[9AB].|F[1-3]{_TAIL}|F48.){_TAIL}){_TAIL})*'))) || '~')"""
+
+
 def with_event_number(source: str) -> str:
     """The rows of ``source`` with ``num``, the decoded number or null."""
     return rf"""
@@ -30,7 +37,7 @@ def with_event_number(source: str) -> str:
         WHEN regexp_matches(token, '[eE]') THEN try_cast(trunc(token::DOUBLE) AS BIGINT)
         ELSE try_cast(split_part(token, '.', 1) AS BIGINT) END AS num
     FROM (
-        SELECT *, try(decode(payload)) AS text,
+        SELECT *, {_READABLE_TEXT} AS text,
             regexp_extract(
                 text,
                 '^{_BLANKS}\{{{_BLANKS}({_STRING}){_BLANKS}:{_BLANKS}({_SCALAR}){_BLANKS}\}}',
@@ -53,7 +60,7 @@ def with_first_value(source: str) -> str:
         WHEN len(json_keys(token)) = len(list_distinct(json_keys(token))) THEN token END AS value
     FROM (
         SELECT *, trim(regexp_extract(
-            try(decode(payload)),
+            {_READABLE_TEXT},
             '^{_BLANKS}({_NESTED}|{_STRING}|{_SCALAR}(?:[ \t\r\n]|$))', 1), e' \t\r\n') AS token
         FROM {source})"""
 

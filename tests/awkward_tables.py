@@ -18,6 +18,8 @@ EVENT_PAYLOADS = {
     b" \t\r\n7\n": 7,
     b"7 8": 7,
     b"7 abc": 7,
+    b"7 \xff": 7,
+    b'{"num":7}\xe2\x82': 7,
     b"9223372036854775807": LONG_MAX,
     b"-9223372036854775808": LONG_MIN,
     b'"7"': 7,
@@ -47,7 +49,7 @@ REJECTED_PAYLOADS = {
         *(b" \n", b"007", b"+7", b"-", b"7.", b"7abc", b"7,5", b"7\x00", b"NaN", b"true,"),
         *(b"{'num':7}", b'{"num":7', b'{"num":7,}', b'{"num":07}', b'{"num":1,"num":2}'),
         *(b"\xef\xbb\xbf7", b"\xff\xfe", b'"\xff"', b'"\t7"', "\N{FULLWIDTH DIGIT TWO}".encode()),
-        *(b"aB3dE5gH7jK9mN1pQ2rS", b"line one\nline two " * 2000),
+        *(b"7\xff", b'{"\xff":7}', b"aB3dE5gH7jK9mN1pQ2rS", b"line one\nline two " * 2000),
     ],
     "unknown_field": [
         *(b'{"num":7,"x":1}', b'{"NUM":7}', b'{"":null}', b'{"a":{"num":[1]},"b":true,"c":"1"}'),
@@ -57,7 +59,7 @@ REJECTED_PAYLOADS = {
         *(b"null", b"true", b"7.0", b"7.5", b"8e0", b"[7]", b'""', b'"x"', b'"7.0"', b'"\\t7"'),
         *(b"9223372036854775808", b"12345678901234567890", b'"9223372036854775808"'),
         *(b'{"num":true}', b'{"num":[7]}', b'{"num":"x"}', b'{"num":" "}', b'{"num":"7.9"}'),
-        *(b'{"num":1e19}', b'{"num":9223372036854775808}'),
+        *(b'["\xc3\xa9"]\xff', b"null \xff", b'{"num":1e19}', b'{"num":9223372036854775808}'),
     ],
 }
 PAIR_PAYLOADS = [

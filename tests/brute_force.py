@@ -25,8 +25,9 @@ def first_value(payload):
 
     decoder = json.JSONDecoder(parse_float=exact, parse_constant=refuse, object_pairs_hook=Members)
     try:
-        text = (payload or b"").decode().lstrip(" \t\r\n")
+        text = (payload or b"").decode(errors="surrogateescape").lstrip(" \t\r\n")
         value, end = decoder.raw_decode(text)
+        text[:end].encode()
     except ValueError:
         return INVALID
     return value if text[0] in '{["' or text[end : end + 1] in " \t\r\n" else INVALID

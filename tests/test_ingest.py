@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from pairloom.functions.json_scanner import first_value_shape
 from pairloom.functions.json_values import root_type
 from pairloom.functions.payloads import key_counter, misformatted_number, numbered_key, outline
 from pairloom.operators.ingest import (
@@ -62,8 +63,54 @@ def test_hostile_payloads_do_not_fail_the_job(spark):
     }
     messages = raw_frame(spark, numbers)
     assert_rows(decode_events(messages).select("payload", "num"), list(numbers.items()))
-    assert explained_dead_letters(messages).where("reason IS NOT NULL").count() == 4
-    assert payload_shapes(messages).count() > 0
+    reasons = [(0, "bad_value"), (4, "bad_value"), (5, "malformed"), (6, "unknown_field")]
+    assert_rows(explained_dead_letters(messages).select("msg_offset", "reason"), reasons)
+    assert_rows(
+        payload_shapes(messages).drop("first_seen", "last_seen"),
+        [
+            ("object", "num", "number", 4),
+            ("object", "?", "number", 1),
+            ("object", "?", "object", 1),
+            ("number", None, None, 1),
+            ("invalid", None, None, 1),
+        ],
+    )
+
+
+def test_size_and_depth_do_not_make_valid_json_malformed(spark):
+    digits, name, nested = b"1" * 1001, "n" * 50_001, b"[" * 1001 + b"%b" + b"]" * 1001
+    reasons = {
+        b'{"num":%b}' % digits: "bad_value",
+        b'{"x":%b}' % digits: "unknown_field",
+        b'{"num":%b}' % (nested % b""): "bad_value",
+        b'{"%b":null}' % name.encode(): "unknown_field",
+        nested % b'{"a":1}': "bad_value",
+        nested % b'{"a":1,"\\u0061":2}': "malformed",
+        nested % b"1,": "malformed",
+    }
+    messages = raw_frame(spark, [*reasons, b'{"num":7.%b}' % digits])
+    assert_rows(explained_dead_letters(messages).select("payload", "reason"), list(reasons.items()))
+    assert_rows(
+        payload_shapes(messages).drop("first_seen", "last_seen"),
+        [
+            ("object", "num", "number", 2),
+            ("object", "x", "number", 1),
+            ("object", "num", "array", 1),
+            ("object", name, "null", 1),
+            ("array", None, None, 1),
+            ("invalid", None, None, 2),
+        ],
+    )
+
+
+def test_the_scanner_without_limits_agrees_with_a_json_parser(rng):
+    seeds = [b'{"a":[1,{"b":null},[]],"c":{}}', b'[true,"\\n",-1.5e3]', *ODD_PAYLOADS]
+    for payload in mutations(rng, seeds, 30_000) + mutations(rng, seeds[:2], 10_000):
+        if payload.startswith((b"{", b"[", b'"')):
+            value = brute_force.first_value(payload)
+            kind = brute_force.json_type(value)
+            fields = [(k, brute_force.json_type(v)) for k, v in value] if kind == "object" else []
+            assert first_value_shape(payload) == (kind, fields)
 
 
 def test_census_counts_an_object_under_each_of_its_fields(spark):
