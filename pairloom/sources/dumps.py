@@ -12,13 +12,29 @@ def dump(rows: DataFrame, path: str) -> None:
 
 
 def restore(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Load a dump. A line that does not fit ``schema`` fails the query instead of being dropped."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    """Load a dump, one row per line.
+
+    A line that is not exactly one object of ``schema`` fails the query with its file, its fault
+    and its text. :func:`unfit_lines` lists them all.
+    """
+    report = F.concat_ws(": ", F.lit("a line does not fit the schema"), "file", "error", "payload")
+    fits = F.when(F.col("error").isNull(), True).otherwise(F.raise_error(report))
+    return _decoded_lines(spark, path, schema).where(fits).select("record.*")
 
 
 def unfit_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Each line that does not fit ``schema`` or has further fields, with its file and error."""
+    """Each line that :func:`restore` would refuse, with its file and error."""
+    return split_records(_decoded_lines(spark, path, schema))[1]
+
+
+def _decoded_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("payload")
     )
-    return split_records(decode_records(lines, schema))[1]
+    # Decoding ignores what follows the first value, which here could be a second row.
+    line = F.rtrim("payload")
+    single = (F.instr(line, "}") == F.length(line)) | (
+        line.endswith("}") & (F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2)
+    )
+    error = F.coalesce("error", F.when(single, None).otherwise("trailing_text"))
+    return decode_records(lines, schema).withColumn("error", error)

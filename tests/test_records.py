@@ -61,6 +61,16 @@ def test_errors_name_the_fault_at_any_depth(spark):
     assert_rows(decoded.select("payload", "error"), list(errors.items()))
 
 
+def test_a_string_field_takes_no_object_or_array_at_any_depth(spark):
+    record_type = "s STRING, r STRUCT<s: STRING>, a ARRAY<STRING>, m MAP<STRING, ARRAY<STRING>>"
+    fitting = [b'{"s":"{\\"a\\":1}","r":{"s":"[1]"},"a":["[",null],"m":{"k":["{}"]}}', b'{"s":1}']
+    unfit = [b'{"s":{"a":1}}', b'{"s":[1]}', b'{"r":{"s":{}}}', b'{"a":["x",[]]}']
+    unfit.append(b'{"s":"[","m":{"k":[{}]}}')
+    decoded = decode_records(raw_frame(spark, fitting + unfit), record_type)
+    expected = [(payload, None) for payload in fitting] + [(p, "bad_value") for p in unfit]
+    assert_rows(decoded.select("payload", "error"), expected)
+
+
 def test_encoding_is_compact_and_keeps_nulls(spark):
     text = '"\\/\b\t\n\f\r\x1f\N{ROCKET}'
     rows = frame(spark, "n BIGINT, text STRING", [(None, text), (-1, None)])
@@ -90,9 +100,15 @@ def test_dump_is_standard_json_and_restores_exactly(spark, folder):
     assert_rows(dumps.restore(spark, f"{folder}/dump", DUMPED), rows)
 
 
-def test_lines_that_do_not_fit_are_reported(spark, folder):
-    bad_lines = ['{"n":"one"}', '{"data":"%%%"}', '{"at":"noon"}', '{"m":1}', '{"n":']
-    Path(folder, "part.json").write_text("\n".join(['{"n":1}', *bad_lines]))
-    assert_rows(dumps.unfit_lines(spark, folder, DUMPED).select("payload"), zip(bad_lines))
-    with pytest.raises(Exception, match="part.json"):
-        dumps.restore(spark, folder, DUMPED).collect()
+@pytest.mark.parametrize(
+    "line",
+    [
+        *('{"n":"one"}', '{"data":"%%%"}', '{"at":"noon"}', '{"m":1}', '{"n":1,"m":1}', '{"n":'),
+        *("[]", '[{"n":1},{"n":2}]', '{"n":1}{"n":2}', "null", ""),
+    ],
+)
+def test_each_line_that_does_not_fit_is_reported(spark, folder, line):
+    Path(folder, "part.json").write_text(f'{{"n":1}}\n{line}\n')
+    assert_rows(dumps.unfit_lines(spark, folder, DUMPED).select("payload"), [(line,)])
+    with pytest.raises(Exception, match="does not fit the schema.*part.json"):
+        dumps.restore(spark, folder, DUMPED).count()
