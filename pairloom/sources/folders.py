@@ -2,7 +2,7 @@
 
 Output is first written to a hidden staging folder and then renamed into place, so readers see all
 of it or none of it. That takes a file system that renames folders atomically, such as HDFS, a
-POSIX mount or an object store with a hierarchical namespace. Nothing here overwrites a path.
+POSIX mount or an object store with a hierarchical namespace. No data is ever overwritten.
 """
 
 import json
@@ -146,7 +146,7 @@ def pin_settings(spark: SparkSession, folder: str, **settings: object) -> str:
     path = f"{folder}/_settings.json"
     if not exists(spark, path):
         write_text(spark, path, json.dumps({"id": uuid.uuid4().hex, "settings": settings}))
-    pinned = json.loads(_read_text(spark, path))
+    pinned = json.loads(read_text(spark, path))
     if pinned["settings"] != settings:
         raise ValueError(f"{folder} was written with {pinned['settings']}, not with {settings}")
     return pinned["id"]
@@ -155,16 +155,25 @@ def pin_settings(spark: SparkSession, folder: str, **settings: object) -> str:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file, all or nothing."""
     staged = _staging_path(posixpath.dirname(path))
-    files, target = _resolve(spark, staged)
-    stream = files.create(target, False)
+    _create_file(spark, staged, text, replace=False)
+    _move_into_place(spark, staged, path)
+
+
+def write_hint(spark: SparkSession, path: str, text: str) -> None:
+    """Create or update a small file whose readers can do without it, should they find it torn."""
+    _create_file(spark, path, text, replace=True)
+
+
+def _create_file(spark: SparkSession, path: str, text: str, replace: bool) -> None:
+    files, target = _resolve(spark, path)
+    stream = files.create(target, replace)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    _move_into_place(spark, staged, path)
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
+def read_text(spark: SparkSession, path: str) -> str:
     files, target = _resolve(spark, path)
     stream = files.open(target)
     try:

@@ -4,20 +4,15 @@ Each store has one writer at a time and any number of readers.
 """
 
 from collections.abc import Iterable, Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pairloom.session import broadcast_if_small, in_even_files, no_rows
-from pairloom.sources.folders import (
-    child_names,
-    exists,
-    route_once,
-    unescape_partitions,
-    write_once,
-    write_text,
-)
+from pairloom.sources.batches import BatchIndex
+from pairloom.sources.folders import exists, route_once, unescape_partitions, write_once, write_text
 
 
 class AppendLog:
@@ -30,23 +25,27 @@ class AppendLog:
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
+        self.batches = BatchIndex(spark, path)
 
     def folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id}"
+        return self.batches.entry(batch_id)
 
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        """The stored batches, or those ``before`` a given one, in rising order."""
-        return _batch_ids(self.spark, self.path, before)
+    def batch_ids(self) -> list[int]:
+        """All stored batches in rising order. Unlike the other methods, this lists the folder."""
+        return self.batches.listed()
 
     def next_batch_id(self) -> int:
-        return max(self.batch_ids(), default=-1) + 1
+        last = self.batches.last()
+        return 0 if last is None else last + 1
 
     def has(self, batch_id: int) -> bool:
-        return exists(self.spark, self.folder(batch_id))
+        return self.batches.has(batch_id)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as the given batch, unless that batch is stored already."""
-        write_once(rows, self.folder(batch_id), self.partition_by)
+        if not self.has(batch_id):
+            self.batches.announce(batch_id)
+            write_once(rows, self.folder(batch_id), self.partition_by)
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their number in a ``batch`` column."""
@@ -66,20 +65,25 @@ class RoutedLogs:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._complete = BatchIndex(spark, f"{path}/_complete")
 
     def __getitem__(self, output: str) -> AppendLog:
-        return AppendLog(self.spark, f"{self.path}/output={output}", self.schema)
+        return self.narrowed(output, self.schema)
+
+    def narrowed(self, output: str, schema: str) -> AppendLog:
+        """One of the logs, read with just the columns that it fills."""
+        return AppendLog(self.spark, f"{self.path}/output={output}", schema)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch in every log that lacks it, then mark the batch as complete."""
-        marker = f"{self.path}/_complete/batch={batch_id}"
-        if not exists(self.spark, marker):
+        if not self._complete.has(batch_id):
             route_once(rows, "output", self.path, f"batch={batch_id}")
-            write_text(self.spark, marker, "")
+            self._complete.announce(batch_id)
+            write_text(self.spark, self._complete.entry(batch_id), "")
 
     def last_batch_id(self, before: int | None = None) -> int | None:
         """The latest complete batch, or the latest ``before`` a given one."""
-        return max(_batch_ids(self.spark, f"{self.path}/_complete", before), default=None)
+        return self._complete.last(before)
 
 
 class KeyedTable:
@@ -152,14 +156,10 @@ class KeyedTable:
 
     def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest snapshot before a batch, if there is one, and the changes on top of it."""
-        snapshot = self.snapshots.batch_ids(before)[-1:]
-        changes = self.changes.batch_ids(before)
-        return snapshot, [n for n in changes if not snapshot or n > snapshot[0]]
-
-
-def _batch_ids(spark: SparkSession, folder: str, before: int | None) -> list[int]:
-    found = (int(name.removeprefix("batch=")) for name in child_names(spark, folder, "batch="))
-    return sorted(n for n in found if before is None or n < before)
+        snapshot, changes = self.snapshots.batches.last(before), self.changes.batches
+        if snapshot is None:
+            return [], list(changes.latest_first(before))
+        return [snapshot], list(takewhile(lambda n: n > snapshot, changes.latest_first(before)))
 
 
 def column_names(schema: str) -> list[str]:

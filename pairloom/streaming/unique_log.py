@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.operators.ingest import POSITION
-from pairloom.session import cached
+from pairloom.session import cached, in_even_files
 from pairloom.sources.stores import AppendLog, KeyedTable
 
 PAGE_BITS = 12
@@ -45,7 +45,8 @@ class UniqueLog:
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Append the rows that are not stored yet, and return them."""
         if not self.rows.has(batch_id):
-            self.rows.append(self._unseen(batch, batch_id), batch_id)
+            unseen, folders = self._unseen(batch, batch_id), self.rows.partition_by
+            self.rows.append(in_even_files(unseen, *folders) if folders else unseen, batch_id)
         fresh = self.rows.read([batch_id])
         pages = fresh.groupBy(self.page.alias("page"), F.col("batch").alias("holder")).count()
         self.index.upsert(pages, batch_id)
@@ -53,7 +54,7 @@ class UniqueLog:
 
     def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         rows = batch.distinct()
-        if not self.rows.batch_ids():
+        if self.rows.batches.last() is None:
             return rows
         with cached(batch.select(self.page.alias("page")).distinct()) as pages:
             overlaps = self.index.read(before=batch_id, matching=pages)

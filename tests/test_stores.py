@@ -4,9 +4,12 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from pairloom.sources import batches
 from pairloom.sources.folders import new_work_folder, pin_settings, write_new
 from pairloom.sources.stores import AppendLog, KeyedTable, RoutedLogs
+from pairloom.streaming.unique_log import UniqueLog
 from tests.awkward_tables import NAMES
 from tests.helpers import assert_rows, frame
 
@@ -60,6 +63,50 @@ def test_a_keyed_table_equals_a_dictionary_at_every_version(spark, folder):
     assert_rows(table.read(before=5), list(versions[-2].items()))
 
 
+def test_a_batch_costs_the_same_after_thousands_of_others(spark, folder, monkeypatch):
+    table = KeyedTable(spark, f"{folder}/table", "key BIGINT", "value BIGINT")
+    logs = RoutedLogs(spark, f"{folder}/logs", ENTRY)
+    unique = UniqueLog(spark, f"{folder}/unique", ENTRY, identity=["key"], page=F.col("key"))
+    for path in (table.changes.path, table.snapshots.path, f"{logs.path}/_complete", unique.rows.path):
+        for batch_id in range(2000):
+            Path(path, f"batch={batch_id}").mkdir(parents=True)
+
+    def run_batch(batch_id):
+        rows = frame(spark, ENTRY, [(1, 5)])
+        table.add(rows, batch_id)
+        logs.append(rows.withColumn("output", F.lit("all")), batch_id)
+        return unique.admit(rows, batch_id).count(), logs.last_batch_id()
+
+    assert run_batch(2000) == (1, 2000)
+    table.compact(2000)
+    listed, probed = [], []
+    monkeypatch.setattr(batches, "child_names", recording(batches.child_names, listed))
+    monkeypatch.setattr(batches, "exists", recording(batches.exists, probed))
+    assert run_batch(2001) == (0, 2001)
+    assert_rows(table.read(), [(1, 10)])
+    assert not any(listed) and len(probed) < 60
+
+
+def recording(function, results):
+    def call(*arguments):
+        results.append(function(*arguments))
+        return results[-1]
+
+    return call
+
+
+def test_batches_are_found_beyond_the_index_and_without_it(spark, folder):
+    index = batches.BatchIndex(spark, folder)
+    for batch_id in range(0, 200, 2):
+        Path(index.entry(batch_id)).mkdir()
+    index.announce(200)
+    assert list(index.latest_first()) == list(range(198, -1, -2))
+    assert (index.last(before=11), index.last(before=0)) == (10, None)
+    # The damage is made up for the test.
+    Path(folder, "_recent.json").write_text("[1, 2")
+    assert index.last() == 198
+
+
 def test_adding_a_batch_twice_counts_it_once(spark, folder):
     table = KeyedTable(spark, folder, "key BIGINT", "value BIGINT")
     for batch_id in (0, 1, 1):
