@@ -23,8 +23,9 @@ class LateMessages(StreamJob):
     """Separates the records that a watermark per partition would treat as late from the others.
 
     A record is late if its ``created_at`` lies more than ``tolerance`` behind the *mark*, the
-    greatest ``created_at`` at a smaller offset. Each partition has to be read in offset order, so a
-    record that is not past the saved offset is a redelivery and is skipped.
+    greatest ``created_at`` at a smaller offset. Copies of a record count once, however late they
+    come. From batch to batch a partition's new offsets have to rise: an unseen record below the
+    saved offset could change verdicts that are already written, so it stops the job.
     """
 
     def __init__(
@@ -38,6 +39,7 @@ class LateMessages(StreamJob):
         self.tolerance = tolerance
         self.columns = column_names(schema)
         self.outputs = RoutedLogs(spark, f"{folder}/records", f"{schema}, behind_micros BIGINT")
+        self.seen = UniqueLog(spark, f"{folder}/seen", "partition_id BIGINT, msg_offset BIGINT")
         self.marks = KeyedTable(
             spark, f"{folder}/marks", "partition_id BIGINT", "reached BIGINT, mark TIMESTAMP_NTZ"
         )
@@ -47,6 +49,9 @@ class LateMessages(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         saved = self.marks.read(before=batch_id)
+        unseen = self.seen.admit(batch.select(*POSITION), batch_id)
+        if batch_id > 0:
+            self._check_order(unseen, saved)
         tracked = {"reached": F.col("msg_offset"), "mark": F.col("created_at")}
         records = with_blocks(batch, "msg_offset").distinct()
         behind = micros_between(F.col("created_at"), F.col("mark"))
@@ -64,6 +69,15 @@ class LateMessages(StreamJob):
             lambda: self.marks.upsert(marks, batch_id),
         )
 
+    @staticmethod
+    def _check_order(unseen: DataFrame, saved: DataFrame) -> None:
+        starts = unseen.groupBy("partition_id").agg(F.min("msg_offset").alias("first_offset"))
+        if stray := starts.join(saved, "partition_id").where("first_offset <= reached").first():
+            raise ValueError(
+                f"partition {stray.partition_id}: offset {stray.first_offset}"
+                f" came after {stray.reached}"
+            )
+
 
 class DeadLetterAlerts(LiveTable):
     """A live table of the share of dead letters in ten-minute windows that slide by five minutes.

@@ -168,6 +168,17 @@ def test_the_archive_compares_a_batch_only_with_those_that_it_overlaps(spark, fo
     assert_rows(archive.records.read([2]).select("msg_offset"), [(2,)])
 
 
+def test_an_unseen_lower_offset_stops_the_job_while_a_copy_counts_once(spark, folder):
+    feed, job = Feed(spark, f"{folder}/feed"), LateMessages(spark, folder)
+    job.catch_up(feed.add(raw_rows([b"1", b"2"], first_offset=10)))
+    job.catch_up(feed.add(raw_rows([b"1", b"2", b"3"], first_offset=10)))
+    assert_rows(job.outputs["on_time"].read().select("msg_offset"), [(10,), (11,), (12,)])
+    with pytest.raises(StreamingQueryException, match="offset 0 came after 12"):
+        job.catch_up(feed.add(raw_rows([b"4", b"5"])))
+    with pytest.raises(StreamingQueryException, match="offset 0 came after 12"):
+        job.catch_up(feed.stream())
+
+
 def test_a_late_record_joins_two_sessions(spark, folder):
     feed = Feed(spark, f"{folder}/feed")
     steps = [([0, 10, 30], [(0, 0), (10, 10), (30, 30)]), ([5, 25], [(0, 10), (25, 30)])]
