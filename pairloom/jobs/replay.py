@@ -1,7 +1,5 @@
 """Reprocess a stored raw topic in one batch run."""
 
-import hashlib
-
 from pyspark.sql import SparkSession
 
 from pairloom.jobs.outputs import Outputs
@@ -17,11 +15,11 @@ def replay(spark: SparkSession, pair_sum: int, source: FolderTopic, outputs: Out
     """Read all of ``source`` once, and write its pairs and dead letters to two folder topics.
 
     Running the same replay again only completes what is missing. Outputs that were written under
-    another sum or from other files are refused instead of being mixed up or overwritten.
+    another sum, or before a source file was added, removed or rewritten, are refused instead of
+    being mixed up or overwritten.
     """
     check_pair_sum(pair_sum)
-    messages = source.read(spark)
-    files = hashlib.sha256("\n".join(sorted(messages.inputFiles())).encode()).hexdigest()
+    messages, files = source.read(spark), source.fingerprint(spark)
     for output in (outputs.pairs, outputs.dead_letters):
         pin_settings(spark, output.path, pair_sum=pair_sum, source_files=files)
     with cached(tally_payloads(messages)) as tally:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.functions.arithmetic import from_epoch_micros
-from pairloom.session import no_rows
+from pairloom.session import in_even_files, no_rows
 from pairloom.sources.folders import (
     exists,
     route_once,
@@ -65,6 +65,11 @@ class FolderTopic:
     def published(self, spark: SparkSession) -> DataFrame:
         return self.read(spark) if exists(spark, self.path) else no_rows(spark, MESSAGE)
 
+    def fingerprint(self, spark: SparkSession) -> int | None:
+        """A number that changes with the name, size or modification time of any file."""
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.path)
+        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
 
 @dataclass(frozen=True)
 class FolderBroker:
@@ -78,7 +83,7 @@ class FolderBroker:
 
     def publish(self, messages: DataFrame, label: str) -> None:
         """Append each message to the topic that its ``topic`` column names."""
-        route_once(messages, "topic", self.root, f"batch={label}")
+        route_once(in_even_files(messages, "topic"), "topic", self.root, f"batch={label}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages of all topics, with a ``topic`` column."""

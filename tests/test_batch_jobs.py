@@ -48,6 +48,17 @@ def test_a_second_replay_leaves_the_same_outputs(spark, folder):
         replay(spark, 12, source, outputs)
 
 
+def test_a_replay_notices_a_source_rewritten_under_the_same_name(spark, folder):
+    feed = Feed(spark, f"{folder}/raw")
+    feed.add(raw_rows([b"3", b"9"]))
+    source, outputs = FolderTopic(f"{folder}/raw"), Outputs.in_folder(folder)
+    replay(spark, 12, source, outputs)
+    feed.files = 0
+    feed.add(raw_rows([b"4", b"8"]))
+    with pytest.raises(ValueError, match="was written with"):
+        replay(spark, 12, source, outputs)
+
+
 def test_daily_runs_read_only_their_day_and_carry_leftovers(spark, folder):
     rows = raw_rows([b"3", JUNK]) + raw_rows([b"9"], 2, appended_at=minute(2 * 24 * 60))
     archive = TopicArchive(spark, f"{folder}/archive")
