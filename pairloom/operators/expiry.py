@@ -4,8 +4,13 @@ Events are taken in ``seq`` order. When one comes, every waiting event of its ke
 than ``patience`` before it expires. Then it pairs with the oldest remaining partner, or waits.
 
 Each outcome depends on the ones before, so an ordinary key is followed event by event in one task.
-A hot key instead gets the same outcomes from running aggregates that use the whole cluster. That
-needs arrival times that never go back; a hot key whose times do is followed like an ordinary one.
+A hot key instead gets its pairs from running aggregates that use the whole cluster.
+
+Those aggregates need deadlines in ``seq`` order, so they make a guess: that an event whose arrival
+time goes back may wait as long as the one before it. The guess is then checked against the true
+times. It is exact up to the first event that it pairs with an overdue partner, and the key is
+spread again from there. Backward times that change no pair therefore cost nothing, however many
+they are. Only after ``max_passes`` wrong guesses is the rest of a key followed in one task.
 """
 
 from datetime import timedelta
@@ -20,22 +25,27 @@ from pairloom.operators import waiting_line
 from pairloom.operators.lineage import trace
 from pairloom.operators.matching import JOB_KEY
 from pairloom.operators.scans import preceding_flag, preceding_max, running_sums, with_blocks
-from pairloom.session import shuffle_width
+from pairloom.operators.totals import stack
+from pairloom.session import broadcast_if_small, shuffle_width
 from pairloom.sources.folders import materialize
 
 EVENT_COLUMNS = [*JOB_KEY, "seq", "num", "at"]
 OUTCOME = ", ".join(f"{name} BIGINT" for name in EVENT_COLUMNS) + ", partner_seq BIGINT"
-# Spreading a key costs several times the work, which pays off only for a very large one.
-MIN_HOT_KEY_EVENTS = 10_000_000
+# Spreading a key costs several times the work, which pays off only for a large one.
+MIN_HOT_KEY_EVENTS = 2_000_000
+MAX_PASSES = 16
 
 
 def expiring_outcomes(
-    taken: DataFrame, patience: timedelta, hot_key_events: int | None = None
+    taken: DataFrame,
+    patience: timedelta,
+    hot_key_events: int | None = None,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """Add each event's ``partner_seq`` and ``outcome``: 'paired', 'expired' or 'waiting'.
 
     ``taken`` has the :data:`EVENT_COLUMNS`, of which ``at`` is the arrival in microseconds. A key
-    is hot above ``hot_key_events``; by default, if it is very large and twice a task's fair share.
+    is hot above ``hot_key_events``; by default, if it is large and twice a task's fair share.
     """
     micros = patience // MICROSECOND
     taken = taken.select(*EVENT_COLUMNS)
@@ -45,11 +55,17 @@ def expiring_outcomes(
         hot_key_events = max(MIN_HOT_KEY_EVENTS, 2 * total // shuffle_width(taken.sparkSession))
     if largest <= hot_key_events:
         return _follow_each_key(taken, micros)
-    hot_keys = materialize(sizes.where(F.col("count") > hot_key_events), "hot_keys")
-    steady_keys = materialize(_with_steady_clock(hot_keys, taken), "steady_keys")
-    ordinary = _follow_each_key(taken.join(steady_keys, JOB_KEY, "left_anti"), micros)
-    hot = _spread_over_cluster(taken.join(steady_keys, JOB_KEY, "left_semi"), micros)
-    return ordinary.unionByName(hot)
+
+    hot_keys = broadcast_if_small(materialize(sizes.where(F.col("count") > hot_key_events), "hot"))
+    pending, decided = taken.join(hot_keys, JOB_KEY, "left_semi"), []
+    for _ in range(max_passes):
+        checked = materialize(_check_guess(_guess_pairs(pending, micros), micros), "outcomes")
+        decided.append(checked.where(F.col("outcome").isNotNull()))
+        pending = checked.where(F.col("outcome").isNull()).select(*EVENT_COLUMNS)
+        if pending.isEmpty():
+            break
+    rest = taken.join(hot_keys, JOB_KEY, "left_anti").unionByName(pending)
+    return stack(_follow_each_key(rest, micros), *decided)
 
 
 def _follow_each_key(taken: DataFrame, patience: int) -> DataFrame:
@@ -62,28 +78,47 @@ def _follow_each_key(taken: DataFrame, patience: int) -> DataFrame:
     )
 
 
-def _with_steady_clock(keys: DataFrame, taken: DataFrame) -> DataFrame:
-    events = with_blocks(taken, "seq").join(keys, JOB_KEY, "left_semi")
-    compared = preceding_max(events, JOB_KEY, ["seq"], {"latest": F.col("at")})
-    unsteady = compared.where(F.col("at") < F.col("latest")).select(*JOB_KEY).distinct()
-    return keys.join(unsteady, JOB_KEY, "left_anti")
-
+def _guess_pairs(taken: DataFrame, patience: int) -> DataFrame:
+    """Pair by the ``clock``, the latest arrival so far, and mark the events that come ``too_late``.
 
-def _spread_over_cluster(taken: DataFrame, patience: int) -> DataFrame:
-    """Find the events that expire; the others then pair as if there were no time limit."""
-    judged = materialize(_mark_expired(_counts_at_deadline(taken, patience)), "expired")
-    expired = judged.where("expired").select(*EVENT_COLUMNS, F.lit("expired").alias("outcome"))
+    Once the events that expire are known, the others pair as if there were no time limit.
+    """
+    timed = preceding_max(with_blocks(taken, "seq"), JOB_KEY, ["seq"], {"clock": F.col("at")})
+    timed = timed.select(*EVENT_COLUMNS, F.greatest("clock", "at").alias("clock"))
+    deadlines = _counts_at_deadline(materialize(timed, "clocks"), patience)
+    judged = materialize(_mark_expired(deadlines), "expired")
     pair = Window.partitionBy(*JOB_KEY, "pair_no")
-    paired = F.col("pair_no") <= F.col("key_pairs")
-    partner = F.when(F.col("completes_pair"), F.min("seq").over(pair)).when(
-        paired, F.max("seq").over(pair)
-    )
+    completes, paired = F.col("completes_pair"), F.col("pair_no") <= F.col("key_pairs")
+    partner = F.when(completes, F.min("seq").over(pair)).when(paired, F.max("seq").over(pair))
+    too_late = completes & (F.col("clock") - F.min_by("at", "seq").over(pair) > patience)
     others = trace(judged.where(~F.col("expired"))).select(
-        *EVENT_COLUMNS,
-        partner.alias("partner_seq"),
-        F.when(paired, "paired").otherwise("waiting").alias("outcome"),
+        *EVENT_COLUMNS, "block", partner.alias("partner_seq"), too_late.alias("too_late")
+    )
+    expired = judged.where("expired").select(*EVENT_COLUMNS, "block")
+    return materialize(stack(others, expired), "guessed_pairs")
+
+
+def _check_guess(guessed: DataFrame, patience: int) -> DataFrame:
+    """Add the ``outcome`` where it is certain. What is left is the input of the next pass.
+
+    The pairs before a key's first late comer, the ``cut``, are right. Any other event before it
+    has expired if an arrival up to the cut's own was late enough, and else still waits there.
+    """
+    cuts = guessed.where("too_late").groupBy(*JOB_KEY).agg(F.min("seq").alias("cut"))
+    seq, cut = F.col("seq"), F.col("cut")
+    backwards = guessed.join(broadcast_if_small(cuts), JOB_KEY, "left").withColumns(
+        {"block": -F.col("block"), "from_end": F.bitwise_not(seq)}
+    )
+    later = {"later": F.when(cut.isNull() | (seq <= cut), F.col("at"))}
+    partner = F.when(cut.isNull() | (F.greatest(seq, "partner_seq") < cut), F.col("partner_seq"))
+    outcome = (
+        F.when(partner.isNotNull(), "paired")
+        .when(F.col("later") - F.col("at") > patience, "expired")
+        .when(cut.isNull(), "waiting")
+    )
+    return preceding_max(backwards, JOB_KEY, ["from_end"], later).select(
+        *EVENT_COLUMNS, partner.alias("partner_seq"), outcome.alias("outcome")
     )
-    return others.unionByName(expired, allowMissingColumns=True)
 
 
 def _counts_at_deadline(taken: DataFrame, patience: int) -> DataFrame:
@@ -93,7 +128,7 @@ def _counts_at_deadline(taken: DataFrame, patience: int) -> DataFrame:
     """
     due = F.col("due")
     timeline = taken.withColumn("due", F.explode(F.lit([False, True]))).withColumn(
-        "moment", F.col("at") + F.when(due, patience).otherwise(0)
+        "moment", F.col("clock") + F.when(due, patience).otherwise(0)
     )
     counted = {
         "lows": ~due & is_low(),
@@ -130,4 +165,4 @@ def _mark_expired(deadlines: DataFrame) -> DataFrame:
     crosses = F.col("upward") != F.coalesce("previous", F.col("level") <= 0)
     overtaken = F.col("lows") + F.col("highs") < F.col("total_lows") + F.col("total_highs")
     expired = F.coalesce(crosses & overtaken, F.lit(False))
-    return compared.select(*EVENT_COLUMNS, "block", expired.alias("expired"))
+    return compared.select(*EVENT_COLUMNS, "clock", "block", expired.alias("expired"))

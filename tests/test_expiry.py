@@ -3,6 +3,7 @@ from itertools import accumulate
 
 import pytest
 
+from pairloom.operators import expiry
 from pairloom.operators.expiry import EVENT_COLUMNS, expiring_outcomes
 from pairloom.plans.configured_jobs import stream_pairs_with_expiry
 from tests import brute_force
@@ -37,10 +38,28 @@ def test_ordinary_and_hot_keys_match_a_one_by_one_queue(spark, hot_key_events, r
         outcomes = brute_force.outcomes_with_expiry(events, pair_sum, PATIENCE)
         expected += [(job, seq, *outcome) for seq, outcome in outcomes.items()]
     taken = frame(spark, ", ".join(f"{name} BIGINT" for name in EVENT_COLUMNS), rows)
-    result = expiring_outcomes(taken, timedelta(microseconds=PATIENCE), hot_key_events)
+    result = expiring_outcomes(taken, timedelta(microseconds=PATIENCE), hot_key_events, 2)
     assert_rows(result.select("job_id", "seq", "outcome", "partner_seq"), expected)
 
 
+def test_a_hot_key_with_backward_times_is_never_followed_in_one_task(spark, rng, monkeypatch):
+    events = [(n, [3, 9][n % 2], n - rng.choice([0, 0, 5])) for n in range(4000)]
+    # This one goes back so far that it expires before its partner comes.
+    events[1500] = (1500, 3, 1400)
+    followed, follow = [], expiry._follow_each_key
+    monkeypatch.setattr(
+        expiry, "_follow_each_key", lambda rest, limit: followed.append(rest) or follow(rest, limit)
+    )
+    schema = ", ".join(f"{name} BIGINT" for name in EVENT_COLUMNS)
+    taken = frame(spark, schema, [(0, 12, 3, *event) for event in events])
+    result = expiring_outcomes(taken, timedelta(microseconds=PATIENCE), hot_key_events=100)
+    outcomes = brute_force.outcomes_with_expiry(events, 12, PATIENCE)
+    assert outcomes[1500] == ("expired", None)
+    expected = [(seq, *outcome) for seq, outcome in outcomes.items()]
+    assert_rows(result.select("seq", "outcome", "partner_seq"), expected)
+    assert [rest.count() for rest in followed] == [0]
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_the_streaming_query_matches_a_one_by_one_queue(spark, data_dirs, tables):
     data_dir = data_dirs[tables]
