@@ -5,15 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pairloom.functions.arithmetic import calendar_day
+from pairloom.functions.arithmetic import calendar_day, sum_if
 from pairloom.jobs.matcher import Matcher
 from pairloom.jobs.outputs import Outputs
 from pairloom.operators.ingest import split_dead_letters, tally_payloads
 from pairloom.operators.matching import take_events, with_every_key
-from pairloom.session import cached
+from pairloom.session import cached, concurrently
 from pairloom.settings import check_pair_sum
 from pairloom.sources.folders import (
     child_names,
+    exists,
     new_work_folder,
     pin_settings,
     write_new,
@@ -52,9 +53,11 @@ class DailyPairing:
         tallies = write_new(
             tally_payloads(unfinished, DAY), new_work_folder(self.spark, "daily_tallies"), [DAY]
         )
-        for day in sorted(row[DAY] for row in tallies.select(DAY).distinct().collect()):
+        failed, copies = F.col("num").isNull(), F.col("copies")
+        sizes = tallies.groupBy(DAY).agg(sum_if(~failed, copies), sum_if(failed, copies))
+        for day, numbers, letters in sorted(sizes.collect()):
             if self._is_open(day):
-                self._close(day, tallies.where(F.col(DAY) == day).drop(DAY))
+                self._close(day, tallies.where(F.col(DAY) == day).drop(DAY), numbers // 2, letters)
 
     def finished_days(self) -> list[date]:
         markers = child_names(self.spark, f"{self.folder}/finished", "day=")
@@ -79,22 +82,32 @@ class DailyPairing:
 
     def _is_open(self, day: date) -> bool:
         """Whether ``day`` still has to be processed. Raises if it is not that day's turn."""
-        finished = self.finished_days()
-        if day in finished:
+        if exists(self.spark, self._finish_marker(day)):
             return False
-        for begun in map(date.fromordinal, self.matcher.table.changes.batch_ids()[-1:]):
+        if latest := self.matcher.table.changes.batches.last():
+            begun = date.fromordinal(latest)
             if day < begun:
                 raise ValueError(f"{day} cannot be processed after {begun}")
-            if day > begun and begun not in finished:
+            if day > begun and not exists(self.spark, self._finish_marker(begun)):
                 raise ValueError(f"{begun} was interrupted and has to be run again first")
         return True
 
-    def _close(self, day: date, tally: DataFrame) -> None:
+    def _close(
+        self, day: date, tally: DataFrame, pairs: int | None = None, letters: int | None = None
+    ) -> None:
+        """Finish a day that has about so many ``pairs`` and dead ``letters``, if that is known."""
         numbers, rejected = split_dead_letters(tally)
         taken = take_events(numbers, self.pair_sum)
         settled = self.matcher.advance(taken, day.toordinal(), "copies")
-        self.outputs.publish(settled, rejected, day.isoformat())
-        write_text(self.spark, f"{self.folder}/finished/day={day}", "")
+        concurrently(
+            self.spark,
+            lambda: self.outputs.publish_pairs(settled, day.isoformat(), pairs),
+            lambda: self.outputs.publish_dead_letters(rejected, day.isoformat(), letters),
+        )
+        write_text(self.spark, self._finish_marker(day), "")
+
+    def _finish_marker(self, day: date) -> str:
+        return f"{self.folder}/finished/day={day}"
 
 
 def _with_day(messages: DataFrame) -> DataFrame:

@@ -30,6 +30,13 @@ class Outputs:
         """Write a keyless message for each settled pair and each copy of a rejected payload."""
         concurrently(
             settled.sparkSession,
-            lambda: self.pairs.publish(pair_messages(settled), label),
-            lambda: self.dead_letters.publish(expand_counts(rejected, "copies"), label),
+            lambda: self.publish_pairs(settled, label),
+            lambda: self.publish_dead_letters(rejected, label),
         )
+
+    def publish_pairs(self, settled: DataFrame, label: str, about: int | None = None) -> None:
+        """Write the pairs. Saying ``about`` how many they are saves counting them first."""
+        self.pairs.publish(pair_messages(settled, total=about), label)
+
+    def publish_dead_letters(self, rejected: DataFrame, label: str, about: int | None = None) -> None:
+        self.dead_letters.publish(expand_counts(rejected, "copies", about), label)

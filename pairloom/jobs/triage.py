@@ -7,7 +7,7 @@ from pairloom.functions.pairing import in_range, pair_key
 from pairloom.operators.ingest import decode_events, explained_dead_letters
 from pairloom.operators.matching import with_pair_sum
 from pairloom.operators.pair_topics import judge_pair_messages, tally_pair_messages, verdict_summary
-from pairloom.sources.folders import materialize, write_new
+from pairloom.sources.folders import write_new
 
 
 def file_dead_letters(messages: DataFrame, path: str) -> DataFrame:
@@ -37,8 +37,5 @@ def sort_by_range(messages: DataFrame, pair_sum: int, path: str) -> DataFrame:
 
 def audit_pair_topics(messages: DataFrame, jobs: DataFrame, path: str) -> DataFrame:
     """Write each pair message that is not 'ok' once, with its verdict; return the counts of all."""
-    judged = materialize(judge_pair_messages(tally_pair_messages(messages), jobs), "verdicts")
-    bad = judged.where(F.col("verdict") != "ok")
-    same = [messages[name].eqNullSafe(bad[name]) for name in ("job_id", "payload")]
-    write_new(messages.join(bad, same).select(messages["*"], "verdict").distinct(), path)
-    return verdict_summary(judged)
+    write_new(judge_pair_messages(messages, jobs).where(F.col("verdict") != "ok").distinct(), path)
+    return verdict_summary(judge_pair_messages(tally_pair_messages(messages), jobs))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pairloom.functions.arithmetic import calendar_day, div, hour_start, sum_if
 from pairloom.functions.pairing import balance_left, in_range, pair_key, pairs_formed
 from pairloom.operators.ingest import tally_payloads
-from pairloom.operators.lineage import ordered_job_events, trace
+from pairloom.operators.lineage import ordered_job_events, side_steps, trace
 from pairloom.operators.matching import (
     JOB_KEY,
     KEY,
@@ -19,7 +19,13 @@ from pairloom.operators.matching import (
     take_events,
     with_pair_sum,
 )
-from pairloom.operators.scans import before_here, peak_running_sum, up_to_here, within_block
+from pairloom.operators.scans import (
+    before_here,
+    block_totals,
+    peak_running_sum,
+    up_to_here,
+    within_block,
+)
 
 
 def _settle_by_period(counts: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
@@ -135,17 +141,18 @@ def backlog_spells(events: DataFrame, jobs: DataFrame) -> DataFrame:
 def pair_key_skew(events: DataFrame, jobs: DataFrame) -> DataFrame:
     """How unevenly each job's events fall on pair keys, and the most keys ever open at once."""
     open_keys_step = F.when(_opens_spell(), 1).when(F.col("balance") == 0, -1)
-    changes = trace(ordered_job_events(events, jobs)).where(open_keys_step.isNotNull())
+    taken = ordered_job_events(events, jobs)
+    changes = trace(taken).where(open_keys_step.isNotNull())
     peaks = peak_running_sum(changes, ["job_id"], "seq", open_keys_step)
-    spread = _key_spread(assign_to_jobs(events, jobs))
+    spread = _key_spread(block_totals(taken, JOB_KEY, side_steps()))
     return spread.join(peaks.select("job_id", F.col("peak").alias("peak_open_keys")), "job_id")
 
 
-def _key_spread(taken: DataFrame) -> DataFrame:
+def _key_spread(blocks: DataFrame) -> DataFrame:
     # Keys are grouped by their size: n events allow no more than sqrt(2n) different sizes.
     sizes = (
-        taken.groupBy("job_id", "pair_key")
-        .agg(F.count("*").alias("size"))
+        blocks.groupBy(*JOB_KEY)
+        .agg(F.sum(F.col("lows") + F.col("highs")).alias("size"))
         .groupBy("job_id", "size")
         .agg(F.count("*").alias("keys"), F.min("pair_key").alias("first_key"))
     )

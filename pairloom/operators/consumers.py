@@ -80,12 +80,13 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
             F.min("appended_at").alias("oldest"),
         )
     )
+    segments = materialize(segments, "segments")
     lag = {
         "unread": F.sum(F.zeroifnull("records")),
         "unread_bytes": F.sum(F.zeroifnull("size")),
         "oldest_unread_at": F.min("oldest"),
     }
-    positions = sum_up_unread(segments, positions_in(messages, committed), **lag)
+    positions = sum_up_unread(segments, positions_in(segments, committed), **lag)
     return positions.select("group_id", "partition_id", "next_offset", *lag)
 
 

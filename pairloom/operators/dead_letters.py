@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pairloom.functions.draws import row_hash
 from pairloom.functions.payloads import event_number, misformatted_number, outline
 from pairloom.operators.fanout import computed_once
+from pairloom.sources.folders import materialize
 
 
 def distinct_letters(letters: DataFrame, *columns: str) -> DataFrame:
@@ -51,7 +52,7 @@ def frequent_payloads(letters: DataFrame, one_in: int) -> DataFrame:
     Removing copies already shuffles every letter, so a sketch would save little.
     """
     present = distinct_letters(letters.where(F.col("payload").isNotNull()), "payload")
-    counts = present.groupBy("payload").agg(F.count("*").alias("letters"))
+    counts = materialize(present.groupBy("payload").agg(F.count("*").alias("letters")), "payloads")
     with_total = counts.withColumn("total_letters", counts.agg(F.sum("letters")).scalar())
     return with_total.where(F.col("letters") * one_in >= F.col("total_letters"))
 

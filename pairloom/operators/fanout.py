@@ -37,12 +37,13 @@ def repeat_rows(
     return spread.withColumn("copy_no", F.explode(copies)).drop("chunk", times)
 
 
-def expand_counts(rows: DataFrame, times: str) -> DataFrame:
+def expand_counts(rows: DataFrame, times: str, total: int | None = None) -> DataFrame:
     """:func:`repeat_rows` on just enough tasks that a small batch does not become many files.
 
-    This reads ``rows`` twice, so they should be stored or cached.
+    Without an estimate of the ``total``, this reads ``rows`` twice, so store or cache them.
     """
-    total = rows.agg(F.sum(times)).first()[0] or 0
+    if total is None:
+        total = rows.agg(F.sum(times)).first()[0] or 0
     tasks = min(total // CHUNK_ROWS + 1, shuffle_width(rows.sparkSession))
     return repeat_rows(rows, times, tasks).drop("copy_no")
 

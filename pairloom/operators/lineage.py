@@ -30,6 +30,11 @@ def ordered_job_events(events: DataFrame, jobs: DataFrame) -> DataFrame:
     return assign_to_jobs(with_blocks(events, "seq"), jobs)
 
 
+def side_steps() -> dict[str, Column]:
+    """What an event adds to the ``lows`` and to the ``highs`` of its key."""
+    return {"lows": is_low().cast("long"), "highs": (~is_low()).cast("long")}
+
+
 def trace(taken: DataFrame, opening: DataFrame | None = None) -> DataFrame:
     """Add the state of the event's key after each event.
 
@@ -43,11 +48,10 @@ def trace(taken: DataFrame, opening: DataFrame | None = None) -> DataFrame:
             waiting_lows(F.col("balance")).alias("lows"),
             waiting_highs(F.col("balance")).alias("highs"),
         )
-    sides = {"lows": is_low().cast("long"), "highs": (~is_low()).cast("long")}
     lows, highs = F.col("lows"), F.col("highs")
     nth_of_side = F.when(is_low(), lows).otherwise(highs)
     pair_no = F.when(is_midpoint(), F.shiftright(highs + 1, 1)).otherwise(nth_of_side)
-    return running_sums(taken, JOB_KEY, ["seq"], sides, opening).select(
+    return running_sums(taken, JOB_KEY, ["seq"], side_steps(), opening).select(
         *taken.columns,
         balance_left(lows, highs).alias("balance"),
         (pair_no <= pairs_formed(lows, highs)).alias("completes_pair"),

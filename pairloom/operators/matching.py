@@ -100,10 +100,12 @@ def pair_counts(events: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
-def pair_messages(settled: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def pair_messages(
+    settled: DataFrame, keep: Sequence[str] = (), total: int | None = None
+) -> DataFrame:
     """One message such as ``{"low":3,"high":9}`` for each pair of the settled keys."""
     encoded = settled.select(*keep, json_payload(*pair_columns()).alias("payload"), "pairs")
-    return expand_counts(encoded, "pairs")
+    return expand_counts(encoded, "pairs", total)
 
 
 def written_pair() -> list[Column]:

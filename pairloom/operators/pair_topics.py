@@ -7,6 +7,7 @@ from pairloom.functions.arithmetic import sum_if
 from pairloom.functions.pairing import complement
 from pairloom.operators.matching import PAIR
 from pairloom.operators.records import decode_records
+from pairloom.session import broadcast_if_small
 
 
 def judge_pair_messages(messages: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def judge_pair_messages(messages: DataFrame, jobs: DataFrame) -> DataFrame:
     )
     return (
         decode_records(messages, PAIR)
-        .join(jobs.select("job_id", "pair_sum"), "job_id", "left")
+        .join(broadcast_if_small(jobs.select("job_id", "pair_sum")), "job_id", "left")
         .select(*messages.columns, verdict.alias("verdict"))
     )
 

@@ -16,22 +16,24 @@ from pairloom.session import shuffle_width
 
 BLOCKS_PER_TASK = 8
 MAX_BLOCKS = 2**14
-_PROBES_PER_BLOCK = 100
+_SKETCH_SIZE_PER_BLOCK = 16
+_MAX_SKETCH_SIZE = 2**16 - 1
 _OPENING_BLOCK = -1
 
 
 def with_blocks(rows: DataFrame, order: str) -> DataFrame:
-    """Add a ``block`` number that never falls as the numeric column ``order`` rises.
+    """Add a ``block`` number that never falls as the integer column ``order`` rises.
 
-    The cuts are quantiles, so blocks are even however sparse or clustered the values are. As in
-    Spark's own sort, they are estimated from a sample, right away. They decide only how the work
-    is spread: every row is kept, and results do not depend on them.
+    The cuts are quantiles, so blocks are even however sparse or clustered the values are. They are
+    estimated right away, in one pass over the column. They decide only how the work is spread:
+    every row is kept, and results do not depend on them.
     """
     blocks = min(BLOCKS_PER_TASK * shuffle_width(rows.sparkSession), MAX_BLOCKS)
-    share = min(1.0, _PROBES_PER_BLOCK * blocks / max(rows.count(), 1))
-    probes = rows.select(order).sample(share, seed=0)
-    quantiles = [n / blocks for n in range(1, blocks)]
-    cuts = sorted(set(probes.approxQuantile(order, quantiles, 0.25 / blocks))) or [0.0]
+    sketch = F.kll_sketch_agg_bigint(order, min(_SKETCH_SIZE_PER_BLOCK * blocks, _MAX_SKETCH_SIZE))
+    ranks = F.split(F.lit(" ".join(str(n / blocks) for n in range(1, blocks))), " ")
+    quantiles = F.kll_sketch_get_quantile_bigint(sketch, ranks.cast("array<double>"))
+    (found,) = rows.agg(F.when(F.count(order) > 0, quantiles)).first()
+    cuts = sorted(set(map(float, found or [0])))
     cutter = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol="block")
     return cutter.transform(rows).withColumn("block", F.col("block").cast("long"))
 
@@ -110,6 +112,17 @@ def peak_running_sum(rows: DataFrame, keys: Sequence[str], order: str, step: Col
     )
 
 
+def block_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    values: dict[str, Column],
+    aggregate: Callable[[str], Column] = F.sum,
+) -> DataFrame:
+    """The named values per key and block. In one plan, this shares its scan with a running sum."""
+    totals = (aggregate(name).alias(name) for name in values)
+    return rows.withColumns(values).groupBy(*keys, "block").agg(*totals)
+
+
 def _scan(
     rows: DataFrame,
     keys: Sequence[str],
@@ -119,8 +132,8 @@ def _scan(
     aggregate: Callable[[str], Column],
     frame: Callable[[WindowSpec], WindowSpec],
 ) -> DataFrame:
+    blocks = block_totals(rows, keys, values, aggregate)
     rows = rows.withColumns(values)
-    blocks = rows.groupBy(*keys, "block").agg(*(aggregate(name).alias(name) for name in values))
     if opening is not None:
         blocks = blocks.unionByName(opening.withColumn("block", F.lit(_OPENING_BLOCK)))
     by_block = Window.partitionBy(*keys).orderBy("block")

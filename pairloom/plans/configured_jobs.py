@@ -19,7 +19,7 @@ def stream_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every job that can publish; return how often each wrote each pair."""
     jobs = PAIRING_JOBS.read(spark, data_dir)
     run = PublishManyJobs(spark, new_work_folder(spark, "all_jobs"), jobs)
-    run.catch_up(NUMBER_EVENTS.stream(spark, data_dir))
+    run.catch_up(NUMBER_EVENTS.stream_in_portions(spark, data_dir))
     return count_pair_messages(run.pairs.read(), ["job_id", "pair_topic"])
 
 
@@ -33,10 +33,13 @@ def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair all but the last day in batch and stream that day on top; return each phase's pairs."""
     events, jobs = NUMBER_EVENTS.read(spark, data_dir), PAIRING_JOBS.read(spark, data_dir)
     day = calendar_day(F.col("arrived_at"))
-    (cutover,) = events.agg(F.max(day)).first()
+    last_day = events.groupBy(day.alias("day")).agg(F.min("seq")).orderBy(F.desc("day")).first()
+    cutover, first_seq = last_day or (None, None)
     run = PairManyJobs(spark, new_work_folder(spark, "backfill"), jobs)
     run.backfill(events.where(day < cutover))
-    run.catch_up(NUMBER_EVENTS.stream(spark, data_dir).where(day >= cutover))
+    # Parquet statistics can skip history by seq, but not by a time without zone.
+    live = (day >= cutover) & (F.col("seq") >= first_seq)
+    run.catch_up(NUMBER_EVENTS.stream_in_portions(spark, data_dir).where(live))
     backfilled = F.col("batch") == OPENING_BATCH
     written = count_pair_messages(run.pairs.read(), ["job_id", "batch"]).select(
         "job_id",
@@ -60,7 +63,7 @@ def resume_from_saved_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the jobs from their saved balances; return each key's opening, pairs and closing."""
     run = PairManyJobs(spark, new_work_folder(spark, "resumed"), PAIRING_JOBS.read(spark, data_dir))
     run.restore(BALANCE_LOG.read(spark, data_dir))
-    run.catch_up(NUMBER_EVENTS.stream(spark, data_dir))
+    run.catch_up(NUMBER_EVENTS.stream_in_portions(spark, data_dir))
     key, balances = ["job_id", "pair_key"], run.matcher.balances
     written = count_pair_messages(run.pairs.read(), ["job_id"])
     return add_up(
@@ -89,7 +92,8 @@ FROM ({settled("numbers", "job_id")}) LEFT JOIN opening USING (job_id, pair_key)
 def stream_pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live table of pairs and balances per job and key; return its final state."""
     run = PairTotals(spark, new_work_folder(spark, "totals"), PAIRING_JOBS.read(spark, data_dir))
-    return run.catch_up(NUMBER_EVENTS.stream(spark, data_dir)).table.read().drop("pair_sum")
+    run.catch_up(NUMBER_EVENTS.stream_in_portions(spark, data_dir))
+    return run.table.read().drop("pair_sum")
 
 
 STREAM_PAIR_TOTALS_SQL = f"""
@@ -104,7 +108,7 @@ def stream_windowed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair within each hour of event time, with ten minutes' grace; return every window."""
     jobs = PAIRING_JOBS.read(spark, data_dir)
     run = WindowedPairing(spark, new_work_folder(spark, "windowed"), jobs)
-    return run.catch_up(NUMBER_EVENTS.stream(spark, data_dir)).windows.read()
+    return run.catch_up(NUMBER_EVENTS.stream_in_portions(spark, data_dir)).windows.read()
 
 
 STREAM_WINDOWED_PAIRS_SQL = f"""

@@ -54,7 +54,7 @@ def decode_pair_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_typed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the application events' JSON into typed records and dead letters; return both."""
     job = TypedIngest(spark, new_work_folder(spark, "typed_ingest"), "k BIGINT", "event_id BIGINT")
-    job.catch_up(EVENTS.stream(spark, data_dir).withColumnRenamed("props", "payload"))
+    job.catch_up(EVENTS.stream_in_portions(spark, data_dir).withColumnRenamed("props", "payload"))
     raw_text = F.col("payload").cast("string").alias("raw_text")
     return stack(
         job.records.read().select("event_id", F.lit("records").alias("sink"), "record.k"),
@@ -107,7 +107,7 @@ FROM raw_messages"""
 def stream_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw topic into an archive that holds each record once; return its inventory."""
     archive = TopicArchive(spark, new_work_folder(spark, "topic_archive"))
-    return archive.catch_up(RAW_MESSAGES.stream(spark, data_dir)).inventory()
+    return archive.catch_up(RAW_MESSAGES.stream_in_portions(spark, data_dir)).inventory()
 
 
 STREAM_TOPIC_ARCHIVE_SQL = """

@@ -80,7 +80,7 @@ FROM (SELECT DISTINCT * FROM raw_messages) QUALIFY behind_micros > 600000000"""
 def stream_dead_letter_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the share of dead letters in sliding windows; return every window with its alert."""
     job = DeadLetterAlerts(spark, new_work_folder(spark, "dead_letter_alerts"), DEFAULT_PAIR_SUM)
-    return job.catch_up(RAW_MESSAGES.stream(spark, data_dir)).table.read()
+    return job.catch_up(RAW_MESSAGES.stream_in_portions(spark, data_dir)).table.read()
 
 
 STREAM_DEAD_LETTER_ALERTS_SQL = f"""
@@ -98,7 +98,7 @@ FROM windowed GROUP BY window_start"""
 def stream_producer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track when each producer was sending; return every session with the rate that it reached."""
     job = ProducerSessions(spark, new_work_folder(spark, "sessions"))
-    return job.catch_up(RAW_MESSAGES.stream(spark, data_dir)).sessions()
+    return job.catch_up(RAW_MESSAGES.stream_in_portions(spark, data_dir)).sessions()
 
 
 STREAM_PRODUCER_SESSIONS_SQL = f"""

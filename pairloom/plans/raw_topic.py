@@ -11,7 +11,7 @@ from pairloom.operators.ingest import POSITION, decode_events, tally_payloads
 from pairloom.operators.matching import PAIR, count_pair_messages, written_pair
 from pairloom.operators.totals import add_up, stack
 from pairloom.plans.shared_sql import DELIVERIES, RECORDS, S, keyed, settled
-from pairloom.settings import DEFAULT_PAIR_SUM
+from pairloom.settings import BOUNDED_BATCHES, DEFAULT_PAIR_SUM
 from pairloom.sources.folders import new_work_folder
 from pairloom.sources.portions import in_portions
 from pairloom.sources.tables import OFFSET_COMMITS, RAW_MESSAGES
@@ -38,7 +38,8 @@ FROM (SELECT *, unnest(range(pairs)) FROM ({settled("taken")}))"""
 def stream_match_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same pairs from a stream whose balances live in Spark's state store."""
     folder = new_work_folder(spark, "matched_stream")
-    pairs = match_pair_stream(decode_events(RAW_MESSAGES.stream(spark, data_dir)), DEFAULT_PAIR_SUM)
+    events = decode_events(RAW_MESSAGES.stream_in_portions(spark, data_dir))
+    pairs = match_pair_stream(events, DEFAULT_PAIR_SUM)
     writer = pairs.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
     writer.trigger(availableNow=True).start(f"{folder}/pairs", "parquet").awaitTermination()
     return spark.read.schema(PAIR).parquet(f"{folder}/pairs")
@@ -54,7 +55,8 @@ def validate_and_pair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_and_pair_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live job over the raw topic; return every message of both of its outputs."""
     folder = new_work_folder(spark, "live")
-    source, outputs = FolderTopic(RAW_MESSAGES.path(data_dir)), Outputs.in_folder(folder)
+    source = FolderTopic(RAW_MESSAGES.path(data_dir), BOUNDED_BATCHES)
+    outputs = Outputs.in_folder(folder)
     start_pairing(
         spark, DEFAULT_PAIR_SUM, source, "pairing", outputs, folder, availableNow=True
     ).awaitTermination()
@@ -106,7 +108,7 @@ def stream_pair_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live job with each message used once; return the totals of each pair key."""
     folder = new_work_folder(spark, "deduplicated")
     job = PairDistinctMessages(spark, folder, DEFAULT_PAIR_SUM)
-    return job.catch_up(RAW_MESSAGES.stream(spark, data_dir)).report()
+    return job.catch_up(RAW_MESSAGES.stream_in_portions(spark, data_dir)).report()
 
 
 STREAM_PAIR_DEDUPLICATED_SQL = f"""

@@ -11,6 +11,9 @@ PRODUCER_DEFAULTS = {
     "corrupt_probability": 0.01,
 }
 
+# For jobs that take files in any order: a long backlog is cut into batches, each saved on its own.
+BOUNDED_BATCHES = {"maxBytesPerTrigger": str(256 * 2**30)}
+
 # Producers draw unsigned 32-bit numbers.
 MAX_PRODUCED_NUMBER = 2**32 - 1
 

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pairloom.settings import BOUNDED_BATCHES
 from pairloom.sources.folders import stream_parquet
 
 # The column by which a topic archive is laid out: the calendar day of appended_at.
@@ -27,6 +28,10 @@ class Table:
         """The table as a stream that starts at its earliest file."""
         return stream_parquet(spark, self.path(data_dir), self.schema, **options)
 
+    def stream_in_portions(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The stream in batches of a bounded size, for jobs to which order does not matter."""
+        return self.stream(spark, data_dir, **BOUNDED_BATCHES)
+
 
 # A raw topic as delivered. Rows with the same position are copies of one record.
 RAW_MESSAGES = Table(

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairloom.operators.records import decode_records, split_records
-from pairloom.session import cached
-from pairloom.sources.stores import AppendLog, column_names
+from pairloom.operators.records import decode_records
+from pairloom.sources.stores import RoutedLogs, column_names
 from pairloom.streaming.base import StreamJob
 
 
@@ -20,18 +19,18 @@ class TypedIngest(StreamJob):
         self.record_type = record_type
         self.carried = column_names(carried)
         shared = f"{carried}, " if carried else ""
-        self.records = AppendLog(
-            spark, f"{folder}/records", f"{shared}record STRUCT<{record_type}>"
-        )
-        self.dead_letters = AppendLog(
-            spark, f"{folder}/dead_letters", f"{shared}payload BINARY, error STRING"
-        )
+        record, letter = f"record STRUCT<{record_type}>", "payload BINARY, error STRING"
+        self.outputs = RoutedLogs(spark, f"{folder}/messages", f"{shared}{record}, {letter}")
+        self.records = self.outputs.narrowed("records", shared + record)
+        self.dead_letters = self.outputs.narrowed("dead_letters", shared + letter)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self.carried, F.col("payload").cast("binary"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(decode_records(batch, self.record_type)) as decoded:
-            records, dead_letters = split_records(decoded)
-            self.records.append(records, batch_id)
-            self.dead_letters.append(dead_letters, batch_id)
+        failed = F.col("error").isNotNull()
+        routing = {
+            "payload": F.when(failed, F.col("payload")),
+            "output": F.when(failed, "dead_letters").otherwise("records"),
+        }
+        self.outputs.append(decode_records(batch, self.record_type).withColumns(routing), batch_id)

@@ -2,11 +2,15 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from pairloom.plans.catalog import QUERIES
 from pairloom.session import broadcast_if_small
-from tests.helpers import physical_plan
+from pairloom.sources.tables import NUMBER_EVENTS
+from pairloom.streaming.many_jobs import PairManyJobs
+from tests import awkward_tables
+from tests.helpers import arrow_table, assert_rows, minute, physical_plan
 
 
 @pytest.fixture
@@ -16,7 +20,7 @@ def plan_of(spark, awkward_dir):
 
 def test_decoding_and_filtering_decode_once_and_never_shuffle(plan_of):
     plan = plan_of("keyed_events")
-    assert plan.count("isValid") == 1
+    assert plan.count("0123456789") == 1
     assert "Exchange" not in plan
 
 
@@ -69,5 +73,74 @@ def test_windows_run_within_blocks_or_over_them(plan_of, name):
         "inject_corruption",
     ],
 )
-def test_no_python_and_no_product_of_two_tables(plan_of, name):
+def test_no_python_and_no_join_without_a_key(plan_of, name):
     assert not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoop", plan_of(name))
+
+
+@pytest.fixture
+def plans_run(spark):
+    """The final plans of everything that a query runs, while it is built and after."""
+    status = spark._jsparkSession.sharedState().statusStore()
+
+    def latest():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = status.executionsList(max(status.executionsCount() - 30, 0), 30)
+        return [runs.apply(n) for n in range(runs.size())]
+
+    def run(name, data_dir):
+        earlier = {each.executionId() for each in latest()}
+        QUERIES[name](spark, data_dir).write.format("noop").mode("append").save()
+        runs = (each for each in latest() if each.executionId() not in earlier)
+        return [each.physicalPlanDescription() for each in runs]
+
+    return run
+
+
+def count_scans(plan, table):
+    """The scans of a table in the tree of a formatted plan, leaving out its initial version."""
+    tree, _, details = plan.partition("\n\n\n")
+    nodes = re.findall(rf"^\((\d+)\) Scan parquet.*\n(?:.+\n)*?Location.*/{table}", details, re.M)
+    return sum(f"({node})" in tree.partition("== Initial Plan ==")[0] for node in nodes)
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "scans"),
+    [
+        ("frequent_dead_letters", "dlq_backlog", 1),
+        ("consumer_lag", "raw_messages", 1),
+        ("daily_pair_increments", "raw_messages", 1),
+        # One narrow scan places the block borders, one totals the blocks, one follows the events.
+        ("running_balance", "number_events", 3),
+        ("pair_key_skew", "number_events", 3),
+    ],
+)
+def test_how_often_the_large_table_is_scanned(plans_run, awkward_dir, name, table, scans):
+    assert sum(count_scans(plan, table) for plan in plans_run(name, awkward_dir)) == scans
+
+
+def test_the_pair_audit_joins_on_no_payload(plans_run, awkward_dir):
+    assert not re.search("Left keys.*payload", "".join(plans_run("pair_topic_audit", awkward_dir)))
+
+
+def test_typed_ingest_writes_both_outputs_at_once_without_a_cache(plans_run, awkward_dir):
+    plans = plans_run("stream_typed_ingest", awkward_dir)
+    assert sum("InsertIntoHadoopFsRelation" in plan for plan in plans) == 1
+    assert "InMemoryRelation" not in "".join(plans)
+
+
+def test_the_stream_after_a_backfill_skips_the_row_groups_of_history(spark, folder, monkeypatch):
+    events = [(n, "t", [3, 9][n % 2], None, minute(n)) for n in range(3 * 1440)]
+    awkward_tables.write(folder, {"pairing_jobs": [(1, "t", 12)]})
+    path = NUMBER_EVENTS.path(folder)
+    pq.write_table(arrow_table(NUMBER_EVENTS.schema, events), path, row_group_size=1440)
+    backfill = PairManyJobs.backfill
+
+    def backfill_then_damage_history(job, history):
+        backfill(job, history)
+        # The damage is made up for the test: reading the first two days again would fail.
+        live_start = pq.read_metadata(path).row_group(2).column(0).dictionary_page_offset
+        with open(path, "r+b") as file:
+            file.write(b"PAR1".ljust(live_start, b"\xff"))
+
+    monkeypatch.setattr(PairManyJobs, "backfill", backfill_then_damage_history)
+    assert_rows(QUERIES["backfill_then_stream"](spark, folder), [(1, 3, 1440, 720, 0)])
