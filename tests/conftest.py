@@ -38,7 +38,19 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables with some tens of thousands of messages."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir():
+    """The same tables, ten times as large."""
+    return sample_tables("sf0.1")
+
+
+def sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")
@@ -54,8 +66,14 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dirs(sample_dir, awkward_dir, empty_dir):
-    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+def data_dirs(awkward_dir, empty_dir):
+    """The three kinds of tables by name. Only a test that asks for the sample needs it."""
+
+    class Folders(dict):
+        def __missing__(self, name):
+            return sample_tables({"sample": "sf0.01"}[name])
+
+    return Folders(awkward=awkward_dir, empty=empty_dir)
 
 
 @pytest.fixture

@@ -76,10 +76,9 @@ def test_there_are_no_more_clusters_than_kinds_of_letter(spark):
     assert_rows(clustered.select("letter_id", "cluster_letters"), [(0, 2), (1, 2), (2, 1), (3, 1)])
 
 
-def test_the_forecast_beats_the_mean_and_ignores_the_target_day(spark, sample_dir):
-    events, jobs = NUMBER_EVENTS.read(spark, sample_dir), PAIRING_JOBS.read(spark, sample_dir)
-    result = backtest_last_day(events, jobs)
-    rows, hours = result.collect(), hourly_backlog(events, jobs).collect()
+def error_against_the_mean(rows, events, jobs):
+    """The squared error of a forecast, as a share of that of each job's hourly mean."""
+    hours = hourly_backlog(events, jobs).collect()
     target = min(row.hour_start for row in rows)
     days = (target.date() - min(hour.hour_start for hour in hours).date()).days
     means = Counter()
@@ -89,7 +88,20 @@ def test_the_forecast_beats_the_mean_and_ignores_the_target_day(spark, sample_di
     assert Counter(row.job_id for row in rows) == dict.fromkeys(means, 24)
     assert all(0 <= row.forecast_pairs < math.inf for row in rows)
     error = sum((row.forecast_pairs - row.actual_pairs) ** 2 for row in rows)
-    assert error < 0.85 * sum((means[row.job_id] - row.actual_pairs) ** 2 for row in rows)
+    return error / sum((means[row.job_id] - row.actual_pairs) ** 2 for row in rows)
+
+
+def test_the_forecast_halves_the_error_of_the_mean_on_a_busy_day(spark, large_sample_dir):
+    events, jobs = (table.read(spark, large_sample_dir) for table in (NUMBER_EVENTS, PAIRING_JOBS))
+    rows = backtest_last_day(events, jobs).collect()
+    assert sum(row.actual_pairs for row in rows) >= 5000
+    assert error_against_the_mean(rows, events, jobs) < 0.5
+
+
+def test_the_forecast_beats_the_mean_and_ignores_the_target_day(spark, sample_dir):
+    events, jobs = NUMBER_EVENTS.read(spark, sample_dir), PAIRING_JOBS.read(spark, sample_dir)
+    result = backtest_last_day(events, jobs)
+    assert error_against_the_mean(result.collect(), events, jobs) < 0.85
 
     before_target = F.col("arrived_at").cast("date") < target.date()
     blanked = backtest_last_day(events.withColumn("num", F.when(before_target, F.col("num"))), jobs)
