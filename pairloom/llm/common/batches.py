@@ -13,7 +13,7 @@ SLICE_BYTES = 4 * 2**20
 def text_slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices that hold at most ``max_bytes`` of ``text`` beyond their first row."""
+    """Cut batches into slices with at most ``max_bytes`` of ``text`` beyond their first row."""
     for batch in batches:
         if batch.num_rows:
             part = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // max_bytes

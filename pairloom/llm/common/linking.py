@@ -79,7 +79,8 @@ class BucketLinker:
         """
         component = F.coalesce("component", "node")
         if self.members is None:
-            cells = self.postings.join(components, "node", "left").withColumn("component", component)
+            cells = self.postings.join(components, "node", "left")
+            cells = cells.withColumn("component", component)
         else:
             members = self.members.join(components, "node", "left")
             members = self.store(members.withColumn("component", component))

@@ -40,7 +40,7 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
-    """Add the one row of ``findings`` with each document's ``key``, or null, and name its column."""
+    """Add the row of ``findings`` with each document's ``key``, or null, and name its column."""
     key, found = unused_name(docs, "key"), unused_name(docs, "found")
     fields = [name for name in findings.columns if name != "key"]
     packed = findings.select(F.col("key").alias(key), F.struct(*fields).alias(found))

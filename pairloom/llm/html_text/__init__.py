@@ -17,7 +17,9 @@ def visible_text(markup: str) -> str:
     return render(build_tree(markup))
 
 
-def extract_text(pages: DataFrame, html_column: str = "html", text_column: str = "text") -> DataFrame:
+def extract_text(
+    pages: DataFrame, html_column: str = "html", text_column: str = "text"
+) -> DataFrame:
     """Add each page's visible text, replacing any column of that name.
 
     Blocks start new lines, paragraphs and headings are set off by a blank line, list items are

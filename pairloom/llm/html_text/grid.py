@@ -79,7 +79,7 @@ def _row_lines(row: list[_Placed], edges: list[int]) -> list[str]:
 
 
 def _display_width(text: str) -> int:
-    """The columns that a text fills in a fixed-width font, or its length if it is too long to align."""
+    """The columns that a text fills in a fixed-width font; its length if too long to align."""
     if text.isascii() or len(text) > MAX_ALIGNED_WIDTH:
         return len(text)
     return sum(

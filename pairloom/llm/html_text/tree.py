@@ -60,7 +60,7 @@ class Element:
 
 def build_tree(markup: str) -> Element:
     """The body of a page."""
-    markup = markup.removeprefix("﻿").replace("\r\n", "\n").replace("\0", "")
+    markup = markup.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", "")
     builder, position = _Builder(), 0
     while found := _MARKUP.search(markup, position):
         builder.add_text(_unescape(markup[position : found.start()]))
@@ -83,7 +83,7 @@ def build_tree(markup: str) -> Element:
 
 
 def _unescape(text: str) -> str:
-    return html.unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 class _Builder:

@@ -59,7 +59,8 @@ def drop_near_duplicates(
     labelled = _labelled_rows(docs, shingle_words, similarity)
     key = unused_name(docs, "key")
     later = labelled.where(F.col("doc_id") != F.col("component_id")).select(F.col("key").alias(key))
-    distinct = docs.withColumn(key, row_key()).dropDuplicates([key])
+    # With the very type of the stored keys, the join reuses the shuffle that folds repeated rows.
+    distinct = docs.withColumn(key, row_key().cast(KEY_TYPE)).dropDuplicates([key])
     return distinct.join(later.hint("merge"), key, "left_anti").drop(key)
 
 
@@ -81,7 +82,8 @@ def _labelled_rows(docs: DataFrame, shingle_words: int, similarity: float) -> Da
         links = _prefix_join(sets, threshold, store).union(copies.select("doc_id", "key.rank"))
         components = connected_components(links, store)
         # Rows without an id join under their row number, which spreads them, and ignore the match.
-        labelled = rows.withColumn("node", F.coalesce("doc_id", "row")).join(components, "node", "left")
+        nodes = rows.withColumn("node", F.coalesce("doc_id", "row"))
+        labelled = nodes.join(components, "node", "left")
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
         results = [F.col("size").alias("n_shingles"), component.alias("component_id")]
         return materialize(labelled.select("key", "doc_id", *results), "near-duplicates")
@@ -146,7 +148,8 @@ def _prefix_join(sets: DataFrame, threshold: Threshold, store: Store) -> DataFra
 
     def may_link(one: Column, other: Column) -> Column:
         """At the first shingle that two sets share, only the rest of each can overlap."""
-        return threshold.margin(F.least(one["rest"], other["rest"]), one["size"] + other["size"]) >= 0
+        overlap = F.least(one["rest"], other["rest"])
+        return threshold.margin(overlap, one["size"] + other["size"]) >= 0
 
     members = members.select("group", "node")
     return BucketLinker(sets, store(postings), may_link, threshold, store, members).spanning_links()

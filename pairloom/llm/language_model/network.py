@@ -99,7 +99,8 @@ class Network:
         """For each slice of tokens and each of its two choices: the slice, the weight rows of
         every template, the softmax that decides, and the right outcome."""
         width, size = self.architecture.width, self.architecture.rows_per_context
-        hashes = np.array([self._hash(units, positions, lags) for lags in self.architecture.contexts])
+        templates = self.architecture.contexts
+        hashes = np.array([self._hash(units, positions, lags) for lags in templates])
         regions = size * np.arange(len(hashes))[:, None]
         classes, members = np.divmod(units, width)
         for softmax, targets in ((np.zeros_like(units), classes), (1 + classes, members)):

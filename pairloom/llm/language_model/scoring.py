@@ -78,5 +78,6 @@ def _scan(docs: DataFrame, model: LanguageModel) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     return texts.mapInArrow(
         score,
-        "doc_id BIGINT, n_tokens BIGINT, unit_sum DOUBLE, listed_sum DOUBLE, rare_words ARRAY<BIGINT>",
+        "doc_id BIGINT, n_tokens BIGINT, unit_sum DOUBLE, listed_sum DOUBLE,"
+        " rare_words ARRAY<BIGINT>",
     )

@@ -5,7 +5,7 @@ changes are averaged by a shuffle, each row weighted by how often its task saw t
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -86,7 +86,7 @@ def _train_step(texts: DataFrame, vocabulary: Vocabulary, network: Network) -> N
     averaged = changes.mapInArrow(average, _BLOCK_SCHEMA).toArrow()
     shared.destroy()
     visits, change = _mean_change(averaged.to_batches(), shape)
-    return Network(network.architecture, network.bias, network.weights + change, network.visits + visits)
+    return replace(network, weights=network.weights + change, visits=network.visits + visits)
 
 
 def _blocks(visits: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
@@ -99,7 +99,11 @@ def _blocks(visits: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
         return pa.array(blocks, pa.binary())
 
     return pa.record_batch(
-        {"first_row": firsts, "visits": column(visits, np.int64), "change": column(change, np.float16)}
+        {
+            "first_row": firsts,
+            "visits": column(visits, np.int64),
+            "change": column(change, np.float16),
+        }
     )
 
 

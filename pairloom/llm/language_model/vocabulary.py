@@ -82,10 +82,14 @@ def count_words(texts: DataFrame) -> DataFrame:
         for batch in text_slices(batches):
             tokens = Tokens.of(batch["text"])
             counts = np.bincount(tokens.codes)
-            yield pa.record_batch({"word": tokens.hashes, "ending": tokens.endings, "count": counts})
+            yield pa.record_batch(
+                {"word": tokens.hashes, "ending": tokens.endings, "count": counts}
+            )
 
     partial = texts.mapInArrow(count, "word BIGINT, ending INT, count BIGINT")
-    return partial.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("count").alias("count"))
+    return partial.groupBy("word").agg(
+        F.min("ending").alias("ending"), F.sum("count").alias("count")
+    )
 
 
 def build_vocabulary(counts: DataFrame, architecture: Architecture, max_words: int) -> Vocabulary:

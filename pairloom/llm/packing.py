@@ -62,7 +62,8 @@ def cut_into_pieces(
             )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    return texts.mapInArrow(cut, "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY")
+    schema = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
+    return texts.mapInArrow(cut, schema)
 
 
 def pack(
@@ -138,7 +139,7 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
 
 
 def _pack_groups(items: DataFrame, groups: int, capacity: int, seed: int) -> DataFrame:
-    """Per ``item``: its ``bin``, named after the bin's first item, its ``offset`` and the ``fill``."""
+    """Per ``item``: its ``offset``, and its ``bin``, named by its first item, with the ``fill``."""
 
     def pack_group(group: pa.Table) -> pa.Table:
         group = group.sort_by([("length", "descending"), ("item", "ascending")])

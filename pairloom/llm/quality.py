@@ -185,7 +185,9 @@ def _repeat_words(words: Column) -> Column:
     return bind(F.sort_array(repeated["at"]), count_covered)
 
 
-def _with_later(items: Column, distance: int, combine: Callable[[Column, Column], Column]) -> Column:
+def _with_later(
+    items: Column, distance: int, combine: Callable[[Column, Column], Column]
+) -> Column:
     """Combine each element with the one ``distance`` after it, where there is one."""
 
     def pairs(bound: Column) -> Column:

@@ -91,7 +91,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per page: the longest of ``URL_RULES`` that fits its URL. Pages that none fits are allowed."""
+    """Per page: the longest of ``URL_RULES`` that fits its URL. Other pages are allowed."""
     judged = judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 

@@ -9,8 +9,8 @@ WITH texts AS (
         UNION ALL SELECT true, item_id, text FROM benchmark)),
 windows AS (
     SELECT id AS item_id, least(len(words), 13) AS width,
-        unnest([array_to_string(words[n:n + 12], ' ') FOR n IN range(1, greatest(len(words) - 11, 2))])
-            AS wording
+        unnest([array_to_string(words[n:n + 12], ' ')
+            FOR n IN range(1, greatest(len(words) - 11, 2))]) AS wording
     FROM texts WHERE is_item AND len(words) > 0),
 runs AS (
     SELECT id, width, unnest(range(1, len(words) - width + 2)) AS start,
@@ -48,7 +48,8 @@ reached(doc_id, origin) AS (
     SELECT doc_id, doc_id FROM sets
     UNION SELECT partner, origin FROM reached JOIN links USING (doc_id))
 SELECT doc_id, len(shingles) AS n_shingles, component_id
-FROM sets JOIN (SELECT doc_id, min(origin) AS component_id FROM reached GROUP BY ALL) USING (doc_id)"""
+FROM sets JOIN (SELECT doc_id, min(origin) AS component_id FROM reached GROUP BY ALL)
+    USING (doc_id)"""
 
 URL_VERDICTS_SQL = """
 WITH rules(verdict, domain, start) AS (VALUES

@@ -109,7 +109,8 @@ def _signed_paragraphs(
                 }
             )
 
-    schema = f"key {KEY_TYPE}, start INT, end INT, text BINARY, digest BINARY, buckets ARRAY<BIGINT>"
+    place = f"key {KEY_TYPE}, start INT, end INT"
+    schema = f"{place}, text BINARY, digest BINARY, buckets ARRAY<BIGINT>"
     return texts.mapInArrow(sign, schema).select(
         F.monotonically_increasing_id().alias("node"),
         F.struct("key", "start", "end").alias("place"),
@@ -145,7 +146,8 @@ def _with_shingles(paragraphs: DataFrame, shingle_words: int) -> DataFrame:
             added = {"shingles": list_array(shingles, bounds), "bitmap": bitmap}
             yield pa.record_batch({name: batch[name] for name in kept} | added)
 
-    schema = f"{paragraphs.select(kept).schema.toDDL()}, shingles ARRAY<BIGINT>, bitmap ARRAY<BIGINT>"
+    kept_schema = paragraphs.select(kept).schema.toDDL()
+    schema = f"{kept_schema}, shingles ARRAY<BIGINT>, bitmap ARRAY<BIGINT>"
     return paragraphs.mapInArrow(shingle, schema)
 
 

@@ -50,13 +50,14 @@ def _anchors(texts: DataFrame, window_words: int, anchor_words: int) -> DataFram
             hashes = words.run_hashes(first, anchor_words)
             chosen = _window_minima(hashes, doc, window_words - anchor_words + 1)
             doc, first, hashes = doc[chosen], first[chosen], hashes[chosen]
+            last = first + anchor_words - 1
             again = np.ones(len(doc), bool)
             again[np.unique(hashes ^ mix(doc.astype(np.uint64)), return_index=True)[1]] = False
             yield pa.record_batch(
                 {
                     "key": batch["key"].take(doc),
                     "start": (words.starts[first] - words.offsets[doc]).astype(np.int32),
-                    "end": (words.ends[first + anchor_words - 1] - words.offsets[doc]).astype(np.int32),
+                    "end": (words.ends[last] - words.offsets[doc]).astype(np.int32),
                     "hash": hashes.view(np.int64),
                     "check": words.run_hashes(first, anchor_words, MULTIPLIERS[1]).astype(np.int32),
                     "again": again,

@@ -5,7 +5,7 @@ import json
 import os
 import re
 from importlib import metadata
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -152,9 +152,9 @@ class _ChunkEncoder:
     def _encode(self, chunks: pa.Array) -> pa.Array:
         """Encode many chunks in each call, and part their ids by the bytes that these stand for."""
         strings = _strings(chunks)
-        calls = (strings[n : n + _CHUNKS_PER_CALL] for n in range(0, len(strings), _CHUNKS_PER_CALL))
+        calls = ([list(call)] for call in batched(strings, _CHUNKS_PER_CALL))
         options = {"is_pretokenized": True, "add_special_tokens": False}
-        ids, _ = _flatten([self.model.encode_batch_fast([call], **options)[0].ids for call in calls])
+        ids, _ = _flatten([self.model.encode_batch_fast(call, **options)[0].ids for call in calls])
         chunk_bounds = bounds_of([len(string.encode()) for string in strings])
         return list_array(ids, np.searchsorted(bounds_of(self.token_bytes[ids]), chunk_bounds))
 

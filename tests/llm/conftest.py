@@ -15,5 +15,6 @@ def tokenizer():
 @pytest.fixture(scope="session")
 def library_ids():
     """The ids that the tokenizer's own library gives a whole text."""
-    model = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    model = tokenizers.Tokenizer.from_file(path)
     return lambda text: model.encode(text or "", add_special_tokens=False).ids

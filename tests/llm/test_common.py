@@ -33,7 +33,8 @@ def test_words_and_shingle_sets_match_plain_python(texts, width):
     hashed = [set(shingles[a:b]) for a, b in zip(bounds, bounds[1:])]
     plain = [shingles_of(text, width) for text in texts]
     assert list(bounds[1:] - bounds[:-1]) == [len(each) for each in plain]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    overlaps = [[len(a & b) for a in sets for b in sets] for sets in (hashed, plain)]
+    assert overlaps[0] == overlaps[1]
 
 
 def test_merged_spans_cover_the_same_positions(spark, rng):
@@ -41,7 +42,8 @@ def test_merged_spans_cover_the_same_positions(spark, rng):
         [(start, start + rng.randint(1, 6)) for start in rng.choices(range(24), k=rng.randrange(7))]
         for _ in range(200)
     ]
-    spans = spark.createDataFrame(enumerate(cases), "n INT, spans ARRAY<STRUCT<start: INT, end: INT>>")
+    schema = "n INT, spans ARRAY<STRUCT<start: INT, end: INT>>"
+    spans = spark.createDataFrame(enumerate(cases), schema)
     merged = F.col("merged")
     results = spans.withColumn("merged", merge_spans(F.col("spans"))).select(
         "n", merged, covered(merged), without_spans(F.sequence(F.lit(0), F.lit(29)), merged)
@@ -55,7 +57,7 @@ def test_merged_spans_cover_the_same_positions(spark, rng):
 
 def test_a_salted_join_splits_a_hot_key_and_keeps_the_result(uncoalesced):
     rows = uncoalesced.range(12_000).withColumn("key", F.least("id", F.lit(2000)))
-    table = uncoalesced.range(1000, 3000).select(F.col("id").alias("key"), F.lit("x").alias("value"))
+    table = uncoalesced.range(1000, 3000).selectExpr("id AS key", "'x' AS value")
     joined = salted_join(rows, table, ["key"], "id", how="left")
     assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
     assert max(rows_of(joined, F.spark_partition_id()).values()) < 6000

@@ -35,7 +35,8 @@ def by_scanning(rows, items):
 @pytest.mark.parametrize("max_bytes", [MAX_BROADCAST_BYTES, 20_000])
 def test_hits_match_a_scan_in_one_block_or_several(spark, rng, max_bytes):
     texts = [prose(rng, n) for n in (1, 2, 5, 12, 13, 14, 30, 40, 40)]
-    items = [*enumerate(texts, 5), (100, texts[6]), (5, texts[0]), (None, "É_x1"), (1, None), (2, "?")]
+    items = [*enumerate(texts, 5), (100, texts[6]), (5, texts[0])]
+    items += [(None, "É_x1"), (1, None), (2, "?")]
 
     def quote():
         words = rng.choice([*texts, "É-X1", "é x1"]).split()
@@ -45,14 +46,17 @@ def test_hits_match_a_scan_in_one_block_or_several(spark, rng, max_bytes):
     quoting = [f"{prose(rng, rng.randrange(150))} {quote()} {quote()}" for _ in range(200)]
     rows = [*enumerate(quoting), *odd_rows(rng)]
     docs = with_clashes(documents(spark, rows))
-    found = find_contamination(docs, with_clashes(benchmark(spark, items)), max_broadcast_bytes=max_bytes)
-    found = found.selectExpr("doc_id", "n_words", "n_hit", "array_join(item_ids, ',')", "contaminated")
+    tests = with_clashes(benchmark(spark, items))
+    found = find_contamination(docs, tests, max_broadcast_bytes=max_bytes).selectExpr(
+        "doc_id", "n_words", "n_hit", "array_join(item_ids, ',')", "contaminated"
+    )
     assert rows_of(found) == Counter(by_scanning(rows, items))
 
 
 def test_documents_go_from_one_word_in_twenty_and_lose_the_passage_below_it(spark, rng):
     item, head, tail = prose(rng, 13), prose(rng, 100), prose(rng, 147)
-    rows = [(1, f"{head} {item} {tail}"), (2, f"- {head}: {item}!\nOne {tail}"), (3, head), (4, None)]
+    rows = [(1, f"{head} {item} {tail}"), (2, f"- {head}: {item}!\nOne {tail}")]
+    rows += [(3, head), (4, None)]
     docs = with_clashes(documents(spark, rows))
     cleaned = decontaminate(docs, benchmark(spark, [(1, item)]))
     assert cleaned.columns == docs.columns

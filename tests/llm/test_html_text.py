@@ -25,7 +25,7 @@ TABLES = {
         "T\nname       qty\napple pie    3"
     ),
     "<table><td>a<br>bbb<td>c<tbody><tr><td><td>d</table>": "a    c\nbbb\n     d",
-    "<table><tr><td rowspan=2>a<td>b<td>c<tr><td colspan=2>wide<td>d</table>": "a  b  c\n   wide  d",
+    "<table><td rowspan=2>a<td>b<td>c<tr><td colspan=2>wide<td>d</table>": "a  b  c\n   wide  d",
     "<table><tr><td>漢字<td>a<tr><td>b<td>c</table>": "漢字  a\nb     c",
     "<table><tr><td>a<td><table><tr><td>b<tr><td>c</table><td>d</table>": "a  b  d\n   c",
     "<table>stray<tr hidden><td>no<tr><td hidden>no<td>a</table>": "stray\na",

@@ -21,7 +21,8 @@ from tests.llm.corpus import (
 def by_comparing_all_pairs(rows, width, percent):
     sets = [(doc_id, shingles_of(text, width)) for doc_id, text in rows]
     named = [entry for entry in sets if entry[0] is not None]
-    links = [(a, b) for (a, one), (b, other) in combinations(named, 2) if is_similar(one, other, percent)]
+    pairs = combinations(named, 2)
+    links = [(a, b) for (a, one), (b, other) in pairs if is_similar(one, other, percent)]
     component = smallest_reachable({doc_id for doc_id, _ in named}, links)
     return Counter((doc_id, len(shingles), component.get(doc_id)) for doc_id, shingles in sets)
 

@@ -35,7 +35,8 @@ def test_counts_and_base_scores_are_exact_beyond_the_broadcast_words(spark, rng)
 
     training = [*((n, text()) for n in range(100)), *odd_rows(rng)]
     scored = [*training, *((n, f"{text()} {'unseen ' * 9}") for n in range(100, 150))]
-    model = train_language_model(with_clashes(documents(spark, training)), SMALL, max_broadcast_words=50)
+    docs = with_clashes(documents(spark, training))
+    model = train_language_model(docs, SMALL, max_broadcast_words=50)
     counts = Counter(token for _, text in training for token in tokens_of(text))
     assert (model.vocabulary.n_tokens, model.vocabulary.n_distinct) == (counts.total(), len(counts))
     assert 0 < len(model.vocabulary.hashes) <= 50

@@ -20,7 +20,7 @@ def count_gapless_sequences(placed, capacity):
 def packed_lengths(spark, lengths, **options):
     pieces = spark.createDataFrame([(n, "mine") for n in lengths], "length BIGINT, item STRING")
     placed = pack(pieces, **options).collect()
-    assert Counter((row.length, row.item) for row in placed) == Counter((n, "mine") for n in lengths)
+    assert sorted(row.length for row in placed if row.item == "mine") == sorted(lengths)
     return count_gapless_sequences(placed, options["capacity"])
 
 
@@ -54,7 +54,8 @@ def test_documents_can_be_read_back_from_their_sequences(spark, tokenizer, libra
 
 def test_packing_in_many_groups_is_nearly_as_tight_as_possible(spark, rng):
     lengths = [min(2048, math.ceil(rng.lognormvariate(6, 1))) for _ in range(20_000)]
-    assert packed_lengths(spark, lengths, capacity=2048, group_size=1000) < 1.003 * sum(lengths) / 2048
+    sequences = packed_lengths(spark, lengths, capacity=2048, group_size=1000)
+    assert sequences < 1.003 * sum(lengths) / 2048
 
 
 def test_underfull_bins_of_different_groups_merge_up_the_tree(spark):

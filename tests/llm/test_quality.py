@@ -29,7 +29,8 @@ def test_measures_match_plain_python(spark, rng):
     texts = ["".join(rng.choices(pieces[: rng.randint(3, 9)], k=n % 90)) for n in range(400)]
     rows = [*enumerate(texts), *odd_rows(rng)]
     judged = QualityRules().judge(with_clashes(documents(spark, rows)))
-    assert rows_of(judged, "doc_id", *BASE) == Counter((n, *base_measures(text)) for n, text in rows)
+    expected = Counter((doc_id, *base_measures(text)) for doc_id, text in rows)
+    assert rows_of(judged, "doc_id", *BASE) == expected
 
 
 def test_each_rule_rejects_its_kind_of_junk(spark, rng):
@@ -70,7 +71,8 @@ def test_the_rules_are_one_projection_that_splits_each_text_once(spark, sample_d
 
 
 def test_verdicts_agree_with_the_labels(spark, sample_dir):
-    labelled = quality_verdicts(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id")
+    labels = read_table(spark, sample_dir, "labels")
+    labelled = quality_verdicts(spark, sample_dir).join(labels, "doc_id")
     seen = rows_of(labelled.where("n_words >= 20").selectExpr("quality = 1 AND toxic = 0", "kept"))
     assert seen[True, True] > 50 * seen[True, False]
     assert seen[False, False] > 9 * seen[False, True]

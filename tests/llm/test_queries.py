@@ -81,7 +81,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, library_ids, r
     item, plain, extra = prose(rng, 30), prose(rng, 300), prose(rng, 40)
     lines = "\n".join(prose(rng, 12) for _ in range(3))
     kept = {1: plain, 2: lines, 3: extra}
-    rows = [(1, plain), (2, lines), (3, f"{lines}\n{extra}"), (4, "too short"), (5, None), (6, lines)]
+    rows = [(1, plain), (2, lines), (3, f"{lines}\n{extra}"), (4, "short"), (5, None), (6, lines)]
     rows += [(7, plain), (8, edited(rng, plain, 2)), (9, f"{prose(rng, 50)} {item}")]
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, rows, [(1, item)]))
     ids = {doc_id: np.array([*library_ids(text), 0], "<u4") for doc_id, text in kept.items()}

@@ -22,7 +22,8 @@ from tests.llm.corpus import (
 
 def by_comparing_all_paragraphs(rows):
     lines = [(row, line) for row in in_order(rows) for line in (row[1] or "").splitlines(True)]
-    sets = {n: shingles_of(line, 5) for n, (_, line) in enumerate(lines) if len(words_of(line)) >= 50}
+    long = [(n, line) for n, (_, line) in enumerate(lines) if len(words_of(line)) >= 50]
+    sets = {n: shingles_of(line, 5) for n, line in long}
     links = [(a, b) for a, b in combinations(sets, 2) if is_similar(sets[a], sets[b], 80)]
     first = smallest_reachable(sets, links)
     kept = {row: row[1] and "" for row in rows}
@@ -48,14 +49,15 @@ def test_passages_inside_other_paragraphs_are_cut_from_all_but_the_first(spark,
     passages = [prose(rng, length) for length in range(50, 90)]
     short = prose(rng, 35)
     frames = [(prose(rng, rng.randrange(1, 200, 4)), prose(rng, 101)) for _ in range(3 * 40)]
-    rows = [(n, f"{head} {passages[n % 40]} {tail} {short}") for n, (head, tail) in enumerate(frames)]
+    rows = [(n, f"{a} {passages[n % 40]} {b} {short}") for n, (a, b) in enumerate(frames)]
     twice = prose(rng, 60)
     rows.append((500, f"{twice} {prose(rng, 101)} {twice.replace(' the ', '\nThe ')}"))
     docs = with_clashes(documents(spark, rows + (odd := odd_rows(rng))))
     result = dedup_substrings(docs, spans_as="cut")
     assert result.columns == [*docs.columns, "cut"]
     found = result.collect()
-    assert Counter((row.doc_id, row.text) for row in found if not row.cut) == Counter(rows[:40] + odd)
+    untouched = Counter((row.doc_id, row.text) for row in found if not row.cut)
+    assert untouched == Counter(rows[:40] + odd)
 
     left = {row.doc_id: row.text for row in found}
     for n, (head, tail) in list(enumerate(frames))[40:]:
