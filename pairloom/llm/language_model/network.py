@@ -30,8 +30,8 @@ class Architecture:
     learning_rate: float = 1.0
 
     def __post_init__(self):
-        if self.width % 2 or not 0 < self.endings < self.width**2:
-            raise ValueError("the width must be even and leave room for endings and for words")
+        if not 0 < self.endings < self.width**2:
+            raise ValueError("the classes must have room for endings and for words")
 
 
 @dataclass(frozen=True)
@@ -69,17 +69,14 @@ class Network:
 
     def learn(self, units: np.ndarray, positions: np.ndarray) -> None:
         """Take a gradient step on the log likelihood of each minibatch, in place."""
-        # NumPy's scattered addition pays per element, so it is given the weights two at a time.
-        weight_pairs = self.weights.view(np.complex64).ravel()
-        columns = np.arange(self.architecture.width // 2)
+        flat_weights, columns = self.weights.reshape(-1), np.arange(self.architecture.width)
         for _, rows, softmax, targets in self._minibatches(units, positions):
             gradient = np.exp(self._logits(rows, softmax))
             gradient *= (-1 / np.einsum("ij->i", gradient))[:, None]
             gradient[np.arange(len(targets)), targets] += 1
             for feature, steps in zip(rows, self._visit(rows)):
                 places = feature[:, None] * len(columns) + columns
-                change = gradient * steps[:, None]
-                np.add.at(weight_pairs, places.ravel(), change.view(np.complex64).ravel())
+                np.add.at(flat_weights, places.ravel(), (gradient * steps[:, None]).ravel())
 
     def _visit(self, rows: np.ndarray) -> np.ndarray:
         """Count a visit to each of the rows, and give the step for it."""
