@@ -7,7 +7,7 @@ counts give every event the number of its pair, and no event is ever compared wi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.functions.arithmetic import micros_between
+from pairloom.functions.arithmetic import calendar_day, micros_between
 from pairloom.functions.pairing import (
     balance_left,
     complement,
@@ -18,12 +18,10 @@ from pairloom.functions.pairing import (
     waiting_highs,
     waiting_lows,
 )
+from pairloom.operators.durations import duration_statistics
 from pairloom.operators.matching import JOB_KEY, assign_to_jobs
 from pairloom.operators.scans import running_sums, with_blocks
 
-# Waits are ranked in blocks of 2**22 microseconds, which hold at most that many distinct values.
-_WAIT_BLOCK_BITS = 22
-
 
 def ordered_job_events(events: DataFrame, jobs: DataFrame) -> DataFrame:
     """The events that jobs take, cut into blocks of ``seq`` for :func:`trace`."""
@@ -102,33 +100,9 @@ def waiting_events(events: DataFrame, jobs: DataFrame) -> DataFrame:
 def wait_statistics(pairs: DataFrame) -> DataFrame:
     """Exact mean, median, 95th percentile and maximum of the waits of :func:`linked_pairs`.
 
-    There is one row per job and day on which pairs were completed. Percentiles come from ranking
-    the distinct waits, so no task has to hold all the waits of a busy job.
+    There is one row per job and day on which pairs were completed.
     """
-    job_day = ["job_id", "pair_day"]
-    waits = (
-        pairs.groupBy(
-            "job_id",
-            F.col("second_at").cast("date").alias("pair_day"),
-            micros_between(F.col("first_at"), F.col("second_at")).alias("wait"),
-        )
-        .agg(F.count("*").alias("pairs"))
-        .withColumn("block", F.shiftright("wait", _WAIT_BLOCK_BITS))
-    )
-
-    def percentile(percent: int) -> Column:
-        reached = F.col("position") * 100 >= F.col("total_position") * percent
-        return F.min(F.when(reached, F.col("wait")))
-
-    summed_wait = F.sum(F.col("wait").cast("decimal(19, 0)") * F.col("pairs"))
-    return (
-        running_sums(waits, job_day, ["wait"], {"position": F.col("pairs")})
-        .groupBy(*job_day)
-        .agg(
-            F.sum("pairs").alias("pairs"),
-            (summed_wait.cast("double") / F.sum("pairs")).alias("mean_micros"),
-            percentile(50).alias("median_micros"),
-            percentile(95).alias("p95_micros"),
-            F.max("wait").alias("max_micros"),
-        )
-    )
+    dated = pairs.withColumn("pair_day", calendar_day(F.col("second_at")))
+    wait = micros_between(F.col("first_at"), F.col("second_at"))
+    statistics = duration_statistics(dated, ["job_id", "pair_day"], wait)
+    return statistics.withColumnRenamed("count", "pairs")

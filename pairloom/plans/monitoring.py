@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairloom.operators import consumers, gaps, sketches
+from pairloom.operators import commit_latency, consumers, gaps, sketches
 from pairloom.operators.ingest import POSITION
 from pairloom.plans.shared_sql import DELIVERIES, RECORDS, S
 from pairloom.settings import DEFAULT_PAIR_SUM
@@ -58,6 +58,30 @@ FROM (SELECT DISTINCT * FROM offset_commits)
 QUALIFY from_offset IS NOT NULL AND coalesce(to_offset < from_offset, true)"""
 
 
+def time_to_commit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's records lay on the topic until each group had committed past them."""
+    messages, commits = RAW_MESSAGES.read(spark, data_dir), OFFSET_COMMITS.read(spark, data_dir)
+    return commit_latency.commit_latencies(messages, commits)
+
+
+TIME_TO_COMMIT_SQL = """
+WITH listed AS (
+    SELECT *, unnest((SELECT list(DISTINCT group_id) FROM offset_commits)) AS group_id
+    FROM (SELECT DISTINCT partition_id, msg_offset, appended_at FROM raw_messages)),
+latencies AS (
+    SELECT r.group_id, appended_at, epoch_us(min(committed_at)) - epoch_us(appended_at) AS latency
+    FROM listed r LEFT JOIN offset_commits c
+        ON c.group_id = r.group_id AND c.partition_id = r.partition_id
+        AND next_offset > msg_offset AND committed_at >= appended_at
+    GROUP BY r.group_id, r.partition_id, msg_offset, appended_at)
+SELECT * EXCLUDE (ranked), ranked[(confirmed + 1) // 2] AS median_micros,
+    ranked[(95 * confirmed + 99) // 100] AS p95_micros, ranked[confirmed] AS max_micros
+FROM (
+    SELECT group_id, appended_at::DATE AS append_day, count(*) AS records,
+        count(latency) AS confirmed, list(latency ORDER BY latency NULLS LAST) AS ranked
+    FROM latencies GROUP BY ALL)"""
+
+
 def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of each producer's delivery delay."""
     return sketches.delivery_delay_percentiles(RAW_MESSAGES.read(spark, data_dir))
