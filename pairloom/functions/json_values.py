@@ -47,7 +47,7 @@ def opens_with(character: str) -> str:
 
 
 def json_shape(payload: Column) -> Column:
-    """The ``root_type`` of the first value, and its top-level ``fields`` with ``name`` and ``type``.
+    """The ``root_type`` of the first value, and the ``name`` and ``type`` of its ``fields``.
 
     The type is 'invalid' if there is no such value or an object in it repeats a field name.
 
@@ -69,10 +69,11 @@ def json_shape(payload: Column) -> Column:
     )
     fields = F.transform(
         F.map_entries(F.from_json(text, "map<string, variant>")),
-        lambda field: F.struct(field["key"].alias("name"), variant_type(field["value"]).alias("type")),
+        lambda f: F.struct(f["key"].alias("name"), variant_type(f["value"]).alias("type")),
     )
     accepted = F.struct(
-        kind.alias("root_type"), F.when(kind == "object", fields).otherwise(F.array()).alias("fields")
+        kind.alias("root_type"),
+        F.when(kind == "object", fields).otherwise(F.array()).alias("fields"),
     )
     return F.coalesce(_second_look(F.when(doubtful, payload.cast("binary"))), accepted)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairloom.functions.shapes import Slot
 from pairloom.jobs import triage
 from pairloom.operators import ingest
 from pairloom.operators.ingest import POSITION
@@ -15,8 +16,16 @@ from pairloom.sources import dumps
 from pairloom.sources.folders import new_work_folder, write_new
 from pairloom.sources.tables import EVENTS, PAIR_MESSAGES, RAW_MESSAGES
 from pairloom.streaming.archive import TopicArchive
+from pairloom.streaming.schema_upgrade import SchemaUpgrade
 from pairloom.streaming.typed_ingest import TypedIngest
 
+# The further formats that senders to the raw topic have registered.
+SCHEMA_VERSIONS = {
+    2: {"amount": Slot.NUMBER, "v": 2},
+    3: {"num": Slot.NUMBER, "unit": Slot.TEXT},
+    4: {"event": {"num": Slot.NUMBER}},
+}
+
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw message with its number, or with ``decoded`` false where it has none."""
@@ -68,6 +77,16 @@ SELECT event_id, if(decoded, 'records', 'dead_letters') AS sink, k,
 FROM ({with_integer_fields("events", "props", "k")})"""
 
 
+def stream_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite every known version of a message as a plain number; return those and the rest."""
+    job = SchemaUpgrade(spark, new_work_folder(spark, "schema_upgrade"), SCHEMA_VERSIONS)
+    job.catch_up(RAW_MESSAGES.stream_in_portions(spark, data_dir))
+    return stack(
+        job.upgraded.read().selectExpr(*POSITION, "schema_version", "string(payload) AS upgraded"),
+        job.dead_letters.read().selectExpr(*POSITION, "hex(payload) AS payload_hex"),
+    )
+
+
 def export_records_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each application event as one compact JSON message; return the messages."""
     fields = ["event_id", "user_id", "event_type", "props"]

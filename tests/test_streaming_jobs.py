@@ -8,12 +8,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pairloom.functions.shapes import Slot
 from pairloom.operators.totals import stack
 from pairloom.sources.tables import NUMBER_EVENTS, PAIR_MESSAGES, PAIRING_JOBS, RAW_MESSAGES
 from pairloom.streaming.archive import TopicArchive
 from pairloom.streaming.many_jobs import PairManyJobs, PairTotals, PublishManyJobs
 from pairloom.streaming.monitoring import DeadLetterAlerts, LateMessages, ProducerSessions
 from pairloom.streaming.ordered import BacklogAlerts, PairingWithExpiry
+from pairloom.streaming.schema_upgrade import SchemaUpgrade
 from pairloom.streaming.typed_ingest import TypedIngest
 from pairloom.streaming.windowed import WindowedPairing
 from tests.helpers import (
@@ -53,13 +55,22 @@ CASES = {
         "msg_offset",
         lambda job: stack(job.outputs["late"].read(), job.outputs["on_time"].read()),
     ),
+    SchemaUpgrade: (
+        RAW_MESSAGES,
+        None,
+        lambda job: stack(job.upgraded.read(), job.dead_letters.read()),
+    ),
     TypedIngest: (
         PAIR_MESSAGES,
         None,
         lambda job: stack(job.records.read(), job.dead_letters.read()),
     ),
 }
-ARGUMENTS = {DeadLetterAlerts: [12], TypedIngest: ["low BIGINT, high BIGINT", "record_id BIGINT"]}
+ARGUMENTS = {
+    DeadLetterAlerts: [12],
+    SchemaUpgrade: [{2: {"NUM": Slot.NUMBER}}],
+    TypedIngest: ["low BIGINT, high BIGINT", "record_id BIGINT"],
+}
 
 
 def crashing(job):
