@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairloom.functions.arithmetic import calendar_day, sum_if
@@ -12,6 +12,7 @@ from pairloom.operators.ingest import split_dead_letters, tally_payloads
 from pairloom.operators.matching import take_events, with_every_key
 from pairloom.session import cached, concurrently
 from pairloom.settings import check_pair_sum
+from pairloom.sources.batches import BatchIndex
 from pairloom.sources.folders import (
     child_names,
     exists,
@@ -36,7 +37,16 @@ class DailyPairing:
         self.folder = folder
         self.pair_sum = pair_sum
         self.outputs = Outputs.in_folder(folder)
-        self.matcher = Matcher(spark, f"{folder}/balances")
+        self.revisions = BatchIndex(spark, f"{folder}/revisions")
+
+    @property
+    def matcher(self) -> Matcher:
+        """The results and balances in force: those of the latest revision, if there is one."""
+        revision = self.revisions.last()
+        return self.matcher_in(self.folder if revision is None else self.revisions.entry(revision))
+
+    def matcher_in(self, folder: str) -> Matcher:
+        return Matcher(self.spark, f"{folder}/balances")
 
     def run_day(self, messages: DataFrame, day: date) -> None:
         """Process the messages appended on ``day``. A finished day is left as it is.
@@ -110,6 +120,11 @@ class DailyPairing:
         return f"{self.folder}/finished/day={day}"
 
 
+def day_number(day: Column) -> Column:
+    """The batch under which a day is stored, which is its ``date.toordinal``."""
+    return F.datediff(day, F.lit("0001-01-01")) + 1
+
+
 def _with_day(messages: DataFrame) -> DataFrame:
     if DAY in messages.columns:
         return messages

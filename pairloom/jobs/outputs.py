@@ -38,5 +38,8 @@ class Outputs:
         """Write the pairs. Saying ``about`` how many they are saves counting them first."""
         self.pairs.publish(pair_messages(settled, total=about), label)
 
-    def publish_dead_letters(self, rejected: DataFrame, label: str, about: int | None = None) -> None:
+    def publish_dead_letters(
+        self, rejected: DataFrame, label: str, about: int | None = None
+    ) -> None:
+        """Write each copy of the rejected payloads, of which there are ``about`` so many."""
         self.dead_letters.publish(expand_counts(rejected, "copies", about), label)

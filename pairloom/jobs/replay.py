@@ -1,6 +1,6 @@
 """Reprocess a stored raw topic in one batch run."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pairloom.jobs.outputs import Outputs
 from pairloom.operators.ingest import split_dead_letters, tally_payloads
@@ -11,9 +11,17 @@ from pairloom.sources.folders import pin_settings
 from pairloom.sources.topics import FolderTopic
 
 
-def replay(spark: SparkSession, pair_sum: int, source: FolderTopic, outputs: Outputs) -> None:
+def replay(
+    spark: SparkSession,
+    pair_sum: int,
+    source: FolderTopic,
+    outputs: Outputs,
+    opening: DataFrame | None = None,
+) -> None:
     """Read all of ``source`` once, and write its pairs and dead letters to two folder topics.
 
+    ``opening`` holds the balances that records no longer in the source have left.
+
     Running the same replay again only completes what is missing. Outputs that were written under
     another sum, or before a source file was added, removed or rewritten, are refused instead of
     being mixed up or overwritten.
@@ -25,4 +33,4 @@ def replay(spark: SparkSession, pair_sum: int, source: FolderTopic, outputs: Out
     with cached(tally_payloads(messages)) as tally:
         numbers, rejected = split_dead_letters(tally)
         counts = count_sides(take_events(numbers, pair_sum), copies="copies")
-        outputs.publish(settle(counts), rejected, "replay")
+        outputs.publish(settle(counts, opening), rejected, "replay")

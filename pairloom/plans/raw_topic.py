@@ -1,26 +1,36 @@
 """Queries that run the validate-and-pair job over the raw topic, in each of its modes."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pairloom.functions.pairing import waiting_number
 from pairloom.jobs.daily import DailyPairing
 from pairloom.jobs.outputs import Outputs
 from pairloom.jobs.recovery import recover_groups, recovery_report
 from pairloom.jobs.replay import replay
+from pairloom.jobs.retention import RetainedTopic
+from pairloom.jobs.retraction import retract_runs
 from pairloom.operators import backlog, matching
 from pairloom.operators.ingest import POSITION, decode_events, tally_payloads
 from pairloom.operators.matching import PAIR, count_pair_messages, written_pair
+from pairloom.operators.producers import audit_runs
 from pairloom.operators.totals import add_up, stack
+from pairloom.plans.producers import PRODUCER_RUN_AUDIT_SQL
 from pairloom.plans.shared_sql import DELIVERIES, RECORDS, S, keyed, settled
 from pairloom.settings import BOUNDED_BATCHES, DEFAULT_PAIR_SUM
 from pairloom.sources.folders import new_work_folder
 from pairloom.sources.portions import in_portions
-from pairloom.sources.tables import OFFSET_COMMITS, RAW_MESSAGES
+from pairloom.sources.tables import OFFSET_COMMITS, PRODUCER_RUNS, RAW_MESSAGES
 from pairloom.sources.topics import FolderTopic
 from pairloom.streaming.deduplicated import PairDistinctMessages
 from pairloom.streaming.stateful_match import match_pair_stream
 from pairloom.streaming.validate_and_pair import ValidateAndPair, start_pairing
 
 RESTART_PORTIONS = 3
+RETENTION_HOURS = 144
+FAULTY_VERDICTS = ("out_of_bounds", "excess_junk")
 
 
 def match_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,22 +140,83 @@ def daily_pair_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.report()
 
 
-_DAYS = f"""{DELIVERIES},
-days AS (SELECT DISTINCT appended_at::DATE AS day FROM raw_messages),
-so_far AS ({settled("days JOIN taken ON appended_at::DATE <= day", "day")}),
-daily AS (
+def _daily(taken: str) -> str:
+    """The ``arrivals``, ``pairs`` and ``balance`` of these events on each of the ``days``."""
+    return f"""
     SELECT day, pair_key, coalesce(balance, 0) AS balance,
         coalesce(events, 0) - coalesce(lag(events) OVER key_days, 0) AS arrivals,
         coalesce(pairs, 0) - coalesce(lag(pairs) OVER key_days, 0) AS pairs
     FROM (SELECT day, unnest(range({S // 2 + 1})) AS pair_key FROM days)
-    LEFT JOIN so_far USING (day, pair_key)
-    WINDOW key_days AS (PARTITION BY pair_key ORDER BY day))"""
+    LEFT JOIN ({settled(f"days JOIN {taken} ON appended_at::DATE <= day", "day")})
+        USING (day, pair_key)
+    WINDOW key_days AS (PARTITION BY pair_key ORDER BY day)"""
+
+
+_DAYS = f"""{DELIVERIES},
+days AS (SELECT DISTINCT appended_at::DATE AS day FROM raw_messages),
+daily AS ({_daily("taken")})"""
 
 DAILY_PAIR_INCREMENTS_SQL = f"""
 WITH {_DAYS}
 SELECT day AS run_day, pair_key, arrivals, pairs, balance FROM daily"""
 
 
+def retract_faulty_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job, then withdraw the runs that fail their audit; return what that changes."""
+    messages = RAW_MESSAGES.read(spark, data_dir)
+    job = DailyPairing(spark, new_work_folder(spark, "retracted"), DEFAULT_PAIR_SUM)
+    job.catch_up(messages)
+    audited = audit_runs(messages, PRODUCER_RUNS.read(spark, data_dir))
+    return retract_runs(job, messages, audited.where(F.col("verdict").isin(*FAULTY_VERDICTS)))
+
+
+RETRACT_FAULTY_RUNS_SQL = f"""
+WITH {_DAYS},
+faulty AS (SELECT run_id FROM ({PRODUCER_RUN_AUDIT_SQL}) WHERE verdict IN {FAULTY_VERDICTS}),
+sound AS (FROM taken ANTI JOIN faulty USING (run_id)),
+corrected AS ({_daily("sound")})
+SELECT day AS run_day, pair_key, daily.arrivals - corrected.arrivals AS withdrawn,
+    daily.pairs AS old_pairs, corrected.pairs AS new_pairs, new_pairs - old_pairs AS correction,
+    corrected.balance AS new_balance
+FROM daily JOIN corrected USING (day, pair_key)"""
+
+
+def archive_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the raw topic and trim it to six days; return what is kept, deleted and carried."""
+    archive = RetainedTopic(spark, new_work_folder(spark, "retained"), DEFAULT_PAIR_SUM)
+    archive.add(RAW_MESSAGES.read(spark, data_dir))
+    archive.trim(OFFSET_COMMITS.read(spark, data_dir), timedelta(hours=RETENTION_HOURS))
+    balance = F.col("balance")
+    totals = {
+        "kept": archive.read("records").groupBy("partition_id").count(),
+        "deleted": archive.read("deleted").select("partition_id", "records"),
+        "carried": archive.read("carried").select(waiting_number(balance), F.abs(balance)),
+    }
+    labelled = (rows.select(F.lit(kind), "*") for kind, rows in totals.items())
+    return stack(*(rows.toDF("kind", "item", "total") for rows in labelled))
+
+
+ARCHIVE_RETENTION_SQL = f"""
+WITH {RECORDS},
+positions AS (
+    SELECT partition_id, arg_max_null(next_offset, commit_id) AS next_offset
+    FROM offset_commits GROUP BY group_id, partition_id),
+starts AS (
+    SELECT partition_id, min(msg_offset) AS first_needed
+    FROM records LEFT JOIN positions USING (partition_id)
+    WHERE msg_offset >= next_offset
+        OR appended_at >= (SELECT max(appended_at) FROM records) - INTERVAL {RETENTION_HOURS} HOUR
+    GROUP BY ALL),
+judged AS (
+    SELECT *, if(msg_offset >= first_needed, 'kept', 'deleted') AS kind
+    FROM records LEFT JOIN starts USING (partition_id)),
+gone AS ({keyed("(FROM judged WHERE kind = 'deleted')")})
+SELECT kind, partition_id AS item, count(*) AS total FROM judged GROUP BY ALL
+UNION ALL
+SELECT 'carried', if(balance < 0, pair_key, pair_sum - pair_key), abs(balance)
+FROM ({settled("gone")}) WHERE balance <> 0"""
+
+
 def message_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each day's raw messages as dead letters, out of range, paired or waiting."""
     return backlog.message_ledger(RAW_MESSAGES.read(spark, data_dir), DEFAULT_PAIR_SUM)

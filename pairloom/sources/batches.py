@@ -2,11 +2,12 @@
 
 import json
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-from pairloom.sources.folders import child_names, exists, read_text, write_hint
+from pairloom.sources.folders import child_names, exists, read_text, staged_folder, write_hint
 
 REMEMBERED_BATCHES = 64
 
@@ -33,6 +34,16 @@ class BatchIndex:
         recent = sorted({*(self._recent() or self.listed()), batch_id})[-REMEMBERED_BATCHES:]
         write_hint(self.spark, self._hint, json.dumps(recent))
 
+    def next_id(self) -> int:
+        last = self.last()
+        return 0 if last is None else last + 1
+
+    def next_entry(self) -> AbstractContextManager[str]:
+        """A folder to fill within a block. It then becomes the next batch, all or nothing."""
+        batch_id = self.next_id()
+        self.announce(batch_id)
+        return staged_folder(self.spark, self.entry(batch_id))
+
     def latest_first(self, before: int | None = None) -> Iterator[int]:
         """The stored batches, or those ``before`` one. Only going far back lists the folder."""
         recent = self._recent()

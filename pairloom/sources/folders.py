@@ -107,11 +107,17 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 
 def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``rows`` as Parquet, all or nothing, unless an earlier attempt already did."""
-    spark = rows.sparkSession
-    if not exists(spark, path):
-        staged = _staging_path(posixpath.dirname(path))
-        _write_parquet(rows, staged, partition_by)
-        _move_into_place(spark, staged, path)
+    if not exists(rows.sparkSession, path):
+        with staged_folder(rows.sparkSession, path) as staged:
+            _write_parquet(rows, staged, partition_by)
+
+
+@contextmanager
+def staged_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a hidden folder to fill, which becomes ``path`` if the block ends without an error."""
+    staged = _staging_path(posixpath.dirname(path))
+    yield staged
+    _move_into_place(spark, staged, path)
 
 
 def route_once(rows: DataFrame, column: str, root: str, name: str) -> None:

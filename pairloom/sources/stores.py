@@ -35,8 +35,7 @@ class AppendLog:
         return self.batches.listed()
 
     def next_batch_id(self) -> int:
-        last = self.batches.last()
-        return 0 if last is None else last + 1
+        return self.batches.next_id()
 
     def has(self, batch_id: int) -> bool:
         return self.batches.has(batch_id)

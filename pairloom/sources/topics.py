@@ -67,7 +67,7 @@ class FolderTopic:
 
     def fingerprint(self, spark: SparkSession) -> int | None:
         """A number that changes with the name, size or modification time of any file."""
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.path)
+        files = spark.read.load(self.path, "binaryFile", recursiveFileLookup="true")
         return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 

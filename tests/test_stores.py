@@ -67,7 +67,8 @@ def test_a_batch_costs_the_same_after_thousands_of_others(spark, folder, monkeyp
     table = KeyedTable(spark, f"{folder}/table", "key BIGINT", "value BIGINT")
     logs = RoutedLogs(spark, f"{folder}/logs", ENTRY)
     unique = UniqueLog(spark, f"{folder}/unique", ENTRY, identity=["key"], page=F.col("key"))
-    for path in (table.changes.path, table.snapshots.path, f"{logs.path}/_complete", unique.rows.path):
+    stores = [table.changes, table.snapshots, unique.rows]
+    for path in [f"{logs.path}/_complete", *(store.path for store in stores)]:
         for batch_id in range(2000):
             Path(path, f"batch={batch_id}").mkdir(parents=True)
 
