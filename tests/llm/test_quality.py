@@ -71,8 +71,9 @@ def test_the_rules_are_one_projection_that_splits_each_text_once(spark, sample_d
 
 
 def test_verdicts_agree_with_the_labels(spark, sample_dir):
-    labels = read_table(spark, sample_dir, "labels")
-    labelled = quality_verdicts(spark, sample_dir).join(labels, "doc_id")
-    seen = rows_of(labelled.where("n_words >= 20").selectExpr("quality = 1 AND toxic = 0", "kept"))
-    assert seen[True, True] > 50 * seen[True, False]
-    assert seen[False, False] > 9 * seen[False, True]
+    docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    judged = QualityRules().judge(docs.join(labels, "doc_id")).where("n_words >= 20").toPandas()
+    assert judged.query("quality == 1 and toxic == 0").kept.mean() > 0.99
+    assert judged.query("quality == 0").kept.mean() < 0.05
+    # A word list cannot know the toxic documents that insult in invented words.
+    assert judged.query("toxic == 1 and n_abusive_words > 0").kept.mean() == 0
