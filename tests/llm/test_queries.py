@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from pairloom.llm import queries, reference_sql
+from pairloom.llm import queries, query_sql
 from pairloom.sources.folders import materialize
 from tests.helpers import bag, run_sql, started_ahead
 from tests.llm.corpus import documents, edited, odd_rows, prose, rows_of, table, with_clashes
@@ -26,9 +26,9 @@ ONE_ROW_EACH = {
     queries.url_verdicts: "pages",
 }
 SQL = {
-    queries.benchmark_contamination: reference_sql.BENCHMARK_CONTAMINATION_SQL,
-    queries.near_duplicate_components: reference_sql.NEAR_DUPLICATE_COMPONENTS_SQL,
-    queries.url_verdicts: reference_sql.URL_VERDICTS_SQL,
+    queries.benchmark_contamination: query_sql.BENCHMARK_CONTAMINATION_SQL,
+    queries.near_duplicate_components: query_sql.NEAR_DUPLICATE_COMPONENTS_SQL,
+    queries.url_verdicts: query_sql.URL_VERDICTS_SQL,
 }
 
 
