@@ -1,3 +1,5 @@
+"""Rendering pages. All markup here, broken or not, is made up for the tests."""
+
 import time
 from collections import Counter
 

@@ -40,10 +40,11 @@ def test_counts_and_base_scores_are_exact_beyond_the_broadcast_words(spark, rng)
     counts = Counter(token for _, text in training for token in tokens_of(text))
     assert (model.vocabulary.n_tokens, model.vocabulary.n_distinct) == (counts.total(), len(counts))
     assert 0 < len(model.vocabulary.hashes) <= 50
+    smoothed_total = counts.total() + len(counts) + 1
 
     def expected(doc_id, text):
         seen = [counts[token] for token in tokens_of(text)]
-        base = math.fsum(math.log10((c + 1) / (counts.total() + len(counts) + 1)) for c in seen)
+        base = math.fsum(math.log10((c + 1) / smoothed_total) for c in seen)
         return doc_id, len(seen), sum(c > 0 for c in seen), round(base, 3)
 
     found = score_documents(with_clashes(documents(spark, scored)), model).collect()
