@@ -18,7 +18,7 @@ from pairloom.llm.common.batches import binary_array, bounds_of, joined_bytes, l
 
 MAX_FILE_BYTES = 256 * 2**20
 MAX_REMEMBERED_CHUNKS = 1_500_000
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _CHUNKS_PER_CALL = 32
@@ -142,7 +142,10 @@ class _ChunkEncoder:
             # Frequent words turn up early, so the older half is the one to keep.
             half = MAX_REMEMBERED_CHUNKS // 2
             self.chunks, self.ids = self.chunks[:half], self.ids[:half]
-        places = np.array(pc.index_in(chunks, self.chunks).fill_null(-1))
+        # Arrow hashes the second array, so that is the smaller one.
+        wanted_as = pc.index_in(self.chunks, chunks)
+        places = np.full(len(chunks), -1)
+        places[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid())
         new = chunks.filter(places < 0)
         places[places < 0] = len(self.chunks) + np.arange(len(new))
         self.ids = pa.concat_arrays([self.ids, self._encode(new)])
