@@ -59,9 +59,13 @@ def drop_near_duplicates(
     labelled = _labelled_rows(docs, shingle_words, similarity)
     key = unused_name(docs, "key")
     later = labelled.where(F.col("doc_id") != F.col("component_id")).select(F.col("key").alias(key))
-    # With the very type of the stored keys, the join reuses the shuffle that folds repeated rows.
-    distinct = docs.withColumn(key, row_key().cast(KEY_TYPE)).dropDuplicates([key])
-    return distinct.join(later.hint("merge"), key, "left_anti").drop(key)
+    return _distinct_by_key(docs.withColumn(key, row_key()), key, later, "left_anti").drop(key)
+
+
+def _distinct_by_key(rows: DataFrame, key: str, keys: DataFrame, how: str) -> DataFrame:
+    """Fold repeated rows and filter them by stored keys. With equal types, that is one shuffle."""
+    distinct = rows.withColumn(key, F.col(key).cast(KEY_TYPE)).dropDuplicates([key])
+    return distinct.join(keys.hint("merge"), key, how)
 
 
 def _labelled_rows(docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
@@ -75,7 +79,7 @@ def _labelled_rows(docs: DataFrame, shingle_words: int, similarity: float) -> Da
         rows = store(_shingled(texts, shingle_words, probed_share))
         linkable = rows.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
         distinct = store(_distinct_candidates(linkable, threshold))
-        candidates = texts.dropDuplicates(["key"]).join(distinct.hint("merge"), "key", "left_semi")
+        candidates = _distinct_by_key(texts, "key", distinct, "left_semi")
         sets = store(_shingled(candidates, shingle_words))
         repeated = distinct.where(F.col("count") > 1)
         copies = salted_join(linkable.drop("key"), repeated, ["digest"], "row", counts=repeated)
