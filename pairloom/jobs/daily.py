@@ -10,7 +10,7 @@ from pairloom.jobs.matcher import Matcher
 from pairloom.jobs.outputs import Outputs
 from pairloom.operators.ingest import split_dead_letters, tally_payloads
 from pairloom.operators.matching import take_events, with_every_key
-from pairloom.session import cached, concurrently
+from pairloom.session import cached
 from pairloom.settings import check_pair_sum
 from pairloom.sources.batches import BatchIndex
 from pairloom.sources.folders import (
@@ -109,11 +109,7 @@ class DailyPairing:
         numbers, rejected = split_dead_letters(tally)
         taken = take_events(numbers, self.pair_sum)
         settled = self.matcher.advance(taken, day.toordinal(), "copies")
-        concurrently(
-            self.spark,
-            lambda: self.outputs.publish_pairs(settled, day.isoformat(), pairs),
-            lambda: self.outputs.publish_dead_letters(rejected, day.isoformat(), letters),
-        )
+        self.outputs.publish(settled, rejected, day.isoformat(), pairs, letters)
         write_text(self.spark, self._finish_marker(day), "")
 
     def _finish_marker(self, day: date) -> str:

@@ -26,20 +26,20 @@ class Outputs:
     def in_folder(cls, folder: str) -> Self:
         return cls(FolderTopic(f"{folder}/pairs"), FolderTopic(f"{folder}/dead_letters"))
 
-    def publish(self, settled: DataFrame, rejected: DataFrame, label: str) -> None:
-        """Write a keyless message for each settled pair and each copy of a rejected payload."""
+    def publish(
+        self,
+        settled: DataFrame,
+        rejected: DataFrame,
+        label: str,
+        pairs: int | None = None,
+        letters: int | None = None,
+    ) -> None:
+        """Write a keyless message for each settled pair and each copy of a rejected payload.
+
+        Saying about how many ``pairs`` and dead ``letters`` there are saves counting them first.
+        """
         concurrently(
             settled.sparkSession,
-            lambda: self.publish_pairs(settled, label),
-            lambda: self.publish_dead_letters(rejected, label),
+            lambda: self.pairs.publish(pair_messages(settled, total=pairs), label),
+            lambda: self.dead_letters.publish(expand_counts(rejected, "copies", letters), label),
         )
-
-    def publish_pairs(self, settled: DataFrame, label: str, about: int | None = None) -> None:
-        """Write the pairs. Saying ``about`` how many they are saves counting them first."""
-        self.pairs.publish(pair_messages(settled, total=about), label)
-
-    def publish_dead_letters(
-        self, rejected: DataFrame, label: str, about: int | None = None
-    ) -> None:
-        """Write each copy of the rejected payloads, of which there are ``about`` so many."""
-        self.dead_letters.publish(expand_counts(rejected, "copies", about), label)
