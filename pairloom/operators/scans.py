@@ -22,18 +22,19 @@ _OPENING_BLOCK = -1
 
 
 def with_blocks(rows: DataFrame, order: str) -> DataFrame:
-    """Add a ``block`` number that never falls as the integer column ``order`` rises.
+    """Add a ``block`` number that never falls as the numeric column ``order`` rises.
 
     The cuts are quantiles, so blocks are even however sparse or clustered the values are. They are
     estimated right away, in one pass over the column. They decide only how the work is spread:
     every row is kept, and results do not depend on them.
     """
     blocks = min(BLOCKS_PER_TASK * shuffle_width(rows.sparkSession), MAX_BLOCKS)
-    sketch = F.kll_sketch_agg_bigint(order, min(_SKETCH_SIZE_PER_BLOCK * blocks, _MAX_SKETCH_SIZE))
+    size = min(_SKETCH_SIZE_PER_BLOCK * blocks, _MAX_SKETCH_SIZE)
+    sketch = F.kll_sketch_agg_double(F.col(order).cast("double"), size)
     ranks = F.split(F.lit(" ".join(str(n / blocks) for n in range(1, blocks))), " ")
-    quantiles = F.kll_sketch_get_quantile_bigint(sketch, ranks.cast("array<double>"))
+    quantiles = F.kll_sketch_get_quantile_double(sketch, ranks.cast("array<double>"))
     (found,) = rows.agg(F.when(F.count(order) > 0, quantiles)).first()
-    cuts = sorted(set(map(float, found or [0])))
+    cuts = sorted(set(found or [0.0]))
     cutter = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol="block")
     return cutter.transform(rows).withColumn("block", F.col("block").cast("long"))
 

@@ -103,6 +103,7 @@ def test_the_forecast_beats_the_mean_and_ignores_the_target_day(spark, sample_di
     result = backtest_last_day(events, jobs)
     assert error_against_the_mean(result.collect(), events, jobs) < 0.85
 
+    (target,) = result.agg(F.min("hour_start")).first()
     before_target = F.col("arrived_at").cast("date") < target.date()
     blanked = backtest_last_day(events.withColumn("num", F.when(before_target, F.col("num"))), jobs)
     assert bag(blanked.drop("actual_pairs")) == bag(result.drop("actual_pairs"))
