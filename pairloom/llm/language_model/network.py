@@ -68,15 +68,21 @@ class Network:
         return total / np.log(10)
 
     def learn(self, units: np.ndarray, positions: np.ndarray) -> None:
-        """Take a gradient step on the log likelihood of each minibatch, in place."""
-        flat_weights, columns = self.weights.reshape(-1), np.arange(self.architecture.width)
+        """Take a stochastic gradient step on the log likelihood of each minibatch, in place.
+
+        The gradient is the right outcome minus the expected one. An outcome drawn from the model
+        estimates the latter without bias, so each example changes only two weights per feature.
+        """
+        width, flat_weights = self.architecture.width, self.weights.reshape(-1)
+        running_sum = np.triu(np.ones((width, width), np.float32))
+        rng = np.random.default_rng(self.visits.sum())
         for _, rows, softmax, targets in self._minibatches(units, positions):
-            gradient = np.exp(self._logits(rows, softmax))
-            gradient *= (-1 / np.einsum("ij->i", gradient))[:, None]
-            gradient[np.arange(len(targets)), targets] += 1
-            for feature, steps in zip(rows, self._visit(rows)):
-                places = feature[:, None] * len(columns) + columns
-                np.add.at(flat_weights, places.ravel(), (gradient * steps[:, None]).ravel())
+            cumulative = np.exp(self._logits(rows, softmax)) @ running_sum
+            levels = cumulative[:, -1:] * rng.random((len(targets), 1), np.float32)
+            drawn = (cumulative > levels).argmax(axis=1)
+            steps = self._visit(rows).ravel()
+            np.add.at(flat_weights, (rows * width + targets).ravel(), steps)
+            np.subtract.at(flat_weights, (rows * width + drawn).ravel(), steps)
 
     def _visit(self, rows: np.ndarray) -> np.ndarray:
         """Count a visit to each of the rows, and give the step for it."""
