@@ -56,7 +56,10 @@ class Network:
         return cls(architecture, bias, weights, np.zeros(rows, np.int64))
 
     def copy(self) -> "Network":
-        return replace(self, weights=self.weights.copy(), visits=self.visits.copy())
+        """A copy to train."""
+        # Unpickled arrays have dtype objects of their own, for which np.add.at is far slower.
+        weights, visits = self.weights.view(np.float32).copy(), self.visits.view(np.int64).copy()
+        return replace(self, weights=weights, visits=visits)
 
     def log10_probabilities(self, units: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """For each unit, at the given position in its text, given the units before it there."""
