@@ -27,8 +27,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
-    return drop_near_duplicates(docs)
+    """Keep the first of each group of documents whose five-word shingles are 80% similar."""
+    return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

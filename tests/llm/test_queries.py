@@ -89,6 +89,18 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, library_ids, r
     assert rows_of(packed, "doc_id", "length", "ids_crc32") == expected
 
 
+def test_the_pipeline_drops_near_copies_from_a_five_word_similarity_of_80_percent(spark, rng):
+    # Cut to 85, 84 and 83 of its 104 words, a text keeps 81, 80 and 79 of its 100 shingles.
+    texts = [prose(rng, 104).split() for _ in range(3)]
+    copies = [words[:length] for words, length in zip(texts, (85, 84, 83))]
+    # Two words replaced in 84 leave a similarity of 0.78 by five words, but of 0.82 by four.
+    texts.append(prose(rng, 84).split())
+    copies.append(["other" if at in (20, 60) else word for at, word in enumerate(texts[-1])])
+    docs = documents(spark, list(enumerate(map(" ".join, texts + copies))))
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, "")
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 3, 6, 7]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_extra_columns(spark, tmp_path, rng, name, stage):
     rows = odd_rows(rng)
