@@ -33,9 +33,9 @@ def dedup_substrings(
     bound with the probability ``recall``, and closer ones more surely. Each link is verified, and
     of each connected cluster the first paragraph stays.
 
-    A passage of ``min_words`` words that repeats word for word is always found, wherever it lies.
-    It is cut in runs of ``anchor_words``, so up to the difference may stay at either end, and a
-    repeat shorter than ``anchor_words`` is never touched. ``None`` matches paragraphs only.
+    A passage of ``min_words`` words that repeats word for word is always found, wherever it lies,
+    and is cut from its first word to its last. A shorter repeat is no passage. ``anchor_words``
+    sets only the cost of that search, but ``None`` leaves the search out.
 
     Case from A to Z and the kind of white space are ignored. First means the smallest ``doc_id``,
     then the earliest place. Returns every row with all its columns, ``text`` and ``n_chars``

@@ -2,7 +2,11 @@
 
 In every window of words, the shorter run with the least hash is its *anchor*. Equal windows have
 equal anchors wherever they stand, and neighbouring windows mostly share theirs, so only a
-fraction of all positions is shuffled. Anchors are compared by 96 bits of hash.
+fraction of all positions is shuffled. The windows around an anchor make up its *context*.
+
+A context that has occurred before is a repeat as a whole. Where an anchor has different contexts,
+as at the ends of a repeat, the first of each are compared window by window. Together that finds
+exactly the windows that have occurred before. Contexts and windows are compared by 96 bits of hash.
 """
 
 from collections.abc import Iterator
@@ -13,31 +17,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.llm.common.batches import owners, text_slices
+from pairloom.llm.common.expressions import merge_spans, span
 from pairloom.llm.common.rows import KEY_TYPE
-from pairloom.llm.common.scratch import scratch_tables
+from pairloom.llm.common.scratch import Store, scratch_tables
 from pairloom.llm.common.skew import salted_join
 from pairloom.llm.common.words import MULTIPLIERS, Words, mix
 from pairloom.sources.folders import materialize
 
+_RUN_SCHEMA = f"key {KEY_TYPE}, start INT, end INT, hash BIGINT, check INT, again BOOLEAN"
+
 
 def later_passages(texts: DataFrame, window_words: int, anchor_words: int) -> DataFrame:
-    """The ``key`` and bytes, ``start`` to ``end``, of each anchor that has occurred before."""
-    digest = ["hash", "check"]
+    """The ``key`` and bytes, ``start`` to ``end``, that cover the windows seen before."""
     with scratch_tables(texts.sparkSession, "anchors") as store:
-        anchors = store(_anchors(texts, window_words, anchor_words))
-        repeated = store(
-            anchors.groupBy(digest)
-            .agg(F.min("key.rank").alias("first_rank"), F.count("*").alias("count"))
+        contexts = store(_contexts(texts, window_words, anchor_words))
+        shared = store(
+            contexts.groupBy("anchor")
+            .agg((F.min("hash") != F.max("hash")).alias("varied"), F.count("*").alias("count"))
             .where(F.col("count") > 1)
         )
-        later = salted_join(anchors, repeated, digest, "key", counts=repeated).where(
-            F.col("again") | (F.col("key.rank") > F.col("first_rank"))
-        )
-        return materialize(later.select("key", "start", "end"), "later-passages")
+        seeds = store(salted_join(contexts, shared, ["anchor"], "key", counts=shared).drop("count"))
+        seeds = store(_with_later(seeds, store).select("key", "start", "end", "varied", "later"))
+        unsettled = seeds.where(F.col("varied") & ~F.col("later"))
+        windows = _with_later(store(_windows(texts, unsettled, window_words)), store)
+        later = [runs.where("later").select("key", "start", "end") for runs in (seeds, windows)]
+        return materialize(later[0].union(later[1]), "later-passages")
 
 
-def _anchors(texts: DataFrame, window_words: int, anchor_words: int) -> DataFrame:
-    """One row per anchor. ``again`` marks those that the same text has had before."""
+def _with_later(runs: DataFrame, store: Store) -> DataFrame:
+    """Mark as ``later`` the runs that their own text or an earlier one has had before."""
+    digest = ["hash", "check"]
+    repeated = store(
+        runs.groupBy(digest)
+        .agg(F.min("key.rank").alias("first_rank"), F.count("*").alias("count"))
+        .where(F.col("count") > 1)
+    )
+    later = F.col("again") | (F.col("key.rank") > F.coalesce("first_rank", "key.rank"))
+    joined = salted_join(runs, repeated, digest, "key", how="left", counts=repeated)
+    return joined.withColumn("later", later)
+
+
+def _contexts(texts: DataFrame, window_words: int, anchor_words: int) -> DataFrame:
+    """One run per anchor: its context, with the hash of the ``anchor``."""
+    reach = window_words - anchor_words
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -46,26 +68,54 @@ def _anchors(texts: DataFrame, window_words: int, anchor_words: int) -> DataFram
             if not runs.any():
                 continue
             doc, position = owners(runs)
-            first = words.bounds[doc] + position
-            hashes = words.run_hashes(first, anchor_words)
-            chosen = _window_minima(hashes, doc, window_words - anchor_words + 1)
-            doc, first, hashes = doc[chosen], first[chosen], hashes[chosen]
-            last = first + anchor_words - 1
-            again = np.ones(len(doc), bool)
-            again[np.unique(hashes ^ mix(doc.astype(np.uint64)), return_index=True)[1]] = False
-            yield pa.record_batch(
-                {
-                    "key": batch["key"].take(doc),
-                    "start": (words.starts[first] - words.offsets[doc]).astype(np.int32),
-                    "end": (words.ends[last] - words.offsets[doc]).astype(np.int32),
-                    "hash": hashes.view(np.int64),
-                    "check": words.run_hashes(first, anchor_words, MULTIPLIERS[1]).astype(np.int32),
-                    "again": again,
-                }
+            at = words.bounds[doc] + position
+            hashes = words.run_hashes(at, anchor_words)
+            chosen = _window_minima(hashes, doc, reach + 1)
+            doc, at = doc[chosen], at[chosen]
+            first = np.maximum(at - reach, words.bounds[doc])
+            length = np.minimum(at + window_words, words.bounds[doc + 1]) - first
+            contexts = _runs(batch["key"], words, doc, first, length)
+            yield pa.record_batch(contexts | {"anchor": hashes[chosen].view(np.int64)})
+
+    return texts.mapInArrow(find, f"{_RUN_SCHEMA}, anchor BIGINT")
+
+
+def _windows(texts: DataFrame, contexts: DataFrame, window_words: int) -> DataFrame:
+    """One run per window in the stretches of text that the contexts cover."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words, spans = Words.of(batch["text"]), batch["spans"].flatten()
+            doc = owners(batch["spans"].value_lengths().to_numpy())[0]
+            first, end = (
+                np.searchsorted(words.starts, words.offsets[doc] + spans.field(side).to_numpy())
+                for side in ("start", "end")
             )
+            stretch, position = owners(end - first - window_words + 1)
+            at = first[stretch] + position
+            yield pa.record_batch(_runs(batch["key"], words, doc[stretch], at, window_words))
+
+    stretches = contexts.groupBy("key").agg(
+        merge_spans(F.collect_set(span(F.col("start"), F.col("end")))).alias("spans")
+    )
+    return texts.join(stretches.hint("merge"), "key").mapInArrow(find, _RUN_SCHEMA)
+
 
-    schema = f"key {KEY_TYPE}, start INT, end INT, hash BIGINT, check INT, again BOOLEAN"
-    return texts.mapInArrow(find, schema)
+def _runs(
+    keys: pa.Array, words: Words, doc: np.ndarray, first: np.ndarray, length: np.ndarray | int
+) -> dict[str, pa.Array | np.ndarray]:
+    """The columns of runs given in order. ``again`` marks those that their text has had before."""
+    hashes = words.run_hashes(first, length)
+    again = np.ones(len(doc), bool)
+    again[np.unique(hashes ^ mix(doc.astype(np.uint64)), return_index=True)[1]] = False
+    return {
+        "key": keys.take(doc),
+        "start": (words.starts[first] - words.offsets[doc]).astype(np.int32),
+        "end": (words.ends[first + length - 1] - words.offsets[doc]).astype(np.int32),
+        "hash": hashes.view(np.int64),
+        "check": words.run_hashes(first, length, MULTIPLIERS[1]).astype(np.int32),
+        "again": again,
+    }
 
 
 def _window_minima(hashes: np.ndarray, doc: np.ndarray, width: int) -> np.ndarray:

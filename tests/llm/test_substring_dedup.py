@@ -1,10 +1,13 @@
+import re
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from pairloom.llm.common.rows import keyed_texts
 from pairloom.llm.substring_dedup import Banding, dedup_substrings
+from pairloom.llm.substring_dedup.passages import later_passages
 from tests.llm.corpus import (
     documents,
     edited,
@@ -61,9 +64,29 @@ def test_passages_inside_other_paragraphs_are_cut_from_all_but_the_first(spark,
 
     left = {row.doc_id: row.text for row in found}
     for n, (head, tail) in list(enumerate(frames))[40:]:
-        assert left[n].startswith(head) and left[n].endswith(f"{tail} {short}")
-        assert len(words_of(left[n])) - len(words_of(f"{head} {tail} {short}")) <= 2 * 14
-    assert left[500].startswith(twice) and len(words_of(left[500])) <= 60 + 101 + 24
+        assert left[n] == f"{head}  {tail} {short}"
+    assert left[500].startswith(twice) and len(words_of(left[500])) == 60 + 101
+
+
+def test_passages_cover_exactly_the_windows_seen_before(spark, rng):
+    source = prose(rng, 400).split()
+
+    def piece():
+        at = rng.randrange(len(source))
+        return " ".join([*source[at : at + rng.randint(30, 90)], prose(rng, rng.randrange(3))])
+
+    texts = [" ".join(piece() for _ in range(rng.randint(1, 4))) for _ in range(60)]
+    texts += ["la " * 120, f"{prose(rng, 7)} " * 20]
+    later = later_passages(keyed_texts(documents(spark, list(enumerate(texts)))), 50, 36)
+    found = {(row.key.rank, at) for row in later.collect() for at in range(row.start, row.end)}
+    seen, expected = set(), set()
+    for n, text in enumerate(texts):
+        words = list(re.finditer(rb"\S+", text.encode()))
+        for window in (words[at : at + 50] for at in range(len(words) - 49)):
+            if (wording := tuple(word[0] for word in window)) in seen:
+                expected.update((n, at) for at in range(window[0].start(), window[-1].end()))
+            seen.add(wording)
+    assert (len(expected - found), len(found - expected)) == (0, 0)
 
 
 @pytest.mark.parametrize("shared", [50, 80])
