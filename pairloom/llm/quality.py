@@ -18,6 +18,7 @@ from pairloom.llm.word_lists import ABUSIVE_WORDS, STOP_WORDS
 _WINDOW_DOUBLINGS = 3
 REPEAT_WINDOW = 2**_WINDOW_DOUBLINGS
 _POSITION_BITS = 31
+_CLOSING_MARKS = ".,;:!?…"
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ class QualityRules:
 
     - ``n_words``, ``n_lines`` and ``word_chars``, the code points in words;
     - ``n_symbols``, the characters among ``#*$%&|<>``, and ``n_capitals``, the upper-case letters;
-    - ``n_stop_words``, and ``n_abusive_words``, also if capitalised or followed by one of ``.,!``;
+    - ``n_stop_words`` and ``n_abusive_words``, in any case and before any run of ``.,;:!?…``;
     - ``n_dup_lines``, equal to an earlier line, ``n_bullet_lines`` and ``n_ellipsis_lines``;
     - ``n_repeat_words``, the words in any 8-word window that the text has twice or more.
 
@@ -108,6 +109,9 @@ class QualityRules:
             F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
         )
 
+        def with_bare_words(bound: Column) -> Column:
+            return bound.withField("bare_words", F.transform(bound["words"], _bare))
+
         def measure(bound: Column) -> Column:
             return F.struct(*(v.cast("long").alias(n) for n, v in self._measures(bound).items()))
 
@@ -120,13 +124,14 @@ class QualityRules:
                 .withField("kept", F.size(failed) == 0)
             )
 
-        return bind(bind(parts, measure), decide)
+        return bind(bind(bind(parts, with_bare_words), measure), decide)
 
     def _measures(self, parts: Column) -> dict[str, Column]:
         text, words, lines = parts["text"], parts["words"], parts["lines"]
 
         def words_among(listed: Collection[str]) -> Column:
-            return F.size(F.filter(words, lambda word: word.isin(sorted(listed))))
+            lowered = sorted({word.lower() for word in listed})
+            return F.size(F.filter(parts["bare_words"], lambda word: word.isin(lowered)))
 
         def lines_like(pattern: str) -> Column:
             return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
@@ -140,16 +145,15 @@ class QualityRules:
             "n_lines": F.size(lines),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_stop_words": words_among(self.stop_words),
-            "n_abusive_words": words_among(_spellings(self.abusive_words)),
+            "n_abusive_words": words_among(self.abusive_words),
             "n_bullet_lines": lines_like(r"^\s*[-*•‣◦]\s"),
             "n_ellipsis_lines": lines_like(r"[.…](?<=\.\.\.|…)\s*$"),
         }
 
 
-def _spellings(words: Collection[str]) -> set[str]:
-    """Listing these is far cheaper than lowering and trimming every word of the corpus."""
-    forms = {form for word in words for form in (word, word.capitalize())}
-    return {form + mark for form in forms for mark in ("", ".", ",", "!")}
+def _bare(word: Column) -> Column:
+    """The word in lower case and without its closing punctuation."""
+    return F.rtrim(F.lower(word), F.lit(_CLOSING_MARKS))
 
 
 def _broken_rules(rules: Sequence[Rule], measures: Column) -> Column:

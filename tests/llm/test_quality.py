@@ -58,6 +58,19 @@ def test_each_rule_rejects_its_kind_of_junk(spark, rng):
     assert all(row.kept == (not row.failed_rules) for row in judged)
 
 
+def test_listed_words_count_in_any_case_and_before_closing_punctuation(spark, rng):
+    clean = prose(rng, 100)
+    # The insults are made up for the test.
+    insults = ["IDIOT", "moron?", "loser!!", "fool;", "Jerk:", "scum...", "sTuPiD…"]
+    cases = {f"{word} {clean} {word}": (25, 2, ["abuse"]) for word in insults}
+    cases[clean.title()] = (25, 0, [])
+    cases[f"{clean} THE it, this?! FÜR À"] = (30, 0, [])
+    cases[f"{clean} idiotic fool.proof oxymoron? ..."] = (25, 0, [])
+    judged = QualityRules().judge(documents(spark, list(enumerate(cases)))).collect()
+    found = {row.text: (row.n_stop_words, row.n_abusive_words, row.failed_rules) for row in judged}
+    assert found == cases
+
+
 def test_a_table_of_ones_own_filters_rows_and_leaves_their_columns(spark):
     docs = with_clashes(documents(spark, [(1, "a b"), (2, "a b c"), (3, None), (None, "a")]))
     rules = QualityRules([Rule("length", "n_words", at_least=1, at_most=2)], (), ())
