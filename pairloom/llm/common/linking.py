@@ -126,17 +126,24 @@ class BucketLinker:
         )
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        pairs = self.store(pairs.where(F.col("node") != F.col("other")))
-        if pairs.isEmpty():
-            return pairs
-        sets = self.sets.select("node", "shingles")
-        both = salted_join(
-            salted_join(pairs, sets, ["node"], "other"),
-            sets.toDF("other", "other_shingles"),
-            ["other"],
-            spread_by="node",
-            counts=pairs.groupBy("other").count(),
-        )
-        overlap = F.size(F.array_intersect("shingles", "other_shingles"))
-        sizes = F.size("shingles") + F.size("other_shingles")
-        return both.where(self.threshold.margin(overlap, sizes) >= 0).select("node", "other")
+        return verified_pairs(pairs, self.sets, self.threshold, self.store)
+
+
+def verified_pairs(
+    pairs: DataFrame, sets: DataFrame, threshold: Threshold, store: Store
+) -> DataFrame:
+    """The pairs of a ``node`` and an ``other`` whose ``shingles`` are similar enough."""
+    pairs = store(pairs.where(F.col("node") != F.col("other")))
+    if pairs.isEmpty():
+        return pairs
+    sets = sets.select("node", "shingles")
+    both = salted_join(
+        salted_join(pairs, sets, ["node"], "other"),
+        sets.toDF("other", "other_shingles"),
+        ["other"],
+        spread_by="node",
+        counts=pairs.groupBy("other").count(),
+    )
+    overlap = F.size(F.array_intersect("shingles", "other_shingles"))
+    sizes = F.size("shingles") + F.size("other_shingles")
+    return both.where(threshold.margin(overlap, sizes) >= 0).select("node", "other")

@@ -33,6 +33,10 @@ def dedup_substrings(
     bound with the probability ``recall``, and closer ones more surely. Each link is verified, and
     of each connected cluster the first paragraph stays.
 
+    Adjacent shorter lines are joined into units: the fewest lines from each line on, and up to
+    each line, that hold ``min_words`` words. If a unit is that similar to another unit or to a
+    paragraph, and the two do not overlap, the later one is cut.
+
     A passage of ``min_words`` words that repeats word for word is always found, wherever it lies,
     and is cut from its first word to its last. A shorter repeat is no passage. ``anchor_words``
     sets only the cost of that search, but ``None`` leaves the search out.

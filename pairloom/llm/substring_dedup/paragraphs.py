@@ -1,17 +1,23 @@
-"""Near-duplicate paragraphs: MinHash bands propose, exact Jaccard decides, components cluster."""
+"""Near-duplicate paragraphs: MinHash bands propose, exact Jaccard decides, components cluster.
+
+Lines too short to be paragraphs are *joined* with their short neighbours, from every line on and
+up to every line, so that copies line up whatever surrounds them. Such units overlap, and clusters
+would run along them into the first occurrence. Each is therefore compared with earlier ones only.
+"""
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.llm.common.batches import binary_array, list_array, owners, text_slices
+from pairloom.llm.common.batches import SLICE_BYTES, bounds_of, list_array, owners, text_slices
 from pairloom.llm.common.components import connected_components
-from pairloom.llm.common.linking import BucketLinker, Threshold
+from pairloom.llm.common.linking import BucketLinker, Threshold, verified_pairs
 from pairloom.llm.common.rows import KEY_TYPE
 from pairloom.llm.common.scratch import Store, scratch_tables
 from pairloom.llm.common.skew import salted_join
@@ -20,6 +26,7 @@ from pairloom.sources.folders import materialize
 
 MAX_HASHES = 64
 _BITMAP_WORDS = 8
+_BITMAP_FIELDS = [f"bits_{n}" for n in range(_BITMAP_WORDS)]
 
 
 @dataclass(frozen=True)
@@ -62,70 +69,106 @@ class Banding:
 def later_paragraphs(
     texts: DataFrame, min_words: int, shingle_words: int, similarity: float, recall: float
 ) -> DataFrame:
-    """The ``key`` and bytes, ``start`` to ``end``, of each paragraph not first in its cluster."""
+    """The ``key`` and bytes, ``start`` to ``end``, of each paragraph not first in its cluster, and
+    of the later of two similar units that do not overlap and of which at least one is joined."""
     threshold, banding = Threshold(similarity), Banding.tuned(similarity, recall)
     with scratch_tables(texts.sparkSession, "paragraphs") as store:
-        paragraphs = store(_signed_paragraphs(texts, min_words, shingle_words, banding))
+        units = store(_signed_units(texts, min_words, shingle_words, banding))
         distinct = store(
-            paragraphs.groupBy("digest").agg(
+            units.groupBy("digest", "joined").agg(
                 F.min("node").alias("node"),
                 F.min("place").alias("place"),
                 F.first("buckets").alias("buckets"),
             )
         )
-        wording = paragraphs.select("node", "text").hint("merge")
-        colliding = _colliding(distinct, store).join(wording, "node")
-        links = _links(store(_with_shingles(colliding, shingle_words)), threshold, store)
+        wording = units.select("node", "text").hint("merge")
+        places = distinct.select("node", "joined", "place").hint("merge")
+        colliding = _colliding(distinct, store).join(places, "node").join(wording, "node")
+        sets = store(_with_shingles(colliding, shingle_words))
+        links = _links(sets.where(~F.col("joined")), threshold, store)
         firsts = (
             distinct.join(connected_components(links, store), "node", "left")
             .groupBy(F.coalesce("component", "node"))
             .agg(F.min("place").alias("place"))
         )
-        later = paragraphs.select("place").distinct().join(firsts, "place", "left_anti")
+        copies = units.join(firsts, "place", "left_anti").select("place", "digest", "joined")
+        later = _clear_of_first(store(copies), distinct).union(_followers(sets, threshold, store))
         return materialize(later.select("place.*"), "later-paragraphs")
 
 
-def _signed_paragraphs(
+def _signed_units(
     texts: DataFrame, min_words: int, shingle_words: int, banding: Banding
 ) -> DataFrame:
-    """Each paragraph's ``node`` number, ``place``, ``text``, set ``digest`` and ``buckets``."""
+    """Each unit's ``node`` number, ``place``, ``text``, set ``digest`` and ``buckets``, and
+    whether it is ``joined`` from short lines or a paragraph."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = Words.of(batch["text"])
             edges = np.union1d(words.offsets, np.flatnonzero(words.data == ord("\n")) + 1)
             first = np.searchsorted(words.starts, edges)
-            line = np.flatnonzero(np.diff(first) >= min_words)
-            doc = np.searchsorted(words.offsets, edges[line], side="right") - 1
-            sets = words.shingle_sets(first[line], np.diff(first)[line], shingle_words)
-            yield pa.record_batch(
-                {
-                    "key": batch["key"].take(doc),
-                    "start": (edges[line] - words.offsets[doc]).astype(np.int32),
-                    "end": (edges[line + 1] - words.offsets[doc]).astype(np.int32),
-                    "text": binary_array(words.data, edges).take(line),
-                    "digest": set_digests(*sets),
-                    "buckets": banding.buckets(*sets),
-                }
-            )
+            docs = np.searchsorted(words.offsets, edges[:-1], side="right") - 1
+            units = _units(np.diff(first), docs, min_words)
+            # Units overlap, so those of one slice may hold many times its bytes.
+            part = np.cumsum(edges[units[1]] - edges[units[0]]) // SLICE_BYTES
+            for line, stop in np.split(units, np.flatnonzero(np.diff(part)) + 1, axis=1):
+                doc, start, end = docs[line], edges[line], edges[stop]
+                sets = words.shingle_sets(first[line], first[stop] - first[line], shingle_words)
+                wording = [words.data[a:b].tobytes() for a, b in zip(start.tolist(), end.tolist())]
+                yield pa.record_batch(
+                    {
+                        "key": batch["key"].take(doc),
+                        "start": (start - words.offsets[doc]).astype(np.int32),
+                        "end": (end - words.offsets[doc]).astype(np.int32),
+                        "joined": stop - line > 1,
+                        "text": pa.array(wording, pa.binary()),
+                        "digest": set_digests(*sets),
+                        "buckets": banding.buckets(*sets),
+                    }
+                )
 
     place = f"key {KEY_TYPE}, start INT, end INT"
-    schema = f"{place}, text BINARY, digest BINARY, buckets ARRAY<BIGINT>"
+    schema = f"{place}, joined BOOLEAN, text BINARY, digest BINARY, buckets ARRAY<BIGINT>"
     return texts.mapInArrow(sign, schema).select(
         F.monotonically_increasing_id().alias("node"),
         F.struct("key", "start", "end").alias("place"),
+        "joined",
         "text",
         "digest",
         "buckets",
     )
 
 
+def _units(counts: np.ndarray, doc: np.ndarray, min_words: int) -> np.ndarray:
+    """From the word ``counts`` of lines, two rows: each unit's first line and the one after it.
+
+    A unit is the fewest lines from some line on, or up to it, that hold ``min_words`` words. It
+    stays within its text, and a line that has as many words stands alone.
+    """
+    lines = np.flatnonzero(counts)
+    before, each = bounds_of(counts[lines]), np.arange(len(lines))
+    long = counts[lines] >= min_words
+    section = doc[lines] + 2 * np.cumsum(long) - long
+    onward = [each, np.searchsorted(before, before[:-1] + min_words) - 1]
+    backward = [np.searchsorted(before, before[1:] - min_words, side="right") - 1, each]
+    ends = np.concatenate([onward, backward], axis=1)
+    ends = ends[:, (ends[0] >= 0) & (ends[1] < len(lines))]
+    first, last = lines[np.unique(ends[:, section[ends[0]] == section[ends[1]]], axis=1)]
+    return np.stack([first, last + 1])
+
+
 def _colliding(distinct: DataFrame, store: Store) -> DataFrame:
-    """Each ``node`` that shares ``buckets``, with their total size as its ``centrality``."""
-    postings = distinct.select("node", F.explode("buckets").alias("bucket"))
-    shared = store(postings.groupBy("bucket").count().where(F.col("count") > 1))
+    """Each ``node`` that shares ``buckets``, with their total size as its ``centrality``.
+
+    A bucket does not count if all its units overlap. To tell, each text starts at its key's hash.
+    """
+    origin = F.shiftright(F.xxhash64("place.key"), 1)
+    postings = distinct.select("node", "place", F.explode("buckets").alias("bucket"))
+    apart = F.min(origin + F.col("place.end")) <= F.max(origin + F.col("place.start"))
+    buckets = postings.groupBy("bucket").agg(apart.alias("apart"), F.count("*").alias("count"))
+    shared = store(buckets.where("apart").drop("apart"))
     return (
-        salted_join(postings, shared, ["bucket"], "node", counts=shared)
+        salted_join(postings.drop("place"), shared, ["bucket"], "node", counts=shared)
         .groupBy("node")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
     )
@@ -133,7 +176,7 @@ def _colliding(distinct: DataFrame, store: Store) -> DataFrame:
 
 def _with_shingles(paragraphs: DataFrame, shingle_words: int) -> DataFrame:
     """Replace the text by its ``shingles`` and a ``bitmap`` in which each of them flips one bit."""
-    kept = ["node", "buckets", "centrality"]
+    kept = ["node", "place", "joined", "buckets", "centrality"]
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -151,22 +194,73 @@ def _with_shingles(paragraphs: DataFrame, shingle_words: int) -> DataFrame:
     return paragraphs.mapInArrow(shingle, schema)
 
 
+def _sketch() -> Column:
+    bits = (F.col("bitmap")[n].alias(field) for n, field in enumerate(_BITMAP_FIELDS))
+    return F.struct(F.size("shingles").alias("size"), *bits).alias("sketch")
+
+
+def _may_link(threshold: Threshold, one: Column, other: Column) -> Column:
+    """Each bit in which two bitmaps differ stands for a shingle that only one set has."""
+    unshared = sum(F.bit_count(one[field].bitwiseXOR(other[field])) for field in _BITMAP_FIELDS)
+    sizes = one["size"] + other["size"]
+    overlap = F.least(F.shiftright(sizes - unshared, 1), one["size"], other["size"])
+    return threshold.margin(overlap, sizes) >= 0
+
+
 def _links(sets: DataFrame, threshold: Threshold, store: Store) -> DataFrame:
-    fields = [f"bits_{n}" for n in range(_BITMAP_WORDS)]
-    bits = (F.col("bitmap")[n].alias(field) for n, field in enumerate(fields))
     postings = sets.select(
         F.explode("buckets").alias("bucket"),
         F.col("node").alias("group"),
         "node",
         "centrality",
-        F.struct(F.size("shingles").alias("size"), *bits).alias("sketch"),
+        _sketch(),
+    )
+    may_link = partial(_may_link, threshold)
+    return BucketLinker(sets, postings, may_link, threshold, store).spanning_links()
+
+
+def _follows(place: Column, other: Column) -> Column:
+    same_text = place["key"] == other["key"]
+    return (place["key"] > other["key"]) | (same_text & (place["start"] >= other["end"]))
+
+
+def _clear_of_first(copies: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The ``place`` of each copy, but for joined ones that overlap the first with their set."""
+    joined = copies.where("joined").select("place", F.xxhash64("digest").alias("set"))
+    firsts = distinct.where("joined").select("place", F.xxhash64("digest")).toDF("first", "set")
+    paired = salted_join(joined, firsts, ["set"], "place")
+    clear = paired.where(_follows(F.col("place"), F.col("first")))
+    return copies.where(~F.col("joined")).select("place").union(clear.select("place"))
+
+
+def _followers(sets: DataFrame, threshold: Threshold, store: Store) -> DataFrame:
+    """The ``place`` of each unit that follows a similar one, unless both are paragraphs.
+
+    The first unit of a bucket settles most of a family. Only the rest meet the whole bucket.
+    """
+    unit = F.struct("place", "node", "joined", _sketch()).alias("unit")
+    postings = sets.select("node", unit, F.explode("buckets").alias("bucket"))
+    heads = store(
+        postings.groupBy("bucket")
+        .agg(
+            F.min("unit").alias("earlier"),
+            F.max("unit.joined").alias("joined"),
+            F.count("*").alias("count"),
+        )
+        .where("joined")
     )
 
-    def may_link(one: Column, other: Column) -> Column:
-        """Each bit in which two bitmaps differ stands for a shingle that only one set has."""
-        unshared = sum(F.bit_count(one[field].bitwiseXOR(other[field])) for field in fields)
-        sizes = one["size"] + other["size"]
-        overlap = F.least(F.shiftright(sizes - unshared, 1), one["size"], other["size"])
-        return threshold.margin(overlap, sizes) >= 0
+    def following(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+        pairs = (
+            salted_join(rows, candidates, ["bucket"], "node", counts=heads)
+            .where(F.col("unit.joined") | F.col("earlier.joined"))
+            .where(_follows(F.col("unit.place"), F.col("earlier.place")))
+            .where(_may_link(threshold, F.col("unit.sketch"), F.col("earlier.sketch")))
+            .select("node", F.col("earlier.node").alias("other"))
+        )
+        return verified_pairs(pairs.distinct(), sets, threshold, store).select("node").distinct()
 
-    return BucketLinker(sets, postings, may_link, threshold, store).spanning_links()
+    settled = store(following(postings, heads.select("bucket", "earlier")))
+    members = postings.select("bucket", F.col("unit").alias("earlier"))
+    rest = following(postings.join(settled.hint("merge"), "node", "left_anti"), members)
+    return sets.join(settled.union(rest).hint("merge"), "node", "left_semi").select("place")

@@ -1,6 +1,6 @@
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import batched, combinations, product
 
 import numpy as np
 import pytest
@@ -23,12 +23,29 @@ from tests.llm.corpus import (
 )
 
 
+def joined_lines(lines):
+    """The numbers of the fewest short lines from or up to each line that hold 50 words."""
+    counts = [len(words_of(line)) for _, line in lines]
+    for origin, step in product(range(len(lines)), (1, -1)):
+        at, total = origin, 0
+        while 0 <= at < len(lines) and lines[at][0] == lines[origin][0] and counts[at] < 50:
+            if counts[origin] and (total := total + counts[at]) >= 50:
+                yield range(min(origin, at), max(origin, at) + 1)
+                break
+            at += step
+
+
 def by_comparing_all_paragraphs(rows):
     lines = [(row, line) for row in in_order(rows) for line in (row[1] or "").splitlines(True)]
     long = [(n, line) for n, (_, line) in enumerate(lines) if len(words_of(line)) >= 50]
     sets = {n: shingles_of(line, 5) for n, line in long}
     links = [(a, b) for a, b in combinations(sets, 2) if is_similar(sets[a], sets[b], 80)]
     first = smallest_reachable(sets, links)
+    units = [*joined_lines(lines), *(range(n, n + 1) for n in sets)]
+    units = {unit: shingles_of("".join(lines[n][1] for n in unit), 5) for unit in units}
+    for a, b in product(units, units):
+        if a.stop <= b.start and len(a) + len(b) > 2 and is_similar(units[a], units[b], 80):
+            first |= dict.fromkeys(b, a.start)
     kept = {row: row[1] and "" for row in rows}
     for n, (row, line) in enumerate(lines):
         kept[row] += line if first.get(n, n) == n else ""
@@ -48,6 +65,29 @@ def test_paragraph_clusters_match_comparing_all_pairs(spark, rng):
     assert rows_of(result) == by_comparing_all_paragraphs(rows)
 
 
+def test_edited_copies_of_short_lines_are_cut_whatever_surrounds_them(spark, rng):
+    def wrapped(words, width):
+        return "".join(" ".join(line) + "\n" for line in batched(words, width))
+
+    def filler():
+        return wrapped(prose(rng, 20 * rng.randrange(4)).split(), 20)
+
+    words = prose(rng, 60).split()
+    copy = [*words[:30], "changed", *words[31:]]
+    frames = [(filler(), filler()) for _ in range(4)]
+    texts = [wrapped(words, 20), *(head + wrapped(copy, 20) + tail for head, tail in frames)]
+    texts += [" ".join(copy), wrapped(prose(rng, 120).split(), 1), "la la\n" * 30]
+    for width in (3, 9, 28):
+        drifting = wrapped(prose(rng, 110).split(), width).replace("\n", "\n\n", 2)
+        texts += [f"{drifting}{filler()}{edited(rng, drifting, 2)}"]
+        texts += [filler() + (drifting := edited(rng, drifting, 2)) for _ in range(5)]
+    rows = list(enumerate(texts))
+    found = rows_of(dedup_substrings(documents(spark, rows), recall=0.99999, anchor_words=None))
+    left = [text for _, text in sorted(found)]
+    assert left[:8] == [texts[0], *(head + tail for head, tail in frames), "", *texts[6:8]]
+    assert found == by_comparing_all_paragraphs(rows)
+
+
 def test_passages_inside_other_paragraphs_are_cut_from_all_but_the_first(spark, rng):
     passages = [prose(rng, length) for length in range(50, 90)]
     short = prose(rng, 35)
