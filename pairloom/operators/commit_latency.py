@@ -5,23 +5,35 @@ made before the record was appended. Neither offsets nor positions need to rise
 
 Comparing every record with every commit of its partition would be quadratic. So time is cut into
 slots, and the records of a slot meet only the commits of the few slots that can be the first to
-confirm one of them. A busy partition is spread over all its slots.
+confirm one of them. Records travel in *chunks* of neighbouring offsets, and find their commit by
+bisection. A busy partition is spread over all its slots.
 """
 
+import sys
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.arithmetic import MICROSECOND, calendar_day, div, epoch_micros
 from pairloom.operators.durations import duration_statistics
 from pairloom.operators.fanout import computed_once, for_each_value
-from pairloom.operators.ingest import distinct_records
-from pairloom.sources.folders import materialize
+from pairloom.operators.ingest import POSITION
+from pairloom.session import shuffle_width
+from pairloom.sources.folders import materialize, temporary_work_folder, write_new
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SLOT = timedelta(minutes=10)
+RECORDS_PER_TASK = 1_000_000
 
 _READER = ["group_id", "partition_id"]
+_CHUNK_BITS = 10
+_CHUNKS_AT_ONCE = 128
 
 
 def commit_latencies(messages: DataFrame, commits: DataFrame, slot: timedelta = SLOT) -> DataFrame:
@@ -32,31 +44,100 @@ def commit_latencies(messages: DataFrame, commits: DataFrame, slot: timedelta =
         return rows.withColumns({"at": at, "slot": div(at, slot // MICROSECOND)}).drop(moment)
 
     day = calendar_day(F.col("appended_at")).alias("append_day")
-    records = timed(distinct_records(messages, "appended_at", day), "appended_at")
-    records = materialize(records, "timed_records")
-    candidates = _candidate_commits(records, timed(commits, "committed_at"))
-
-    def confirms(commit: Column) -> Column:
-        return (commit["next_offset"] > F.col("msg_offset")) & (commit["at"] >= F.col("at"))
-
-    latency = F.array_min(F.filter("commits", confirms)["at"]) - F.col("at")
-    confirmed = (
-        records.join(candidates, ["partition_id", "slot"])
-        .withColumn("latency", computed_once(latency))
-        .where(F.col("latency").isNotNull())
-    )
+    deliveries = timed(messages.select(*POSITION, "appended_at", day), "appended_at")
     group_day = ["group_id", "append_day"]
-    days = records.groupBy("append_day").agg(F.count("*").alias("records"))
+    with temporary_work_folder(messages.sparkSession, "latencies") as folder:
+        chunks = write_new(_record_chunks(deliveries), f"{folder}/chunks")
+        candidates = _candidate_commits(chunks, timed(commits, "committed_at"))
+        confirmed = write_new(
+            chunks.where(F.col("chunk").isNotNull())
+            .join(candidates.hint("merge"), ["partition_id", "slot"])
+            .select(*group_day, "offsets", "times", "commits")
+            .mapInArrow(_latencies, "group_id STRING, append_day DATE, latencies ARRAY<BIGINT>"),
+            f"{folder}/confirmed",
+        )
+        statistics = duration_statistics(confirmed, group_day, F.explode("latencies"))
+        days = chunks.groupBy("append_day").agg(F.sum("records").alias("records"))
+        report = (
+            for_each_value(days, commits.select("group_id").distinct())
+            .join(statistics, group_day, "left")
+            .withColumn("confirmed", F.zeroifnull("count"))
+            .select(*group_day, "records", "confirmed", "median_micros", "p95_micros", "max_micros")
+        )
+        return materialize(report, "commit_latencies")
+
+
+def _record_chunks(deliveries: DataFrame) -> DataFrame:
+    """The ``offsets`` and ``times`` of the distinct records, per ``chunk``, slot and day.
+
+    The number of tasks grows with the topic, so that each has about as many records to hold.
+    """
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    tasks = max(deliveries.count() // RECORDS_PER_TASK + 1, cores)
+    place = ["partition_id", "chunk", "slot", "append_day"]
     return (
-        for_each_value(days, commits.select("group_id").distinct())
-        .join(duration_statistics(confirmed, group_day, F.col("latency")), group_day, "left")
-        .withColumn("confirmed", F.zeroifnull("count"))
-        .select(*group_day, "records", "confirmed", "median_micros", "p95_micros", "max_micros")
+        deliveries.mapInArrow(_distinct_in_batches, deliveries.schema)
+        .withColumn("chunk", F.shiftright("msg_offset", _CHUNK_BITS))
+        .repartition(tasks, *place)
+        .groupBy(*place)
+        .agg(F.collect_set(F.struct("msg_offset", "at")).alias("held"))
+        .select(
+            *place,
+            F.size("held").alias("records"),
+            F.array_min("held.msg_offset").alias("first_offset"),
+            F.array_max("held.msg_offset").alias("last_offset"),
+            F.col("held.msg_offset").alias("offsets"),
+            F.col("held.at").alias("times"),
+        )
     )
 
 
-def _candidate_commits(records: DataFrame, commits: DataFrame) -> DataFrame:
-    """Per group, partition and ``slot`` of records: the ``commits`` that may confirm one first."""
+def _distinct_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out a much repeated record before the shuffle, without holding a task's whole input."""
+    for batch in batches:
+        copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from copies.aggregate([]).to_batches()
+
+
+def _latencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per chunk and group: the ``latencies`` of the records that one of the commits confirms."""
+    for batch in batches:
+        for start in range(0, len(batch), _CHUNKS_AT_ONCE):
+            chunks = batch.slice(start, _CHUNKS_AT_ONCE)
+            offsets, times = (chunks[name].flatten().to_numpy() for name in ("offsets", "times"))
+            made, reach = (field.to_numpy() for field in chunks["commits"].flatten().flatten())
+            sizes = chunks["commits"].value_lengths().to_numpy()
+            chunk = np.repeat(np.arange(len(chunks)), chunks["times"].value_lengths().to_numpy())
+            end, longest = np.cumsum(sizes)[chunk], int(sizes.max())
+            in_time = _first_above(made, times - 1, end - sizes[chunk], longest)
+            found = _first_above(reach, offsets, in_time, longest)
+            confirmed = found < end
+            bounds = np.searchsorted(chunk[confirmed], np.arange(len(chunks) + 1))
+            latencies = pa.ListArray.from_arrays(bounds, made[found[confirmed]] - times[confirmed])
+            yield chunks.select(["group_id", "append_day"]).append_column("latencies", latencies)
+
+
+def _first_above(
+    values: np.ndarray, limit: np.ndarray, start: np.ndarray, width: int
+) -> np.ndarray:
+    """From each ``start``: the place of the first value above its ``limit``.
+
+    If none of the next ``width`` values is, the place lies beyond them.
+    """
+    maxima = {1: values}
+    while 2 * (step := max(maxima)) <= width:
+        ahead = maxima[step].take(np.arange(len(values)) + step, mode="clip")
+        maxima[2 * step] = np.maximum(maxima[step], ahead)
+    for step, highest in reversed(maxima.items()):
+        start = start + step * (highest.take(start, mode="clip") <= limit)
+    return start
+
+
+def _candidate_commits(chunks: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per group, partition and ``slot`` of records: the ``commits`` that may confirm one first.
+
+    They are listed in the order in which they were made.
+    """
     commit_slots = (
         commits.where(F.col("next_offset").isNotNull())
         .groupBy(*_READER, F.col("slot").alias("commit_slot"))
@@ -69,8 +150,8 @@ def _candidate_commits(records: DataFrame, commits: DataFrame) -> DataFrame:
     reaches = commit_slots.groupBy(*_READER).agg(
         F.collect_list(F.struct("commit_slot", "reach")).alias("reaches")
     )
-    record_slots = records.groupBy("partition_id", "slot").agg(
-        F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset")
+    record_slots = chunks.groupBy("partition_id", "slot").agg(
+        F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset")
     )
 
     def slots_beyond(offset: str, earliest: Column) -> Column:
@@ -85,11 +166,14 @@ def _candidate_commits(records: DataFrame, commits: DataFrame) -> DataFrame:
         slots_beyond("first_offset", F.col("slot")),
         lambda each: F.col("settled").isNull() | (each <= F.col("settled")),
     )
+    # Both sides are small but their join is not, so adaptive execution would give it one task.
+    width = shuffle_width(chunks.sparkSession)
     return (
-        record_slots.join(reaches, "partition_id")
+        record_slots.repartition(width, "partition_id")
+        .join(reaches.repartition(width, "partition_id"), "partition_id")
         .withColumn("settled", computed_once(settled))
         .select(*_READER, "slot", F.explode(useful).alias("commit_slot"))
         .join(commit_slots, [*_READER, "commit_slot"])
         .groupBy(*_READER, "slot")
-        .agg(F.flatten(F.collect_list("commits")).alias("commits"))
+        .agg(F.sort_array(F.flatten(F.collect_list("commits"))).alias("commits"))
     )

@@ -1,41 +1,90 @@
-"""Exact statistics of durations, for groups of any size."""
+"""Exact statistics of durations, for groups of any size.
+
+Durations are mostly distinct, so ranking them all would take memory and shuffles for every row.
+They are counted in *blocks* on a logarithmic scale instead. The counts tell which block holds a
+percentile, and only that block is looked at again.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairloom.operators.scans import running_sums
+from pairloom.functions.arithmetic import div
+from pairloom.operators.scans import before_here
+from pairloom.session import broadcast_if_small
+from pairloom.sources.folders import materialize
+
+MAX_RANKED = 250_000
 
-# Durations are ranked in blocks of 2**22 microseconds, which hold at most that many distinct ones.
-_BLOCK_BITS = 22
+# A block is this many times narrower than its distance from zero.
+_RESOLUTION = 256
 
 
-def duration_statistics(rows: DataFrame, keys: Sequence[str], micros: Column) -> DataFrame:
+def duration_statistics(
+    rows: DataFrame, keys: Sequence[str], micros: Column, max_ranked: int = MAX_RANKED
+) -> DataFrame:
     """Per key: the ``count``, mean, median, 95th percentile and maximum of non-null ``micros``.
 
-    A percentile is the value at that share of the count, rounded up. It comes from ranking the
-    distinct durations, so no task has to hold all those of a busy key.
+    A percentile is the value at that share of the count, rounded up. Its block is split until at
+    most ``max_ranked`` distinct durations are left to rank, which does not affect the result.
+    This reads ``rows`` at least twice, so store or cache them.
     """
-    durations = (
-        rows.groupBy(*keys, micros.alias("micros"))
-        .count()
-        .withColumn("block", F.shiftright("micros", _BLOCK_BITS))
+    duration = F.col("micros")
+    durations = rows.select(*keys, micros.alias("micros")).where(duration.isNotNull())
+    totals = [*keys, "count", "mean_micros", "max_micros"]
+
+    def split(wanted: DataFrame, block: Column) -> DataFrame:
+        same_key = [durations[key].eqNullSafe(wanted[key]) for key in keys]
+        within = duration.between(F.col("low"), F.col("high"))
+        parts = (
+            durations.join(broadcast_if_small(wanted), [*same_key, within])
+            .drop(*(wanted[key] for key in keys))
+            .groupBy(*totals, "percent", "rank", block.alias("block"))
+            .agg(*_extent())
+        )
+        return _holding_rank(parts, keys)
+
+    whole_key = Window.partitionBy(*keys)
+    blocks = (
+        durations.groupBy(*keys, _log_block(duration).alias("block"))
+        .agg(*_extent(), F.sum(duration.cast("decimal(19, 0)")).alias("summed"))
+        .withColumn("count", F.sum("size").over(whole_key))
+        .withColumn("max_micros", F.max("high").over(whole_key))
+        .withColumn("mean_micros", F.sum("summed").over(whole_key).cast("double") / F.col("count"))
+        .withColumn("percent", F.explode(F.lit([50, 95])))
+        .withColumn("rank", div(F.col("count") * F.col("percent") + 99, 100))
     )
+    wanted = materialize(_holding_rank(blocks, keys), "percentile_blocks")
+    crowded = F.least("size", F.col("high") - F.col("low") + 1) > max_ranked
+    while not wanted.where(crowded).isEmpty():
+        narrower = split(wanted, _log_block(duration - F.col("low")))
+        wanted = materialize(narrower, "percentile_blocks")
 
     def percentile(percent: int) -> Column:
-        reached = F.col("position") * 100 >= F.col("total_position") * percent
-        return F.min(F.when(reached, F.col("micros")))
+        return F.min(F.when(F.col("percent") == percent, F.col("low")))
 
-    summed = F.sum(F.col("micros").cast("decimal(19, 0)") * F.col("count"))
     return (
-        running_sums(durations, keys, ["micros"], {"position": F.col("count")})
-        .groupBy(*keys)
-        .agg(
-            F.sum("count").alias("count"),
-            (summed.cast("double") / F.sum("count")).alias("mean_micros"),
-            percentile(50).alias("median_micros"),
-            percentile(95).alias("p95_micros"),
-            F.max("micros").alias("max_micros"),
-        )
+        split(wanted, duration)
+        .groupBy(*totals)
+        .agg(percentile(50).alias("median_micros"), percentile(95).alias("p95_micros"))
+        .select(*keys, "count", "mean_micros", "median_micros", "p95_micros", "max_micros")
     )
+
+
+def _log_block(micros: Column) -> Column:
+    """A block number that never falls as ``micros`` rises."""
+    value = micros.cast("double")
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _RESOLUTION)
+
+
+def _extent() -> list[Column]:
+    """Aggregates: the ``size`` of a block, and the ``low`` and ``high`` end of its durations."""
+    return [F.count("*").alias("size"), F.min("micros").alias("low"), F.max("micros").alias("high")]
+
+
+def _holding_rank(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and ``percent``: the block that holds the ``rank``, which then counts within it."""
+    earlier = before_here(Window.partitionBy(*keys, "percent").orderBy("block"))
+    rank = F.col("rank") - F.zeroifnull(F.sum("size").over(earlier))
+    return blocks.withColumn("rank", rank).where(F.col("rank").between(1, F.col("size")))

@@ -21,6 +21,7 @@ from pairloom.functions.pairing import (
 from pairloom.operators.durations import duration_statistics
 from pairloom.operators.matching import JOB_KEY, assign_to_jobs
 from pairloom.operators.scans import running_sums, with_blocks
+from pairloom.sources.folders import materialize
 
 
 def ordered_job_events(events: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -104,5 +105,6 @@ def wait_statistics(pairs: DataFrame) -> DataFrame:
     """
     dated = pairs.withColumn("pair_day", calendar_day(F.col("second_at")))
     wait = micros_between(F.col("first_at"), F.col("second_at"))
-    statistics = duration_statistics(dated, ["job_id", "pair_day"], wait)
+    waits = materialize(dated.select("job_id", "pair_day", wait.alias("wait")), "waits")
+    statistics = duration_statistics(waits, ["job_id", "pair_day"], F.col("wait"))
     return statistics.withColumnRenamed("count", "pairs")

@@ -1,6 +1,7 @@
 """Properties of the physical plans that small data would not reveal by being slow."""
 
 import re
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -118,6 +119,19 @@ def test_how_often_the_large_table_is_scanned(plans_run, awkward_dir, name, tabl
     assert sum(count_scans(plan, table) for plan in plans_run(name, awkward_dir)) == scans
 
 
+def test_commit_latencies_are_not_grouped_one_by_one(plans_run, folder):
+    records, groups = 10_000, 10
+    times = (minute(0) + timedelta(milliseconds=n) for n in range(records))
+    tables = {
+        "raw_messages": [(0, n, 1, 1, None, b"1", at, at) for n, at in enumerate(times)],
+        "offset_commits": [(n, f"g{n}", 0, records, minute(1)) for n in range(groups)],
+    }
+    awkward_tables.write(folder, tables)
+    plans = "".join(plans_run("time_to_commit", folder))
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plans)
+    assert max(map(float, shuffled)) <= records
+
+
 def test_the_pair_audit_joins_on_no_payload(plans_run, awkward_dir):
     assert not re.search("Left keys.*payload", "".join(plans_run("pair_topic_audit", awkward_dir)))
 
