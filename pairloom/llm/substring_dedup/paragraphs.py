@@ -81,10 +81,9 @@ def later_paragraphs(
                 F.first("buckets").alias("buckets"),
             )
         )
-        wording = units.select("node", "text").hint("merge")
         places = distinct.select("node", "joined", "place").hint("merge")
-        colliding = _colliding(distinct, store).join(places, "node").join(wording, "node")
-        sets = store(_with_shingles(colliding, shingle_words))
+        colliding = store(_colliding(distinct, store).join(places, "node"))
+        sets = store(_with_shingles(colliding, texts, shingle_words))
         links = _links(sets.where(~F.col("joined")), threshold, store)
         firsts = (
             distinct.join(connected_components(links, store), "node", "left")
@@ -99,8 +98,8 @@ def later_paragraphs(
 def _signed_units(
     texts: DataFrame, min_words: int, shingle_words: int, banding: Banding
 ) -> DataFrame:
-    """Each unit's ``node`` number, ``place``, ``text``, set ``digest`` and ``buckets``, and
-    whether it is ``joined`` from short lines or a paragraph."""
+    """Each unit's ``node`` number, ``place``, set ``digest`` and ``buckets``, and whether it is
+    ``joined`` from short lines or a paragraph."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -109,31 +108,27 @@ def _signed_units(
             first = np.searchsorted(words.starts, edges)
             docs = np.searchsorted(words.offsets, edges[:-1], side="right") - 1
             units = _units(np.diff(first), docs, min_words)
-            # Units overlap, so those of one slice may hold many times its bytes.
-            part = np.cumsum(edges[units[1]] - edges[units[0]]) // SLICE_BYTES
-            for line, stop in np.split(units, np.flatnonzero(np.diff(part)) + 1, axis=1):
+            for part in _parts(edges[units[1]] - edges[units[0]]):
+                line, stop = units[:, part]
                 doc, start, end = docs[line], edges[line], edges[stop]
                 sets = words.shingle_sets(first[line], first[stop] - first[line], shingle_words)
-                wording = [words.data[a:b].tobytes() for a, b in zip(start.tolist(), end.tolist())]
                 yield pa.record_batch(
                     {
                         "key": batch["key"].take(doc),
                         "start": (start - words.offsets[doc]).astype(np.int32),
                         "end": (end - words.offsets[doc]).astype(np.int32),
                         "joined": stop - line > 1,
-                        "text": pa.array(wording, pa.binary()),
                         "digest": set_digests(*sets),
                         "buckets": banding.buckets(*sets),
                     }
                 )
 
     place = f"key {KEY_TYPE}, start INT, end INT"
-    schema = f"{place}, joined BOOLEAN, text BINARY, digest BINARY, buckets ARRAY<BIGINT>"
+    schema = f"{place}, joined BOOLEAN, digest BINARY, buckets ARRAY<BIGINT>"
     return texts.mapInArrow(sign, schema).select(
         F.monotonically_increasing_id().alias("node"),
         F.struct("key", "start", "end").alias("place"),
         "joined",
-        "text",
         "digest",
         "buckets",
     )
@@ -157,6 +152,12 @@ def _units(counts: np.ndarray, doc: np.ndarray, min_words: int) -> np.ndarray:
     return np.stack([first, last + 1])
 
 
+def _parts(sizes: np.ndarray) -> list[np.ndarray]:
+    """Deal units into parts by their bytes. They overlap, so may hold many times their texts'."""
+    part = np.cumsum(sizes) // SLICE_BYTES
+    return np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(part)) + 1)
+
+
 def _colliding(distinct: DataFrame, store: Store) -> DataFrame:
     """Each ``node`` that shares ``buckets``, with their total size as its ``centrality``.
 
@@ -174,24 +175,35 @@ def _colliding(distinct: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def _with_shingles(paragraphs: DataFrame, shingle_words: int) -> DataFrame:
-    """Replace the text by its ``shingles`` and a ``bitmap`` in which each of them flips one bit."""
+def _with_shingles(units: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Add each unit's ``shingles`` and a ``bitmap`` in which each of them flips one bit.
+
+    The words come from the texts, so that no table has to hold a copy of them for every unit.
+    """
     kept = ["node", "place", "joined", "buckets", "centrality"]
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words = Words.of(batch["text"])
-            shingles, bounds = words.shingle_sets(words.bounds[:-1], words.counts, shingle_words)
-            bitmaps = np.zeros(len(batch) * _BITMAP_WORDS, np.int64)
-            slots = owners(np.diff(bounds))[0] * _BITMAP_WORDS + (shingles >> 6) % _BITMAP_WORDS
-            np.bitwise_xor.at(bitmaps, slots, 1 << (shingles & 63))
-            bitmap = list_array(bitmaps, np.arange(len(bounds)) * _BITMAP_WORDS)
-            added = {"shingles": list_array(shingles, bounds), "bitmap": bitmap}
-            yield pa.record_batch({name: batch[name] for name in kept} | added)
-
-    kept_schema = paragraphs.select(kept).schema.toDDL()
+            words, listed = Words.of(batch["text"]), batch["units"].flatten()
+            origin = words.offsets[owners(batch["units"].value_lengths().to_numpy())[0]]
+            place = listed.field("place")
+            start, end = (origin + place.field(side).to_numpy() for side in ("start", "end"))
+            for part in _parts(end - start):
+                first, stop = np.searchsorted(words.starts, [start[part], end[part]])
+                shingles, bounds = words.shingle_sets(first, stop - first, shingle_words)
+                bitmaps = np.zeros(len(part) * _BITMAP_WORDS, np.int64)
+                slots = owners(np.diff(bounds))[0] * _BITMAP_WORDS + (shingles >> 6) % _BITMAP_WORDS
+                np.bitwise_xor.at(bitmaps, slots, 1 << (shingles & 63))
+                bitmap = list_array(bitmaps, np.arange(len(bounds)) * _BITMAP_WORDS)
+                columns = {name: listed.field(name).take(part) for name in kept}
+                added = {"shingles": list_array(shingles, bounds), "bitmap": bitmap}
+                yield pa.record_batch(columns | added)
+
+    by_text = units.groupBy("place.key").agg(F.collect_list(F.struct(*kept)).alias("units"))
+    wanted = texts.join(by_text.hint("merge"), "key").dropDuplicates(["key"])
+    kept_schema = units.select(kept).schema.toDDL()
     schema = f"{kept_schema}, shingles ARRAY<BIGINT>, bitmap ARRAY<BIGINT>"
-    return paragraphs.mapInArrow(shingle, schema)
+    return wanted.mapInArrow(shingle, schema)
 
 
 def _sketch() -> Column:

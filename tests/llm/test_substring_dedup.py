@@ -1,13 +1,17 @@
 import re
 from collections import Counter
 from itertools import batched, combinations, product
+from pathlib import Path
 
 import numpy as np
 import pytest
 
+from pairloom.llm.common import scratch
 from pairloom.llm.common.rows import keyed_texts
 from pairloom.llm.substring_dedup import Banding, dedup_substrings
+from pairloom.llm.substring_dedup.paragraphs import later_paragraphs
 from pairloom.llm.substring_dedup.passages import later_passages
+from pairloom.sources.folders import write_new
 from tests.llm.corpus import (
     documents,
     edited,
@@ -88,6 +92,24 @@ def test_edited_copies_of_short_lines_are_cut_whatever_surrounds_them(spark, rng
     assert found == by_comparing_all_paragraphs(rows)
 
 
+def test_matching_paragraphs_stores_no_copy_of_the_texts(spark, rng, monkeypatch):
+    sizes = []
+
+    def write_and_measure(rows, path):
+        stored = write_new(rows, path)
+        files = (Path(file.removeprefix("file:")) for file in stored.inputFiles())
+        sizes.append(sum(file.stat().st_size for file in files))
+        return stored
+
+    monkeypatch.setattr(scratch, "write_new", write_and_measure)
+    # The words are made up for the test, so that they do not compress.
+    texts = [rng.randbytes(20_000).hex(" ", 5) for _ in range(40)]
+    rows = [*enumerate(texts), *[(99, f"café\nchanged {texts[0]}")] * 2]
+    later = later_paragraphs(keyed_texts(documents(spark, rows)), 50, 5, 0.8, 0.999)
+    assert {(row.key.rank, row.start) for row in later.collect()} == {(99, 6)}
+    assert 0 < sum(sizes) < sum(map(len, texts)) / 2
+
+
 def test_passages_inside_other_paragraphs_are_cut_from_all_but_the_first(spark, rng):
     passages = [prose(rng, length) for length in range(50, 90)]
     short = prose(rng, 35)
