stream_late_messages: fetch each batch two times fewer

Symptom: stream_late_messages fetched a first micro-batch from its source five times, each time with all columns.
Evidence: On 4,550,290 messages it read 27,336,478 rows; three passes only found block borders, block maxima and the marks to save.
Fix: One pass takes the maxima per page of 4,096 offsets, and the borders, the carried marks and the saved marks all come from that small table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 788 -> 561 s, shuffle 5.04 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 2.71 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 604 -> 537 MB; at 6 GB of input CPU 3318 -> 1767 s, shuffle 30.45 -> 13.39 GB, spill 0.00 -> 0.00 GB, read 26.17 -> 16.37 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 693 -> 503 s, shuffle 5.01 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 2.75 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 570 -> 503 MB.

@@ -9,14 +9,21 @@ from pairloom.functions.arithmetic import MICROS_PER_SECOND, MICROSECOND, micros
 from pairloom.functions.pairing import in_range
 from pairloom.operators.ingest import POSITION, decode_events
 from pairloom.operators.matching import with_pair_sum
-from pairloom.operators.scans import before_here, preceding_max, up_to_here, with_blocks
+from pairloom.operators.scans import (
+    before_here,
+    block_totals,
+    preceding_max,
+    up_to_here,
+    with_blocks,
+    within_block,
+)
 from pairloom.operators.totals import stack
-from pairloom.session import concurrently
+from pairloom.session import cached, concurrently
 from pairloom.settings import check_pair_sum
 from pairloom.sources.stores import KeyedTable, RoutedLogs, column_names
 from pairloom.sources.tables import RAW_MESSAGES
 from pairloom.streaming.base import LiveTable, StreamJob
-from pairloom.streaming.unique_log import UniqueLog
+from pairloom.streaming.unique_log import PAGE_BITS, UniqueLog
 
 
 class LateMessages(StreamJob):
@@ -53,21 +60,38 @@ class LateMessages(StreamJob):
         if batch_id > 0:
             self._check_order(unseen, saved)
         tracked = {"reached": F.col("msg_offset"), "mark": F.col("created_at")}
-        records = with_blocks(batch, "msg_offset").distinct()
+        records = batch.withColumn("block", F.shiftright("msg_offset", PAGE_BITS))
+        earlier = before_here(within_block(["partition_id"], "msg_offset"))
         behind = micros_between(F.col("created_at"), F.col("mark"))
         output = F.when(behind > self.tolerance // MICROSECOND, "late").otherwise("on_time")
-        judged = (
-            preceding_max(records, ["partition_id"], ["msg_offset"], tracked, saved)
-            .where(F.col("reached").isNull() | (F.col("msg_offset") > F.col("reached")))
-            .select(*self.columns, behind.alias("behind_micros"), output.alias("output"))
-        )
-        partitions = stack(saved, batch.withColumns(tracked)).groupBy("partition_id")
-        marks = partitions.agg(*(F.max(name).alias(name) for name in tracked))
-        concurrently(
-            self.spark,
-            lambda: self.outputs.append(judged, batch_id),
-            lambda: self.marks.upsert(marks, batch_id),
-        )
+        # Each pass over a micro-batch fetches all its columns from the source again. So one pass
+        # takes the maxima per page of offsets, and the marks to carry and to save come from those.
+        with cached(block_totals(records, ["partition_id"], tracked, F.max)) as pages:
+            judged = (
+                stack(records.distinct().withColumns(tracked), self._page_heads(pages, saved))
+                .withColumns({name: F.max(name).over(earlier) for name in tracked})
+                .where(F.col("msg_offset").isNotNull())
+                .where(F.col("reached").isNull() | (F.col("msg_offset") > F.col("reached")))
+                .select(*self.columns, behind.alias("behind_micros"), output.alias("output"))
+            )
+            partitions = stack(saved, pages).groupBy("partition_id")
+            marks = partitions.agg(*(F.max(name).alias(name) for name in tracked))
+            concurrently(
+                self.spark,
+                lambda: self.outputs.append(judged, batch_id),
+                lambda: self.marks.upsert(marks, batch_id),
+            )
+
+    @staticmethod
+    def _page_heads(pages: DataFrame, saved: DataFrame) -> DataFrame:
+        """Per page: the offset ``reached`` and the ``mark`` before it.
+
+        These rows have no ``msg_offset``, so each sorts ahead of the records of its page.
+        """
+        blocks = with_blocks(pages.withColumnRenamed("block", "page"), "page")
+        carried = {name: F.col(name) for name in ("reached", "mark")}
+        heads = preceding_max(blocks, ["partition_id"], ["page"], carried, saved)
+        return heads.select("partition_id", F.col("page").alias("block"), *carried)
 
     @staticmethod
     def _check_order(unseen: DataFrame, saved: DataFrame) -> None:
