topic_dump_and_restore: compute the text of a line once

Symptom: topic_dump_and_restore spent eight times as much CPU on loading a dump as on writing it.
Evidence: Each input is scanned once, but decode_records copied its UTF-8 clean-up into every test of a line; the generated method grew to 8,044 bytes, over the 8,000 that the JVM compiles.
Fix: decode_records keeps the cleaned text in one column that the parser and all tests of a line share.
Effect: at 1 GB of input CPU 1220 -> 939 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.53 -> 10.53 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7165 -> 4616 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 63.40 -> 63.40 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1356 -> 876 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.55 -> 10.55 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -19,6 +19,7 @@ from pyspark.sql.types import (
 from pairloom.functions.json_values import has_other_fields, opens_with, readable_text
 from pairloom.operators.fanout import computed_once
 
+_TEXT = "_payload_text"
 _UNPARSED = "_unparsed"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -44,7 +45,9 @@ def decode_records(messages: DataFrame, record_type: StructType | str) -> DataFr
     """
     if isinstance(record_type, str):
         record_type = StructType.fromDDL(record_type)
-    text = readable_text(F.col("payload"))
+    # As an expression, the text would be copied into every check below. That repeats its work and
+    # can make the generated method too large for the JVM to compile.
+    texts, text = messages.withColumn(_TEXT, readable_text(F.col("payload"))), F.col(_TEXT)
     parse_type = StructType([*record_type, StructField(_UNPARSED, StringType())])
     parsed, names = F.col("record"), record_type.names
     # Each member has a colon. If the parsed fields explain them all, a second parse is needless.
@@ -60,9 +63,10 @@ def decode_records(messages: DataFrame, record_type: StructType | str) -> DataFr
         .otherwise("bad_value")
     )
     return (
-        messages.withColumn("record", F.from_json(text, parse_type, _STRICT_JSON))
+        texts.withColumn("record", F.from_json(text, parse_type, _STRICT_JSON))
         .withColumn("error", computed_once(error))
         .withColumn("record", F.when(F.col("error").isNull(), parsed.dropFields(_UNPARSED)))
+        .drop(_TEXT)
     )
 
 

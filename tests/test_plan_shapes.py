@@ -25,6 +25,11 @@ def test_decoding_and_filtering_decode_once_and_never_shuffle(plan_of):
     assert "Exchange" not in plan
 
 
+def test_restoring_a_dump_checks_the_encoding_of_a_line_once(plan_of):
+    plan = plan_of("topic_dump_and_restore")
+    assert plan.count("isValid") == plan.count("from_json") == plan.count("FileScan") == 1
+
+
 def test_pairing_reads_one_column_and_counts_before_it_shuffles(plan_of):
     plan = plan_of("match_pairs")
     assert "ReadSchema: struct<payload:binary>" in plan

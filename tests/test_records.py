@@ -61,6 +61,20 @@ def test_errors_name_the_fault_at_any_depth(spark):
     assert_rows(decoded.select("payload", "error"), list(errors.items()))
 
 
+def test_decoding_keeps_odd_and_repeated_messages_and_adds_two_columns(spark):
+    outcomes = [
+        (None, None, "no_payload"),
+        (b"", None, "no_payload"),
+        (b"\xff", None, "not_an_object"),
+        (b'{"n":\xff1}', None, "malformed"),
+        (b'{"n":1}\xff', (1,), None),
+        (b'{"n":null}', (None,), None),
+    ] * 2
+    decoded = decode_records(frame(spark, "payload BINARY", outcomes), "n BIGINT")
+    assert decoded.columns == ["payload", "record", "error"]
+    assert_rows(decoded, outcomes)
+
+
 def test_a_string_field_takes_no_object_or_array_at_any_depth(spark):
     record_type = "s STRING, r STRUCT<s: STRING>, a ARRAY<STRING>, m MAP<STRING, ARRAY<STRING>>"
     fitting = [b'{"s":"{\\"a\\":1}","r":{"s":"[1]"},"a":["[",null],"m":{"k":["{}"]}}', b'{"s":1}']
