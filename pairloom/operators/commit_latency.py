@@ -138,13 +138,12 @@ def _candidate_commits(chunks: DataFrame, commits: DataFrame) -> DataFrame:
 
     They are listed in the order in which they were made.
     """
+    # Both uses of this need the same rows and aggregate, so they share one scan and one shuffle.
     commit_slots = (
-        commits.where(F.col("next_offset").isNotNull())
+        commits.where(F.col("next_offset").isNotNull() & F.col("slot").isNotNull())
         .groupBy(*_READER, F.col("slot").alias("commit_slot"))
-        .agg(
-            F.max("next_offset").alias("reach"),
-            F.collect_set(F.struct("at", "next_offset")).alias("commits"),
-        )
+        .agg(F.collect_set(F.struct("at", "next_offset")).alias("commits"))
+        .withColumn("reach", F.array_max("commits.next_offset"))
     )
     # One entry per slot, so the calendar bounds these lists however often a group commits.
     reaches = commit_slots.groupBy(*_READER).agg(

@@ -61,3 +61,25 @@ def test_commit_latencies_equal_comparing_every_record_with_every_commit(spark,
         expected.append((*key, len(values), len(confirmed), *percentiles(confirmed)))
     messages = frame(spark, RECORDS, records + records[::5]).repartition(3)
     assert_rows(commit_latencies(messages, frame(spark, COMMITS, commits * 2)), expected)
+
+
+def test_groups_that_confirm_nothing_and_rows_with_nulls_stay_in_the_report(spark):
+    records = [(0, 1, minute(0)), (0, None, minute(0)), (None, 1, minute(0)), (0, 2, None)]
+    commits = [
+        ("live", 0, None, minute(1)),
+        ("live", 0, 5, minute(2)),
+        ("no position", 0, None, minute(1)),
+        ("no time", 0, 5, None),
+        ("no partition", None, 5, minute(1)),
+        ("elsewhere", 7, 5, minute(1)),
+        (None, 0, 5, minute(1)),
+    ]
+    messages, day = frame(spark, RECORDS, records * 2), minute(0).date()
+    groups, unconfirmed = {commit[0] for commit in commits}, (0, None, None, None)
+    assert_rows(
+        commit_latencies(messages, frame(spark, COMMITS, commits * 2)),
+        [("live", day, 3, 1, *[timedelta(minutes=2) // TICK] * 3)]
+        + [(group, day, 3, *unconfirmed) for group in groups - {"live"}]
+        + [(group, None, 1, *unconfirmed) for group in groups],
+    )
+    assert commit_latencies(messages, frame(spark, COMMITS, [])).isEmpty()

@@ -115,6 +115,8 @@ def count_scans(plan, table):
         ("frequent_dead_letters", "dlq_backlog", 1),
         ("consumer_lag", "raw_messages", 1),
         ("daily_pair_increments", "raw_messages", 1),
+        # One scan collects the commits per slot, and one of a single column lists the groups.
+        ("time_to_commit", "offset_commits", 2),
         # One narrow scan places the block borders, one totals the blocks, one follows the events.
         ("running_balance", "number_events", 3),
         ("pair_key_skew", "number_events", 3),
