@@ -34,6 +34,7 @@ RECORDS_PER_TASK = 1_000_000
 _READER = ["group_id", "partition_id"]
 _CHUNK_BITS = 10
 _CHUNKS_AT_ONCE = 128
+_SLOTS_PER_SPAN = 32
 
 
 def commit_latencies(messages: DataFrame, commits: DataFrame, slot: timedelta = SLOT) -> DataFrame:
@@ -149,30 +150,48 @@ def _candidate_commits(chunks: DataFrame, commits: DataFrame) -> DataFrame:
     reaches = commit_slots.groupBy(*_READER).agg(
         F.collect_list(F.struct("commit_slot", "reach")).alias("reaches")
     )
-    record_slots = chunks.groupBy("partition_id", "slot").agg(
-        F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset")
+    ends = [F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset")]
+    record_slots = chunks.groupBy("partition_id", "slot").agg(*ends)
+    # Both sides are small but their join is not, so adaptive execution would give it one task.
+    width = shuffle_width(chunks.sparkSession)
+    spans = (
+        record_slots.repartition(width, "partition_id")
+        .groupBy("partition_id", div(F.col("slot"), _SLOTS_PER_SPAN).alias("span"))
+        .agg(
+            *ends,
+            F.min("slot").alias("first_slot"),
+            F.max("slot").alias("last_slot"),
+            F.collect_list(F.struct("slot", "first_offset", "last_offset")).alias("slots"),
+        )
+        .join(reaches.repartition(width, "partition_id"), "partition_id")
+    )
+    # A whole list is searched once for a span of neighbouring slots. They search only what is left.
+    slots = _narrow(spans, "first_slot", "last_slot").select(*_READER, "reaches", F.inline("slots"))
+    return (
+        _narrow(slots, "slot", "slot")
+        .select(*_READER, "slot", F.explode("reaches.commit_slot").alias("commit_slot"))
+        .join(commit_slots, [*_READER, "commit_slot"])
+        .groupBy(*_READER, "slot")
+        .agg(F.sort_array(F.flatten(F.collect_list("commits"))).alias("commits"))
     )
 
-    def slots_beyond(offset: str, earliest: Column) -> Column:
+
+def _narrow(records: DataFrame, first_slot: str, last_slot: str) -> DataFrame:
+    """Keep the ``reaches`` that may be the first to confirm one of the records of a row.
+
+    These lie between the two slots, and between ``first_offset`` and ``last_offset``.
+    """
+
+    def beyond(offset: str, earliest: Column) -> Column:
         def qualifies(entry: Column) -> Column:
             return (entry["commit_slot"] >= earliest) & (entry["reach"] > F.col(offset))
 
-        return F.filter("reaches", qualifies)["commit_slot"]
+        return F.filter("reaches", qualifies)
 
     # No slot matters after the first one that confirms all the records at once.
-    settled = F.array_min(slots_beyond("last_offset", F.col("slot") + 1))
+    settled = F.array_min(beyond("last_offset", F.col(last_slot) + 1)["commit_slot"])
     useful = F.filter(
-        slots_beyond("first_offset", F.col("slot")),
-        lambda each: F.col("settled").isNull() | (each <= F.col("settled")),
-    )
-    # Both sides are small but their join is not, so adaptive execution would give it one task.
-    width = shuffle_width(chunks.sparkSession)
-    return (
-        record_slots.repartition(width, "partition_id")
-        .join(reaches.repartition(width, "partition_id"), "partition_id")
-        .withColumn("settled", computed_once(settled))
-        .select(*_READER, "slot", F.explode(useful).alias("commit_slot"))
-        .join(commit_slots, [*_READER, "commit_slot"])
-        .groupBy(*_READER, "slot")
-        .agg(F.sort_array(F.flatten(F.collect_list("commits"))).alias("commits"))
+        beyond("first_offset", F.col(first_slot)),
+        lambda entry: F.col("settled").isNull() | (entry["commit_slot"] <= F.col("settled")),
     )
+    return records.withColumn("settled", computed_once(settled)).withColumn("reaches", useful)

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from pairloom.operators.commit_latency import commit_latencies
 from pairloom.operators.durations import MAX_RANKED, duration_statistics
-from tests.helpers import assert_rows, frame, minute
+from pairloom.plans.monitoring import TIME_TO_COMMIT_SQL, time_to_commit
+from tests import awkward_tables
+from tests.helpers import assert_rows, bag, frame, minute, run_sql
 
 RECORDS = "partition_id BIGINT, msg_offset BIGINT, appended_at TIMESTAMP_NTZ"
 COMMITS = "group_id STRING, partition_id BIGINT, next_offset BIGINT, committed_at TIMESTAMP_NTZ"
@@ -83,3 +85,25 @@ def test_groups_that_confirm_nothing_and_rows_with_nulls_stay_in_the_report(spar
         + [(group, None, 1, *unconfirmed) for group in groups],
     )
     assert commit_latencies(messages, frame(spark, COMMITS, [])).isEmpty()
+
+
+def test_latencies_hold_over_days_of_lag_rewinds_and_wrong_clocks(spark, folder, rng):
+    def moment(offset, wrong):
+        return minute(3 * offset + (rng.randint(-3000, 3000) if rng.random() < wrong else 0))
+
+    wrong = {0: 0, 1: 0.01, 2: 0.5}
+    records = [
+        {"partition_id": p, "msg_offset": n, "appended_at": moment(n, wrong[p])}
+        for p in wrong
+        for n in range(1500)
+    ]
+    readers = [("live", 1, 2, 1500), ("slow", 400, 150, 1500), ("stopped", 0, 5, 600)]
+    commits = [
+        (group, p, n + rng.choice([0] * 30 + [-300, 10**6]), moment(n + lag, wrong[p]))
+        for group, lag, every, until in readers
+        for p in wrong
+        for n in range(0, until, every)
+    ]
+    numbered = [(n, *commit) for n, commit in enumerate(commits)]
+    awkward_tables.write(folder, {"raw_messages": records, "offset_commits": numbered})
+    assert bag(time_to_commit(spark, folder)) == bag(run_sql(folder, TIME_TO_COMMIT_SQL))

@@ -139,6 +139,30 @@ def test_commit_latencies_are_not_grouped_one_by_one(plans_run, folder):
     assert max(map(float, shuffled)) <= records
 
 
+def output_rows(spark, latest, description):
+    """The rows made by each plan node of that description, in so many of the latest executions."""
+    status = spark._jsparkSession.sharedState().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    for run in as_java(status.executionsList(status.executionsCount() - latest, latest)):
+        metrics = as_java(status.executionMetrics(run.executionId()).toSeq())
+        values = {pair._1(): pair._2() for pair in metrics}
+        for node in as_java(status.planGraph(run.executionId()).allNodes()):
+            if re.match(description, node.desc()):
+                ids = {each.name(): each.accumulatorId() for each in as_java(node.metrics())}
+                yield int(values[ids["number of output rows"]].replace(",", ""))
+
+
+def test_neighbouring_slots_share_one_search_of_a_groups_commits(spark, plans_run, folder):
+    slots = 1000
+    tables = {
+        "raw_messages": [(0, n, 1, 1, None, b"1", None, minute(10 * n)) for n in range(slots)],
+        "offset_commits": [(n, "g", 0, n + 1, minute(10 * n + 1)) for n in range(slots)],
+    }
+    plans = plans_run("time_to_commit", awkward_tables.write(folder, tables))
+    (searches,) = output_rows(spark, len(plans), r"\w+Join \[partition_id#\w+\],")
+    assert searches < slots / 10
+
+
 def test_the_pair_audit_joins_on_no_payload(plans_run, awkward_dir):
     assert not re.search("Left keys.*payload", "".join(plans_run("pair_topic_audit", awkward_dir)))
 
