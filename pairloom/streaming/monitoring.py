stream_late_messages: shuffle records once if copies are few

Symptom: stream_late_messages shuffled every record twice with all its columns.
Evidence: The first shuffle moved 208 MB only to remove 54,436 copies among 4,550,290 messages, which the window after the second one drops anyway.
Fix: Copies get a shuffle of their own only if the counts per page show that they would add over 5% to a task's rows, as a much repeated record does. The window's rows lose a duplicate column to make room for the rest.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 788 -> 561 s, shuffle 5.04 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 2.71 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 604 -> 537 MB; at 6 GB of input CPU 3318 -> 1767 s, shuffle 30.45 -> 13.39 GB, spill 0.00 -> 0.00 GB, read 26.17 -> 16.37 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 693 -> 503 s, shuffle 5.01 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 2.75 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 570 -> 503 MB.

@@ -11,20 +11,22 @@ from pairloom.operators.ingest import POSITION, decode_events
 from pairloom.operators.matching import with_pair_sum
 from pairloom.operators.scans import (
     before_here,
-    block_totals,
     preceding_max,
     up_to_here,
     with_blocks,
     within_block,
 )
 from pairloom.operators.totals import stack
-from pairloom.session import cached, concurrently
+from pairloom.session import cached, concurrently, shuffle_width
 from pairloom.settings import check_pair_sum
 from pairloom.sources.stores import KeyedTable, RoutedLogs, column_names
 from pairloom.sources.tables import RAW_MESSAGES
 from pairloom.streaming.base import LiveTable, StreamJob
 from pairloom.streaming.unique_log import PAGE_BITS, UniqueLog
 
+# Copies may add this share to a task's rows before they are folded in a shuffle of their own.
+MAX_COPY_SHARE = 0.05
+
 
 class LateMessages(StreamJob):
     """Separates the records that a watermark per partition would treat as late from the others.
@@ -60,28 +62,45 @@ class LateMessages(StreamJob):
         if batch_id > 0:
             self._check_order(unseen, saved)
         tracked = {"reached": F.col("msg_offset"), "mark": F.col("created_at")}
+        maxima = [F.max(name).alias(name) for name in tracked]
         records = batch.withColumn("block", F.shiftright("msg_offset", PAGE_BITS))
-        earlier = before_here(within_block(["partition_id"], "msg_offset"))
-        behind = micros_between(F.col("created_at"), F.col("mark"))
-        output = F.when(behind > self.tolerance // MICROSECOND, "late").otherwise("on_time")
+        by_page = records.withColumns(tracked).groupBy("partition_id", "block")
         # Each pass over a micro-batch fetches all its columns from the source again. So one pass
         # takes the maxima per page of offsets, and the marks to carry and to save come from those.
-        with cached(block_totals(records, ["partition_id"], tracked, F.max)) as pages:
-            judged = (
-                stack(records.distinct().withColumns(tracked), self._page_heads(pages, saved))
-                .withColumns({name: F.max(name).over(earlier) for name in tracked})
-                .where(F.col("msg_offset").isNotNull())
-                .where(F.col("reached").isNull() | (F.col("msg_offset") > F.col("reached")))
-                .select(*self.columns, behind.alias("behind_micros"), output.alias("output"))
-            )
-            partitions = stack(saved, pages).groupBy("partition_id")
-            marks = partitions.agg(*(F.max(name).alias(name) for name in tracked))
+        with cached(by_page.agg(*maxima, F.count("*").alias("deliveries"))) as pages:
+            if self._has_many_copies(pages, batch_id):
+                records = records.distinct()
+            judged = self._judge(records, self._page_heads(pages, saved))
+            marks = stack(saved, pages).groupBy("partition_id").agg(*maxima)
             concurrently(
                 self.spark,
                 lambda: self.outputs.append(judged, batch_id),
                 lambda: self.marks.upsert(marks, batch_id),
             )
 
+    def _has_many_copies(self, pages: DataFrame, batch_id: int) -> bool:
+        """Whether copies would swell a task, be they spread over the batch or piled on one page."""
+        deliveries, fullest = pages.agg(F.sum("deliveries"), F.max("deliveries")).first()
+        if not deliveries:
+            return False
+        unseen, tasks = self.seen.admitted(batch_id), shuffle_width(self.spark)
+        spread, piled = (deliveries - unseen) / tasks, max(fullest - 2**PAGE_BITS, 0)
+        return spread + piled > MAX_COPY_SHARE * unseen / tasks
+
+    def _judge(self, records: DataFrame, heads: DataFrame) -> DataFrame:
+        """Each new record with its ``output``. A copy drops out, as its offset has been reached."""
+        earlier = before_here(within_block(["partition_id"], "msg_offset"))
+        reached = F.max(F.coalesce("msg_offset", "reached")).over(earlier)
+        behind = micros_between(F.col("created_at"), F.col("mark"))
+        output = F.when(behind > self.tolerance // MICROSECOND, "late").otherwise("on_time")
+        return (
+            stack(records, heads.withColumnRenamed("mark", "created_at"))
+            .withColumns({"reached": reached, "mark": F.max("created_at").over(earlier)})
+            .where(F.col("msg_offset").isNotNull())
+            .where(F.col("reached").isNull() | (F.col("msg_offset") > F.col("reached")))
+            .select(*self.columns, behind.alias("behind_micros"), output.alias("output"))
+        )
+
     @staticmethod
     def _page_heads(pages: DataFrame, saved: DataFrame) -> DataFrame:
         """Per page: the offset ``reached`` and the ``mark`` before it.

@@ -52,6 +52,10 @@ class UniqueLog:
         self.index.upsert(pages, batch_id)
         return fresh
 
+    def admitted(self, batch_id: int) -> int:
+        """How many rows a batch added, which the index tells without reading them."""
+        return self.index.changes.read([batch_id]).agg(F.sum("count")).first()[0] or 0
+
     def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         rows = batch.distinct()
         if self.rows.batches.last() is None:

@@ -2,6 +2,8 @@
 
 from datetime import timedelta
 
+import pytest
+
 from pairloom.operators.totals import stack
 from pairloom.streaming.monitoring import LateMessages
 from tests.helpers import LONG_MAX, LONG_MIN, Feed, assert_rows, minute
@@ -37,7 +39,8 @@ def test_a_first_batch_is_fetched_from_the_source_three_times(spark, folder):
     assert sum(progress.numInputRows for progress in query.recentProgress) == 3 * len(records)
 
 
-def test_marks_carry_over_pages_gaps_and_restarts(spark, folder, rng):
+@pytest.mark.parametrize("copy_every", [100, 1])
+def test_marks_carry_over_pages_gaps_and_restarts(spark, folder, rng, copy_every):
     sparse = (rng.randrange(-(2**60), 2**60) for _ in range(200))
     offsets = sorted({LONG_MIN, LONG_MAX, *sparse, *range(-5000, 9000)})
     records = [
@@ -47,7 +50,7 @@ def test_marks_carry_over_pages_gaps_and_restarts(spark, folder, rng):
     ]
     feed, half = Feed(spark, f"{folder}/feed", RECORDS), len(records) // 2
     for batch in (records[:half], records[half - 100 :]):
-        deliveries = batch + batch[::100]
+        deliveries = batch + batch[::copy_every]
         rng.shuffle(deliveries)
         job = LateMessages(spark, folder, schema=RECORDS).catch_up(feed.add(deliveries))
     assert_rows(verdicts(job), verdicts_one_by_one(records))

@@ -11,7 +11,7 @@ from pairloom.session import broadcast_if_small
 from pairloom.sources.tables import NUMBER_EVENTS
 from pairloom.streaming.many_jobs import PairManyJobs
 from tests import awkward_tables
-from tests.helpers import arrow_table, assert_rows, minute, physical_plan
+from tests.helpers import arrow_table, assert_rows, minute, physical_plan, raw_rows
 
 
 @pytest.fixture
@@ -163,6 +163,18 @@ def test_neighbouring_slots_share_one_search_of_a_groups_commits(spark, plans_ru
     assert searches < slots / 10
 
 
+@pytest.mark.parametrize(
+    ("copied", "times", "folded"), [(100, 1, False), (150_000, 1, True), (1, 5_000, True)]
+)
+def test_late_messages_fold_copies_only_if_they_would_swell_a_task(
+    plans_run, folder, copied, times, folded
+):
+    records = raw_rows([b"1"] * 150_000)
+    awkward_tables.write(folder, {"raw_messages": records + records[:copied] * times})
+    plans = "".join(plans_run("stream_late_messages", folder))
+    assert bool(re.search("Keys.*payload", plans)) == folded
+
+
 def test_the_pair_audit_joins_on_no_payload(plans_run, awkward_dir):
     assert not re.search("Left keys.*payload", "".join(plans_run("pair_topic_audit", awkward_dir)))
 
